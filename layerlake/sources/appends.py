@@ -1,0 +1,51 @@
+"""A dated table that grows by batches and tolerates a batch being written twice."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+from layerlake.schemas import DAY, schema_of
+from layerlake.session import local_frame
+from layerlake.sources import files
+from layerlake.sources.parquet import write_folders
+
+
+@dataclass(frozen=True)
+class AppendTable:
+    """Rows in `root/snapshot_date=<day>/<folder_columns>/batch=<n>/`.
+
+    Every batch has folders of its own, so replaying it after a crash replaces its rows rather
+    than doubling them.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: StructType
+    folder_columns: tuple[str, ...] = ()
+
+    def append(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Store one batch and return the days that it has rows for."""
+        touched = Observation()
+        batch = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch"))
+        batch = batch.observe(touched, F.collect_set(DAY).alias("days"))
+        columns = (DAY, *self.folder_columns, "batch")
+        write_folders(batch, self.root, columns, keep_other_folders=True, gather=bool(self.folder_columns))
+        return sorted(touched.get.get("days", []))
+
+    def days(self) -> list[date]:
+        return sorted(map(date.fromisoformat, files.folder_values(self.spark, self.root, DAY)))
+
+    def read(self, days: Iterable[date] | None = None, before_batch: int | None = None) -> DataFrame:
+        """The rows received so far, optionally only those of some days or of earlier batches."""
+        wanted = set(self.days()) if days is None else set(self.days()).intersection(days)
+        if not wanted:
+            return local_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(schema_of(self.schema, batch=LongType())).option("basePath", self.root)
+        rows = reader.parquet(*[f"{self.root}/{DAY}={day}" for day in sorted(wanted)])
+        if before_batch is not None:
+            rows = rows.where(F.col("batch") < before_batch)
+        return rows.select(*self.schema.names)

@@ -1,0 +1,26 @@
+"""Writing rows into `column=value` Parquet folders."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from layerlake.session import settings
+
+# Opening a file costs the same however few rows go into it, so even a small write should use all cores.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
+
+def write_folders(
+    rows: DataFrame, path: str, columns: Sequence[str], *, keep_other_folders: bool, gather: bool
+) -> None:
+    """Write `rows` under `path` with one folder level per column.
+
+    With `keep_other_folders` only the folders that receive rows are replaced; without it the rows
+    replace everything under `path`. With `gather` the rows of each folder are first brought
+    together, so a small folder gets one file while a large one is still split over many tasks.
+    """
+    if gather:
+        rows = rows.hint("rebalance", *columns)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static")
+    with settings(rows.sparkSession, _SPREAD_SMALL_WRITES if gather and columns else {}):
+        writer.mode("overwrite").partitionBy(*columns).parquet(path)
