@@ -1,0 +1,200 @@
+"""Run the lake's jobs and queries from the command line. A job exits with status 1 if any day failed."""
+
+import argparse
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType
+
+from layerlake import schemas
+from layerlake.plans.backfill import apply_reloads
+from layerlake.plans.bronze import extract
+from layerlake.plans.catalog import define_counts_view, register_layers, sync_catalog
+from layerlake.plans.gold import count
+from layerlake.plans.lake import SILVER, Lake, bronze_layer, gold_layer, silver_layer
+from layerlake.plans.outcomes import FAILED, Outcome, RunLog
+from layerlake.plans.reconcile import reconcile
+from layerlake.plans.refresh import ResumableRefresh, publish, run_status
+from layerlake.plans.silver import clean, clean_with_quarantine, quarantine_layer
+from layerlake.queries.index import all_queries
+from layerlake.session import local_frame
+from layerlake.sources.feeds import Crawler, Feed, ResponseLog
+from layerlake.sources.http import HttpSource
+from layerlake.streaming.arrivals import Arrivals
+from layerlake.streaming.layers import refresh_arriving_days
+
+Result = list[Outcome] | DataFrame
+Command = Callable[[SparkSession, Namespace], Result]
+Options = Callable[[ArgumentParser], object]
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    if getattr(args, "url", None) and not args.store:
+        parser.error("--url needs --store")
+    if args.run is None:
+        for name, query in all_queries().items():
+            print(f"{name:28}{query.__doc__}")
+        return 0
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("layerlake").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or SparkSession.builder.appName("layerlake").getOrCreate()
+    result = args.run(spark, args)
+    if not isinstance(result, DataFrame):
+        return int(any(outcome.state == FAILED for outcome in result))
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show, truncate=40)
+    return 0
+
+
+def _extract(spark: SparkSession, args: Namespace) -> Result:
+    """Store raw snapshots from a paged service or a response log."""
+    return extract(_feed(spark, args), bronze_layer(spark, args.bronze), args.dates)
+
+
+def _clean(spark: SparkSession, args: Namespace) -> Result:
+    """Clean raw snapshots into the silver layer."""
+    bronze, silver = bronze_layer(spark, args.bronze), silver_layer(spark, args.silver)
+    if args.quarantine:
+        quarantine = quarantine_layer(spark, args.quarantine)
+        return clean_with_quarantine(bronze.read(args.dates), silver, quarantine, args.dates)
+    return clean(bronze, silver, args.dates, legacy=args.legacy)
+
+
+def _count(spark: SparkSession, args: Namespace) -> Result:
+    """Count cleaned days into the gold layer."""
+    return count(silver_layer(spark, args.silver), gold_layer(spark, args.gold), args.dates)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> Result:
+    """Extract, clean and count, with one retry per layer."""
+    feed, lake, log = _feed(spark, args), _lake(spark, args), RunLog(spark, args.log)
+    run = ResumableRefresh(feed, lake, log, retry_delay=timedelta(minutes=args.retry_delay), legacy=args.legacy)
+    return run.resume(args.dates) if args.resume else run.start(args.dates)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> Result:
+    """Rerun cleaning and counting for raw days that are already stored."""
+    return publish(_lake(spark, args), args.dates, legacy=args.legacy)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> Result:
+    """Apply late re-extracts and rerun their days."""
+    reloads = spark.read.schema(schemas.RELOADS).parquet(args.reloads)
+    return apply_reloads(reloads, _lake(spark, args), RunLog(spark, args.log))
+
+
+def _follow(spark: SparkSession, args: Namespace) -> Result:
+    """Keep silver and gold current as raw files arrive."""
+    raw = Arrivals(spark, args.arrivals, interval=args.interval)
+    return refresh_arriving_days(raw, silver_layer(spark, args.silver), gold_layer(spark, args.gold), args.state)
+
+
+def _status(spark: SparkSession, args: Namespace) -> Result:
+    """Show where each day stands in each layer."""
+    return run_status(_lake(spark, args), RunLog(spark, args.log), args.dates)
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> Result:
+    """Check the three layers against each other."""
+    return reconcile(_lake(spark, args)).orderBy(schemas.DAY)
+
+
+def _catalog(spark: SparkSession, args: Namespace) -> Result:
+    """Create or update external tables for the layers in the session's catalog."""
+    sync_catalog(_lake(spark, args), args.database)
+    return []
+
+
+def _sql(spark: SparkSession, args: Namespace) -> Result:
+    """Run SQL over lake_bronze, lake_silver, lake_gold and the view brewery_counts."""
+    define_counts_view(spark, register_layers(_lake(spark, args))[SILVER], "brewery_counts")
+    return spark.sql(args.statement)
+
+
+def _query(spark: SparkSession, args: Namespace) -> Result:
+    """Run a ready-made query on a folder of input tables."""
+    return all_queries()[args.name](spark, args.tables)
+
+
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    return Lake.at(spark, args.bronze, args.silver, args.gold)
+
+
+def _feed(spark: SparkSession, args: Namespace) -> Feed:
+    if args.responses:
+        return ResponseLog(spark.read.schema(schemas.RESPONSES).parquet(args.responses))
+    source = HttpSource(args.url, args.page_size, args.max_in_flight, args.timeout)
+    feeds = [(day, feed_id) for day in args.dates for feed_id in args.feed_ids]
+    return Crawler(source, local_frame(spark, feeds, schemas.schema_of(schemas.DATED, feed_id=LongType())), args.store)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="layerlake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Command, *option_groups: Options) -> None:
+        defaults_shown = argparse.ArgumentDefaultsHelpFormatter
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, formatter_class=defaults_shown)
+        subparser.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(subparser)
+
+    def option(*names: str, **details) -> Options:
+        return lambda subparser: subparser.add_argument(*names, **details)
+
+    def folder(name: str, purpose: str) -> Options:
+        return option(f"--{name}", required=True, default=argparse.SUPPRESS, metavar="PATH", help=purpose)
+
+    bronze, silver, gold = lake = [folder(name, f"root of the {name} layer") for name in ("bronze", "silver", "gold")]
+    log = folder("log", "root of the run log")
+    dates = option("--dates", nargs="+", type=date.fromisoformat, default=[date.today()], metavar="YYYY-MM-DD")
+    legacy = option("--legacy", action="store_true", help="reproduce older output, which requires address_2")
+    resume = option("--resume", action="store_true", help="continue a stopped run instead of starting over")
+    delay = option("--retry-delay", type=float, default=10, metavar="MINUTES", help="wait before retrying a layer")
+    interval = option("--interval", help="keep watching at this interval, such as '1 minute'")
+
+    def cleaning_mode(subparser: ArgumentParser) -> None:
+        modes = subparser.add_mutually_exclusive_group()
+        legacy(modes)
+        modes.add_argument("--quarantine", metavar="PATH", help="set rows with bad ids aside here; fail no day")
+
+    command("extract", _extract, _feed_options, bronze, dates)
+    command("clean", _clean, bronze, silver, dates, cleaning_mode)
+    command("count", _count, silver, gold, dates)
+    command("refresh", _refresh, _feed_options, *lake, log, dates, legacy, resume, delay)
+    command("publish", _publish, *lake, dates, legacy)
+    command("backfill", _backfill, folder("reloads", "Parquet table of re-extracts"), *lake, log)
+    arrivals, state = folder("arrivals", "where raw files appear"), folder("state", "root of the stream's state")
+    command("follow", _follow, arrivals, silver, gold, state, interval, _output_options)
+    command("status", _status, *lake, log, dates, _output_options)
+    command("reconcile", _reconcile, *lake, _output_options)
+    command("catalog", _catalog, *lake, option("--database", default="lake", help="database to hold the tables"))
+    command("sql", _sql, option("statement"), *lake, _output_options)
+    name = option("name", choices=all_queries(), metavar="name", help="see the command 'list'")
+    command("query", _query, name, folder("tables", "folder of input tables"), _output_options)
+    commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
+    return parser
+
+
+def _feed_options(parser: ArgumentParser) -> None:
+    origin = parser.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--responses", metavar="PATH", help="Parquet log of responses")
+    origin.add_argument("--url", help="address template with {page}, {page_size}, {feed_id} or {snapshot_date}")
+    parser.add_argument("--store", metavar="PATH", help="where the responses from --url are kept")
+    parser.add_argument("--feed-ids", nargs="+", type=int, default=[1], help="the separately paged sections to read")
+    parser.add_argument("--page-size", type=int, default=HttpSource.page_size, help="records per page")
+    parser.add_argument("--max-in-flight", type=int, default=HttpSource.max_in_flight, help="requests open at once")
+    parser.add_argument("--timeout", type=float, default=HttpSource.timeout_s, help="seconds allowed per request")
+
+
+def _output_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", metavar="PATH", help="write the whole result to this new Parquet folder")
+    parser.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print without --output")

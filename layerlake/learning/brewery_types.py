@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.breweries import identified
-from layerlake.operators.joins import lookup
+from layerlake.operators.joins import lookup, spread
 from layerlake.schemas import DAY
 from layerlake.workspace import materialize
 
@@ -38,7 +38,7 @@ def predict_types(rows: DataFrame, known_types: DataFrame, prior_weight: float =
         evidence = F.log1p((F.col("counts")[index] - own(label)) / (prior_weight * prior(label)))
         return F.log(prior(label)) + F.sum(F.col("weight") * evidence)
 
-    features = examples.select("id", "known_type", F.inline(_weighted_features()))
+    features = spread(examples).select("id", "known_type", F.inline(_weighted_features()))
     counts = features.groupBy("feature").agg(F.array(*[F.sum(own(label)) for label in totals]).alias("counts"))
     scored = (
         lookup(features, counts, ["feature"])
@@ -46,7 +46,7 @@ def predict_types(rows: DataFrame, known_types: DataFrame, prior_weight: float =
         .agg(F.array(*[score(index, label) for index, label in enumerate(totals)]).alias("scores"))
     )
     best = F.array_position("scores", F.array_max("scores")).cast("int")
-    return scored.select("id", "known_type", F.element_at(F.lit(list(totals)), best).alias("predicted_type"))
+    return scored.select("id", "known_type", F.get(F.lit(list(totals)), best - 1).alias("predicted_type"))
 
 
 def _examples(rows: DataFrame, known_types: DataFrame) -> DataFrame:

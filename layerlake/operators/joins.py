@@ -17,3 +17,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     aliases = {key: f"_lookup_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal `rows` evenly over all shuffle partitions, ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, so it would give such a step too few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns)

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.functions.rows import any_null, rows_differ
+from layerlake.operators.conform import count_copies
 from layerlake.operators.joins import lookup
+from layerlake.workspace import materialize
 
 PASS = "pass"
 NON_UNIQUE = "non_unique"
@@ -28,31 +30,44 @@ def key_report(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) ->
     Columns: `row_count`, `distinct_keys`, `null_keys` (rows with a null in any key column),
     `repeated_keys` and `verdict`.
     """
-    return _summarize(rows.groupBy(*by, *keys).agg(F.count("*").alias("occurrences")), keys, by)
+    occurrences = F.col("occurrences")
+    return (
+        rows.groupBy(*by, *keys)
+        .agg(F.count("*").alias("occurrences"))
+        .groupBy(*by)
+        .agg(
+            F.zeroifnull(F.sum(occurrences)).alias("row_count"),
+            F.count("*").alias("distinct_keys"),
+            F.zeroifnull(F.sum(F.when(any_null(keys), occurrences))).alias("null_keys"),
+            F.count_if(occurrences > 1).alias("repeated_keys"),
+        )
+        .withColumn("verdict", key_verdict(F.col("repeated_keys") > 0, F.col("null_keys") > 0))
+    )
 
 
-def key_failures(
+def check_keys(
     rows: DataFrame, keys: Sequence[str], by: Sequence[str] = (), *, allow_copies: bool = False
 ) -> DataFrame:
-    """The `by` groups that fail the key check, each with a `reason`.
+    """Per `by` group, the `failure` of the key check in words (null if it passes) and whether it `has_repeats`.
 
-    With `allow_copies`, rows equal in every column count once. Only their fingerprints are
-    shuffled to find out.
+    With `allow_copies`, rows equal in every column count once, so a group with repeats can pass.
+    Only the rows' fingerprints are shuffled to find out.
     """
-    occurrences = F.when(rows_differ(rows.columns), 2).otherwise(1) if allow_copies else F.count("*")
-    report = _summarize(rows.groupBy(*by, *keys).agg(occurrences.alias("occurrences")), keys, by)
-    problem = F.when(
-        F.col("verdict") == NON_UNIQUE, F.format_string("%d repeated value(s)", "repeated_keys")
-    ).otherwise(F.format_string("%d null value(s)", "null_keys"))
-    reason = F.format_string("%s: key (%s) has %s", "verdict", F.lit(", ".join(keys)), problem)
-    return report.where(F.col("verdict") != PASS).select(*by, reason.alias("reason"))
+    is_repeated = F.count("*") > 1
+    offends = rows_differ(rows.columns) if allow_copies else is_repeated
+    per_key = rows.groupBy(*by, *keys).agg(is_repeated.alias("is_repeated"), offends.alias("offends"))
+    name, offenders = F.lit(", ".join(keys)), F.count_if("offends")
+    repeated = F.format_string(f"{NON_UNIQUE}: key (%s) has %d repeated value(s)", name, offenders)
+    unfilled = F.format_string(f"{NULL_KEY}: key (%s) has a null value", name)
+    failure = F.when(offenders > 0, repeated).when(F.bool_or(any_null(keys)), unfilled)
+    return per_key.groupBy(*by).agg(failure.alias("failure"), (F.count_if("is_repeated") > 0).alias("has_repeats"))
 
 
 def require_sound_keys(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Return `rows` if they pass the key check; otherwise raise `KeyCheckError` naming the failed condition."""
-    failure: Row | None = key_failures(rows, keys, by).orderBy(*by, "reason").first()
-    if failure:
-        raise KeyCheckError(failure["reason"] + "".join(f", {name}={failure[name]}" for name in by))
+    failed = check_keys(rows, keys, by).where(F.isnotnull("failure")).orderBy(*by, "failure").first()
+    if failed:
+        raise KeyCheckError(failed["failure"] + "".join(f", {name}={failed[name]}" for name in by))
     return rows
 
 
@@ -73,10 +88,13 @@ def undisputed_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def explain_conflicts(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per repeated or null key: its `row_count`, distinct `variants` and `differing_columns`."""
+    """One row per repeated or null key: its `row_count`, distinct `variants` and `differing_columns`.
+
+    The offending keys are found and stored first, so whole rows are compared for those keys only.
+    """
     group = [*keys, *by]
     offenders = rows.groupBy(*group).count().where((F.col("count") > 1) | any_null(keys))
-    variants = lookup(rows, offenders, group, "left_semi").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    variants = count_copies(lookup(rows, materialize(offenders.drop("count"), "offending-keys"), group, "left_semi"))
 
     def varies(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
@@ -91,14 +109,3 @@ def explain_conflicts(rows: DataFrame, keys: Sequence[str], by: Sequence[str] =
         )
         .select(*by, *keys, "row_count", "variants", "differing_columns")
     )
-
-
-def _summarize(per_key: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    occurrences = F.col("occurrences")
-    report = per_key.groupBy(*by).agg(
-        F.coalesce(F.sum(occurrences), F.lit(0)).alias("row_count"),
-        F.count("*").alias("distinct_keys"),
-        F.coalesce(F.sum(F.when(any_null(keys), occurrences)), F.lit(0)).alias("null_keys"),
-        F.count_if(occurrences > 1).alias("repeated_keys"),
-    )
-    return report.withColumn("verdict", key_verdict(F.col("repeated_keys") > 0, F.col("null_keys") > 0))

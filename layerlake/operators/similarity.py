@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerlake.operators.joins import lookup
+from layerlake.operators.joins import lookup, spread
 
 MAX_EDITS = 2
 
@@ -29,7 +29,7 @@ def similar_texts(rows: DataFrame, block: Sequence[str], column: str, small_bloc
     size = F.col("count")
     chunks = F.when(size <= small_block, 2).otherwise(F.greatest(F.lit(5), F.ceil(F.log2(size) / 2))).cast("int")
     blocks = texts.groupBy(*block).count().where(size > 1).select(*block, chunks.alias("chunks"))
-    texts = lookup(texts, blocks, block)
+    texts = spread(lookup(texts, blocks, block))
 
     shorter = _signatures(texts, block, [(0, 0)]).withColumnRenamed("text", "text_a")
     longer = _signatures(texts, block, _GROWTH_AND_SHIFT).withColumnRenamed("text", "text_b")
@@ -45,23 +45,22 @@ def similar_texts(rows: DataFrame, block: Sequence[str], column: str, small_bloc
 
 def _signatures(texts: DataFrame, block: Sequence[str], variants: Sequence[tuple[int, int]]) -> DataFrame:
     """The signatures of every text that could have become this one through one of `variants`."""
-    text, chunks, first, second = map(F.col, ("text", "chunks", "first", "second"))
+    text, chunks, first, second, length = map(F.col, ("text", "chunks", "first", "second", "length"))
 
-    def signature(growth: int, shift: int) -> Column:
-        length = F.col("length") - growth
+    def start(chunk: Column) -> Column:
+        return F.floor(chunk * length / chunks).cast("int")
 
-        def start(chunk: Column) -> Column:
-            return F.floor(chunk * length / chunks).cast("int")
-
-        head = F.left(text, start(first))
-        middle = text.substr(start(first + 1) + shift + 1, start(second) - start(first + 1))
-        tail = F.right(text, length - start(second + 1))
-        return F.xxhash64(length, first, second, head, middle, tail)
-
-    signatures = F.array_distinct(F.array(*[signature(*variant) for variant in variants]))
+    head = F.left(text, start(first))
+    middle = text.substr(start(first + 1) + F.col("shift") + 1, start(second) - start(first + 1))
+    tail = F.right(text, length - start(second + 1))
+    choices = [F.struct(F.lit(growth).alias("growth"), F.lit(shift).alias("shift")) for growth, shift in variants]
+    # Neighbouring chunks have no middle to shift, so one shift per growth will do for them.
+    is_needed = (second > first + 1) | (F.col("shift") == F.floor(F.col("growth") / 2))
     return (
-        texts.withColumn("length", F.length(text))
+        texts.select("*", F.inline(F.array(*choices)))
+        .withColumn("length", F.length(text) - F.col("growth"))
         .withColumn("first", F.explode(F.sequence(F.lit(0), chunks - 2)))
         .withColumn("second", F.explode(F.sequence(first + 1, chunks - 1)))
-        .select(*block, "text", F.explode(signatures).alias("signature"))
+        .where(is_needed)
+        .select(*block, "text", F.xxhash64(length, first, second, head, middle, tail).alias("signature"))
     )

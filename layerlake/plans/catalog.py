@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from layerlake.plans.lake import Lake
+from layerlake.schemas import DAY
+from layerlake.sources import files
 
 _COUNTS_VIEW = """
 CREATE OR REPLACE TEMPORARY VIEW {view} AS
@@ -34,6 +36,24 @@ def register_layers(lake: Lake, prefix: str = "lake") -> dict[str, str]:
     return names
 
 
+def sync_catalog(lake: Lake, database: str) -> None:
+    """Keep the external tables `<database>.bronze`, `.silver` and `.gold` in step with the layers' folders.
+
+    Unlike `register_layers`, this reaches other sessions and SQL engines through a shared
+    metastore. Such readers do not look for `_SUCCESS` files, so call it once a run has ended.
+    """
+    spark = lake.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    for name, layer in lake.layers.items():
+        table, folders = f"{_quoted(database)}.{name}", ", ".join([DAY, *layer.folder_columns])
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({layer.schema.toDDL()}) "
+            f"USING parquet PARTITIONED BY ({folders}) LOCATION :root",
+            args={"root": files.ensure_folder(spark, layer.root)},
+        )
+        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+
+
 def define_counts_view(spark: SparkSession, cleaned_table: str, view: str) -> DataFrame:
     """Define and return a view of the counts by day, type and location.
 

@@ -1,25 +1,38 @@
 """The id check that every day must pass before the next layer is written from it."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from layerlake.operators.keys import key_failures
+from layerlake.operators.calendar import on_days
+from layerlake.operators.keys import check_keys
 from layerlake.schemas import DAY
 from layerlake.sources.layers import DailyTable
 
 
-def read_and_check(
-    source: DailyTable, days: Sequence[date], *, allow_copies: bool = False
-) -> tuple[DataFrame, dict[date, str]]:
-    """The stored rows of `days`, and a reason for each day that is not stored or has a null or repeated id.
+@dataclass(frozen=True)
+class CheckedDays:
+    """The days that `passed`, their `rows` with one row per day and id, and why each other day failed."""
 
-    One Spark action judges all days, and only one row per failing day is collected.
+    passed: set[date]
+    rows: DataFrame
+    failures: dict[date, str]
+
+
+def check_days(source: DailyTable, days: Sequence[date], *, allow_copies: bool = False) -> CheckedDays:
+    """Read `days` and let through those that are stored and have no null or repeated id.
+
+    One Spark action judges all days. With `allow_copies`, exact copies are removed instead of
+    failing their day, and only the days that have any pay for the shuffle that this takes.
     """
     stored = set(source.days())
     rows = source.read(stored.intersection(days))
+    verdicts = check_keys(rows, ["id"], [DAY], allow_copies=allow_copies).collect()
     failures = {day: "no finished input snapshot" for day in days if day not in stored}
-    for row in key_failures(rows, ["id"], [DAY], allow_copies=allow_copies).collect():
-        failures[row[DAY]] = row["reason"]
-    return rows, failures
+    failures |= {verdict[DAY]: verdict["failure"] for verdict in verdicts if verdict["failure"]}
+    passed = set(days) - set(failures)
+    with_copies = passed.intersection(verdict[DAY] for verdict in verdicts if verdict["has_repeats"])
+    unique_rows = on_days(rows, passed - with_copies).union(on_days(rows, with_copies).distinct())
+    return CheckedDays(passed, unique_rows, failures)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from layerlake.breweries import brewery_counts
-from layerlake.plans.gates import read_and_check
+from layerlake.plans.gates import check_days
 from layerlake.plans.lake import GOLD
 from layerlake.plans.outcomes import Outcome, report
 from layerlake.sources.layers import Layer
@@ -12,6 +12,6 @@ from layerlake.sources.layers import Layer
 
 def count(silver: Layer, gold: Layer, days: Sequence[date]) -> list[Outcome]:
     """Store the counts of each cleaned day whose ids are unique and filled. Nothing is written for other days."""
-    cleaned, failures = read_and_check(silver, days)
-    gold.write(brewery_counts(cleaned), set(days) - set(failures))
-    return report(GOLD, days, failures)
+    checked = check_days(silver, days)
+    gold.write(brewery_counts(checked.rows), checked.passed)
+    return report(GOLD, days, checked.failures)

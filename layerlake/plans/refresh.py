@@ -1,11 +1,11 @@
 """The daily run: extract, clean and count, stopping each day at its first failure."""
 
 import logging
-import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial, reduce
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +77,7 @@ class ResumableRefresh:
             if not due:
                 return
             if retry:
-                time.sleep(self.retry_delay.total_seconds())
+                sleep(self.retry_delay.total_seconds())
             try:
                 results = step(due)
             except Exception:

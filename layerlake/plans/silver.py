@@ -12,7 +12,7 @@ from layerlake.breweries import conform, identified
 from layerlake.operators.calendar import on_days
 from layerlake.operators.joins import lookup
 from layerlake.operators.keys import conflicting_keys
-from layerlake.plans.gates import read_and_check
+from layerlake.plans.gates import check_days
 from layerlake.plans.lake import SILVER
 from layerlake.plans.outcomes import Outcome, report
 from layerlake.schemas import DAY
@@ -29,10 +29,9 @@ def clean(bronze: DailyTable, silver: Layer, days: Sequence[date], *, legacy: bo
     Nothing is written for a failing day. `legacy` reproduces older output: even an exact copy
     fails its day, and breweries without a second address line are left out.
     """
-    raw, failures = read_and_check(bronze, days, allow_copies=not legacy)
-    cleaned = conform(raw, legacy=True) if legacy else conform(raw).distinct()
-    silver.write(cleaned, set(days) - set(failures))
-    return report(SILVER, days, failures)
+    checked = check_days(bronze, days, allow_copies=not legacy)
+    silver.write(conform(checked.rows, legacy=legacy), checked.passed)
+    return report(SILVER, days, checked.failures)
 
 
 def quarantine_layer(spark: SparkSession, root: str) -> Layer:

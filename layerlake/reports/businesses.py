@@ -19,7 +19,7 @@ from layerlake.workspace import materialize
 _FILLER_WORDS = ("co", "company", "gmbh", "inc", "llc", "ltd", "the")
 
 # A name needs this many letters for each typing error that is forgiven.
-_LETTERS_PER_EDIT = 6
+_LETTERS_PER_EDIT = 5
 
 # Positions this close in both coordinates, about 100 metres, always count as one spot.
 _SPOT_DEGREES = 0.001
@@ -56,6 +56,20 @@ def best_records(listings: DataFrame) -> DataFrame:
     then the one seen most recently, then the one listed longest. Fields that belong together,
     such as the two coordinates, are voted on as one.
     """
+    merged = listings.where(F.col("id") != F.col("business_id")).select("business_id").distinct()
+    elected = _elect(lookup(listings, merged, ["business_id"], "left_semi"))
+    listed_once = lookup(listings, merged, ["business_id"], "left_anti").withColumn("listing_count", F.lit(1))
+    return elected.union(listed_once.select(*elected.columns))
+
+
+def count_businesses(records: DataFrame) -> DataFrame:
+    """Per type and location, the businesses of `best_records` and the ids that they were listed under."""
+    return records.groupBy(*GROUP).agg(
+        F.count("*").alias("business_count"), F.sum("listing_count").alias("listing_count")
+    )
+
+
+def _elect(listings: DataFrame) -> DataFrame:
     parts = {
         ("name",): ~is_blank("name"),
         ("brewery_type",): ~is_blank("brewery_type"),
@@ -86,13 +100,6 @@ def best_records(listings: DataFrame) -> DataFrame:
     )
 
 
-def count_businesses(records: DataFrame) -> DataFrame:
-    """Per type and location, the businesses of `best_records` and the ids that they were listed under."""
-    return records.groupBy(*GROUP).agg(
-        F.count("*").alias("business_count"), F.sum("listing_count").alias("listing_count")
-    )
-
-
 def _name_key(name: str) -> Column:
     noise = rf"(?U)\b(?:{'|'.join(_FILLER_WORDS)})\b|[^\p{{L}}\p{{N}}]"
     return F.nullif(F.regexp_replace(F.lower(name), noise, ""), F.lit(""))

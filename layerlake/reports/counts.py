@@ -11,7 +11,7 @@ from layerlake.functions.text import empty_to_null, website_host
 from layerlake.operators.calendar import fill_days, on_days, snapshot_dates
 from layerlake.operators.changes import transitions
 from layerlake.operators.counts import count_distinct_by, top_per_group
-from layerlake.operators.keys import key_failures
+from layerlake.operators.keys import check_keys
 from layerlake.schemas import DATED, DAY, GROUP, LOCATION, schema_of
 from layerlake.session import local_frame
 
@@ -24,17 +24,26 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
 
 
 def subtotals(rows: DataFrame) -> DataFrame:
-    """Counts per region, per country and for the whole directory, each by type and over all types."""
+    """Counts per region, per country and for the whole directory, each by type and over all types.
+
+    Nearly every id is in one group, and such ids add up. Only those whose rows disagree are
+    carried into all six groupings to be counted distinctly.
+    """
     places = [LOCATION, LOCATION[:1], ()]
     groupings = [[DAY, *kind, *place] for place in places for kind in (["brewery_type"], [])]
     level = F.when(F.grouping("country") == 1, "world").when(F.grouping("region") == 1, "country").otherwise("region")
     return (
         with_location(identified(rows))
+        .select("id", DAY, *GROUP)
+        .distinct()
+        .withColumn("divided_id", F.when(F.count("*").over(Window.partitionBy("id", DAY)) > 1, F.col("id")))
+        .groupBy(DAY, *GROUP, "divided_id")
+        .agg(F.count_if(F.isnull("divided_id")).alias("undivided_ids"))
         .groupingSets(groupings, DAY, *GROUP)
         .agg(
             level.alias("level"),
             (F.grouping("brewery_type") == 1).alias("all_types"),
-            F.count_distinct("id").alias(COUNT),
+            (F.sum("undivided_ids") + F.count_distinct("divided_id")).alias(COUNT),
         )
         .select(DAY, "level", "all_types", *GROUP, COUNT)
     )
@@ -87,9 +96,9 @@ def count_trend(rows: DataFrame) -> DataFrame:
 
 def last_good_counts(raw: DataFrame) -> DataFrame:
     """Counts for every calendar day, taken from the latest snapshot up to it that passed the id check."""
-    days = snapshot_dates(raw)
-    failed = {row[DAY] for row in key_failures(raw, ["id"], [DAY], allow_copies=True).collect()}
-    passed = [day for day in days if day not in failed]
+    failures = dict(check_keys(raw, ["id"], [DAY], allow_copies=True).select(DAY, "failure").collect())
+    days = sorted(failures)
+    passed = [day for day in days if failures[day] is None]
     last_days = [later - timedelta(days=1) for later in passed[1:]] + days[-1:]
     periods = local_frame(raw.sparkSession, zip(passed, last_days), schema_of(DATED, served_until=DateType()))
     return (

@@ -1,21 +1,19 @@
 """Analyses of brewery positions. They use rows with an id and a usable position, day by day."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.breweries import identified
 from layerlake.functions.geo import arc_length, cartesian, chord_length, is_located
-from layerlake.functions.rows import sole_value, top_value
+from layerlake.functions.rows import fingerprint, sole_value, top_value
 from layerlake.operators.components import label_components, star_edges
 from layerlake.operators.joins import lookup
-from layerlake.operators.proximity import AXES, SPLIT, RadiusJoin, cell_of
+from layerlake.operators.proximity import AXES, RadiusSearch
 from layerlake.schemas import COORDINATES, DAY
 from layerlake.workspace import materialize
 
 _POSITION = (*COORDINATES, DAY)
-_POOLED = ""
+_POOLED = 0
 
 
 def grid_density(rows: DataFrame, cells_per_degree: int = 4) -> DataFrame:
@@ -35,75 +33,54 @@ def grid_density(rows: DataFrame, cells_per_degree: int = 4) -> DataFrame:
     )
 
 
-def neighbours(rows: DataFrame, radius_m: float = 1000.0, small_pair: int = RadiusJoin.small_pair) -> DataFrame:
+def neighbours(rows: DataFrame, radius_m: float = 1000.0, **tuning: int) -> DataFrame:
     """For each site (an id at a position), the other ids within `radius_m` and the distance to the nearest.
 
     The search runs once per position, however many ids share it. Ids with a single site can be
     counted by adding up, so they are pooled into weights. An id with several sites keeps a label
-    of its own, so that it counts once even if more than one of them is in range.
+    of its own, so that it counts once even if more than one of them is in range. `tuning` goes to
+    `RadiusSearch`.
     """
-    sites = materialize(_sites(rows), "sites")
-    scattered = sites.groupBy("id", DAY).count().where(F.col("count") > 1)
-    label = F.when(F.col("count").isNull(), _POOLED).otherwise(F.concat(F.lit("id "), "id"))
+    sites = materialize(_sites(rows), "sites").withColumn("owner", fingerprint(["id"]))
+    scattered = sites.groupBy("owner", DAY).count().where(F.col("count") > 1)
+    label = F.when(F.isnull("count"), _POOLED).otherwise(F.col("owner"))
     targets = (
-        lookup(sites, scattered, ["id", DAY], "left")
+        lookup(sites, scattered, ["owner", DAY], "left")
         .groupBy(*_POSITION, label.alias("label"))
-        .agg(F.count("*").alias("weight"), sole_value("id").alias("owner"))
+        .agg(F.count("*").alias("weight"), sole_value("owner").alias("owner"))
     )
     targets = materialize(targets, "targets")
-    probes = materialize(targets.groupBy(*_POSITION).agg(sole_value("owner").alias("owner")), "probes")
-
-    radius = chord_length(radius_m)
-    cannot_hold_nearest = F.col("gap") > F.col("reach")
-    search = RadiusJoin([DAY], radius, 4 * radius, cannot_hold_nearest, small_pair)
-    found = search.run(probes.withColumns(cartesian()), targets.withColumns(cartesian()))
+    probes = targets.groupBy(*_POSITION).agg(sole_value("owner").alias("owner"))
+    search = RadiusSearch([DAY], chord_length(radius_m), **tuning)
 
-    cell = ["probe_cell", "level", DAY]
-    whole_cells = found.cell_pairs.groupBy(*cell, "label").agg(F.sum("weight").alias("weight"))
-    is_own_label = F.col("label").eqNullSafe(F.concat(F.lit("id "), "owner"))
-    in_range = found.point_pairs.unionByName(
-        found.probe_cells.join(whole_cells, cell).where(~is_own_label), allowMissingColumns=True
-    )
-    # A position with several ids has no owner, so it has found each site's own id as well.
-    own_ids = F.isnull("owner").cast("long")
+    ids_found = F.sum(F.when(F.col("label") == _POOLED, F.col("weight")).otherwise(1))
+    # A position that several ids share has no owner, so it finds each site's own id as well.
+    own_id = F.isnull("owner").cast("long")
     per_position = (
-        in_range.groupBy(*_POSITION, own_ids.alias("own_ids"), "label")
+        search.targets_in_range(probes.withColumns(cartesian()), targets.withColumns(cartesian()))
+        .groupBy(*_POSITION, "owner", "label")
         .agg(F.sum("weight").alias("weight"), F.min("distance").alias("distance"))
-        .groupBy(*_POSITION)
-        .agg(
-            (F.sum(F.when(F.col("label") == _POOLED, F.col("weight")).otherwise(1)) - F.max("own_ids")).alias("others"),
-            arc_length(F.min("distance")).alias("nearest_m"),
-        )
+        .groupBy(*_POSITION, "owner")
+        .agg((ids_found - own_id).alias("others"), arc_length(F.min("distance")).alias("nearest_m"))
     )
-    return lookup(sites, per_position, _POSITION, "left").select(
+    return lookup(sites, per_position.drop("owner"), _POSITION, "left").select(
         DAY, "id", *COORDINATES, F.zeroifnull("others").alias("neighbour_count"), "nearest_m"
     )
 
 
-def districts(
-    rows: DataFrame, walk_m: float = 500.0, min_size: int = 3, small_pair: int = RadiusJoin.small_pair
-) -> DataFrame:
+def districts(rows: DataFrame, walk_m: float = 500.0, min_size: int = 3, **tuning: int) -> DataFrame:
     """Groups of at least `min_size` ids joined by chains of walks of at most `walk_m`, named by their least id.
 
     Space is cut into blocks so small that everything in one block is linked. The graph then has
     one node per block, with a bounded number of neighbours, however many breweries a block holds.
+    `tuning` goes to `RadiusSearch`.
     """
-    radius = chord_length(walk_m)
-    block_size = 0.999 * radius / math.sqrt(len(AXES))
-    sites = materialize(_sites(rows).withColumns(cartesian()).withColumn("block", cell_of(block_size)), "sites")
-    points = materialize(sites.select(DAY, *AXES, F.col("block").alias("owner")).distinct(), "points")
-
-    between_two_blocks = F.isnotnull("probe_owner") & F.isnotnull("target_owner")
-    search = RadiusJoin([DAY], radius, SPLIT * block_size, between_two_blocks, small_pair)
-    found = search.run(points, points.withColumns({"label": F.lit(_POOLED), "weight": F.lit(1)}))
-    edges = (
-        star_edges(sites, ["id", DAY], "block")
-        .select(DAY, "node", "other")
-        .union(found.point_pairs.select(DAY, "owner", "target_owner"))
-        .union(found.cell_pairs.select(DAY, "probe_owner", "target_owner"))
-    )
-
-    members = label_components(sites, "block", edges, [DAY]).select(DAY, "id", "component").distinct()
+    search = RadiusSearch([DAY], chord_length(walk_m), **tuning)
+    sites = materialize(_sites(rows), "sites").withColumns(cartesian()).withColumn("block", search.block())
+    walks = search.linked_owners(sites.select(DAY, *AXES, F.col("block").alias("owner")).distinct())
+    same_id = star_edges(sites, ["id", DAY], "block").drop("id")
+    members = label_components(sites.select(DAY, "id", "block"), "block", walks.unionByName(same_id), [DAY])
+    members = members.drop("block").distinct()
     named = members.groupBy("component", DAY).agg(F.min("id").alias("district_id"), F.count("*").alias("district_size"))
     return lookup(members, named.where(F.col("district_size") >= min_size), ["component", DAY]).drop("component")
 

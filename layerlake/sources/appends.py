@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -27,18 +27,19 @@ class AppendTable:
     schema: StructType
     folder_columns: tuple[str, ...] = ()
 
-    def append(self, rows: DataFrame, batch_id: int) -> list[date]:
-        """Store one batch and return the days that it has rows for."""
-        touched = Observation()
+    def append(self, rows: DataFrame, batch_id: int) -> None:
         batch = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch"))
-        batch = batch.observe(touched, F.collect_set(DAY).alias("days"))
         columns = (DAY, *self.folder_columns, "batch")
         write_folders(batch, self.root, columns, keep_other_folders=True, gather=bool(self.folder_columns))
-        return sorted(touched.get.get("days", []))
 
     def days(self) -> list[date]:
         return sorted(map(date.fromisoformat, files.folder_values(self.spark, self.root, DAY)))
 
+    def days_of(self, batch_id: int) -> list[date]:
+        """The days for which a batch has rows."""
+        inside = "/".join(["*"] * len(self.folder_columns) + [f"batch={batch_id}"])
+        return sorted(map(date.fromisoformat, files.folder_values(self.spark, self.root, DAY, holding=inside)))
+
     def read(self, days: Iterable[date] | None = None, before_batch: int | None = None) -> DataFrame:
         """The rows received so far, optionally only those of some days or of earlier batches."""
         wanted = set(self.days()) if days is None else set(self.days()).intersection(days)

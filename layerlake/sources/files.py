@@ -10,7 +10,7 @@ NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _resolve(spark: SparkSession, address: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(address)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(address)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
@@ -19,15 +19,15 @@ def _matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def folder_values(spark: SparkSession, root: str, column: str) -> list[str]:
-    """The values of the `column=value` folders directly under `root`."""
-    return [path.rpartition("=")[2] for path in _matches(spark, f"{root}/{column}=*")]
+def folder_values(spark: SparkSession, root: str, column: str, holding: str | None = None) -> set[str]:
+    """The values of the `column=value` folders under `root`, or of those with a match for the glob `holding`."""
+    parts = [f"{column}=*", *(holding.split("/") if holding else [])]
+    return {path.split("/")[-len(parts)].partition("=")[2] for path in _matches(spark, "/".join([root, *parts]))}
 
 
-def finished_folder_values(spark: SparkSession, root: str, column: str) -> list[str]:
-    """Like `folder_values`, but only for folders whose write ran to its end."""
-    marks = _matches(spark, f"{root}/{column}=*/{FINISHED_MARK}")
-    return [mark.removesuffix(f"/{FINISHED_MARK}").rpartition("=")[2] for mark in marks]
+def finished_folder_values(spark: SparkSession, root: str, column: str) -> set[str]:
+    """The values of the `column=value` folders whose write ran to its end."""
+    return folder_values(spark, root, column, holding=FINISHED_MARK)
 
 
 def nested_folders(spark: SparkSession, root: str, columns: Sequence[str]) -> dict[tuple[str | None, ...], str]:
@@ -41,6 +41,13 @@ def nested_folders(spark: SparkSession, root: str, columns: Sequence[str]) -> di
     return {tuple(map(decode, path.split("/")[-len(columns) :])): path for path in _matches(spark, pattern)}
 
 
+def ensure_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return its absolute address."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     file_system, path = _resolve(spark, f"{folder}/{FINISHED_MARK}")
     file_system.create(path).close()

@@ -73,16 +73,16 @@ class Layer:
         """Make each of `days` hold exactly its share of `rows`, and return those days.
 
         `days` defaults to the dates in `rows`. Other days are left alone, and a day without rows
-        becomes an empty snapshot. Several new days are written by a single Spark job. A day that
-        already has a folder is overwritten on its own, so that none of its subfolders outlives it.
+        becomes an empty snapshot. Several days are written by a single Spark job, except that a day
+        with old subfolders or leftovers is overwritten on its own, so that none of them outlives it.
         """
         days = snapshot_dates(rows) if days is None else sorted(set(days))
         rows = rows.select(*self.schema.names)
-        new_days = set(days) - self._days_with_folder()
-        together = new_days if len(new_days) > 1 else set()
-        if together:
-            self._add_days(rows, together)
-        for day in sorted(set(days) - together):
+        needs_clearing = self._days_with_folder() - set([] if self.folder_columns else self.days())
+        alone = needs_clearing.intersection(days) if len(days) > 1 else set(days)
+        if together := set(days) - alone:
+            self._overwrite_days(rows, together)
+        for day in sorted(alone):
             self._overwrite_day(rows, day)
         return days
 
@@ -94,10 +94,10 @@ class Layer:
     def _days_with_folder(self) -> set[date]:
         return set(map(date.fromisoformat, files.folder_values(self.spark, self.root, DAY)))
 
-    def _add_days(self, rows: DataFrame, days: set[date]) -> None:
+    def _overwrite_days(self, rows: DataFrame, days: set[date]) -> None:
         columns = (DAY, *self.folder_columns)
         write_folders(on_days(rows, days), self.root, columns, keep_other_folders=True, gather=self.gather)
-        written = self._days_with_folder()
+        written = self._days_with_folder() - set(self.days())
         for day in sorted(days):
             if day in written:
                 files.mark_finished(self.spark, self.day_path(day))

@@ -36,7 +36,8 @@ def ingest_responses(responses: Arrivals, bronze: Layer, state_root: str) -> Dat
     progress = Layer(responses.spark, f"{state_root}/progress", _PROGRESS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = received.append(judge(batch), batch_id)
+        received.append(judge(batch), batch_id)
+        days = received.days_of(batch_id)
         judged = received.read(days)
         with cached(feed_summary(judged)) as feeds:
             states = _progress(feeds).collect()
@@ -58,7 +59,8 @@ def refresh_arriving_days(raw: Arrivals, silver: Layer, gold: Layer, state_root:
     received = AppendTable(raw.spark, f"{state_root}/received", schemas.BRONZE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = received.append(batch, batch_id)
+        received.append(batch, batch_id)
+        days = received.days_of(batch_id)
         cleaned = days_in_state(clean(received, silver, days), DONE)
         counted = days_in_state(count(silver, gold, cleaned), DONE)
         gold.withdraw(set(days) - set(counted))
@@ -78,9 +80,8 @@ def clean_arriving_rows(raw: Arrivals, root: str, state_root: str) -> DataFrame:
     table = AppendTable(raw.spark, root, _FINGERPRINTED, LOCATION)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as rows:
-            stored = table.read(snapshot_dates(rows), before_batch=batch_id)
-            table.append(rows.join(stored, [DAY, "raw_fingerprint"], "left_anti"), batch_id)
+        stored = table.read(snapshot_dates(batch) if batch_id else [], before_batch=batch_id)
+        table.append(batch.distinct().join(stored, [DAY, "raw_fingerprint"], "left_anti"), batch_id)
 
     fingerprinted = identified(raw.read(schemas.BRONZE)).withColumn("raw_fingerprint", wide_fingerprint(RAW_FIELDS))
     raw.process(conform(fingerprinted), f"{state_root}/checkpoint", handle)

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from layerlake.plans.lake import Lake
+
 PROJECT_ROOT = Path(__file__).resolve().parents[1]
 
 
@@ -30,3 +32,8 @@ def spark(tmp_path_factory):
 def data_dir() -> Path:
     """The folder that holds the sample tables in `sf0.001`, `sf0.01` and `sf0.1`."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake.under(spark, str(tmp_path / "lake"))
