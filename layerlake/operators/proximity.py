@@ -161,12 +161,12 @@ class RadiusSearch:
             target_cell = F.struct(*[F.col(f"cell_{axis}").alias(axis) for axis in AXES])
             around = around.withColumns({"target_cell": target_cell, "reach": F.lit(None).cast("double")})
             return around.join(target_cells, ["target_cell", *self.by])
-        return (
-            spread(parents.select(*self.by, "label", "reach", "probe_cell", "target_cell"))
+        half_split = (
+            parents.select(*self.by, "label", "reach", "probe_cell", "target_cell")
             .withColumnsRenamed({"probe_cell": "probe_parent", "target_cell": "target_parent"})
             .join(probe_cells, ["probe_parent", *self.by])
-            .join(target_cells, ["target_parent", *self.by, "label"])
         )
+        return spread(half_split).join(target_cells, ["target_parent", *self.by, "label"])
 
     def _summarize(self, points: DataFrame, level: int, side: str, keys: Sequence[str], *totals: Column) -> DataFrame:
         """One row per occupied cell, with its parent cell, size, sole owner and the box around its points."""

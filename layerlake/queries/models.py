@@ -1,11 +1,12 @@
 """Queries that learn from the directory."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from layerlake.breweries import whole_timeline
 from layerlake.learning.anomalies import score_snapshots
 from layerlake.learning.brewery_types import predict_types
-from layerlake.learning.evaluation import store_and_report
+from layerlake.learning.evaluation import accuracy, store_and_report
 from layerlake.learning.regions import predict_regions
 from layerlake.learning.territories import learn_territories
 from layerlake.sources.tables import read_table
@@ -28,6 +29,14 @@ def region_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store_and_report(predictions, "known_region", "predicted_region")
 
 
+def imputation_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The held-out accuracy of the type and region models per label, to decide which predictions to trust."""
+    types = type_imputation(spark, sf_dir).select(F.lit("brewery_type"), "known_type", "predicted_type")
+    regions = region_imputation(spark, sf_dir).select(F.lit("region"), "known_region", "predicted_region")
+    labelled = types.union(regions).toDF("field", "label", "predicted").where(F.isnotnull("label"))
+    return accuracy(labelled, "label", "predicted", by=("field", "label"))
+
+
 def snapshot_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flag days on which a location's volume, type mix or completeness departs from its earlier days."""
     cleaned, raw = read_table(spark, sf_dir, "silver_breweries"), read_table(spark, sf_dir, "bronze_breweries")

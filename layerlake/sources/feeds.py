@@ -53,8 +53,8 @@ class Crawler:
 
     `feeds` lists the `snapshot_date` and `feed_id` of everything to read. Pages are requested in
     waves, one Spark job each. A feed takes part in the next wave only if every page of this one
-    held records. Waves grow by the factor `growth` up to `widest_wave` pages, which bounds the
-    requests wasted past a feed's end.
+    held records. Waves grow by the factor `growth` up to `widest_wave` pages, so a long feed takes
+    few of them.
 
     Every response is stored under `store_root` before anything reads it. A repeated crawl asks
     only for pages that have no usable answer there yet.

@@ -1,10 +1,13 @@
 """A page source that calls a web service from the executors."""
 
+import re
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from itertools import groupby
+from operator import itemgetter
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -14,12 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from layerlake import __version__
 from layerlake.operators.pages import HTTP_OK, HTTP_THROTTLED, PAGE_SIZE
-from layerlake.schemas import RESPONSES
+from layerlake.schemas import FEED_KEY, PAGE_KEY, RESPONSES
 
 Answer = tuple[int | None, str | None]
 
 _HEADERS = {"Accept": "application/json", "User-Agent": f"layerlake/{__version__}"}
 _READ_BYTES = 65_536
+_EMPTY_ARRAY = re.compile(r"\s*\[\s*\]\s*")
 
 
 def http_get(url: str, timeout_s: float) -> Answer:
@@ -48,6 +52,9 @@ class HttpSource:
     `url` is a template with the fields `{page}`, `{page_size}`, `{feed_id}` and `{snapshot_date}`.
     Timeouts, throttling and server errors are tried again up to `retries` times, waiting
     `backoff_s` and then twice as long each time. Every attempt becomes a row of the result.
+
+    Each task works through its pages in order and gives up on a feed at an empty or failed page,
+    so at most `max_in_flight` requests are spent past a feed's end.
     """
 
     url: str
@@ -59,13 +66,18 @@ class HttpSource:
     get: Callable[[str, float], Answer] = http_get
 
     def fetch(self, requests: DataFrame, pages: range) -> DataFrame:
-        return requests.repartition(self.max_in_flight).mapInArrow(self._fetch_batches, RESPONSES)
+        queues = requests.repartition(self.max_in_flight, *PAGE_KEY).sortWithinPartitions(*PAGE_KEY)
+        return queues.mapInArrow(self._fetch_batches, RESPONSES)
 
     def _fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(RESPONSES)
-        for batch in batches:
-            for request in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(self._attempts(request)), schema)
+        requests = (request for batch in batches for request in batch.to_pylist())
+        for _, same_feed in groupby(requests, key=itemgetter(*FEED_KEY)):
+            for request in same_feed:
+                attempts = list(self._attempts(request))
+                yield pa.RecordBatch.from_pylist(attempts, schema)
+                if attempts[-1]["status"] != HTTP_OK or _EMPTY_ARRAY.fullmatch(attempts[-1]["body"] or ""):
+                    break
 
     def _attempts(self, request: dict) -> Iterator[dict]:
         url = self.url.format(page_size=self.page_size, **request)

@@ -97,16 +97,18 @@ def test_the_crawler_finds_the_end_and_retries_only_passing_faults(spark, lake,
     crawler = crawler_for(spark, tmp_path, HttpSource("{page}", max_in_flight=3, backoff_s=0, get=service))
     extract(crawler, lake.bronze, [day(1)])
     assert values(lake.bronze.read(), "id") == [f"p{page}" for page in range(1, 8)]
-    assert service.requests() == dict.fromkeys(range(1, 2 + 4 + 8 + 1), 1) | {2: 3}
+    needed = Counter(dict.fromkeys(range(1, 9), 1) | {2: 3})
+    wasted = service.requests() - needed
+    assert service.requests() >= needed and wasted.total() < 3 and all(page > 8 for page in wasted)
 
 
 def test_a_second_crawl_fetches_only_what_failed(spark, lake, tmp_path):
     service = ScriptedService(tmp_path / "journal", pages=3, statuses={2: [503, 503]})
-    crawler = crawler_for(spark, tmp_path, HttpSource("{page}", retries=1, backoff_s=0, get=service))
+    crawler = crawler_for(spark, tmp_path, HttpSource("{page}", max_in_flight=1, retries=1, backoff_s=0, get=service))
     assert extract(crawler, lake.bronze, [day(1)])[0].state == FAILED
     assert service.requests() == {1: 1, 2: 2}
     assert extract(crawler, lake.bronze, [day(1)])[0].state == DONE
-    assert service.requests() == dict.fromkeys(range(1, 7), 1) | {2: 3}
+    assert service.requests() == {1: 1, 2: 3, 3: 1, 4: 1}
     assert values(lake.bronze.read(), "id") == ["p1", "p2", "p3"]
 
 
