@@ -18,6 +18,7 @@ from layerlake.plans.lake import SILVER, Lake, bronze_layer, gold_layer, silver_
 from layerlake.plans.outcomes import FAILED, Outcome, RunLog
 from layerlake.plans.reconcile import reconcile
 from layerlake.plans.refresh import ResumableRefresh, publish, run_status
+from layerlake.plans.screening import publish_unless_suspect
 from layerlake.plans.silver import clean, clean_with_quarantine, quarantine_layer
 from layerlake.queries.index import all_queries
 from layerlake.session import local_frame
@@ -64,7 +65,7 @@ def _clean(spark: SparkSession, args: Namespace) -> Result:
     bronze, silver = bronze_layer(spark, args.bronze), silver_layer(spark, args.silver)
     if args.quarantine:
         quarantine = quarantine_layer(spark, args.quarantine)
-        return clean_with_quarantine(bronze.read(args.dates), silver, quarantine, args.dates)
+        return clean_with_quarantine(bronze, silver, quarantine, args.dates)
     return clean(bronze, silver, args.dates, legacy=args.legacy)
 
 
@@ -82,6 +83,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> Result:
 
 def _publish(spark: SparkSession, args: Namespace) -> Result:
     """Rerun cleaning and counting for raw days that are already stored."""
+    if args.screen:
+        return publish_unless_suspect(_lake(spark, args), args.dates)
     return publish(_lake(spark, args), args.dates, legacy=args.legacy)
 
 
@@ -153,24 +156,29 @@ def _parser() -> ArgumentParser:
     def folder(name: str, purpose: str) -> Options:
         return option(f"--{name}", required=True, default=argparse.SUPPRESS, metavar="PATH", help=purpose)
 
+    def at_most_one(*choices: Options) -> Options:
+        def add(subparser: ArgumentParser) -> None:
+            group = subparser.add_mutually_exclusive_group()
+            for add_choice in choices:
+                add_choice(group)
+
+        return add
+
     bronze, silver, gold = lake = [folder(name, f"root of the {name} layer") for name in ("bronze", "silver", "gold")]
     log = folder("log", "root of the run log")
     dates = option("--dates", nargs="+", type=date.fromisoformat, default=[date.today()], metavar="YYYY-MM-DD")
     legacy = option("--legacy", action="store_true", help="reproduce older output, which requires address_2")
+    quarantine = option("--quarantine", metavar="PATH", help="set rows with bad ids aside here; fail no day")
+    screen = option("--screen", action="store_true", help="hold back days that depart from the earlier ones")
     resume = option("--resume", action="store_true", help="continue a stopped run instead of starting over")
     delay = option("--retry-delay", type=float, default=10, metavar="MINUTES", help="wait before retrying a layer")
     interval = option("--interval", help="keep watching at this interval, such as '1 minute'")
 
-    def cleaning_mode(subparser: ArgumentParser) -> None:
-        modes = subparser.add_mutually_exclusive_group()
-        legacy(modes)
-        modes.add_argument("--quarantine", metavar="PATH", help="set rows with bad ids aside here; fail no day")
-
     command("extract", _extract, _feed_options, bronze, dates)
-    command("clean", _clean, bronze, silver, dates, cleaning_mode)
+    command("clean", _clean, bronze, silver, dates, at_most_one(legacy, quarantine))
     command("count", _count, silver, gold, dates)
     command("refresh", _refresh, _feed_options, *lake, log, dates, legacy, resume, delay)
-    command("publish", _publish, *lake, dates, legacy)
+    command("publish", _publish, *lake, dates, at_most_one(legacy, screen))
     command("backfill", _backfill, folder("reloads", "Parquet table of re-extracts"), *lake, log)
     arrivals, state = folder("arrivals", "where raw files appear"), folder("state", "root of the stream's state")
     command("follow", _follow, arrivals, silver, gold, state, interval, _output_options)

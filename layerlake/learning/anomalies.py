@@ -24,7 +24,7 @@ _MAD_TO_DEVIATION = 1.4826
 
 
 def score_snapshots(cleaned: DataFrame, threshold: float = 4.0, history: int = 28, min_history: int = 3) -> DataFrame:
-    """Judge every day for each location (`scope` 'location') and for the whole directory ('directory').
+    """Assess every day for each location (`scope` 'location') and for the whole directory ('directory').
 
     The measures are the number of breweries, each type's share and each field's share of blanks.
     A measure's score is its distance, in deviations, from its median over the previous `history`
@@ -32,7 +32,7 @@ def score_snapshots(cleaned: DataFrame, threshold: float = 4.0, history: int = 2
     taken to be less than chance alone would cause, so small locations raise no false alarms.
 
     Each row has the highest score per aspect. If one reaches `threshold`, `is_anomaly` is true and
-    `reason` names the measure. Only earlier days are used, so a new day can be judged before it is
+    `reason` names the measure. Only earlier days are used, so a new day can be assessed before it is
     published; scores are null until there are `min_history` of them.
     """
     counts = fill_days(_count_measures(cleaned), _SERIES, "count", snapshot_dates(cleaned))

@@ -14,7 +14,9 @@ def accuracy(predictions: DataFrame, known: str, predicted: str, by: tuple[str,
     """The number of `labelled` rows, how many of them were predicted `correct`, and the ratio."""
     correct = F.count_if(F.col(known) == F.col(predicted))
     return predictions.groupBy(*by).agg(
-        F.count(known).alias("labelled"), correct.alias("correct"), F.try_divide(correct, F.count(known)).alias("accuracy")
+        F.count(known).alias("labelled"),
+        correct.alias("correct"),
+        F.try_divide(correct, F.count(known)).alias("accuracy"),
     )
 
 

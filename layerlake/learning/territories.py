@@ -49,7 +49,8 @@ def _first_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
     few = points.take(k + 1)
     if len(few) <= k or k == 1:
         return [tuple(point) for point in few[:k]]
-    model = KMeans(k=k, seed=seed, tol=0.01).fit(points.select(array_to_vector(F.array(*COORDINATES)).alias("features")))
+    vectors = points.select(array_to_vector(F.array(*COORDINATES)).alias("features"))
+    model = KMeans(k=k, seed=seed, tol=0.01).fit(vectors)
     return [(float(longitude), float(latitude)) for longitude, latitude in model.clusterCenters()]
 
 

@@ -51,10 +51,11 @@ def compare_with_previous_day(rows: DataFrame, columns: Sequence[str], days: Seq
 
 def fill_days(counts: DataFrame, keys: Sequence[str], value: str, days: Sequence[date]) -> DataFrame:
     """Complete a table of one count per key and day to all of `days`, with 0 where a key has no row."""
-    by_day = F.map_from_entries(F.collect_list(F.struct(DAY, value)))
+    absent = F.array_except(F.lit(list(days)).cast("array<date>"), F.col("series")[DAY])
+    zeros = F.transform(absent, lambda day: F.struct(day.alias(DAY), F.lit(0).cast("long").alias(value)))
     return (
         counts.groupBy(*keys)
-        .agg(by_day.alias("by_day"))
-        .withColumn(DAY, F.explode(F.lit(list(days)).cast("array<date>")))
-        .select(DAY, *keys, F.coalesce(F.try_element_at("by_day", DAY), F.lit(0)).alias(value))
+        .agg(F.collect_list(F.struct(DAY, value)).alias("series"))
+        .select(*keys, F.inline(F.concat("series", zeros)))
+        .select(DAY, *keys, value)
     )

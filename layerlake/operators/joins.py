@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerlake.session import shuffle_partitions
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `table` on `keys`, where null equals null, keeping one copy of the keys.
@@ -24,4 +26,4 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, so it would give such a step too few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)

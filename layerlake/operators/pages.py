@@ -1,6 +1,6 @@
-"""Operators on a log of paged responses: judge them, find where each feed ends, decode the records.
+"""Operators on a log of paged responses: assess them, find where each feed ends, decode the records.
 
-Bodies are large, so they are judged where they are scanned and only the verdicts are shuffled.
+Bodies are large, so they are assessed where they are scanned and only the verdicts are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,7 +32,7 @@ def is_error() -> Column:
     return ~F.col("status").eqNullSafe(HTTP_OK)
 
 
-def judge(responses: DataFrame) -> DataFrame:
+def assess(responses: DataFrame) -> DataFrame:
     """Add a `verdict` to each response, and its `record_count` if it is usable (`ok` or `empty`)."""
     counted = responses.withColumn("record_count", F.when(~is_error(), object_count(F.col("body"))))
     return counted.withColumn(
@@ -56,7 +56,7 @@ def answered_pages(responses: DataFrame) -> DataFrame:
     return final_attempts(responses).where(~is_error())
 
 
-def feed_ends(judged: DataFrame) -> DataFrame:
+def feed_ends(assessed: DataFrame) -> DataFrame:
     """Where a reader counting up from page 1 stops in each feed (`stop_page`), and why (`outcome`).
 
     The stop is page 1, a logged page or the successor of one. Each response nominates those three
@@ -81,7 +81,7 @@ def feed_ends(judged: DataFrame) -> DataFrame:
         .otherwise(BAD_STATUS)
     )
     return (
-        judged.select(*FEED_KEY, F.inline(nominees))
+        assessed.select(*FEED_KEY, F.inline(nominees))
         .where(F.col("page") >= 1)
         .groupBy(*PAGE_KEY)
         .agg(F.max_by("verdict", "attempt").alias("verdict"))
@@ -97,12 +97,12 @@ def before_end(responses: DataFrame, ends: DataFrame) -> DataFrame:
     return bounded.where((F.col("page") >= 1) & (F.col("page") < F.col("stop_page"))).drop("stop_page")
 
 
-def feed_summary(judged: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def feed_summary(assessed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """`feed_ends`, plus the `record_count` and number of `short_pages` read before each stop."""
-    pages = final_attempts(judged.select(*PAGE_KEY, "attempt", "verdict", "record_count"))
+    pages = final_attempts(assessed.select(*PAGE_KEY, "attempt", "verdict", "record_count"))
     was_read = (F.col("page") >= 1) & (F.col("page") < F.col("stop_page"))
     return (
-        lookup(pages, feed_ends(judged), FEED_KEY)
+        lookup(pages, feed_ends(assessed), FEED_KEY)
         .groupBy(*FEED_KEY, "outcome", "stop_page")
         .agg(
             F.sum(F.when(was_read, F.col("record_count")).otherwise(0)).alias("record_count"),

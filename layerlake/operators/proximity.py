@@ -148,7 +148,7 @@ class RadiusSearch:
         levels, parents = [], None
         while parents is None or not parents.isEmpty():
             candidates = self._pair_up(probes, targets, len(levels), parents)
-            levels.append(prune(materialize(self._judge(candidates, len(levels), take_whole), "cell-pairs")))
+            levels.append(prune(materialize(self._assess(candidates, len(levels), take_whole), "cell-pairs")))
             parents = levels[-1].where("verdict = 'split'")
         return reduce(DataFrame.unionByName, levels), len(levels)
 
@@ -179,7 +179,7 @@ class RadiusSearch:
             *totals,
         )
 
-    def _judge(self, pairs: DataFrame, level: int, take_whole: Column) -> DataFrame:
+    def _assess(self, pairs: DataFrame, level: int, take_whole: Column) -> DataFrame:
         """Drop the pairs of cells that cannot match and give the others a `verdict`: whole, compare or split.
 
         No two points of a pair are closer than its `gap` or farther apart than its span. Every

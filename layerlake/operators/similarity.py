@@ -34,8 +34,9 @@ def similar_texts(rows: DataFrame, block: Sequence[str], column: str, small_bloc
     shorter = _signatures(texts, block, [(0, 0)]).withColumnRenamed("text", "text_a")
     longer = _signatures(texts, block, _GROWTH_AND_SHIFT).withColumnRenamed("text", "text_b")
     in_order = (F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
+    # Spark's size estimates overlook how many signatures a text has, so rule out a broadcast.
     return (
-        lookup(longer, shorter, ["signature", *block])
+        lookup(longer, shorter.hint("merge"), ["signature", *block])
         .where(in_order)
         .select(*block, "text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("edits"))
         .where(F.col("edits") > 0)

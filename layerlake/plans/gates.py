@@ -24,7 +24,7 @@ class CheckedDays:
 def check_days(source: DailyTable, days: Sequence[date], *, allow_copies: bool = False) -> CheckedDays:
     """Read `days` and let through those that are stored and have no null or repeated id.
 
-    One Spark action judges all days. With `allow_copies`, exact copies are removed instead of
+    One Spark action assesses all days. With `allow_copies`, exact copies are removed instead of
     failing their day, and only the days that have any pay for the shuffle that this takes.
     """
     stored = set(source.days())

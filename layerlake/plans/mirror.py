@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType
 
 from layerlake.breweries import with_location
 from layerlake.functions.rows import fingerprint
-from layerlake.operators.calendar import calendar, on_days, snapshot_dates
+from layerlake.operators.calendar import compare_with_previous_day, on_days, snapshot_dates
 from layerlake.operators.joins import lookup
 from layerlake.schemas import CLEAN_FIELDS, CLEAN_RECORD, DATED, DAY, LOCATION, schema_of
 from layerlake.session import cached
@@ -61,6 +61,8 @@ class LocationMirror:
         """Apply, in order, the days of `cleaned` that are later than the last applied one."""
         applied = self.ledger.days()[-1:]
         days = [day for day in snapshot_dates(cleaned) if not applied or day > applied[0]]
+        if not days:
+            return
         rows = with_location(on_days(cleaned, days))
         with cached(self._plan(rows, applied, days)) as plan:
             removals = plan.where(F.col("action") == REMOVED).select(DAY, *LOCATION).collect()
@@ -72,34 +74,23 @@ class LocationMirror:
                 self.ledger.write(plan, [day])
 
     def _plan(self, rows: DataFrame, applied: Sequence[date], days: Sequence[date]) -> DataFrame:
-        content = F.struct("row_count", "checksum")
+        """The ledger rows of `days`, from one scan of their rows and the ledger of the last applied day."""
         summaries = rows.groupBy(DAY, *LOCATION).agg(
             F.count("*").alias("row_count"), F.sum(fingerprint(CLEAN_FIELDS).cast("decimal(38, 0)")).alias("checksum")
         )
         stored = self.ledger.read(applied).where(F.col("action") != REMOVED).drop("action")
-        before = (
-            stored.unionByName(summaries)
-            .join(calendar(self.spark, [*applied, *days]).dropna(subset="next_date"), DAY)
-            .select(F.col("next_date").alias(DAY), *LOCATION, content.alias("before"))
-        )
+        timeline = [*(applied or [days[0] - timedelta(days=1)]), *days]
         action = (
-            F.when(F.col("before").isNull(), ADDED)
-            .when(F.col("now").isNull(), REMOVED)
-            .when(F.col("now") == F.col("before"), KEPT)
+            F.when(~F.bool_or("is_previous"), ADDED)
+            .when(~F.bool_or("is_current"), REMOVED)
+            .when(F.bool_and(F.col("is_current") & F.col("is_previous")), KEPT)
             .otherwise(REWRITTEN)
         )
+        row_count, checksum = (F.max(F.when(F.col("is_current"), F.col(name))) for name in ("row_count", "checksum"))
         return (
-            summaries.select(DAY, *LOCATION, content.alias("now"))
-            .unionByName(before, allowMissingColumns=True)
+            compare_with_previous_day(stored.unionByName(summaries), [*LOCATION, "row_count", "checksum"], timeline)
             .groupBy(DAY, *LOCATION)
-            .agg(F.max("now").alias("now"), F.max("before").alias("before"))
-            .select(
-                DAY,
-                *LOCATION,
-                action.alias("action"),
-                F.coalesce("now.row_count", F.lit(0)).alias("row_count"),
-                "now.checksum",
-            )
+            .agg(action.alias("action"), F.zeroifnull(row_count).alias("row_count"), checksum.alias("checksum"))
         )
 
     def _retire(self, locations: set[tuple], day: date) -> None:

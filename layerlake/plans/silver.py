@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from layerlake import schemas
 from layerlake.breweries import conform, identified
-from layerlake.operators.calendar import on_days
 from layerlake.operators.joins import lookup
 from layerlake.operators.keys import conflicting_keys
 from layerlake.plans.gates import check_days
@@ -39,15 +38,15 @@ def quarantine_layer(spark: SparkSession, root: str) -> Layer:
     return Layer(spark, root, schemas.schema_of(schemas.BRONZE, reason=StringType()), gather=True)
 
 
-def clean_with_quarantine(raw: DataFrame, silver: Layer, quarantine: Layer, days: Sequence[date]) -> list[Outcome]:
+def clean_with_quarantine(bronze: DailyTable, silver: Layer, quarantine: Layer, days: Sequence[date]) -> list[Outcome]:
     """Publish the sound rows of every day, and set rows with a null or disputed id aside.
 
     No day fails, and none of an id's conflicting rows is preferred to the others.
     """
-    raw = on_days(raw, days).select(*schemas.BRONZE.names)
+    raw = bronze.read(days)
     disputed = materialize(conflicting_keys(identified(raw), [DAY, "id"]), "disputed-ids")
-    judged = lookup(raw, disputed.withColumn("reason", F.lit(CONFLICTING_ID)), [DAY, "id"], "left")
-    judged = judged.withColumn("reason", F.when(F.col("id").isNull(), NULL_ID).otherwise(F.col("reason")))
-    quarantine.write(judged.where(F.col("reason").isNotNull()).distinct(), days)
-    silver.write(conform(judged.where(F.col("reason").isNull())).distinct(), days)
+    assessed = lookup(raw, disputed.withColumn("reason", F.lit(CONFLICTING_ID)), [DAY, "id"], "left")
+    assessed = assessed.withColumn("reason", F.when(F.col("id").isNull(), NULL_ID).otherwise(F.col("reason")))
+    quarantine.write(assessed.where(F.col("reason").isNotNull()).distinct(), days)
+    silver.write(conform(assessed.where(F.col("reason").isNull())).distinct(), days)
     return report(SILVER, days, {})

@@ -21,7 +21,8 @@ def sketch_layer(spark: SparkSession, root: str) -> Layer:
 
 def daily_sketches(rows: DataFrame) -> DataFrame:
     """The content of `sketch_layer` for raw or cleaned rows."""
-    return null_empty_text(identified(rows), ["country"]).groupBy(DAY, "country").agg(distinct_sketch("id").alias("ids"))
+    rows = null_empty_text(identified(rows), ["country"])
+    return rows.groupBy(DAY, "country").agg(distinct_sketch("id").alias("ids"))
 
 
 def running_distinct_ids(sketches: Layer) -> DataFrame:

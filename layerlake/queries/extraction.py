@@ -21,7 +21,7 @@ def paged_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def page_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Judge every logged response by status and body, to explain failed extracts and retries."""
+    """Assess every logged response by status and body, to explain failed extracts and retries."""
     return extraction.audit(read_table(spark, sf_dir, "feed_pages"))
 
 

@@ -17,6 +17,7 @@ from layerlake.plans.reconcile import reconcile
 from layerlake.plans.refresh import ResumableRefresh, publish, refresh, run_status
 from layerlake.plans.silver import clean, clean_with_quarantine, quarantine_layer
 from layerlake.sources.feeds import ResponseLog
+from layerlake.sources.layers import DatedRows
 from layerlake.sources.tables import read_table
 from layerlake.workspace import work_folder
 
@@ -52,8 +53,9 @@ def gold_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def gold_as_written(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take raw snapshots to stored counts in legacy mode, which omits breweries without a second address line."""
-    lake = _lake_with_raw_days(spark, sf_dir)
-    publish(lake, lake.bronze.days(), legacy=True)
+    raw, lake = DatedRows(read_table(spark, sf_dir, "bronze_breweries")), _empty_lake(spark)
+    clean(raw, lake.silver, raw.days(), legacy=True)
+    count(lake.silver, lake.gold, lake.silver.days())
     return lake.gold.read()
 
 
@@ -85,8 +87,8 @@ def reload_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 def silver_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the sound rows of every day and set rows with bad ids aside, instead of failing the day."""
     lake, quarantine = _empty_lake(spark), quarantine_layer(spark, work_folder(spark, "quarantine"))
-    raw = read_table(spark, sf_dir, "bronze_breweries")
-    clean_with_quarantine(raw, lake.silver, quarantine, snapshot_dates(raw))
+    raw = DatedRows(read_table(spark, sf_dir, "bronze_breweries"))
+    clean_with_quarantine(raw, lake.silver, quarantine, raw.days())
     published = lake.silver.read().withColumn("disposition", F.lit("published"))
     return published.unionByName(conform(quarantine.read()).withColumnRenamed("reason", "disposition"))
 

@@ -17,4 +17,5 @@ SELECT coalesce(n.snapshot_date, o.next_date) AS snapshot_date,
        coalesce(len(n.content), 0) AS row_count
 FROM folders AS n
 FULL JOIN (FROM folders WHERE next_date IS NOT NULL) AS o
-  ON n.snapshot_date = o.next_date AND n.country IS NOT DISTINCT FROM o.country AND n.region IS NOT DISTINCT FROM o.region
+  ON n.snapshot_date = o.next_date AND n.country IS NOT DISTINCT FROM o.country AND n.region IS NOT DISTINCT
+  FROM o.region

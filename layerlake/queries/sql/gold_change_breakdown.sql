@@ -9,7 +9,8 @@ facts AS (
     UNION ALL
     SELECT *, 'before' FROM former_members
     UNION ALL
-    SELECT *, if(EXISTS (FROM former_members AS f WHERE f.snapshot_date = n.snapshot_date AND f.id = n.id), 'in', 'added')
+    SELECT *, if(EXISTS (FROM former_members AS f WHERE f.snapshot_date = n.snapshot_date AND f.id = n.id), 'in',
+           'added')
     FROM (FROM members EXCEPT FROM former_members) AS n
     UNION ALL
     SELECT *, if(EXISTS (FROM members AS m WHERE m.snapshot_date = g.snapshot_date AND m.id = g.id), 'out', 'removed')

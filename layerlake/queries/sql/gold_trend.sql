@@ -9,6 +9,7 @@ padding AS (
     FROM (SELECT DISTINCT brewery_type, country, region FROM taken WHERE id IS NOT NULL)
 )
 SELECT snapshot_date, brewery_type, country, region, count(DISTINCT id) AS brewery_count,
-       brewery_count - lag(brewery_count) OVER (PARTITION BY brewery_type, country, region ORDER BY snapshot_date) AS count_change
+       brewery_count - lag(brewery_count) OVER (PARTITION BY brewery_type, country,
+           region ORDER BY snapshot_date) AS count_change
 FROM (FROM taken WHERE id IS NOT NULL UNION ALL FROM padding)
 GROUP BY 1, 2, 3, 4

@@ -1,7 +1,8 @@
 WITH bronze AS (
     SELECT * FROM bronze_breweries WHERE snapshot_date NOT IN (SELECT snapshot_date FROM bronze_reloads)
     UNION ALL BY NAME
-    SELECT * EXCLUDE (loaded_at) FROM bronze_reloads QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY snapshot_date)
+    SELECT * EXCLUDE (loaded_at) FROM bronze_reloads
+    QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY snapshot_date)
 ),
 facts AS (
     SELECT snapshot_date, 'bronze' AS fact FROM bronze
@@ -13,7 +14,8 @@ facts AS (
     SELECT snapshot_date, 'missing'
     FROM (SELECT snapshot_date, id FROM bronze WHERE id IS NOT NULL EXCEPT SELECT snapshot_date, id FROM published_rows)
     UNION ALL
-    SELECT snapshot_date, 'extra' FROM (SELECT snapshot_date, id FROM published_rows EXCEPT SELECT snapshot_date, id FROM bronze)
+    SELECT snapshot_date, 'extra' FROM (SELECT snapshot_date, id FROM published_rows
+           EXCEPT SELECT snapshot_date, id FROM bronze)
 )
 SELECT snapshot_date,
        count(*) FILTER (fact = 'bronze') AS bronze_rows,

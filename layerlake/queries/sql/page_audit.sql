@@ -1,3 +1,3 @@
 SELECT snapshot_date, feed_id, page, attempt, verdict,
        CASE WHEN verdict IN ('ok', 'empty') THEN len(objects) END AS record_count, is_final
-FROM judged_requests
+FROM assessed_requests

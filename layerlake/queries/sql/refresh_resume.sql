@@ -8,10 +8,12 @@ WITH days AS (
     GROUP BY snapshot_date
 ),
 states AS (
-    SELECT *, CASE WHEN NOT extracted THEN 'skipped' WHEN raw_rows > 0 AND groups = 0 THEN 'failed' ELSE 'done' END AS silver
+    SELECT *, CASE WHEN NOT extracted THEN 'skipped' WHEN raw_rows > 0 AND groups = 0 THEN 'failed'
+           ELSE 'done' END AS silver
     FROM days
 )
-SELECT snapshot_date, 'bronze' AS layer, if(extracted, 'done', 'failed') AS state, if(extracted, raw_rows, NULL) AS row_count
+SELECT snapshot_date, 'bronze' AS layer, if(extracted, 'done', 'failed') AS state,
+       if(extracted, raw_rows, NULL) AS row_count
 FROM states
 UNION ALL
 SELECT snapshot_date, 'silver', silver, if(silver = 'done', cleaned_rows, NULL) FROM states

@@ -2,7 +2,7 @@
 requests AS (
     SELECT DISTINCT * FROM feed_pages
 ),
-judged_requests AS (
+assessed_requests AS (
     SELECT *,
            CASE WHEN status IS NULL THEN 'no_response'
                 WHEN status <> 200 THEN 'bad_status'
@@ -17,7 +17,7 @@ judged_requests AS (
     )
 ),
 usable_pages AS (
-    SELECT * FROM judged_requests WHERE is_final AND verdict IN ('ok', 'empty')
+    SELECT * FROM assessed_requests WHERE is_final AND verdict IN ('ok', 'empty')
 ),
 feed_stops AS (
     SELECT snapshot_date, feed_id, page AS stop_page,
@@ -26,7 +26,7 @@ feed_stops AS (
                 WHEN verdict = 'bad_body' THEN 'bad_body'
                 ELSE 'bad_status' END AS outcome
     FROM (SELECT snapshot_date, feed_id, unnest(range(1, count(*) + 2)) AS page FROM requests GROUP BY 1, 2)
-    LEFT JOIN (SELECT * FROM judged_requests WHERE is_final) USING (snapshot_date, feed_id, page)
+    LEFT JOIN (SELECT * FROM assessed_requests WHERE is_final) USING (snapshot_date, feed_id, page)
     WHERE verdict IS DISTINCT FROM 'ok'
     QUALIFY page = min(page) OVER (PARTITION BY snapshot_date, feed_id)
 ),
@@ -139,7 +139,8 @@ site_pairs AS (
     SELECT a.snapshot_date, a.id, a.longitude, a.latitude, b.id AS other_id,
            2 * 6371000 * asin(least(1, sqrt(
                pow(sin(radians(b.latitude - a.latitude) / 2), 2)
-               + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)
+               + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                   * pow(sin(radians(b.longitude - a.longitude) / 2), 2)
            ))) AS metres
     FROM (SELECT *, floor(latitude * 100) + unnest([-1, 0, 1]) AS band FROM sites) AS a
     JOIN sites AS b ON a.snapshot_date = b.snapshot_date AND a.band = floor(b.latitude * 100) AND a.id <> b.id

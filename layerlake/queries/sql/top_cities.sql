@@ -1,5 +1,6 @@
 SELECT snapshot_date, country, region,
-       (row_number() OVER (PARTITION BY snapshot_date, country, region ORDER BY count(DISTINCT id) DESC, city))::INT AS place,
+       (row_number() OVER (PARTITION BY snapshot_date, country, region ORDER BY count(DISTINCT id) DESC,
+           city))::INT AS place,
        city, count(DISTINCT id) AS brewery_count
 FROM cleaned_rows
 WHERE id IS NOT NULL AND city <> ''

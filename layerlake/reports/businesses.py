@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from layerlake.breweries import identified
 from layerlake.functions.geo import is_located
-from layerlake.functions.text import compound_key, is_blank, match_key, phone_key
+from layerlake.functions.text import compound_key, empty_to_null, is_blank, match_key, phone_key
 from layerlake.operators.components import label_components, star_edges
 from layerlake.operators.conform import keep_filled
 from layerlake.operators.joins import lookup
@@ -16,7 +16,7 @@ from layerlake.schemas import CLEAN_FIELDS, COORDINATES, DAY, GROUP
 from layerlake.workspace import materialize
 
 # Words that come and go between listings of one business without changing its name.
-_FILLER_WORDS = ("co", "company", "gmbh", "inc", "llc", "ltd", "the")
+_FILLER = r"\b(?:co|company|gmbh|inc|llc|ltd|the)\b"
 
 # A name needs this many letters for each typing error that is forgiven.
 _LETTERS_PER_EDIT = 5
@@ -52,9 +52,10 @@ def resolve_businesses(cleaned: DataFrame) -> DataFrame:
 def best_records(listings: DataFrame) -> DataFrame:
     """One record per business of `resolve_businesses`, with its number of listings and the days it spans.
 
-    Its listings vote on each part of the record. The usable value that most of them give wins,
-    then the one seen most recently, then the one listed longest. Fields that belong together,
-    such as the two coordinates, are voted on as one.
+    Its listings vote on each part of the record. Blanks, placeholders and untidy names lose to
+    any better value. Otherwise the value that most listings give wins, then the one seen most
+    recently, then the one listed longest. Fields that belong together, such as the two
+    coordinates, are voted on as one.
     """
     merged = listings.where(F.col("id") != F.col("business_id")).select("business_id").distinct()
     elected = _elect(lookup(listings, merged, ["business_id"], "left_semi"))
@@ -70,8 +71,8 @@ def count_businesses(records: DataFrame) -> DataFrame:
 
 
 def _elect(listings: DataFrame) -> DataFrame:
-    parts = {
-        ("name",): ~is_blank("name"),
+    quality_of_parts = {
+        ("name",): _name_quality("name"),
         ("brewery_type",): ~is_blank("brewery_type"),
         ("country", "region"): ~is_blank("country") & ~is_blank("region"),
         ("city",): ~is_blank("city"),
@@ -82,16 +83,17 @@ def _elect(listings: DataFrame) -> DataFrame:
         ("website_url",): ~is_blank("website_url"),
     }
 
-    def ballot(fields: tuple[str, ...], is_usable: Column) -> Column:
+    def ballot(fields: tuple[str, ...], quality: Column) -> Column:
         values = [F.when(F.lit(name in fields), F.col(name)).alias(name) for name in _DETAILS]
-        return F.struct(F.lit(fields[0]).alias("part"), is_usable.alias("is_usable"), F.struct(*values).alias("value"))
+        part = F.lit(fields[0]).alias("part")
+        return F.struct(part, quality.cast("int").alias("quality"), F.struct(*values).alias("value"))
 
     span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    merit = F.struct("is_usable", "votes", "last_seen", -F.unix_date("first_seen"), "value")
-    ballots = F.inline(F.array(*[ballot(fields, is_usable) for fields, is_usable in parts.items()]))
+    merit = F.struct("quality", "votes", "last_seen", -F.unix_date("first_seen"), "value")
+    ballots = F.inline(F.array(*[ballot(fields, quality) for fields, quality in quality_of_parts.items()]))
     return (
         listings.select("business_id", "first_seen", "last_seen", ballots)
-        .groupBy("business_id", "part", "is_usable", "value")
+        .groupBy("business_id", "part", "quality", "value")
         .agg(F.count("*").alias("votes"), *span)
         .groupBy("business_id", "part")
         .agg(F.max(merit)["value"].alias("winner"), F.sum("votes").alias("votes"), *span)
@@ -100,9 +102,15 @@ def _elect(listings: DataFrame) -> DataFrame:
     )
 
 
+def _name_quality(name: str) -> Column:
+    """Highest for a name without shouted words, doubled spaces or doubled filler words; 0 for a blank one."""
+    flaws = [r"\p{Lu}{4}", r"\s\s", rf"(?i){_FILLER} {_FILLER}"]
+    return F.when(is_blank(name), 0).otherwise(1 + sum((~F.col(name).rlike(flaw)).cast("int") for flaw in flaws))
+
+
 def _name_key(name: str) -> Column:
-    noise = rf"(?U)\b(?:{'|'.join(_FILLER_WORDS)})\b|[^\p{{L}}\p{{N}}]"
-    return F.nullif(F.regexp_replace(F.lower(name), noise, ""), F.lit(""))
+    """The lower-cased letters and digits of a name without its filler words; null if none are left."""
+    return empty_to_null(F.regexp_replace(F.lower(name), rf"(?U){_FILLER}|[^\p{{L}}\p{{N}}]", ""))
 
 
 def _shared_clues(listings: DataFrame) -> DataFrame:

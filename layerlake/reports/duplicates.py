@@ -49,6 +49,7 @@ def contact_clusters(cleaned: DataFrame) -> DataFrame:
     contacts = identified(cleaned).select("id", "phone", "country", "city", "address_1").distinct()
     contacts = materialize(contacts.select("id", F.explode(keys).alias("key")), "contacts")
     edges = star_edges(keep_filled(contacts, "key"), ["key"], "id")
-    members = label_components(contacts.select("id").distinct(), "id", edges).withColumnRenamed("component", "cluster_id")
+    ids = contacts.select("id").distinct()
+    members = label_components(ids, "id", edges).withColumnRenamed("component", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup(members, sizes, ["cluster_id"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from layerlake.functions.json import field_name, objects_as_structs, objects_as_tagged_maps, value_kind
 from layerlake.operators.joins import lookup
-from layerlake.operators.pages import answered_pages, final_attempts, is_error, judge
+from layerlake.operators.pages import answered_pages, assess, final_attempts, is_error
 from layerlake.schemas import DAY, FEED_KEY, PAGE_KEY, REQUEST_KEY
 
 _PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -15,10 +15,10 @@ _PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 def audit(responses: DataFrame) -> DataFrame:
     """One row per request with its `verdict`, its `record_count` and whether it is its page's final attempt."""
-    judged = judge(responses).select(*REQUEST_KEY, "verdict", "record_count").distinct()
+    assessed = assess(responses).select(*REQUEST_KEY, "verdict", "record_count").distinct()
     finals = responses.groupBy(*PAGE_KEY).agg(F.max("attempt").alias("final_attempt"))
     is_final = F.col("attempt") == F.col("final_attempt")
-    return lookup(judged, finals, PAGE_KEY).select(*judged.columns, is_final.alias("is_final"))
+    return lookup(assessed, finals, PAGE_KEY).select(*assessed.columns, is_final.alias("is_final"))
 
 
 def infer_fields(responses: DataFrame, declared: Sequence[str]) -> DataFrame:

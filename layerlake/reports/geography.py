@@ -77,7 +77,7 @@ def districts(rows: DataFrame, walk_m: float = 500.0, min_size: int = 3, **tunin
     """
     search = RadiusSearch([DAY], chord_length(walk_m), **tuning)
     sites = materialize(_sites(rows), "sites").withColumns(cartesian()).withColumn("block", search.block())
-    walks = search.linked_owners(sites.select(DAY, *AXES, F.col("block").alias("owner")).distinct())
+    walks = search.linked_owners(sites.select(DAY, *AXES, F.col("block").alias("owner")))
     same_id = star_edges(sites, ["id", DAY], "block").drop("id")
     members = label_components(sites.select(DAY, "id", "block"), "block", walks.unionByName(same_id), [DAY])
     members = members.drop("block").distinct()

@@ -89,4 +89,4 @@ RESPONSES = schema_of(
     status=IntegerType(),
     body=StringType(),
 )
-JUDGED_RESPONSES = schema_of(RESPONSES, record_count=LongType(), verdict=StringType())
+ASSESSED_RESPONSES = schema_of(RESPONSES, record_count=LongType(), verdict=StringType())

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.operators.calendar import on_days
-from layerlake.operators.pages import EMPTY, OK, PAGE_SIZE, final_attempts, judge
-from layerlake.schemas import FEED_KEY, JUDGED_RESPONSES, PAGE_KEY
+from layerlake.operators.pages import COMPLETE, EMPTY, OK, PAGE_SIZE, assess, feed_ends, final_attempts
+from layerlake.schemas import ASSESSED_RESPONSES, FEED_KEY, PAGE_KEY
 from layerlake.sources.appends import AppendTable
 
 
 class Feed(Protocol):
     def responses(self, days: Sequence[date]) -> DataFrame:
-        """The responses of the given days, with the columns of `schemas.JUDGED_RESPONSES`."""
+        """The responses of the given days, with the columns of `schemas.ASSESSED_RESPONSES`."""
 
 
 class PageSource(Protocol):
@@ -40,7 +40,7 @@ class ResponseLog:
     page_size: int = PAGE_SIZE
 
     def responses(self, days: Sequence[date]) -> DataFrame:
-        return judge(on_days(self.log, days))
+        return assess(on_days(self.log, days))
 
     def fetch(self, requests: DataFrame, pages: range) -> DataFrame:
         in_range = self.log.where(F.col("page").between(pages[0], pages[-1]))
@@ -68,13 +68,14 @@ class Crawler:
     widest_wave: int = 65_536
 
     def responses(self, days: Sequence[date]) -> DataFrame:
-        store = AppendTable(self.feeds.sparkSession, self.store_root, JUDGED_RESPONSES)
+        store = AppendTable(self.feeds.sparkSession, self.store_root, ASSESSED_RESPONSES)
         earlier = store.read(days)
         feeds = on_days(self.feeds, days).select(*FEED_KEY).distinct()
-        unfinished, pages = feeds, range(1, 1 + self.first_wave)
+        unfinished = feeds.join(feed_ends(earlier).where(F.col("outcome") == COMPLETE), list(FEED_KEY), "left_anti")
+        pages = range(1, 1 + self.first_wave)
         while True:
             answers = self.source.fetch(_requests(unfinished, pages, earlier), pages)
-            store.append(judge(answers), time.time_ns())
+            store.append(assess(answers), time.time_ns())
             stored = store.read(days)
             unfinished = feeds.join(_feeds_filling(stored, pages), list(FEED_KEY), "left_semi")
             if unfinished.isEmpty():
@@ -97,16 +98,16 @@ def _requests(feeds: DataFrame, pages: range, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _feeds_filling(judged: DataFrame, pages: range) -> DataFrame:
+def _feeds_filling(assessed: DataFrame, pages: range) -> DataFrame:
     """The feeds that have records on every one of `pages`."""
     return (
-        judged.where(F.col("page").between(pages[0], pages[-1]) & (F.col("verdict") == OK))
+        assessed.where(F.col("page").between(pages[0], pages[-1]) & (F.col("verdict") == OK))
         .groupBy(*FEED_KEY)
         .agg(F.count_distinct("page").alias("filled"))
         .where(F.col("filled") == len(pages))
     )
 
 
-def _with_silent_feeds(judged: DataFrame, feeds: DataFrame) -> DataFrame:
+def _with_silent_feeds(assessed: DataFrame, feeds: DataFrame) -> DataFrame:
     """Add an unanswered first page, which any real attempt outranks, so that no feed goes unnoticed."""
-    return judged.unionByName(feeds.withColumn("page", F.lit(1)), allowMissingColumns=True)
+    return assessed.unionByName(feeds.withColumn("page", F.lit(1)), allowMissingColumns=True)

@@ -29,6 +29,19 @@ class DailyTable(Protocol):
     def read(self, days: Iterable[date] | None = None) -> DataFrame: ...
 
 
+@dataclass(frozen=True)
+class DatedRows:
+    """A `DailyTable` over any DataFrame with a `snapshot_date` column."""
+
+    rows: DataFrame
+
+    def days(self) -> list[date]:
+        return snapshot_dates(self.rows)
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        return self.rows if days is None else on_days(self.rows, days)
+
+
 @dataclass(frozen=True)
 class Layer:
     """Daily snapshots in `root/snapshot_date=<day>/`, optionally split further by `folder_columns`.

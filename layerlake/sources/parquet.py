@@ -4,11 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from layerlake.session import settings
+from layerlake.session import settings, shuffle_partitions
 
 # Opening a file costs the same however few rows go into it, so even a small write should use all cores.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
+# An oversized shuffle partition is split, and so is every folder in it. Many partitions keep small
+# folders clear of large ones; adaptive execution merges them into tasks afterwards.
+_LEAST_PARTITIONS = 1999
+
 
 def write_folders(
     rows: DataFrame, path: str, columns: Sequence[str], *, keep_other_folders: bool, gather: bool
@@ -20,7 +24,8 @@ def write_folders(
     together, so a small folder gets one file while a large one is still split over many tasks.
     """
     if gather:
-        rows = rows.hint("rebalance", *columns)
+        partitions = shuffle_partitions(rows.sparkSession)
+        rows = rows.hint("rebalance", max(partitions, _LEAST_PARTITIONS) if columns else partitions, *columns)
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static")
     with settings(rows.sparkSession, _SPREAD_SMALL_WRITES if gather and columns else {}):
         writer.mode("overwrite").partitionBy(*columns).parquet(path)

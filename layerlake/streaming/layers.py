@@ -8,7 +8,7 @@ from layerlake import schemas
 from layerlake.breweries import conform, identified
 from layerlake.functions.rows import wide_fingerprint
 from layerlake.operators.calendar import snapshot_dates
-from layerlake.operators.pages import COMPLETE, feed_summary, judge
+from layerlake.operators.pages import COMPLETE, assess, feed_summary
 from layerlake.plans.bronze import records_read
 from layerlake.plans.gold import count
 from layerlake.plans.outcomes import DONE, days_in_state
@@ -28,21 +28,21 @@ _FINGERPRINTED = schema_of(schemas.SILVER, raw_fingerprint=schema_of(high=LongTy
 def ingest_responses(responses: Arrivals, bronze: Layer, state_root: str) -> DataFrame:
     """Publish a raw day as soon as all of its feeds are complete, and return the progress of every day.
 
-    Responses are judged once, on arrival, and kept by day. Each batch reconsiders only the days
+    Responses are assessed once, on arrival, and kept by day. Each batch reconsiders only the days
     it touches: it replaces a day that a retry has changed and withdraws one that is no longer
     complete.
     """
-    received = AppendTable(responses.spark, f"{state_root}/received", schemas.JUDGED_RESPONSES)
+    received = AppendTable(responses.spark, f"{state_root}/received", schemas.ASSESSED_RESPONSES)
     progress = Layer(responses.spark, f"{state_root}/progress", _PROGRESS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        received.append(judge(batch), batch_id)
+        received.append(assess(batch), batch_id)
         days = received.days_of(batch_id)
-        judged = received.read(days)
-        with cached(feed_summary(judged)) as feeds:
+        assessed = received.read(days)
+        with cached(feed_summary(assessed)) as feeds:
             states = _progress(feeds).collect()
             complete = {state[DAY] for state in states if state["published"]}
-            bronze.write(records_read(judged, feeds), complete)
+            bronze.write(records_read(assessed, feeds), complete)
         bronze.withdraw(set(days) - complete)
         progress.write(local_frame(responses.spark, states, _PROGRESS), days)
 
@@ -53,7 +53,7 @@ def ingest_responses(responses: Arrivals, bronze: Layer, state_root: str) -> Dat
 def refresh_arriving_days(raw: Arrivals, silver: Layer, gold: Layer, state_root: str) -> DataFrame:
     """Rebuild silver and gold for every day that receives raw rows, and return the stored counts.
 
-    A batch may hold only part of a day, so rows are kept by day and each touched day is judged on
+    A batch may hold only part of a day, so rows are kept by day and each touched day is assessed on
     all it has received. A day that late rows cause to fail is withdrawn from both layers.
     """
     received = AppendTable(raw.spark, f"{state_root}/received", schemas.BRONZE)

@@ -1,6 +1,7 @@
 """Small input tables full of awkward values. All of it, corrupted bodies included, is made up for the tests."""
 
 import json
+import math
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -40,7 +41,7 @@ _CHOICES = {
     "street": _STREETS,
 }
 _POSITIONS = [
-    *[(None, None), (None, 95.0), (10.0, None), (0.0, 0.0), (float("nan"), 1.0), (181.0, 1.0), (0.0, 0.004)],
+    *[(None, None), (None, 95.0), (10.0, None), (0.0, 0.0), (math.nan, 1.0), (181.0, 1.0), (0.0, 0.004)],
     *[(180.0, -17.0), (-180.0, -17.0), (179.998, -17.0), (-179.997, -17.001), (30.0, 90.0), (-150.0, 89.997)],
     *[(10.0 + 0.003 * step, 45.0) for step in range(6)],
     *[(-0.1, -0.1), (12.0, 46.0)],
@@ -96,7 +97,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             *snapshot(13),
             *snapshot(14, "conflicts"),
         ],
-        "bronze_reloads": load(7, 1, "copies") + load(7, 2, "null") + load(9, 2) + load(11, 3, "conflicts") + load(11, 4),
+        "bronze_reloads": [
+            *load(7, 1, "copies"),
+            *load(7, 2, "null"),
+            *load(9, 2),
+            *load(11, 3, "conflicts"),
+            *load(11, 4),
+        ],
         "feed_pages": _responses(chance),
         "known_types": [{"brewery_type": name} for name in ("micro", "brewpub", "bar")],
         "known_regions": [
@@ -116,7 +123,8 @@ def _responses(chance: random.Random) -> list[dict]:
     def body(ids: list[str | None]) -> str:
         records = []
         for key in ids:
-            fields = {name: value for name, value in _record(chance, key).items() if value == value and name != "region"}
+            record = _record(chance, key)
+            fields = {name: record[name] for name in schemas.RAW_FIELDS if record[name] is not math.nan}
             fields |= {name: chance.choice(_EXTRAS[name]) for name in chance.sample(list(_EXTRAS), 3)}
             records.append(dict(chance.sample(list(fields.items()), len(fields) - 2)) | {"id": key})
         return json.dumps(records, indent=chance.choice([None, 1]), ensure_ascii=chance.random() < 0.5)

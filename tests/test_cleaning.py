@@ -64,7 +64,8 @@ def test_the_report_and_the_gate_agree(spark, ids, expected):
 
 @pytest.mark.parametrize(("legacy", "day_with_copies"), [(False, DONE), (True, FAILED)])
 def test_failing_days_are_reported_and_not_written(spark, lake, legacy, day_with_copies):
-    rows = [listing("a", 1), listing("a", 2), listing("a", 2), listing("a", 3), listing("a", 3, street="x"), listing(None, 4)]
+    copies, conflict = [listing("a", 2)] * 2, [listing("a", 3), listing("a", 3, street="x")]
+    rows = [listing("a", 1), *copies, *conflict, listing(None, 4)]
     days = lake.bronze.write(frame(spark, rows))
     outcomes = clean(lake.bronze, lake.silver, [*days, day(5)], legacy=legacy)
     assert [outcome.state for outcome in outcomes] == [DONE, day_with_copies, FAILED, FAILED, FAILED]
@@ -88,7 +89,7 @@ def test_a_rerun_replaces_the_day_in_silver_and_in_quarantine(spark, lake, tmp_p
     quarantine = quarantine_layer(spark, str(tmp_path / "quarantine"))
     alike_once_cleaned = [listing("b", address_1="1 Elm"), listing("b", street="1 Elm")]
     dirty = frame(spark, [listing("a"), listing("a"), *alike_once_cleaned, listing(None), listing(None, 2)])
-    clean_with_quarantine(dirty, lake.silver, quarantine, [day(1), day(2)])
+    clean_with_quarantine(lake.bronze, lake.silver, quarantine, lake.bronze.write(dirty))
     assert values(lake.silver.read(), "id") == ["a"]
     assert values(quarantine.read([day(1)]), "id", "street", "reason") == [
         (None, None, "null_id"),
@@ -96,6 +97,6 @@ def test_a_rerun_replaces_the_day_in_silver_and_in_quarantine(spark, lake, tmp_p
         ("b", "1 Elm", "conflicting_id"),
     ]
 
-    clean_with_quarantine(frame(spark, [listing("b")]), lake.silver, quarantine, [day(1)])
+    clean_with_quarantine(lake.bronze, lake.silver, quarantine, lake.bronze.write(frame(spark, [listing("b")])))
     assert values(lake.silver.read(), "id") == ["b"]
     assert values(quarantine.read(), "snapshot_date") == [day(2)]

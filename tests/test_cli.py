@@ -17,7 +17,8 @@ def roots(lake) -> dict[str, list[str]]:
 def test_a_daily_run_from_paged_files_to_sql(lake, roots, tmp_path, capsys):
     for page, ids in enumerate([["a", "b"], ["c"], []], 1):
         (tmp_path / f"{page}-2.json").write_text(json.dumps([{"id": key, "country": "Lo"} for key in ids]))
-    source = ["--url", tmp_path.as_uri() + "/{page}-{page_size}.json", "--page-size", "2", "--store", f"{tmp_path}/store"]
+    url = tmp_path.as_uri() + "/{page}-{page_size}.json"
+    source = ["--url", url, "--page-size", "2", "--store", f"{tmp_path}/store"]
     run = [*roots["all"], "--log", f"{tmp_path}/log", "--dates", "2025-01-01"]
     assert main(["refresh", *source, *run]) == 0
     assert values(lake.gold.read()) == [(day(1), None, "Lo", None, 3)]
@@ -36,7 +37,8 @@ def test_single_jobs_signal_failed_days_and_a_backfill_repairs_them(spark, roots
     assert main(["clean", *roots["bronze"], *roots["silver"], *date]) == 1
     assert main(["count", *roots["silver"], *roots["gold"], *date]) == 1
     assert main(["clean", *roots["bronze"], *roots["silver"], *date, "--quarantine", f"{tmp_path}/aside"]) == 0
-    assert main(["backfill", "--reloads", f"{tmp_path}/reloads.parquet", *roots["all"], "--log", f"{tmp_path}/log"]) == 0
+    reloads = ["--reloads", f"{tmp_path}/reloads.parquet", "--log", f"{tmp_path}/log"]
+    assert main(["backfill", *reloads, *roots["all"]]) == 0
     assert main(["publish", *roots["all"], *date]) == 0
     assert main(["reconcile", *roots["all"], "--output", f"{tmp_path}/report"]) == 0
     assert values(spark.read.parquet(f"{tmp_path}/report"), "balanced") == [True]

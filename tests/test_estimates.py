@@ -24,7 +24,8 @@ def near(exact: int):
 
 
 def test_running_distinct_breweries(spark, folder):
-    daily = "SELECT snapshot_date, nullif(country, ''), list(id) FROM bronze_breweries WHERE id IS NOT NULL GROUP BY ALL"
+    daily = """SELECT snapshot_date, nullif(country, ''), list(id)
+               FROM bronze_breweries WHERE id IS NOT NULL GROUP BY ALL"""
     seen, expected = defaultdict(set), {}
     for when, country, ids in zip(*run_sql(f"{daily} ORDER BY 1", folder).to_pydict().values()):
         seen[country].update(ids)
@@ -44,14 +45,15 @@ def test_any_range_of_days_is_answered_from_the_sketches(spark, tmp_path):
 def test_column_cardinality(spark, folder):
     counts = [f"SELECT snapshot_date, '{name}', count({name}), count(DISTINCT {name})" for name in RAW_FIELDS]
     exact = run_sql(" UNION ALL ".join(f"{select} FROM bronze_breweries GROUP BY 1" for select in counts), folder)
-    expected = [(when, name, filled, near(distinct)) for when, name, filled, distinct in sorted(zip(*exact.to_pydict().values()))]
+    expected = [(*fixed, near(distinct)) for *fixed, distinct in sorted(zip(*exact.to_pydict().values()))]
     found = values(quality.approx_column_cardinality(spark, str(folder)))
     assert found == expected
     assert all(min(filled, 1) <= distinct <= filled for *_, filled, distinct in found)
 
 
 def test_fetch_percentiles(spark, folder):
-    groups = "SELECT snapshot_date, status, list(elapsed_ms ORDER BY elapsed_ms) FROM (SELECT DISTINCT * FROM feed_pages)"
+    groups = """SELECT snapshot_date, status, list(elapsed_ms ORDER BY elapsed_ms)
+                FROM (SELECT DISTINCT * FROM feed_pages)"""
     exact = run_sql(f"{groups} WHERE elapsed_ms IS NOT NULL GROUP BY ALL", folder)
     times = {(when, status): ordered for when, status, ordered in zip(*exact.to_pydict().values())}
     found = values(extraction.approx_fetch_percentiles(spark, str(folder)))

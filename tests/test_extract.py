@@ -40,7 +40,8 @@ def log_of(spark, *responses: dict) -> ResponseLog:
 
 
 def crawler_for(spark, tmp_path, source) -> Crawler:
-    return Crawler(source, frame(spark, [response(1, None)], RESPONSES), str(tmp_path / "store"), first_wave=2, growth=2)
+    feeds = frame(spark, [response(1, None)], RESPONSES)
+    return Crawler(source, feeds, str(tmp_path / "store"), first_wave=2, growth=2)
 
 
 def test_a_feed_is_read_through_its_first_empty_page(spark, lake):

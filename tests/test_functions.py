@@ -52,7 +52,8 @@ def test_undeclared_values_keep_their_source_text(check):
 def test_quoted_values_are_text_whatever_they_look_like(check):
     kinds = {"7": "bigint", "7.0": "double", "7e0": "double", "false": "boolean", "[]": "array", "{}": "struct"}
     cases = kinds | {f'"{value}"': "string" for value in [*kinds, ""]} | {"null": None, "9" * 30: "bigint"}
-    check(lambda value: json.value_kind(json.objects_as_tagged_maps(F.format_string('[{"k":%s}]', value))[0][" k"]), cases)
+    bodies = {f'[{{"k":{value}}}]': kind for value, kind in cases.items()}
+    check(lambda body: json.value_kind(json.objects_as_tagged_maps(body)[0][" k"]), bodies)
 
 
 def test_field_names_survive_tagging(check):
@@ -69,7 +70,11 @@ def test_phone_keys_leave_out_placeholders(check):
 
 
 def test_website_hosts(check):
-    cases = {" HTTPS://WWW.A.example:8/x ": "a.example", "www.www.b.example#c": "www.b.example", "ftp://c.example": "ftp"}
+    cases = {
+        " HTTPS://WWW.A.example:8/x ": "a.example",
+        "www.www.b.example#c": "www.b.example",
+        "ftp://c.example": "ftp",
+    }
     check(text.website_host, cases)
 
 

@@ -29,7 +29,8 @@ def points_of(spark, points):
 @pytest.mark.parametrize("count", [13, 600])
 def test_territories_are_settled_and_all_in_use(spark, count):
     chance = random.Random(count)
-    points = np.array([(chance.choice([-120, 10, 170]) + chance.gauss(0, 2), chance.gauss(40, 3)) for _ in range(count)])
+    towns = chance.choices([-120, 10, 170], k=count)
+    points = np.array([(chance.gauss(longitude, 2), chance.gauss(40, 3)) for longitude in towns])
     unusable = [(0.0, 0.0), (None, 1.0), (181.0, 1.0), (math.nan, 1.0)]
     found = np.array(values(learn_territories(points_of(spark, points.tolist() * 2 + unusable))))
     centres = found[:, 1:3]
@@ -51,7 +52,8 @@ def test_type_predictions_beat_simple_guesses(spark, data_dir):
     folder = data_dir / "sf0.01"
     predictions = models.type_imputation(spark, str(folder))
     labels = {key: label for key, label in values(predictions, "id", "known_type") if label}
-    latest = run_sql("SELECT id, first(name ORDER BY snapshot_date DESC, name) FROM bronze_breweries GROUP BY 1", folder)
+    names = "SELECT id, first(name ORDER BY snapshot_date DESC, name) FROM bronze_breweries GROUP BY 1"
+    latest = run_sql(names, folder)
     last_words = {key: "".join((name or "").lower().split()[-1:]) for key, name in zip(*latest.to_pydict().values())}
     overall, by_word = Counter(labels.values()), defaultdict(Counter)
     for key, label in labels.items():
@@ -94,7 +96,8 @@ def test_region_predictions_keep_up_with_the_nearest_median(spark, data_dir):
 
     def nearest(row) -> str:
         here = (row.longitude, row.latitude)
-        return min((math.dist(at, here), region) for (country, region), at in medians.items() if country == row.country)[1]
+        in_country = sorted(location for location in medians if location[0] == row.country)
+        return min(in_country, key=lambda location: math.dist(medians[location], here))[1]
 
     baseline = sum(nearest(row) == row.known_region for row in labelled) / len(labelled)
     assert accuracy(predictions, "known_region", "predicted_region").first()["accuracy"] >= baseline - 0.05
@@ -126,7 +129,8 @@ def test_anomalies_are_flagged_where_and_when_they_happen(spark):
                 kind = "closed" if (region, on) == ("retyped", 6) and number % 2 else ["micro", "bar"][number % 5 == 0]
                 phone = None if (region, on) == ("blanked", 7) or number % 10 == 0 else "1"
                 if chance.random() > 0.01:
-                    rows.append(listing(f"{region}{number}", on, country="Lo", region=region, brewery_type=kind, phone=phone))
+                    fields = {"country": "Lo", "region": region, "brewery_type": kind, "phone": phone}
+                    rows.append(listing(f"{region}{number}", on, **fields))
     scores = score_snapshots(frame(spark, rows + rows[-300:], SILVER))
     flagged = scores.where("is_anomaly AND scope = 'location'")
     assert values(flagged, "snapshot_date", "region") == [

@@ -14,7 +14,8 @@ from tests.support import final_plan
 @pytest.fixture
 def plan_of(spark, data_dir):
     def plan(query) -> str:
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "1000"}):
+        unabridged = {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "1000"}
+        with settings(spark, unabridged):
             return final_plan(query(spark, str(data_dir / "sf0.001")))
 
     return plan
@@ -51,7 +52,8 @@ def test_profiles_take_one_scan_and_one_shuffle(plan_of, query):
 
 
 @pytest.mark.parametrize(
-    "query", [extraction.page_audit, extraction.json_page_flatten, extraction.json_infer_schema, extraction.page_overlap]
+    "query",
+    [extraction.page_audit, extraction.json_page_flatten, extraction.json_infer_schema, extraction.page_overlap],
 )
 def test_bodies_are_parsed_once_and_in_the_jvm(plan_of, query):
     plan = plan_of(query)

@@ -1,5 +1,7 @@
 """Every ready-made query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from layerlake.queries import expected_sql
@@ -21,10 +23,23 @@ def folders(data_dir, tmp_path_factory):
     }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders):
+    """The selected comparisons, run side by side, since a query on small tables leaves most cores idle."""
+
+    def compare(name: str, tables: str) -> None:
+        assert_matches_sql(QUERIES[name](spark.newSession(), str(folders[tables])), name, folders[tables])
+
+    selected = [test.callspec.params for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, folders, name, tables):
-    assert_matches_sql(QUERIES[name](spark, str(folders[tables])), name, folders[tables])
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

@@ -9,6 +9,7 @@ from layerlake.plans.catalog import define_counts_view, register_layers, sync_ca
 from layerlake.plans.lake import BRONZE, SILVER
 from layerlake.plans.outcomes import RunLog
 from layerlake.plans.refresh import ResumableRefresh, publish, refresh, run_status
+from layerlake.plans.screening import publish_unless_suspect
 from layerlake.schemas import RELOADS, RESPONSES
 from layerlake.sources.feeds import ResponseLog
 from tests.support import data_files, day, frame, listing, response, values, write_file
@@ -130,6 +131,16 @@ def test_reloads_repair_and_fill_days_but_never_publish_a_bad_load(spark, lake,
     assert apply_reloads(frame(spark, loads, RELOADS), lake, log) == []
 
 
+def test_a_day_that_was_cut_short_is_held_back(spark, lake):
+    sizes = {1: 200, 2: 201, 3: 199, 4: 60, 5: 202}
+    lake.bronze.write(frame(spark, [listing(str(n), on) for on, size in sizes.items() for n in range(size)]))
+    publish(lake, [day(1), day(2), day(3)])
+    outcomes = publish_unless_suspect(lake, [day(4), day(5), day(6)])
+    assert states(outcomes) == {day(4): ["failed", "skipped"], day(5): ["done", "done"], day(6): ["failed", "skipped"]}
+    assert "number of breweries is 60" in outcomes[0].reason
+    assert lake.gold.days() == [day(1), day(2), day(3), day(5)]
+
+
 def test_sql_views_show_new_days_after_a_refresh(spark, lake):
     publish(lake, lake.bronze.write(frame(spark, [listing("a", 1, country="Lo", state="01")])))
     define_counts_view(spark, register_layers(lake, "test")[SILVER], "test_counts")

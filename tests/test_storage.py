@@ -16,7 +16,8 @@ from tests.support import data_files, day, final_plan, frame, listing, values
 
 
 def located(spark, *rows: tuple[int, str | None]):
-    return frame(spark, [listing(str(n), on, country="Lo", region=region) for n, (on, region) in enumerate(rows)], SILVER)
+    listings = [listing(str(n), on, country="Lo", region=region) for n, (on, region) in enumerate(rows)]
+    return frame(spark, listings, SILVER)
 
 
 @pytest.mark.parametrize("regions", [[None, " A", "50%", "Kärnten", "x/y=z", "霧"], ["01", "1"], [None]])
@@ -75,7 +76,8 @@ def test_a_small_location_gets_one_file_and_a_hot_one_is_split(spark, lake):
     region = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 29).cast("string"))
     rows = spark.range(30_000, numPartitions=8).where((F.col("id") % 3 == 0) | (F.col("id") % 100 == 1))
     rows = rows.select(F.lit(day(1)).alias("snapshot_date"), F.uuid().alias("id"), region.alias("region"))
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.shuffle.partitions": "199"}):
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.shuffle.partitions": "199"}
+    with settings(spark, small_tasks):
         lake.silver.write(frame(spark, [], SILVER).unionByName(rows, allowMissingColumns=True))
     folders = [file.parent.name for file in data_files(lake.silver.root)]
     assert folders.count("region=hot") > 2
