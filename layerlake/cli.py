@@ -14,7 +14,7 @@ from layerlake.plans.backfill import apply_reloads
 from layerlake.plans.bronze import extract
 from layerlake.plans.catalog import define_counts_view, register_layers, sync_catalog
 from layerlake.plans.gold import count
-from layerlake.plans.lake import SILVER, Lake, bronze_layer, gold_layer, silver_layer
+from layerlake.plans.lake import LAYER_NAMES, SILVER, Lake, bronze_layer, gold_layer, silver_layer
 from layerlake.plans.outcomes import FAILED, Outcome, RunLog
 from layerlake.plans.reconcile import reconcile
 from layerlake.plans.refresh import ResumableRefresh, publish, run_status
@@ -37,6 +37,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = parser.parse_args(arguments)
     if getattr(args, "url", None) and not args.store:
         parser.error("--url needs --store")
+    roots = [getattr(args, name).rstrip("/") for name in LAYER_NAMES if hasattr(args, name)]
+    if len(set(roots)) < len(roots):
+        parser.error("each layer needs a root of its own")
     if args.run is None:
         for name, query in all_queries().items():
             print(f"{name:28}{query.__doc__}")
@@ -164,7 +167,7 @@ def _parser() -> ArgumentParser:
 
         return add
 
-    bronze, silver, gold = lake = [folder(name, f"root of the {name} layer") for name in ("bronze", "silver", "gold")]
+    bronze, silver, gold = lake = [folder(name, f"root of the {name} layer") for name in LAYER_NAMES]
     log = folder("log", "root of the run log")
     dates = option("--dates", nargs="+", type=date.fromisoformat, default=[date.today()], metavar="YYYY-MM-DD")
     legacy = option("--legacy", action="store_true", help="reproduce older output, which requires address_2")

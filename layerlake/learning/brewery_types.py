@@ -13,7 +13,7 @@ MAX_LABELS = 256
 _OPTIONAL_DETAILS = ("address_1", "longitude", "phone", "website_url")
 
 
-def predict_types(rows: DataFrame, known_types: DataFrame, prior_weight: float = 30.0) -> DataFrame:
+def predict_types(rows: DataFrame, known_types: DataFrame, prior_weight: float = 5.0) -> DataFrame:
     """Each id's `known_type`, if its latest row has an accepted one, and a `predicted_type`.
 
     The model is naive Bayes: a table of how often each feature occurs with each type, joined back
@@ -51,13 +51,7 @@ def predict_types(rows: DataFrame, known_types: DataFrame, prior_weight: float =
 
 def _examples(rows: DataFrame, known_types: DataFrame) -> DataFrame:
     """Each id's latest row; among several, the one with the least name and then type, nulls last."""
-    preference = F.struct(
-        -F.unix_date(DAY),
-        F.isnull("name"),
-        "name",
-        F.isnull("brewery_type"),
-        "brewery_type",
-    )
+    preference = F.struct(-F.unix_date(DAY), F.isnull("name"), "name", F.isnull("brewery_type"), "brewery_type")
     ever_filled = F.concat(*[(F.count(name) > 0).cast("int").cast("string") for name in _OPTIONAL_DETAILS])
     latest = identified(rows).groupBy("id").agg(F.min(preference).alias("row"), ever_filled.alias("details"))
     labels = known_types.select(F.col("brewery_type").alias("known_type"))
@@ -77,15 +71,11 @@ def _label_totals(examples: DataFrame) -> dict[str, int]:
 
 
 def _weighted_features() -> Column:
-    """The end of a name says most about the type. The features overlap, so the others count for less."""
+    """The last word of a name says most about the type. The features overlap, so the others count for less."""
 
     def feature(kind: str, value: Column, weight: float) -> Column:
         return F.struct(F.concat_ws(" ", F.lit(kind), value).alias("feature"), F.lit(weight).alias("weight"))
 
-    backwards = F.reverse("words")
-    fixed = F.array(
-        feature("last", F.slice(backwards, 1, 1), 0.5),
-        feature("ending", F.slice(backwards, 1, 2), 0.5),
-        feature("details", F.col("details"), 0.5),
-    )
+    last_word = F.try_element_at("words", F.lit(-1))
+    fixed = F.array(feature("last", last_word, 1.0), feature("details", F.col("details"), 0.5))
     return F.concat(fixed, F.transform(F.array_distinct("words"), lambda word: feature("word", word, 0.25)))

@@ -14,6 +14,7 @@ from layerlake.session import cached, local_frame
 
 Point = tuple[float, float]
 
+_MAX_STEPS = 200
 _TERRITORIES = schema_of(
     territory=IntegerType(),
     longitude=DoubleType(),
@@ -32,17 +33,21 @@ def learn_territories(rows: DataFrame, k: int = 12, tolerance: float = 0.005, se
     """
     with cached(rows.where(is_located()).select(*COORDINATES).distinct()) as points:
         k = min(k, points.count())
-        centres, territories = _first_centres(points, k, seed), []
-        while centres:
-            centres.sort()
-            territories = _assign(points, centres)
-            if len(territories) == k and _has_settled(territories, centres, tolerance):
-                break
-            centres = [tuple(territory["mean"]) for territory in territories]
-            if len(centres) < k:
-                centres.append(tuple(max(territory["farthest"] for territory in territories)[1:]))
-    summary = [(n + 1, *centres[n], row["points"], row["cost"]) for n, row in enumerate(territories)]
-    return local_frame(rows.sparkSession, summary, _TERRITORIES)
+        territories = _settle(points, _first_centres(points, k, seed), k, tolerance) if k else []
+    return local_frame(rows.sparkSession, territories, _TERRITORIES)
+
+
+def _settle(points: DataFrame, centres: list[Point], k: int, tolerance: float) -> list[tuple]:
+    """Move centres to their means until they rest, replacing an unused one by the worst-served point."""
+    for _ in range(_MAX_STEPS):
+        centres = sorted(centres)
+        territories = _assign(points, centres)
+        if len(territories) == k and _has_settled(territories, centres, tolerance):
+            return [(n + 1, *centres[n], row["points"], row["cost"]) for n, row in enumerate(territories)]
+        centres = [tuple(territory["mean"]) for territory in territories]
+        if len(centres) < k:
+            centres.append(tuple(max(territory["farthest"] for territory in territories)[1:]))
+    raise RuntimeError(f"The territories did not settle in {_MAX_STEPS} steps.")
 
 
 def _first_centres(points: DataFrame, k: int, seed: int) -> list[Point]:

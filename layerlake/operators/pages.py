@@ -91,16 +91,19 @@ def feed_ends(assessed: DataFrame) -> DataFrame:
     )
 
 
-def before_end(responses: DataFrame, ends: DataFrame) -> DataFrame:
-    """The responses for pages from 1 up to, but without, their feed's `stop_page`."""
-    bounded = lookup(responses, ends.select(*FEED_KEY, "stop_page"), FEED_KEY)
-    return bounded.where((F.col("page") >= 1) & (F.col("page") < F.col("stop_page"))).drop("stop_page")
+def pages_read(responses: DataFrame, ends: DataFrame) -> DataFrame:
+    """The final attempts of the pages before each feed's `stop_page`.
+
+    The pages are chosen by their keys alone, so bodies are shuffled once, by page and not by feed.
+    """
+    wanted = lookup(responses.select(*PAGE_KEY), ends, FEED_KEY).where(_was_read()).select(*PAGE_KEY).distinct()
+    return final_attempts(responses).join(wanted, list(PAGE_KEY))
 
 
 def feed_summary(assessed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """`feed_ends`, plus the `record_count` and number of `short_pages` read before each stop."""
     pages = final_attempts(assessed.select(*PAGE_KEY, "attempt", "verdict", "record_count"))
-    was_read = (F.col("page") >= 1) & (F.col("page") < F.col("stop_page"))
+    was_read = _was_read()
     return (
         lookup(pages, feed_ends(assessed), FEED_KEY)
         .groupBy(*FEED_KEY, "outcome", "stop_page")
@@ -127,3 +130,7 @@ def decode_records(pages: DataFrame, record: StructType) -> DataFrame:
     return pages.select(*PAGE_KEY, objects).select(
         *PAGE_KEY, (F.col("index") + 1).alias("position"), *map(typed, record.fields)
     )
+
+
+def _was_read() -> Column:
+    return (F.col("page") >= 1) & (F.col("page") < F.col("stop_page"))

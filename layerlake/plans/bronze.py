@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerlake.operators.pages import COMPLETE, before_end, decode_records, feed_ends, final_attempts
+from layerlake.operators.pages import COMPLETE, decode_records, feed_ends, pages_read
 from layerlake.plans.lake import BRONZE
 from layerlake.plans.outcomes import Outcome, report
 from layerlake.schemas import DAY, RAW_RECORD
@@ -30,7 +30,7 @@ def extract(feed: Feed, bronze: Layer, days: Sequence[date]) -> list[Outcome]:
 
 def records_read(responses: DataFrame, ends: DataFrame) -> DataFrame:
     """The raw records on all pages before each feed's end, duplicates included."""
-    return decode_records(final_attempts(before_end(responses, ends)), RAW_RECORD)
+    return decode_records(pages_read(responses, ends), RAW_RECORD)
 
 
 def _failures(ends: DataFrame, days: Sequence[date]) -> dict[date, str]:

@@ -44,7 +44,7 @@ class ResponseLog:
 
     def fetch(self, requests: DataFrame, pages: range) -> DataFrame:
         in_range = self.log.where(F.col("page").between(pages[0], pages[-1]))
-        return final_attempts(in_range).join(requests, list(PAGE_KEY), "left_semi")
+        return final_attempts(in_range).join(requests.select(*PAGE_KEY), list(PAGE_KEY))
 
 
 @dataclass(frozen=True)

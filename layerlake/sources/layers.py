@@ -91,8 +91,7 @@ class Layer:
         """
         days = snapshot_dates(rows) if days is None else sorted(set(days))
         rows = rows.select(*self.schema.names)
-        needs_clearing = self._days_with_folder() - set([] if self.folder_columns else self.days())
-        alone = needs_clearing.intersection(days) if len(days) > 1 else set(days)
+        alone = self._days_to_clear().intersection(days) if len(days) > 1 else set(days)
         if together := set(days) - alone:
             self._overwrite_days(rows, together)
         for day in sorted(alone):
@@ -107,10 +106,18 @@ class Layer:
     def _days_with_folder(self) -> set[date]:
         return set(map(date.fromisoformat, files.folder_values(self.spark, self.root, DAY)))
 
+    def _days_to_clear(self) -> set[date]:
+        """The days in which a write that replaces only the folders it fills could leave old files behind."""
+        return self._days_with_folder() if self.folder_columns else self._unfinished_days()
+
+    def _unfinished_days(self) -> set[date]:
+        return self._days_with_folder() - set(self.days())
+
     def _overwrite_days(self, rows: DataFrame, days: set[date]) -> None:
+        """A day that receives rows gets a new, still unmarked folder; any other day has become empty."""
         columns = (DAY, *self.folder_columns)
         write_folders(on_days(rows, days), self.root, columns, keep_other_folders=True, gather=self.gather)
-        written = self._days_with_folder() - set(self.days())
+        written = self._unfinished_days()
         for day in sorted(days):
             if day in written:
                 files.mark_finished(self.spark, self.day_path(day))

@@ -44,6 +44,11 @@ def test_single_jobs_signal_failed_days_and_a_backfill_repairs_them(spark, roots
     assert values(spark.read.parquet(f"{tmp_path}/report"), "balanced") == [True]
 
 
+def test_two_layers_may_not_share_a_root(tmp_path):
+    with pytest.raises(SystemExit):
+        main(["clean", "--bronze", str(tmp_path), "--silver", f"{tmp_path}/"])
+
+
 def test_following_arrivals(lake, roots, tmp_path):
     write_file(tmp_path / "inbox" / "first.parquet", [listing("a")])
     stream = ["--arrivals", f"{tmp_path}/inbox", "--state", f"{tmp_path}/state"]
