@@ -22,9 +22,9 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     downward = edges.where(F.col("node") != F.col("other")).select(
         *by, F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
-    edges, moved = materialize_counting(downward.distinct(), "edges", F.lit(True))
+    edges, moved = materialize_counting(downward.distinct(), "edges")
     while moved:
-        edges, moved = materialize_counting(_small_star(_large_star(edges, by), by), "edges", F.col("moved"))
+        edges, moved = materialize_counting(_small_star(_large_star(edges, by), by), "edges", "moved")
     return edges.select(*by, "node", F.col("other").alias("component"))
 
 

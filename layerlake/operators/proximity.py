@@ -125,7 +125,7 @@ class RadiusSearch:
             *probes.columns, _cell_number([F.col(f"cell_{axis}") for axis in AXES]).alias("cell")
         )
         crowded = housed.groupBy(*key).count().where(F.col("count") > self.crowd)
-        crowded, any_crowded = materialize_counting(crowded, "crowded-cells", F.lit(True))
+        crowded, any_crowded = materialize_counting(crowded, "crowded-cells")
         crowds = None
         if any_crowded:
             crowds = _Crowds(

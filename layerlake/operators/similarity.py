@@ -1,67 +1,99 @@
-"""An exact self-join of texts on edit distance."""
+"""An exact self-join of texts on edit distance that never compares all pairs of a large block.
+
+Texts are filed in buckets, and only texts that share a bucket are compared. The first buckets go
+by length. A bucket that is crowded is divided: its texts are cut into chunks, of which two edits
+can damage at most two, and each text is filed again under every way to leave two chunks out. The
+texts of such a bucket differ only in the chunks left out, so if it is still crowded the same
+is done to just those. Every step keeps all matches together in at least one bucket.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.operators.joins import lookup, spread
+from layerlake.workspace import materialize, materialize_counting
 
 MAX_EDITS = 2
 
-# All that two edits can do to a text without shortening it: the change in its length, and how
-# far that moves the part between the two edits.
-_GROWTH_AND_SHIFT = ((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
+_CHUNKS = 5
 
+# How far two edits can move the part between them, by how much longer they make the text.
+_SHIFTS_BY_GROWTH = {0: (0, -1, 1), 1: (0, 1), 2: (1,)}
 
-def similar_texts(rows: DataFrame, block: Sequence[str], column: str, small_block: int = 128) -> DataFrame:
-    """The pairs of different texts within a block that are at most two edits apart, each pair once.
 
-    Columns: the block, `text_a`, `text_b` and `edits`.
+def similar_texts(rows: DataFrame, block: Sequence[str], column: str, crowd: int = 128) -> DataFrame:
+    """The pairs of different texts within a block that are at most two edits apart, each pair once.
 
-    Each text is cut into chunks. Two edits damage at most two of them, so a text is filed under
-    one signature per pair of chunks: the hash of everything else. Only texts that share a
-    signature are compared, and no match is missed. The larger a block, the finer its chunks and
-    the more two texts must have in common to meet. In blocks of up to `small_block` texts the
-    signature is just the length.
+    Columns: the block, `text_a`, `text_b` and `edits`; `text_a` is never the longer one. An edit
+    inserts, deletes or replaces one code point. Buckets of more than `crowd` texts are divided.
     """
-    texts = rows.select(*block, F.col(column).alias("text")).distinct()
-    size = F.col("count")
-    chunks = F.when(size <= small_block, 2).otherwise(F.greatest(F.lit(5), F.ceil(F.log2(size) / 2))).cast("int")
-    blocks = texts.groupBy(*block).count().where(size > 1).select(*block, chunks.alias("chunks"))
-    texts = spread(lookup(texts, blocks, block))
-
-    shorter = _signatures(texts, block, [(0, 0)]).withColumnRenamed("text", "text_a")
-    longer = _signatures(texts, block, _GROWTH_AND_SHIFT).withColumnRenamed("text", "text_b")
-    in_order = (F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
-    # Spark's size estimates overlook how many signatures a text has, so rule out a broadcast.
-    return (
-        lookup(longer, shorter.hint("merge"), ["signature", *block])
-        .where(in_order)
-        .select(*block, "text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("edits"))
-        .where(F.col("edits") > 0)
-        .distinct()
+    bucket = ["signature", *block]
+    entries, matches = _file_by_length(rows.select(*block, F.col(column).alias("text")).distinct()), []
+    while True:
+        divisible = entries.where(F.col("is_original") & (F.length("rest") > MAX_EDITS))
+        crowded = divisible.groupBy(*bucket).count().where(F.col("count") > crowd)
+        crowded, any_crowded = materialize_counting(crowded, "crowded-buckets")
+        if not any_crowded:
+            return reduce(DataFrame.union, matches, _compare(entries, block)).distinct()
+        matches.append(_compare(lookup(entries, crowded, bucket, "left_anti"), block))
+        entries = _file_by_chunks(materialize(lookup(entries, crowded, bucket, "left_semi"), "crowded-texts"))
+
+
+def _file_by_length(texts: DataFrame) -> DataFrame:
+    """File each text as an original, and as the edited form of an original that is 0, 1 or 2 shorter."""
+    roles = [(True, 0), *[(False, growth) for growth in _SHIFTS_BY_GROWTH]]
+    return texts.select("*", _one_row_per(roles, "is_original", "growth")).withColumns(
+        {"signature": (F.length("text") - F.col("growth")).cast("long"), "rest": F.col("text")}
     )
 
 
-def _signatures(texts: DataFrame, block: Sequence[str], variants: Sequence[tuple[int, int]]) -> DataFrame:
-    """The signatures of every text that could have become this one through one of `variants`."""
-    text, chunks, first, second, length = map(F.col, ("text", "chunks", "first", "second", "length"))
+def _file_by_chunks(entries: DataFrame) -> DataFrame:
+    """Move all but two chunks of each entry's `rest` into its `signature`, in every possible way."""
+    cuts = [
+        (growth, first, second, shift)
+        for growth, shifts in _SHIFTS_BY_GROWTH.items()
+        for first, second in combinations(range(_CHUNKS), 2)
+        for shift in (shifts if second > first + 1 else shifts[:1])
+    ]
+    growth, first, second, shift = map(F.col, ("growth", "first", "second", "shift"))
 
     def start(chunk: Column) -> Column:
-        return F.floor(chunk * length / chunks).cast("int")
-
-    head = F.left(text, start(first))
-    middle = text.substr(start(first + 1) + F.col("shift") + 1, start(second) - start(first + 1))
-    tail = F.right(text, length - start(second + 1))
-    choices = [F.struct(F.lit(growth).alias("growth"), F.lit(shift).alias("shift")) for growth, shift in variants]
-    # Neighbouring chunks have no middle to shift, so one shift per growth will do for them.
-    is_needed = (second > first + 1) | (F.col("shift") == F.floor(F.col("growth") / 2))
+        """Where a chunk begins in the original."""
+        return F.floor(chunk * (F.col("length") - growth) / _CHUNKS).cast("int")
+
+    borders = [start(first), start(first + 1) + shift, start(second) + shift, start(second + 1) + growth]
+    head, left_out, middle, also_left_out, tail = (
+        F.col("rest").substr(begin + 1, end - begin) for begin, end in pairwise([F.lit(0), *borders, F.col("length")])
+    )
     return (
-        texts.select("*", F.inline(F.array(*choices)))
-        .withColumn("length", F.length(text) - F.col("growth"))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), chunks - 2)))
-        .withColumn("second", F.explode(F.sequence(first + 1, chunks - 1)))
-        .where(is_needed)
-        .select(*block, "text", F.xxhash64(length, first, second, head, middle, tail).alias("signature"))
+        spread(entries)
+        .withColumn("length", F.length("rest"))
+        .select("*", _one_row_per(cuts, "for_growth", "first", "second", "shift"))
+        .where(F.col("for_growth") == growth)
+        .withColumn("signature", F.xxhash64("signature", first, second, head, middle, tail))
+        .withColumn("rest", F.concat(left_out, also_left_out))
+        .select(*entries.columns)
     )
+
+
+def _compare(entries: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The matches within buckets. The short parts in which two texts can differ are compared first."""
+
+    def side(name: str, is_original: bool) -> DataFrame:
+        renamed = [F.col(column).alias(f"{column}_{name}") for column in ("text", "rest")]
+        return entries.where(F.col("is_original") == is_original).select("signature", *block, *renamed)
+
+    in_order = (F.col("text_a") < F.col("text_b")) | (F.length("text_a") < F.length("text_b"))
+    could_match = F.levenshtein("rest_a", "rest_b", MAX_EDITS) >= 0
+    edits = F.when(in_order & could_match, F.levenshtein("text_a", "text_b", MAX_EDITS))
+    # Spark's size estimates overlook how many entries a text has, so rule out a broadcast.
+    candidates = lookup(side("b", False), side("a", True).hint("merge"), ["signature", *block])
+    return candidates.select(*block, "text_a", "text_b", edits.alias("edits")).where(F.col("edits") > 0)
+
+
+def _one_row_per(options: Sequence[tuple], *names: str) -> Column:
+    return F.inline(F.expr(f"array({', '.join(map(str, options))})")).alias(*names)

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -36,8 +36,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
-    """Like `materialize`, and count the rows that meet `condition` during the same write."""
+def materialize_counting(rows: DataFrame, label: str, condition: str = "true") -> tuple[DataFrame, int]:
+    """Like `materialize`, and count the rows that meet the SQL `condition` during the same write."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("matches")), label)
-    return stored, observation.get.get("matches", 0)
+    stored = materialize(rows.observe(observation, F.count_if(F.expr(condition)).alias("matches")), label)
+    return stored, observation.get["matches"]

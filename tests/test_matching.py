@@ -22,8 +22,8 @@ def edit_distance(left: str, right: str) -> int:
     return previous[-1]
 
 
-@pytest.mark.parametrize("small_block", [1, 10_000], ids=["chunked", "by length"])
-def test_similar_texts_finds_exactly_the_pairs_within_two_edits(spark, small_block):
+@pytest.mark.parametrize("crowd", [2, 10_000], ids=["divided", "by length"])
+def test_similar_texts_finds_exactly_the_pairs_within_two_edits(spark, crowd):
     chance, alphabet = random.Random(1), "abö \U0001f37a"
     texts = {"".join(chance.choices(alphabet, k=length)) for length in (0, 1, 2, 3, 5, 8, 13, 21, 34)}
     for _ in range(350):
@@ -39,7 +39,7 @@ def test_similar_texts_finds_exactly_the_pairs_within_two_edits(spark, small_blo
         if block == other_block and abs(len(left) - len(right)) <= 2 and edit_distance(left, right) <= 2
     }
     table = local_frame(spark, rows + rows[:20], schema_of(block=StringType(), name=StringType()))
-    found = similar_texts(table, ["block"], "name", small_block).collect()
+    found = similar_texts(table, ["block"], "name", crowd).collect()
     assert {(block, frozenset((left, right)), edits) for block, left, right, edits in found} == expected
     assert len(found) == len(expected) > 200
 
