@@ -1,4 +1,4 @@
-"""Joins that treat null as a key and stay balanced when one key is hot."""
+"""Joins that stay balanced when one key is hot."""
 
 from collections.abc import Sequence
 
@@ -21,9 +21,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal `rows` evenly over all shuffle partitions, ahead of a step that multiplies them.
+def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 256) -> DataFrame:
+    """An inner join for keys that may have very many rows on both sides.
+
+    The `right` rows of such a key are salted into slices of about `slice_rows`, and its `left`
+    rows visit every slice, so that its pairs are produced by many tasks.
+    """
+    slices = right.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("slices")).where("slices > 1")
+    left, right = (lookup(side, slices, keys, "left").fillna({"slices": 1}) for side in (left, right))
+    visitors = left.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
+    salted = right.withColumn("slice", F.pmod(F.xxhash64(*right.columns), "slices")).drop("slices")
+    return spread(visitors, *keys, "slice").join(salted, [*keys, "slice"]).drop("slice")
+
+
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal `rows` over all shuffle partitions, by `columns` or evenly, ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, so it would give such a step too few.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *(columns or rows.columns))

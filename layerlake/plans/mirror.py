@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType
 
 from layerlake.breweries import with_location
 from layerlake.functions.rows import fingerprint
-from layerlake.operators.calendar import compare_with_previous_day, on_days, snapshot_dates
+from layerlake.operators.calendar import compare_with_previous_day, on_days
 from layerlake.operators.joins import lookup
 from layerlake.schemas import CLEAN_FIELDS, CLEAN_RECORD, DATED, DAY, LOCATION, schema_of
 from layerlake.session import cached
@@ -57,10 +57,10 @@ class LocationMirror:
     def read(self) -> DataFrame:
         return self.spark.read.schema(CLEAN_RECORD).parquet(self.path).select(*CLEAN_FIELDS)
 
-    def apply(self, cleaned: DataFrame) -> None:
-        """Apply, in order, the days of `cleaned` that are later than the last applied one."""
+    def apply(self, cleaned: DataFrame, days: Sequence[date]) -> None:
+        """Apply the given days of `cleaned` in order, skipping those up to the last applied one."""
         applied = self.ledger.days()[-1:]
-        days = [day for day in snapshot_dates(cleaned) if not applied or day > applied[0]]
+        days = sorted({day for day in days if not applied or day > applied[0]})
         if not days:
             return
         rows = with_location(on_days(cleaned, days))

@@ -73,7 +73,8 @@ def gold_sql_view(spark: SparkSession, sf_dir: str) -> DataFrame:
 def changed_location_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a current copy of the cleaned layer, and list which location folders each day had to rewrite."""
     mirror = LocationMirror(spark, work_folder(spark, "mirror"))
-    mirror.apply(read_table(spark, sf_dir, "silver_breweries"))
+    cleaned = read_table(spark, sf_dir, "silver_breweries")
+    mirror.apply(cleaned, snapshot_dates(cleaned))
     return mirror.ledger.read().drop("checksum")
 
 

@@ -7,7 +7,7 @@ from layerlake.breweries import identified
 from layerlake.functions.text import compound_key, match_key, phone_key
 from layerlake.operators.components import label_components, star_edges
 from layerlake.operators.conform import keep_filled
-from layerlake.operators.joins import lookup
+from layerlake.operators.joins import lookup, sliced_join
 from layerlake.operators.similarity import similar_texts
 from layerlake.schemas import DAY
 from layerlake.workspace import materialize
@@ -18,7 +18,8 @@ POSTAL_AREA = ("postal_code", "city", "country")
 def similar_listings(rows: DataFrame) -> DataFrame:
     """Pairs of ids listed on the same day and in the same postal area under names at most two edits apart.
 
-    Days and copies are folded away first, so each pair of names is compared once.
+    Days and copies are folded away first, so each pair of names is compared once, and ids are
+    paired only where their names are known to match.
     """
     fields = [*POSTAL_AREA, "name"]
     folded = identified(rows).select("id", DAY, *[match_key(name).alias(name) for name in fields])
@@ -29,11 +30,13 @@ def similar_listings(rows: DataFrame) -> DataFrame:
     name_pairs = similar_texts(listings, POSTAL_AREA, "name").union(
         shared_names.select(*POSTAL_AREA, "name", "name", F.lit(0))
     )
-    for side in "ab":
-        holders = listings.withColumnsRenamed({"name": f"text_{side}", "id": f"id_{side}", "days": f"days_{side}"})
-        name_pairs = name_pairs.join(holders, [f"text_{side}", *POSTAL_AREA])
+    first, second = (
+        listings.withColumnsRenamed({"name": f"text_{side}", "id": f"id_{side}", "days": f"days_{side}"})
+        for side in "ab"
+    )
+    id_pairs = sliced_join(lookup(first, name_pairs, ["text_a", *POSTAL_AREA]), second, ["text_b", *POSTAL_AREA])
     return (
-        name_pairs.where(F.when(F.col("edits") == 0, F.col("id_a") < F.col("id_b")).otherwise(F.expr("id_a != id_b")))
+        id_pairs.where("id_a < id_b OR (id_a > id_b AND edits > 0)")
         .withColumn(DAY, F.explode(F.array_intersect("days_a", "days_b")))
         .groupBy(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
         .agg(F.min("edits").alias("name_edits"), F.count_distinct(DAY).alias("days"))

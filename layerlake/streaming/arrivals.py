@@ -20,6 +20,9 @@ _STATE_ON_DISK = {
 # A stateful stream turns adaptive execution off, but the batch work behind it needs it to split hot keys.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
+# By default Spark ignores a file whose modification time is a week behind the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -35,7 +38,7 @@ class Arrivals:
     interval: str | None = None
 
     def read(self, schema: StructType) -> DataFrame:
-        reader = self.spark.readStream.schema(schema)
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.path)

@@ -5,7 +5,7 @@ import pytest
 
 from layerlake.cli import main
 from layerlake.schemas import RELOADS, RESPONSES
-from tests.support import day, listing, response, values, write_file
+from tests.support import data_files, day, frame, listing, response, values, write_file
 
 
 @pytest.fixture
@@ -51,9 +51,33 @@ def test_two_layers_may_not_share_a_root(tmp_path):
 
 def test_following_arrivals(lake, roots, tmp_path):
     write_file(tmp_path / "inbox" / "first.parquet", [listing("a")])
-    stream = ["--arrivals", f"{tmp_path}/inbox", "--state", f"{tmp_path}/state"]
-    assert main(["follow", *stream, *roots["silver"], *roots["gold"]]) == 0
-    assert lake.gold.days() == [day(1)]
+    write_file(tmp_path / "log" / "first.parquet", [response(1, [], on=2)], RESPONSES)
+
+    def stream(arrivals: str, state: str) -> list[str]:
+        return ["--arrivals", f"{tmp_path}/{arrivals}", "--state", f"{tmp_path}/{state}"]
+
+    assert main(["follow-days", *stream("inbox", "a"), *roots["silver"], *roots["gold"]]) == 0
+    assert main(["follow-responses", *stream("log", "b"), *roots["bronze"]]) == 0
+    assert main(["follow-rows", *stream("inbox", "c"), "--into", f"{tmp_path}/rows"]) == 0
+    assert main(["watch", "listings", *stream("inbox", "d")]) == 0
+    assert (lake.gold.days(), lake.bronze.days()) == ([day(1)], [day(2)])
+    assert data_files(tmp_path / "rows") and data_files(tmp_path / "d" / "register")
+
+
+@pytest.mark.parametrize("name", ["directory", "history", "mirror", "sketch"])
+def test_maintaining_derived_tables(spark, lake, roots, tmp_path, name):
+    source = lake.silver if name == "mirror" else lake.bronze
+    source.write(frame(spark, [listing("a")], source.schema))
+    dates = ["--dates", "2025-01-01"] if name in ("mirror", "sketch") else []
+    assert main([name, *roots["silver" if name == "mirror" else "bronze"], "--into", f"{tmp_path}/table", *dates]) == 0
+    assert data_files(tmp_path / "table")
+
+
+def test_checking_the_keys_of_any_table(spark, tmp_path, caplog):
+    write_file(tmp_path / "table.parquet", [listing("a", 1), listing("a", 2)])
+    assert main(["check-keys", f"{tmp_path}/table.parquet", "--by", "snapshot_date"]) == 0
+    assert main(["check-keys", f"{tmp_path}/table.parquet"]) == 1
+    assert "non_unique" in caplog.text
 
 
 def test_listing_and_running_ready_made_queries(spark, data_dir, capsys):

@@ -43,10 +43,10 @@ def test_the_mirror_touches_only_changed_locations(spark, tmp_path):
     for on, content in snapshots.items():
         rows += [listing(key, on, country="Lo", region=region) for key, region in content]
         mirror = LocationMirror(spark, str(tmp_path))
-        mirror.apply(frame(spark, rows, SILVER))
+        mirror.apply(frame(spark, rows, SILVER), [day(1), day(on)])
         assert values(mirror.read(), "id", "region") == sorted(content)
         kept_files.append(data_files(Path(mirror.path, "country=Lo", "region=kept")))
-    mirror.apply(frame(spark, rows, SILVER))
+    mirror.apply(frame(spark, rows, SILVER), [day(2), day(4)])
 
     assert kept_files[0] == kept_files[1] == kept_files[2] != set()
     assert values(mirror.ledger.read([day(2)]), "region", "action", "row_count") == [
@@ -57,6 +57,8 @@ def test_the_mirror_touches_only_changed_locations(spark, tmp_path):
         ("x/y=50%", "removed", 0),
     ]
     assert values(mirror.ledger.read([day(4)]), "action") == ["added", "kept", "removed", "removed"]
+    mirror.apply(frame(spark, rows, SILVER), [day(5)])
+    assert values(mirror.read()) == []
 
 
 def test_days_with_and_without_new_fields_read_as_one_table(spark, tmp_path):

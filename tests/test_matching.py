@@ -7,6 +7,7 @@ from pyspark.sql.types import LongType, StringType
 from layerlake.operators.components import connected_components
 from layerlake.operators.similarity import similar_texts
 from layerlake.reports.businesses import best_records, count_businesses, resolve_businesses
+from layerlake.reports.duplicates import similar_listings
 from layerlake.schemas import SILVER, schema_of
 from layerlake.session import local_frame
 from tests.support import day, frame, listing, values
@@ -44,6 +45,14 @@ def test_similar_texts_finds_exactly_the_pairs_within_two_edits(spark, crowd):
     assert len(found) == len(expected) > 200
 
 
+def test_many_ids_under_one_name_are_all_paired_once(spark):
+    area = {"country": "Lo", "city": "Ayr", "postal_code": "7"}
+    rows = [listing(f"b{n}", on, **area, name="Hop") for n in range(600) for on in (1, 2)]
+    rows += [listing("a", 2, **area, name="HOPS"), listing("c", 3, **area, name="Hop")]
+    pairs = similar_listings(frame(spark, rows))
+    assert values(pairs.groupBy("name_edits", "days").count()) == [(0, 2, 600 * 599 // 2), (1, 1, 600)]
+
+
 def test_components_of_long_chains_hubs_and_random_graphs(spark):
     chance = random.Random(2)
     graphs = {

@@ -1,6 +1,8 @@
 """Streams must give the batch answer whatever the arrival order, batch boundaries, stops and replays."""
 
+import os
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -69,6 +71,8 @@ def test_late_rows_withdraw_their_day_and_leave_the_others_alone(spark, tmp_path
     untouched = data_files(lake.silver.day_path(day(2))) | data_files(lake.gold.day_path(day(2)))
 
     write_file(inbox / "late.parquet", [listing("a", 1, name="other")])
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(inbox / "late.parquet", (long_ago, long_ago))
     assert values(refresh(Arrivals(spark, str(inbox)), root), "snapshot_date") == [day(2)]
     assert lake.silver.days() == [day(2)]
     assert all(file.exists() for file in untouched)
