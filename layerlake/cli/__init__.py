@@ -32,7 +32,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         logger.error("%s", error)
         return 1
     if not isinstance(result, DataFrame):
-        return int(any(outcome.state == FAILED for outcome in result or []))
+        failed = [f"{each.layer} {each.day} ({each.reason})" for each in result or [] if each.state == FAILED]
+        if failed:
+            logger.error("The run ends with failures: %s", "; ".join(failed))
+        return 1 if failed else 0
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -16,7 +16,7 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # A Unicode noncharacter, which the standard reserves for a program's internal use.
-_NUMBER_MARK = "﷐"
+_NUMBER_MARK = "\ufdd0"
 
 
 def _objects(body: Column, element: DataType) -> Column:

@@ -1,12 +1,13 @@
 """Connected components of a graph given as a table of edges."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.operators.joins import lookup
-from layerlake.workspace import materialize_counting
+from layerlake.workspace import materialize, materialize_counting
 
 
 def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -17,15 +18,21 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014), until no edge moves. The number of edges never grows and long
     chains shrink geometrically. Each step is an aggregation and a join, so the edges of a hub are
-    never gathered in one task, and each pass is stored in the shared folder.
+    never gathered in one task. Each pass is stored in the shared folder, and components that it
+    finds finished take no part in the later ones.
     """
     downward = edges.where(F.col("node") != F.col("other")).select(
         *by, F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
-    edges, moved = materialize_counting(downward.distinct(), "edges")
-    while moved:
-        edges, moved = materialize_counting(_small_star(_large_star(edges, by), by), "edges", "moved")
-    return edges.select(*by, "node", F.col("other").alias("component"))
+    unsettled, finished = materialize(downward.distinct(), "edges"), []
+    while True:
+        edges, moved = materialize_counting(_small_star(_large_star(unsettled, by), by), "edges", "moved")
+        if not moved:
+            return reduce(DataFrame.union, finished, edges).select(*by, "node", F.col("other").alias("component"))
+        # A star is finished once its centre is at neither end of an edge that moved.
+        disturbed = edges.where("moved").select(*by, F.explode(F.array("node", "other")).alias("other")).distinct()
+        finished.append(lookup(edges, disturbed, ["other", *by], "left_anti"))
+        unsettled = lookup(edges, disturbed, ["other", *by], "left_semi")
 
 
 def star_edges(members: DataFrame, keys: Sequence[str], node: str) -> DataFrame:

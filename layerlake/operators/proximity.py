@@ -1,50 +1,31 @@
-"""Exact distance joins that stay well below quadratic where points are crowded.
+"""Exact distance joins.
 
 Points have the columns `x`, `y`, `z` and `owner`, and points of one non-null owner never match.
 They are sorted into cubic cells, and each probe is compared with the targets of the few cells in
-its range. That is all there is to it, except for cells that hold more than `crowd` targets.
-
-Those are searched by pairs of cells instead of pairs of points. A pair of cells is dropped if it
-is out of range, may be taken whole if all of it is in range, and is compared point by point if it
-is small. Any other pair is split into pairs of smaller cells. So a crowd is never gathered in one
-task, and most of its pairs are never enumerated.
+its range. Cells with too many targets for that are left to `crowds`, so the comparisons made here
+per probe are bounded.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerlake.functions.geo import EARTH_RADIUS_M
-from layerlake.functions.rows import sole_value
-from layerlake.operators.joins import lookup, spread
+from layerlake.functions import cells
+from layerlake.functions.cells import AXES, cell_number, cell_of
+from layerlake.operators.crowds import AS_TARGET, WHOLE, Crowds, cell_size, owners_differ
+from layerlake.operators.joins import lookup
 from layerlake.workspace import materialize, materialize_counting
 
-AXES = ("x", "y", "z")
-
-# A cell splits this many ways along each axis. Cells of the last level are far smaller than the
-# precision of any coordinate.
-_SPLIT = 4
-_LEVELS = 18
-
-_KEY_BITS_PER_AXIS = 21
-_AS_TARGET = {name: f"target_{name}" for name in (*AXES, "owner")}
-
-
-class _Crowds(NamedTuple):
-    """The targets in crowded cells, and the probes that have such a cell in range."""
-
-    probes: DataFrame
-    targets: DataFrame
-
 
 @dataclass(frozen=True)
 class RadiusSearch:
-    """Finds points of the same `by` group that are at most `radius` metres apart in a straight line."""
+    """Finds points of the same `by` group that are at most `radius` metres apart in a straight line.
+
+    A cell with more than `crowd` targets is crowded, and a pair of cells in a crowd is compared
+    point by point if that makes at most `small_pair` comparisons. Neither affects the result.
+    """
 
     by: Sequence[str]
     radius: float
@@ -52,12 +33,12 @@ class RadiusSearch:
     small_pair: int = 8192
 
     def __post_init__(self) -> None:
-        if 2 * EARTH_RADIUS_M / self._cell_size(1) >= 2**_KEY_BITS_PER_AXIS:
+        if cell_size(self.radius, level=1) <= cells.SMALLEST_NUMBERED_CELL:
             raise ValueError(f"A radius of {self.radius} m is too small to number the cells of the globe.")
 
     def block(self) -> Column:
         """The number of a point's block: a cell so small that all points in it are in range of each other."""
-        return _cell_number([F.floor(F.col(axis) / self._cell_size(1)) for axis in AXES])
+        return cell_number(cell_of(cell_size(self.radius, level=1)))
 
     def targets_in_range(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
         """Each probe's columns with the `label`, `weight` and `distance` of what is in its range.
@@ -67,162 +48,53 @@ class RadiusSearch:
         covered exactly once, but a row may stand for several of one label: then it has their total
         weight and no distance. A probe's nearest target always has a row of its own.
         """
-        direct, crowds = self._direct_pairs(probes, targets.select(*self.by, *_AS_TARGET, "label", "weight"))
+        candidates, crowds = self._set_crowds_apart(probes, targets.select(*self.by, *AS_TARGET, "label", "weight"))
+        found = self._matches(candidates, probes.columns)
         if crowds is None:
-            return direct
+            return found
         cannot_hold_nearest = F.col("gap") > F.col("reach")
-        pairs, levels = self._cell_pairs(*crowds, cannot_hold_nearest, prune=lambda level: level)
-        cell = ["probe_cell", "level", *self.by]
-        whole = (
-            pairs.where("verdict = 'whole'")
-            .groupBy(*cell, "label")
-            .agg(F.sum("weight").alias("weight"), sole_value("target_owner").alias("target_owner"))
-        )
-        wholesale = (
-            lookup(self._on_levels(crowds.probes, levels, "probe_cell"), whole, cell)
-            .where(_differ("owner", "target_owner"))
-            .drop("probe_cell", "level")
-        )
-        return direct.union(self._point_pairs(pairs, levels, *crowds)).unionByName(wholesale, allowMissingColumns=True)
+        pairs = crowds.pair_cells(take_whole=cannot_hold_nearest)
+        found = found.union(self._matches(crowds.point_pairs(pairs), probes.columns))
+        return found.unionByName(crowds.weights_taken_whole(pairs), allowMissingColumns=True)
 
     def linked_owners(self, points: DataFrame) -> DataFrame:
         """Edges (`node`, `other`) between the owners of points in range of each other, some more than once."""
         owners = [*self.by, "probe_owner", "target_owner"]
 
-        def skip_linked(level: DataFrame) -> DataFrame:
-            whole = level.where("verdict = 'whole'")
-            return whole.unionByName(level.join(whole.select(*owners).distinct(), owners, "left_anti"))
+        def edges_of(candidates: DataFrame) -> DataFrame:
+            return self._matches(candidates, points.columns).select(*self.by, "owner", "target_owner")
 
-        found, crowds = self._direct_pairs(points, points.withColumns({"label": F.lit(0), "weight": F.lit(1)}))
-        edges = found.select(*self.by, "owner", "target_owner")
+        def skip_linked(pairs: DataFrame) -> DataFrame:
+            linked = pairs.where(F.col("verdict") == WHOLE)
+            return linked.unionByName(pairs.join(linked.select(*owners).distinct(), owners, "left_anti"))
+
+        targets = points.withColumns({"label": F.lit(0), "weight": F.lit(1)})
+        candidates, crowds = self._set_crowds_apart(points, targets)
+        edges = edges_of(candidates)
         if crowds is not None:
             between_two_owners = F.isnotnull("probe_owner") & F.isnotnull("target_owner")
-            pairs, levels = self._cell_pairs(*crowds, between_two_owners, prune=skip_linked)
-            edges = edges.union(self._point_pairs(pairs, levels, *crowds).select(*edges.columns))
-            edges = edges.union(pairs.where("verdict = 'whole'").select(*owners))
+            pairs = crowds.pair_cells(take_whole=between_two_owners, prune=skip_linked)
+            edges = edges.union(edges_of(crowds.point_pairs(pairs))).union(pairs.with_verdict(WHOLE).select(*owners))
         return edges.toDF(*self.by, "node", "other")
 
-    def _cell_size(self, level: int) -> float:
-        block_size = 0.999 * self.radius / math.sqrt(len(AXES))
-        return block_size * _SPLIT ** (1 - level)
-
-    def _cell(self, level: int) -> Column:
-        return F.struct(*[F.floor(F.col(axis) / self._cell_size(level)).alias(axis) for axis in AXES])
-
-    def _cells_in_range(self, rows: DataFrame, low: str, high: str, size: float) -> DataFrame:
-        """Repeat each row for every cell (`cell_x`, `cell_y`, `cell_z`) in range of the box from `low` to `high`."""
-        for axis in AXES:
-            first = F.floor((F.col(low.format(axis)) - self.radius) / size)
-            last = F.floor((F.col(high.format(axis)) + self.radius) / size)
-            rows = rows.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
-        return rows
-
-    def _direct_pairs(self, probes: DataFrame, targets: DataFrame) -> tuple[DataFrame, _Crowds | None]:
-        """The matches with targets outside crowds, and the crowds if there are any."""
-        size, key = 4 * self.radius, ["cell", *self.by]
-        housed = targets.withColumn("cell", _cell_number([F.floor(F.col(axis) / size) for axis in AXES]))
-        visits = self._cells_in_range(probes, "{}", "{}", size).select(
-            *probes.columns, _cell_number([F.col(f"cell_{axis}") for axis in AXES]).alias("cell")
-        )
+    def _set_crowds_apart(self, probes: DataFrame, targets: DataFrame) -> tuple[DataFrame, Crowds | None]:
+        """Each probe beside the targets of the uncrowded cells in its range, and the crowds if there are any."""
+        size, key, point = 4 * self.radius, ["cell", *self.by], F.struct(*AXES)
+        housed = targets.withColumn("cell", cell_number(cell_of(size)))
+        visits = cells.with_cells_in_range(probes, point, point, self.radius, size)
+        visits = visits.withColumn("cell", cell_number(F.col("cell")))
         crowded = housed.groupBy(*key).count().where(F.col("count") > self.crowd)
         crowded, any_crowded = materialize_counting(crowded, "crowded-cells")
         crowds = None
         if any_crowded:
-            crowds = _Crowds(
-                materialize(lookup(visits, crowded, key, "left_semi").drop("cell").distinct(), "crowd-probes"),
-                materialize(lookup(housed, crowded, key, "left_semi").drop("cell"), "crowd-targets"),
-            )
+            near = materialize(lookup(visits, crowded, key, "left_semi").drop("cell").distinct(), "crowd-probes")
+            within = materialize(lookup(housed, crowded, key, "left_semi").drop("cell"), "crowd-targets")
+            crowds = Crowds(near, within, self.by, self.radius, self.small_pair)
             housed = lookup(housed, crowded, key, "left_anti")
-        return self._matches(visits.join(housed.withColumnsRenamed(_AS_TARGET), key), probes.columns), crowds
+        return visits.join(housed.withColumnsRenamed(AS_TARGET), key), crowds
 
     def _matches(self, candidates: DataFrame, kept: Sequence[str]) -> DataFrame:
-        distance = _length([F.col(axis) - F.col(_AS_TARGET[axis]) for axis in AXES])
-        return candidates.where((distance <= self.radius) & _differ("owner", "target_owner")).select(
+        distance = cells.vector_length([F.col(axis) - F.col(AS_TARGET[axis]) for axis in AXES])
+        return candidates.where((distance <= self.radius) & owners_differ("owner", "target_owner")).select(
             *kept, "label", "weight", "target_owner", distance.alias("distance")
         )
-
-    def _cell_pairs(
-        self, probes: DataFrame, targets: DataFrame, take_whole: Column, prune: Callable[[DataFrame], DataFrame]
-    ) -> tuple[DataFrame, int]:
-        """Split pairs of cells until none is left to split. Returns the pairs of all levels, and their number."""
-        levels, parents = [], None
-        while parents is None or not parents.isEmpty():
-            candidates = self._pair_up(probes, targets, len(levels), parents)
-            levels.append(prune(materialize(self._assess(candidates, len(levels), take_whole), "cell-pairs")))
-            parents = levels[-1].where("verdict = 'split'")
-        return reduce(DataFrame.unionByName, levels), len(levels)
-
-    def _pair_up(self, probes: DataFrame, targets: DataFrame, level: int, parents: DataFrame | None) -> DataFrame:
-        """Pair each top cell with the cells in its range, or the children of `parents` with each other."""
-        probe_cells = self._summarize(probes, level, "probe", [])
-        target_cells = self._summarize(targets, level, "target", ["label"], F.sum("weight").alias("weight"))
-        if parents is None:
-            around = self._cells_in_range(probe_cells, "probe_low.{}", "probe_high.{}", self._cell_size(level))
-            target_cell = F.struct(*[F.col(f"cell_{axis}").alias(axis) for axis in AXES])
-            around = around.withColumns({"target_cell": target_cell, "reach": F.lit(None).cast("double")})
-            return around.join(target_cells, ["target_cell", *self.by])
-        half_split = (
-            parents.select(*self.by, "label", "reach", "probe_cell", "target_cell")
-            .withColumnsRenamed({"probe_cell": "probe_parent", "target_cell": "target_parent"})
-            .join(probe_cells, ["probe_parent", *self.by])
-        )
-        return spread(half_split).join(target_cells, ["target_parent", *self.by, "label"])
-
-    def _summarize(self, points: DataFrame, level: int, side: str, keys: Sequence[str], *totals: Column) -> DataFrame:
-        """One row per occupied cell, with its parent cell, size, sole owner and the box around its points."""
-        cell, parent = self._cell(level).alias(f"{side}_cell"), self._cell(level - 1).alias(f"{side}_parent")
-        return points.groupBy(cell, parent, *self.by, *keys).agg(
-            F.count("*").alias(f"{side}_points"),
-            sole_value("owner").alias(f"{side}_owner"),
-            F.struct(*[F.min(axis).alias(axis) for axis in AXES]).alias(f"{side}_low"),
-            F.struct(*[F.max(axis).alias(axis) for axis in AXES]).alias(f"{side}_high"),
-            *totals,
-        )
-
-    def _assess(self, pairs: DataFrame, level: int, take_whole: Column) -> DataFrame:
-        """Drop the pairs of cells that cannot match and give the others a `verdict`: whole, compare or split.
-
-        No two points of a pair are closer than its `gap` or farther apart than its span. Every
-        probe of the pair has a probe of another owner within `reach`, if that is not null.
-        """
-        low, high, far_low, far_high = map(F.col, ("probe_low", "probe_high", "target_low", "target_high"))
-        gap = _length([F.greatest(far_low[a] - high[a], low[a] - far_high[a], F.lit(0.0)) for a in AXES])
-        span = _length([F.greatest(far_high[a] - low[a], high[a] - far_low[a]) for a in AXES])
-        width = _length([high[a] - low[a] for a in AXES])
-        is_small = F.col("probe_points").cast("double") * F.col("target_points") <= self.small_pair
-        verdict = (
-            F.when((span <= self.radius) & take_whole, "whole")
-            .when(is_small | F.lit(level == _LEVELS - 1), "compare")
-            .otherwise("split")
-        )
-        kept = ["probe_cell", "target_cell", "probe_owner", "target_owner", "label", "weight", "reach"]
-        return (
-            pairs.withColumns({"gap": gap, "reach": F.least("reach", F.when(F.isnull("probe_owner"), width))})
-            .where((F.col("gap") <= self.radius) & _differ("probe_owner", "target_owner"))
-            .select(*self.by, *kept, F.lit(level).alias("level"), verdict.alias("verdict"))
-        )
-
-    def _on_levels(self, points: DataFrame, levels: int, name: str) -> DataFrame:
-        return points.select("*", F.posexplode(F.array(*map(self._cell, range(levels)))).alias("level", name))
-
-    def _point_pairs(self, pairs: DataFrame, levels: int, probes: DataFrame, targets: DataFrame) -> DataFrame:
-        """The matches within the pairs of cells that are small enough to compare."""
-        target_key = ["target_cell", "level", *self.by, "label"]
-        candidates = (
-            spread(pairs.where("verdict = 'compare'").select("probe_cell", *target_key))
-            .join(self._on_levels(targets, levels, "target_cell").withColumnsRenamed(_AS_TARGET), target_key)
-            .join(self._on_levels(probes, levels, "probe_cell"), ["probe_cell", "level", *self.by])
-        )
-        return self._matches(candidates, probes.columns)
-
-
-def _cell_number(indexes: Sequence[Column]) -> Column:
-    return reduce(lambda number, index: number * 2**_KEY_BITS_PER_AXIS + index, indexes)
-
-
-def _length(parts: Sequence[Column]) -> Column:
-    return F.sqrt(sum(part * part for part in parts))
-
-
-def _differ(owner: str, other_owner: str) -> Column:
-    return F.coalesce(F.col(owner) != F.col(other_owner), F.lit(True))

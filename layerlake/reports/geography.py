@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.breweries import identified
+from layerlake.functions.cells import AXES
 from layerlake.functions.geo import arc_length, cartesian, chord_length, is_located
 from layerlake.functions.rows import fingerprint, sole_value, top_value
 from layerlake.operators.components import label_components, star_edges
 from layerlake.operators.joins import lookup
-from layerlake.operators.proximity import AXES, RadiusSearch
+from layerlake.operators.proximity import RadiusSearch
 from layerlake.schemas import COORDINATES, DAY
 from layerlake.workspace import materialize
 

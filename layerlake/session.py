@@ -31,8 +31,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a block. Lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
+    """Cache `rows` for the length of a block. Lineage is kept, so lost blocks are recomputed.
+
+    The cache is partitioned by its size rather than by the session's number of shuffle partitions.
+    """
+    with settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -21,8 +21,8 @@ SCHEMAS = DECLARED_SCHEMAS | {
     "lineitem": schema_of(l_orderkey=LongType(), l_linenumber=IntegerType()),
 }
 
-_IDS = ["", " ", "a", "A", "a ", "～", "\U0001f37a", *[f"b{number}" for number in range(33)]]
-_REGIONS = [None, "", "01", "1", "x/y=z: 50%", " Kör  x", "kör x"]
+_IDS = ["", " ", "a", "A", "a ", "\uff5e", "\U0001f37a", *[f"b{number}" for number in range(33)]]
+_REGIONS = [None, "", "01", "1", "x/y=z: 50%", " Kör  x", "ko\u0308r x"]
 _STREETS = [None, "", " ", "1 Elm", "1 ELM ", *[f"{number} Oak" for number in range(12)]]
 _CHOICES = {
     "name": [None, "", "  ", "\t", "Hop", "hops ", "Höps", "Shop\U0001f37a", 'The "Hop"\nHouse', "x" * 3000],
@@ -30,7 +30,7 @@ _CHOICES = {
     "address_1": _STREETS,
     "address_2": [None, None, "", "Unit 1"],
     "address_3": [None, None, "", "Rear"],
-    "city": [None, "", "Ayr", "ayr ", "Ayr", "Bo", "～", "\U0001f37a"],
+    "city": [None, "", "Ayr", "ayr ", "Ayr", "Bo", "\uff5e", "\U0001f37a"],
     "state_province": _REGIONS,
     "region": _REGIONS,
     "postal_code": [None, " ", "007", "007", "007 "],
