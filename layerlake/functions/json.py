@@ -9,7 +9,6 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 from layerlake.schemas import schema_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_TEXT_MAP = MapType(StringType(), StringType())
 
 # The number and string tokens of the JSON grammar.
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
@@ -33,6 +32,21 @@ def _objects(body: Column, element: DataType) -> Column:
     return F.get(F.get(F.filter(F.array(nested), is_sound), 0), 0)
 
 
+def _objects_as_text_maps(body: Column) -> Column:
+    """Like `_objects`, with every value as text. Of a name that occurs twice, the last value stands."""
+
+    def without_repeats(fields: Column) -> Column:
+        names = F.map_keys(fields)
+
+        def is_last(entry: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+
+        has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+        return F.when(has_repeats, F.map_from_entries(F.filter(F.map_entries(fields), is_last))).otherwise(fields)
+
+    return F.transform(_objects(body, MapType(StringType(), StringType())), without_repeats)
+
+
 def object_count(body: Column) -> Column:
     """The number of objects in `body`; null if it is not a JSON array of objects."""
     return F.array_size(_objects(body, schema_of())).cast("long")
@@ -54,7 +68,7 @@ def objects_as_maps(body: Column) -> Column:
     The parser would rewrite `4.50` as `4.5`, so numbers pass through it as marked strings.
     """
     next_number = rf'\G((?:[^"0-9-]++|{_STRING})*+)((?>{_NUMBER}))(?!\s*:)'
-    return _objects(F.regexp_replace(body, next_number, f'$1"{_NUMBER_MARK}$2"'), _TEXT_MAP)
+    return _objects_as_text_maps(F.regexp_replace(body, next_number, f'$1"{_NUMBER_MARK}$2"'))
 
 
 def source_text(value: Column) -> Column:
@@ -69,7 +83,7 @@ def objects_as_tagged_maps(body: Column) -> Column:
     A space after every quote is harmless between tokens and makes every string, and nothing
     else, start with a space. That tells `"12"` from `12` once both are decoded to text.
     """
-    return _objects(F.replace(body, F.lit('"'), F.lit('" ')), _TEXT_MAP)
+    return _objects_as_text_maps(F.replace(body, F.lit('"'), F.lit('" ')))
 
 
 def field_name(tagged_key: Column) -> Column:

@@ -21,7 +21,8 @@ def predict_regions(cleaned: DataFrame, folds: int = 10, cell_degrees: float = 0
     A site takes the region that most labelled sites of its map cell have, if at least `quorum`
     agree; this follows borders of any shape. Where there are too few, it takes the region whose
     median position is nearest. Ids are dealt into `folds`, and each fold is predicted from the
-    others alone, so every prediction is held out.
+    others alone, so every prediction is held out. In a country so small that the other folds have
+    no label, the label of any other id will do.
     """
     sites = (
         keep_filled(cleaned, "id", "country")
@@ -42,7 +43,11 @@ def predict_regions(cleaned: DataFrame, folds: int = 10, cell_degrees: float = 0
         return F.struct(distance.alias("distance"), centre["known_region"].alias("region"))
 
     nearest = F.array_min(F.transform("centres", remoteness))["region"]
-    return with_centres.select(*_SITE, "known_region", F.coalesce("majority", nearest).alias("predicted_region"))
+    example = F.struct("id", "known_region")
+    examples = labelled.groupBy("country").agg(F.array(F.min(example), F.max(example)).alias("examples"))
+    any_other = F.get(F.filter("examples", lambda other: other["id"] != F.col("id")), 0)["known_region"]
+    prediction = F.coalesce("majority", nearest, any_other).alias("predicted_region")
+    return lookup(with_centres, examples, ["country"], "left").select(*_SITE, "known_region", prediction)
 
 
 def _cell_majorities(labelled: DataFrame, folds: int, quorum: int) -> DataFrame:

@@ -102,12 +102,10 @@ def run_status(lake: Lake, log: RunLog, days: Sequence[date]) -> DataFrame:
         [(outcome.day, outcome.layer, outcome.state) for outcome in standing],
         schema_of(DATED, layer=StringType(), state=StringType()),
     )
-    stored = [
-        layer.read(days_in_state((outcome for outcome in standing if outcome.layer == name), DONE)).select(
-            DAY, F.lit(name).alias("layer")
-        )
-        for name, layer in lake.layers.items()
-    ]
+    stored = []
+    for name, layer in lake.layers.items():
+        done = [outcome.day for outcome in standing if (outcome.layer, outcome.state) == (name, DONE)]
+        stored.append(layer.read(done).select(DAY, F.lit(name).alias("layer")))
     counts = reduce(DataFrame.union, stored).groupBy(DAY, "layer").count()
     row_count = F.when(F.col("state") == DONE, F.coalesce("count", F.lit(0)))
     return states.join(counts, [DAY, "layer"], "left").select(DAY, "layer", "state", row_count.alias("row_count"))

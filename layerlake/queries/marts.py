@@ -6,7 +6,7 @@ from layerlake.breweries import with_location
 from layerlake.operators.calendar import snapshot_dates
 from layerlake.operators.counts import heavy_hitters
 from layerlake.plans import sketches
-from layerlake.reports import counts, geography
+from layerlake.reports import counts, geography, quality
 from layerlake.schemas import LOCATION
 from layerlake.sources.tables import read_table
 from layerlake.workspace import work_folder
@@ -17,6 +17,12 @@ def last_good_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts.last_good_counts(read_table(spark, sf_dir, "bronze_breweries"))
 
 
+def respelled_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The distinct breweries per raw day, type and location once all spellings of a location are reunited."""
+    raw = read_table(spark, sf_dir, "bronze_breweries")
+    return counts.distinct_counts(quality.respell(raw, quality.spelling_variants(raw)))
+
+
 def gold_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts with subtotals per region, country and whole directory, by type and over all types."""
     return counts.subtotals(read_table(spark, sf_dir, "silver_breweries"))

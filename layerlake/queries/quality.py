@@ -72,6 +72,12 @@ def location_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.misplaced_rows(cleaned, known_regions)
 
 
+def swapped_coordinates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find breweries whose longitude and latitude have changed places, and give their true position."""
+    cleaned, known_regions = read_table(spark, sf_dir, "silver_breweries"), read_table(spark, sf_dir, "known_regions")
+    return quality.swapped_positions(cleaned, known_regions)
+
+
 def location_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find spellings that split one location over several folders, and propose the one to keep."""
     return quality.spelling_variants(read_table(spark, sf_dir, "bronze_breweries"))

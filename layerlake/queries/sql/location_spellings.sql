@@ -1,12 +1 @@
-SELECT country, region, row_count,
-       first(country) OVER most_used_first AS preferred_country, first(region) OVER most_used_first AS preferred_region
-FROM (
-    SELECT country, region, sum(copies)::BIGINT AS row_count,
-           [regexp_replace(trim(lower(nfc_normalize(part)), ' '), ' +', ' ', 'g')
-               FOR part IN [country, region]] AS family
-    FROM raw_cleaned
-    WHERE country IS NOT NULL AND region IS NOT NULL
-    GROUP BY country, region
-)
-WINDOW most_used_first AS (PARTITION BY family ORDER BY row_count DESC, country, region)
-QUALIFY count(*) OVER (PARTITION BY family) > 1
+SELECT * FROM spellings

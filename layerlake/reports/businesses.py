@@ -54,8 +54,8 @@ def best_records(listings: DataFrame) -> DataFrame:
 
     Its listings vote on each part of the record. Blanks, placeholders and untidy names lose to
     any better value. Otherwise the value that most listings give wins, then the one seen most
-    recently, then the one listed longest. Fields that belong together, such as the two
-    coordinates, are voted on as one.
+    recently, then the one listed longest, then the shortest name. Fields that belong together,
+    such as the two coordinates, are voted on as one.
     """
     merged = listings.where(F.col("id") != F.col("business_id")).select("business_id").distinct()
     elected = _elect(lookup(listings, merged, ["business_id"], "left_semi"))
@@ -89,7 +89,7 @@ def _elect(listings: DataFrame) -> DataFrame:
         return F.struct(part, quality.cast("int").alias("quality"), F.struct(*values).alias("value"))
 
     span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    merit = F.struct("quality", "votes", "last_seen", -F.unix_date("first_seen"), "value")
+    merit = F.struct("quality", "votes", "last_seen", -F.unix_date("first_seen"), -F.length("value.name"), "value")
     ballots = F.inline(F.array(*[ballot(fields, quality) for fields, quality in quality_of_parts.items()]))
     return (
         listings.select("business_id", "first_seen", "last_seen", ballots)

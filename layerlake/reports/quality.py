@@ -1,6 +1,6 @@
 """Quality reports that go beyond the id check."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerlake.breweries import identified, with_location
@@ -9,6 +9,7 @@ from layerlake.functions.rows import any_null, wide_fingerprint
 from layerlake.functions.text import empty_to_null, is_blank, spelling_key
 from layerlake.operators.calendar import calendar, snapshot_dates
 from layerlake.operators.conform import keep_filled
+from layerlake.operators.joins import lookup
 from layerlake.operators.profile import check_rules
 from layerlake.schemas import COORDINATES, DAY, GROUP, LOCATION, RAW_FIELDS
 
@@ -33,11 +34,10 @@ def rule_violations(cleaned: DataFrame, known_types: DataFrame) -> DataFrame:
 def misplaced_rows(cleaned: DataFrame, known_regions: DataFrame) -> DataFrame:
     """Cleaned rows with no location, an unknown one, or coordinates outside their region's bounds."""
     listed = known_regions.select(*LOCATION, *_BOUNDS, F.lit(True).alias("is_listed"))
-    east_west, north_south = (F.col(axis).between(F.col(f"min_{axis}"), F.col(f"max_{axis}")) for axis in COORDINATES)
     finding = (
         F.when(empty_to_null("country").isNull() | empty_to_null("region").isNull(), "no_location")
         .when(F.isnull("is_listed"), "unknown_location")
-        .when(~any_null([*COORDINATES, *_BOUNDS]) & ~(east_west & north_south), "outside_region")
+        .when(~any_null([*COORDINATES, *_BOUNDS]) & ~_is_inside("longitude", "latitude"), "outside_region")
     )
     return (
         cleaned.join(listed, list(LOCATION), "left")
@@ -48,6 +48,20 @@ def misplaced_rows(cleaned: DataFrame, known_regions: DataFrame) -> DataFrame:
     )
 
 
+def swapped_positions(cleaned: DataFrame, known_regions: DataFrame) -> DataFrame:
+    """Positions outside their region that fall inside it once longitude and latitude change places.
+
+    There is one row per id, location and position, with the repair and the days on which it was needed.
+    """
+    return (
+        identified(cleaned)
+        .join(known_regions, list(LOCATION))
+        .where(~_is_inside("longitude", "latitude") & _is_inside("latitude", "longitude"))
+        .groupBy("id", *LOCATION, F.col("latitude").alias("true_longitude"), F.col("longitude").alias("true_latitude"))
+        .agg(F.min(DAY).alias("first_date"), F.max(DAY).alias("last_date"))
+    )
+
+
 def spelling_variants(rows: DataFrame) -> DataFrame:
     """Spellings of one location that differ only in case, spacing or Unicode form, and the most used of them."""
     family = Window.partitionBy("country_key", "region_key")
@@ -64,6 +78,16 @@ def spelling_variants(rows: DataFrame) -> DataFrame:
     )
 
 
+def respell(rows: DataFrame, variants: DataFrame) -> DataFrame:
+    """File raw or cleaned rows under the preferred spelling of their location, as given by `spelling_variants`."""
+    preferred = {name: f"preferred_{name}" for name in LOCATION}
+    return (
+        lookup(with_location(rows), variants.select(*LOCATION, *preferred.values()), LOCATION, "left")
+        .withColumns({name: F.coalesce(preferred[name], name) for name in LOCATION})
+        .drop(*preferred.values())
+    )
+
+
 def legacy_filter_loss(raw: DataFrame) -> DataFrame:
     """Per day, type and location, the distinct rows that legacy cleaning loses for lack of a second address line."""
     is_lost = F.col("is_lost")
@@ -102,3 +126,8 @@ def daily_volumes(rows: DataFrame) -> DataFrame:
             F.try_divide(ids, earlier_ids).alias("id_ratio"),
         )
     )
+
+
+def _is_inside(longitude: str, latitude: str) -> Column:
+    west, east, south, north = map(F.col, _BOUNDS)
+    return F.col(longitude).between(west, east) & F.col(latitude).between(south, north)

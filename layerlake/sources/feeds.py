@@ -57,7 +57,7 @@ class Crawler:
     few of them.
 
     Every response is stored under `store_root` before anything reads it. A repeated crawl asks
-    only for pages that have no usable answer there yet.
+    only for pages that have no usable answer there yet, so extracting a day afresh takes a new store.
     """
 
     source: PageSource
@@ -71,13 +71,13 @@ class Crawler:
         store = AppendTable(self.feeds.sparkSession, self.store_root, ASSESSED_RESPONSES)
         earlier = store.read(days)
         feeds = on_days(self.feeds, days).select(*FEED_KEY).distinct()
-        unfinished = feeds.join(feed_ends(earlier).where(F.col("outcome") == COMPLETE), list(FEED_KEY), "left_anti")
-        pages = range(1, 1 + self.first_wave)
+        incomplete = feeds.join(feed_ends(earlier).where(F.col("outcome") == COMPLETE), list(FEED_KEY), "left_anti")
+        unfinished, pages = incomplete, range(1, 1 + self.first_wave)
         while True:
             answers = self.source.fetch(_requests(unfinished, pages, earlier), pages)
             store.append(assess(answers), time.time_ns())
             stored = store.read(days)
-            unfinished = feeds.join(_feeds_filling(stored, pages), list(FEED_KEY), "left_semi")
+            unfinished = incomplete.join(_feeds_filling(stored, pages), list(FEED_KEY), "left_semi")
             if unfinished.isEmpty():
                 return _with_silent_feeds(stored, feeds)
             pages = range(pages.stop, pages.stop + min(len(pages) * self.growth, self.widest_wave))

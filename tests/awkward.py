@@ -44,7 +44,7 @@ _POSITIONS = [
     *[(None, None), (None, 95.0), (10.0, None), (0.0, 0.0), (math.nan, 1.0), (181.0, 1.0), (0.0, 0.004)],
     *[(180.0, -17.0), (-180.0, -17.0), (179.998, -17.0), (-179.997, -17.001), (30.0, 90.0), (-150.0, 89.997)],
     *[(10.0 + 0.003 * step, 45.0) for step in range(6)],
-    *[(-0.1, -0.1), (12.0, 46.0)],
+    *[(-0.1, -0.1), (12.0, 46.0), (45.5, 11.0)],
 ]
 _BAD_BODIES = [None, "", "[", '[{"id":"a"}', "{}", '{"id":"a"}', "[1]", '[{"id":"a"},null]', "[] x", "<html>", "null"]
 _EXTRAS = {

@@ -1,7 +1,9 @@
 import json
 from collections import Counter
 from dataclasses import dataclass
+from io import BytesIO
 from pathlib import Path
+from urllib.error import HTTPError
 
 import pytest
 
@@ -129,3 +131,11 @@ def test_http_get_gives_no_answer_on_errors_and_past_its_deadline(tmp_path):
     assert http_get(page.as_uri(), 5) == (200, '[{"id":"é"}]')
     assert http_get(page.as_uri(), 0) == (None, None)
     assert http_get((tmp_path / "2.json").as_uri(), 5) == (None, None)
+
+
+def test_http_get_returns_an_error_status_with_its_body(monkeypatch):
+    def throttle(request, timeout):
+        raise HTTPError(request.full_url, 429, "Too Many Requests", {}, BytesIO(b"slow down"))
+
+    monkeypatch.setattr("layerlake.sources.http.urlopen", throttle)
+    assert http_get("https://directory.example/1", 5) == (429, "slow down")

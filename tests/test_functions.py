@@ -56,6 +56,12 @@ def test_quoted_values_are_text_whatever_they_look_like(check):
     check(lambda body: json.value_kind(json.objects_as_tagged_maps(body)[0][" k"]), bodies)
 
 
+def test_the_last_of_two_equal_names_stands(check):
+    body = '[{"a":1,"b":2,"a":3}]'
+    check(lambda text: json.objects_as_structs(text, ["a"])[0]["a"], {body: "3"})
+    check(lambda text: F.transform(F.map_values(json.objects_as_maps(text)[0]), json.source_text), {body: ["2", "3"]})
+
+
 def test_field_names_survive_tagging(check):
     def first_name(body):
         return json.field_name(F.map_keys(json.objects_as_tagged_maps(body)[0])[0])

@@ -120,6 +120,12 @@ def test_an_ids_own_region_never_reaches_its_prediction(spark):
     }
 
 
+def test_ids_of_one_fold_learn_from_each_other_as_a_last_resort(spark):
+    rows = [listing(key, country="Lo", region=key.upper(), longitude=1.0, latitude=1.0) for key in "ab"]
+    predictions = predict_regions(frame(spark, rows, SILVER), folds=1)
+    assert values(predictions, "id", "predicted_region") == [("a", "B"), ("b", "A")]
+
+
 def test_anomalies_are_flagged_where_and_when_they_happen(spark):
     chance, rows = random.Random(4), []
     for on in range(1, 11):

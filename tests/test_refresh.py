@@ -62,6 +62,20 @@ def test_a_failure_stops_only_the_later_layers_of_its_own_day(spark, lake):
     assert values(lake.gold.read(), "snapshot_date", "brewery_count") == [(day(1), 2)]
 
 
+def test_page_size_key_order_and_reruns_make_no_difference(spark, lake):
+    records = [{"id": str(n), "brewery_type": "ab"[n % 2], "state": "xyz"[n % 3], "country": "Lo"} for n in range(30)]
+    reordered = [dict(reversed(record.items())) for record in records]
+    responses = [
+        response(1 + start // size, source[start : start + size], on=on)
+        for on, size, source in ((1, 30, records), (2, 7, reordered))
+        for start in range(0, 30 + size, size)
+    ]
+    expected = [(day(on), kind, "Lo", region, 5) for on in (1, 2) for kind in "ab" for region in "xyz"]
+    for _ in range(2):
+        refresh(feed_of(spark, responses), lake, [day(1), day(2)])
+        assert values(lake.gold.read()) == expected
+
+
 def test_a_restart_keeps_finished_layers_and_rebuilds_a_half_written_one(spark, lake, log):
     def new_run():
         return ResumableRefresh(feed_of(spark, MIXED_DAYS), lake, log, retry_delay=timedelta(0))

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -91,3 +93,21 @@ def test_a_raw_day_is_published_replaced_and_withdrawn_as_responses_come(spark,
         progress = ingest(Arrivals(spark, str(inbox)), root)
         assert values(progress, "published", "record_count") == [(bool(stored), len(stored) or None)]
         assert values(Lake.under(spark, root).bronze.read(), "id") == stored
+
+
+def test_a_job_with_an_interval_keeps_watching_until_it_is_stopped(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_file(inbox / "first.parquet", [listing("a", 2)])
+    write_file(tmp_path / "second.parquet", [listing("a", 1)])
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        job = pool.submit(registers.track_listings, Arrivals(spark, str(inbox), interval="1 second"), f"{tmp_path}/job")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "second.parquet").rename(inbox / "second.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(job.result(), "first_seen", "last_seen") == [(day(1), day(2))]
