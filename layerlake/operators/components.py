@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         if not moved:
             return reduce(DataFrame.union, finished, edges).select(*by, "node", F.col("other").alias("component"))
         # A star is finished once its centre is at neither end of an edge that moved.
-        disturbed = edges.where("moved").select(*by, F.explode(F.array("node", "other")).alias("other")).distinct()
+        ends = edges.where("moved").select(*by, F.explode(F.array("node", "other")).alias("other"))
+        disturbed = materialize(ends.distinct(), "disturbed-nodes")
         finished.append(lookup(edges, disturbed, ["other", *by], "left_anti"))
         unsettled = lookup(edges, disturbed, ["other", *by], "left_semi")
 

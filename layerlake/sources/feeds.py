@@ -64,7 +64,7 @@ class Crawler:
     feeds: DataFrame
     store_root: str
     first_wave: int = 8
-    growth: int = 4
+    growth: int = 16
     widest_wave: int = 65_536
 
     def responses(self, days: Sequence[date]) -> DataFrame:
