@@ -6,22 +6,34 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from layerlake.session import settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once rows are stored, nothing can need the shuffle files that produced them.
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """A new, unique path under the folder named by `spark.checkpoint.dir`.
 
-    Without that setting a local session falls back to a temporary folder. A cluster session
-    raises instead, because its executors could not see such a folder.
+def run_folder(spark: SparkSession) -> str:
+    """The one folder under `spark.checkpoint.dir` that holds all work folders of this Spark application.
+
+    It can be expired as a whole once the application has ended. Without the setting a local
+    session falls back to a temporary folder. A cluster session raises instead, because its
+    executors could not see such a folder.
     """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="layerlake-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="layerlake-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/layerlake-runs/{context.applicationId}"
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A new, unique path in the `run_folder`."""
+    return f"{run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -32,7 +44,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, label)
-    rows.write.parquet(path)
+    with settings(spark, _RELEASE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
