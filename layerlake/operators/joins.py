@@ -21,6 +21,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def split_by_keys(rows: DataFrame, listed: DataFrame, hash_bits: int = 23) -> tuple[DataFrame, DataFrame]:
+    """Divide `rows`, without shuffling them, into those that may have a `listed` key and those that do not.
+
+    Keys are hashed to `hash_bits` bits, like a Bloom filter with one hash function. The broadcast
+    therefore holds at most 2 ** `hash_bits` numbers, however many keys are listed.
+    """
+    slot = F.shiftrightunsigned(F.xxhash64(*listed.columns), 64 - hash_bits)
+    taken = F.broadcast(listed.select(slot.alias("_slot")).distinct())
+    return rows.join(taken, slot == F.col("_slot"), "left_semi"), rows.join(taken, slot == F.col("_slot"), "left_anti")
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
+    """An inner join in which each `heavy` key's `left` rows are dealt over its number of `slices`.
+
+    Adaptive execution judges a join by the bytes going in, so it misses keys that are heavy only
+    in the pairs coming out. The `right` rows of such a key visit every slice. Null equals null.
+    """
+    left, right = (lookup(side, heavy.select(*keys, "slices"), keys, "left") for side in (left, right))
+    slices = F.coalesce("slices", F.lit(1))
+    dealt = left.withColumn("slice", F.pmod(F.xxhash64(*left.columns), slices))
+    visitors = right.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    dealt, visitors = (spread(side.withColumn("_seat", F.struct(*keys, "slice")), "_seat") for side in (dealt, visitors))
+    return dealt.join(visitors.drop(*keys).hint("merge"), "_seat").drop("_seat", "slice", "slices")
+
+
 def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 256) -> DataFrame:
     """An inner join for keys that may have very many rows on both sides.
 
