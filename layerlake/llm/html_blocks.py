@@ -49,7 +49,7 @@ _CHROME_WORDS = frozenset(
     "widget".split()
 )
 _HEADER_WORDS = frozenset("head header".split())
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article body content entry intro lead main para paragraph post story text".split())
 
 
 @dataclass(eq=False, slots=True)
@@ -61,6 +61,8 @@ class TagPath:
     is_chrome: bool = False
     in_article: bool = False
     in_named_content: bool = False
+    is_named_box: bool = False
+    elements: int = 0
     children: dict = field(default_factory=dict)
 
 
@@ -157,12 +159,14 @@ class PageScan:
         key = (tag, names, is_hidden, len(parent.children) if is_layout_box else None)
         if key not in parent.children:
             in_article = parent.in_article or tag == "article"
-            in_content = parent.in_named_content or tag in _ARTICLE_WORDS or bool(names & _ARTICLE_WORDS)
+            names = frozenset() if tag in ("html", "body") else names
+            in_content = parent.in_named_content or tag in ("article", "main") or bool(names & _ARTICLE_WORDS)
             is_masthead = not in_content and (tag == "header" or bool(names & _HEADER_WORDS))
-            is_named_chrome = tag not in ("html", "body") and (is_masthead or bool(names & _CHROME_WORDS))
-            is_chrome = is_hidden or tag in _CHROME or is_named_chrome
-            parent.children[key] = TagPath(parent, tag, is_chrome, in_article, in_content)
+            is_chrome = is_hidden or is_masthead or tag in _CHROME or bool(names & _CHROME_WORDS)
+            is_named_box = tag == "div" and bool(names) and not names & _ARTICLE_WORDS
+            parent.children[key] = TagPath(parent, tag, is_chrome, in_article, in_content, is_named_box)
             self.paths.append(parent.children[key])
+        parent.children[key].elements += 1
         return parent.children[key]
 
 

@@ -19,15 +19,18 @@ from layerlake.llm.html_blocks import Block, PageScan, TagPath
 # Marks that end clauses and sentences in Latin, Arabic, Indic and East Asian scripts.
 _PUNCTUATION = re.compile("[.,;:!?،؟।。，、！？]")
 
-# The share of a path's ratios that reaches its neighbours: per step down the tree, per step up
-# inside an article, and per step up anywhere else.
+# The share of a path's ratios that reaches its neighbours: per step down the tree, per step down
+# into a box with a name of its own, per step up inside an article, and per step up anywhere else.
 _STEP_DOWN = 0.9
+_STEP_INTO_BOX = 0.25
 _STEP_UP_IN_ARTICLE = 0.8
 _STEP_UP = 0.15
 
 # The weight of paths outside the part of the page that presents itself as the article.
 _OFF_TOPIC = 0.2
 
+_BOXES = frozenset("article div form section table".split())
+
 Ratios = dict[TagPath, float]
 
 
@@ -70,7 +73,8 @@ def _path_ratios(blocks: Sequence[Block], weights: Ratios) -> tuple[Ratios, Rati
     """Text length and punctuation per path, for the paths that count and are not mostly links.
 
     Totals are divided by the root of the number of blocks, the geometric mean of total and
-    average, so that neither one long notice nor very many short labels outweigh an article.
+    average, so that neither one long notice nor very many short labels outweigh an article. Blocks
+    that are scattered over many parents, as comments are, count for less in the same way.
     """
     by_path = defaultdict(list)
     for block in blocks:
@@ -81,7 +85,7 @@ def _path_ratios(blocks: Sequence[Block], weights: Ratios) -> tuple[Ratios, Rati
         chars = sum(len(block.text) for block in members)
         links = 0 if path.tag == "h1" and path.in_article else sum(block.link_chars for block in members)
         if 3 * links <= 2 * chars:
-            scale = weights[path] / sqrt(len(members))
+            scale = weights[path] / sqrt(len(members) * max(path.parent.elements if path.parent else 1, 1))
             length[path] = scale * (chars - links)
             punctuation[path] = scale * sum(1 + len(_PUNCTUATION.findall(block.text)) for block in members)
     return length, punctuation
@@ -99,11 +103,12 @@ def _path_weights(page: PageScan) -> Ratios:
             if path.tag == tag or path in holders:
                 holders.update((path, path.parent))
 
-    furniture = set()
-    for path in page.paths:
-        wraps_page = path in has_main or (path in has_headline and 2 * chars[path] > chars[page.paths[0]])
-        if path.parent in furniture or (path.is_chrome and not wraps_page):
-            furniture.add(path)
+    wrappers = has_main | {path for path in has_headline if 2 * chars[path] > chars[page.paths[0]]}
+    furniture = _furniture(page.paths, wrappers)
+    if all(block.path in furniture or block.link_chars for block in page.blocks):
+        # With nothing left, a box that holds most of the page was only named after its sidebar or menu.
+        boxes = {path for path in page.paths if path.tag in _BOXES and 2 * chars[path] > chars[page.paths[0]]}
+        furniture = _furniture(page.paths, wrappers | {path for path in boxes if _is_divided(path)})
 
     filled = [path for path in page.paths if chars[path] and path not in furniture]
     headlines = [path for path in filled if path.tag == "h1"]
@@ -119,6 +124,21 @@ def _path_weights(page: PageScan) -> Ratios:
     return {path: 0.0 if path in furniture else 1.0 if path in on_topic else elsewhere for path in page.paths}
 
 
+def _furniture(paths: Sequence[TagPath], wrappers: set[TagPath]) -> set[TagPath]:
+    """The paths in or under an element that announces itself as no part of the article, `wrappers` excepted."""
+    furniture = set()
+    for path in paths:
+        if path.parent in furniture or (path.is_chrome and path not in wrappers):
+            furniture.add(path)
+    return furniture
+
+
+def _is_divided(path: TagPath) -> bool:
+    """Whether an element is called content itself, or holds a box beside other boxes or furniture."""
+    parts = [child for child in path.children.values() if child.is_chrome or child.tag in _BOXES]
+    return path.in_named_content or any(part.in_named_content or len(parts) > 1 for part in parts if not part.is_chrome)
+
+
 def _smoothed(ratios: Ratios, paths: Sequence[TagPath]) -> Ratios:
     """Add to each path the ratios of all others, fading with the steps between them in the tree.
 
@@ -132,6 +152,7 @@ def _smoothed(ratios: Ratios, paths: Sequence[TagPath]) -> Ratios:
         below[path.parent] += passed_up[path]
     smoothed = {paths[0]: ratios.get(paths[0], 0.0) + below[paths[0]]}
     for path in paths[1:]:
-        from_outside = _STEP_DOWN * max(smoothed[path.parent] - passed_up[path], 0.0)
+        fading = _STEP_INTO_BOX if path.is_named_box and path not in headed else _STEP_DOWN
+        from_outside = fading * max(smoothed[path.parent] - passed_up[path], 0.0)
         smoothed[path] = ratios.get(path, 0.0) + below[path] + from_outside
     return smoothed
