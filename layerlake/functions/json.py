@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from layerlake.schemas import schema_of
 
@@ -14,22 +14,28 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-# A Unicode noncharacter, which the standard reserves for a program's internal use.
+# Unicode noncharacters, which the standard reserves for a program's internal use.
 _NUMBER_MARK = "\ufdd0"
+_SEAL_FIELD = "\ufdd1"
 
 
-def _objects(body: Column, element: DataType) -> Column:
+def _objects(body: Column, element: MapType | StructType) -> Column:
     """The elements of `body`, or null unless the whole of it is one JSON array of objects.
 
     On its own `from_json` takes a lone object for an array and ignores text after the first
-    value. Nesting the body in an outer array makes the parser reject both.
+    value. So the body is nested in an outer array and followed by its own hash, an end mark that
+    it cannot forge: the body is sound only if the parser finds exactly that mark next.
     """
-    nested = F.from_json(F.concat(F.lit("["), body, F.lit(",null]")), ArrayType(ArrayType(element)), _STRICT)
+    seal = F.xxhash64(body).cast("string")
+    sealed = F.concat(F.lit("["), body, F.lit(f',[{{"{_SEAL_FIELD}":"'), seal, F.lit('"}]]'))
+    if isinstance(element, StructType):
+        element = schema_of(element, **{_SEAL_FIELD: StringType()})
 
     def is_sound(parts: Column) -> Column:
-        return (F.size(parts) == 2) & F.get(parts, 1).isNull() & F.forall(F.get(parts, 0), F.isnotnull)
+        is_sealed = F.get(F.get(parts, 1), 0)[_SEAL_FIELD] == seal
+        return (F.size(parts) == 2) & is_sealed & F.forall(F.get(parts, 0), F.isnotnull)
 
-    return F.get(F.get(F.filter(F.array(nested), is_sound), 0), 0)
+    return F.get(F.get(F.filter(F.array(F.from_json(sealed, ArrayType(ArrayType(element)), _STRICT)), is_sound), 0), 0)
 
 
 def _objects_as_text_maps(body: Column) -> Column:

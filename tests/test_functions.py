@@ -22,6 +22,7 @@ def check(spark):
 def test_only_a_whole_array_of_objects_is_readable(check):
     # The corrupted bodies are made up for the test.
     unreadable = [None, "", " ", "[", "null", "{}", "[1]", "[null]", '[""]', "[[]]", "[{},]", "[] []", "[],[]", "[]]"]
+    unreadable += ['[{"id":"a"}],null] <html>', "[],null]", '[],[{"\ufdd1":"0"}]]', '[{"a":"']
     lenient = ["[{'id':1}]", '[{"id":NaN}]', '[{"id":01}]', '[{"id":"a\tb"}]', '[{"id":"\\q"}]', "[{id:1}]"]
     readable = {"[]": 0, " [\n] ": 0, "[{}]": 1, '[{"a":[1,{"b":"]"}]}, {"a":null}]': 2}
     check(json.object_count, dict.fromkeys(unreadable + lenient) | readable)
