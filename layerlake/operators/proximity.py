@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from layerlake.functions import cells
 from layerlake.functions.cells import AXES, cell_number, cell_of
 from layerlake.operators.crowds import AS_TARGET, WHOLE, Crowds, cell_size, owners_differ
-from layerlake.operators.joins import lookup
+from layerlake.operators.joins import lookup, salted_join
 from layerlake.workspace import materialize, materialize_counting
 
 
@@ -24,13 +24,15 @@ class RadiusSearch:
     """Finds points of the same `by` group that are at most `radius` metres apart in a straight line.
 
     A cell with more than `crowd` targets is crowded, and a pair of cells in a crowd is compared
-    point by point if that makes at most `small_pair` comparisons. Neither affects the result.
+    point by point if that makes at most `small_pair` comparisons. The comparisons of an uncrowded
+    cell are dealt to tasks in slices of `slice_pairs`. None of these affects the result.
     """
 
     by: Sequence[str]
     radius: float
     crowd: int = 1024
     small_pair: int = 8192
+    slice_pairs: int = 1 << 20
 
     def __post_init__(self) -> None:
         if cell_size(self.radius, level=1) <= cells.SMALLEST_NUMBERED_CELL:
@@ -83,15 +85,21 @@ class RadiusSearch:
         housed = targets.withColumn("cell", cell_number(cell_of(size)))
         visits = cells.with_cells_in_range(probes, point, point, self.radius, size)
         visits = visits.withColumn("cell", cell_number(F.col("cell")))
-        crowded = housed.groupBy(*key).count().where(F.col("count") > self.crowd)
-        crowded, any_crowded = materialize_counting(crowded, "crowded-cells")
-        crowds = None
-        if any_crowded:
+        sides = [rows.select(*key, F.lit(rows is housed).alias("is_target")) for rows in (housed, visits)]
+        n_targets, n_visits = F.count_if("is_target"), F.count_if(~F.col("is_target"))
+        loads = DataFrame.union(*sides).groupBy(*key).agg(
+            (n_targets > self.crowd).alias("is_crowded"), F.ceil(n_targets / self.slice_pairs * n_visits).alias("slices")
+        )
+        busy, any_busy = materialize_counting(loads.where("is_crowded OR slices > 1"), "busy-cells")
+        if not any_busy:
+            return visits.join(housed.withColumnsRenamed(AS_TARGET), key), None
+        crowded, crowds = busy.where("is_crowded"), None
+        if not crowded.isEmpty():
             near = materialize(lookup(visits, crowded, key, "left_semi").drop("cell").distinct(), "crowd-probes")
             within = materialize(lookup(housed, crowded, key, "left_semi").drop("cell"), "crowd-targets")
             crowds = Crowds(near, within, self.by, self.radius, self.small_pair)
-            housed = lookup(housed, crowded, key, "left_anti")
-        return visits.join(housed.withColumnsRenamed(AS_TARGET), key), crowds
+            visits, housed = (lookup(rows, crowded, key, "left_anti") for rows in (visits, housed))
+        return salted_join(visits, housed.withColumnsRenamed(AS_TARGET), key, busy), crowds
 
     def _matches(self, candidates: DataFrame, kept: Sequence[str]) -> DataFrame:
         distance = cells.vector_length([F.col(axis) - F.col(AS_TARGET[axis]) for axis in AXES])

@@ -14,7 +14,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerlake.operators.joins import lookup, spread
+from layerlake.operators.joins import lookup, salted_join, spread
 from layerlake.workspace import materialize, materialize_counting
 
 MAX_EDITS = 2
@@ -25,21 +25,27 @@ _CHUNKS = 5
 _SHIFTS_BY_GROWTH = {0: (0, -1, 1), 1: (0, 1), 2: (1,)}
 
 
-def similar_texts(rows: DataFrame, block: Sequence[str], column: str, crowd: int = 128) -> DataFrame:
+def similar_texts(
+    rows: DataFrame, block: Sequence[str], column: str, crowd: int = 128, slice_pairs: int = 1 << 18
+) -> DataFrame:
     """The pairs of different texts within a block that are at most two edits apart, each pair once.
 
     Columns: the block, `text_a`, `text_b` and `edits`; `text_a` is never the longer one. An edit
-    inserts, deletes or replaces one code point. Buckets of more than `crowd` texts are divided.
+    inserts, deletes or replaces one code point. Buckets of more than `crowd` texts are divided,
+    and the comparisons of any other bucket are dealt to tasks in slices of `slice_pairs`.
     """
     bucket = ["signature", *block]
     entries, matches = _file_by_length(rows.select(*block, F.col(column).alias("text")).distinct()), []
+    is_original = F.col("is_original")
+    is_crowded = F.count_if(is_original & (F.length("rest") > MAX_EDITS)) > crowd
+    slices = F.ceil(F.count_if(is_original) / slice_pairs * F.count_if(~is_original))
     while True:
-        divisible = entries.where(F.col("is_original") & (F.length("rest") > MAX_EDITS))
-        crowded = divisible.groupBy(*bucket).count().where(F.col("count") > crowd)
-        crowded, any_crowded = materialize_counting(crowded, "crowded-buckets")
-        if not any_crowded:
+        loads = entries.groupBy(*bucket).agg(is_crowded.alias("is_crowded"), slices.alias("slices"))
+        busy, any_busy = materialize_counting(loads.where("is_crowded OR slices > 1"), "busy-buckets")
+        if not any_busy:
             return reduce(DataFrame.union, matches, _compare(entries, block)).distinct()
-        matches.append(_compare(lookup(entries, crowded, bucket, "left_anti"), block))
+        crowded = busy.where("is_crowded")
+        matches.append(_compare(lookup(entries, crowded, bucket, "left_anti"), block, busy))
         entries = _file_by_chunks(materialize(lookup(entries, crowded, bucket, "left_semi"), "crowded-texts"))
 
 
@@ -80,7 +86,7 @@ def _file_by_chunks(entries: DataFrame) -> DataFrame:
     )
 
 
-def _compare(entries: DataFrame, block: Sequence[str]) -> DataFrame:
+def _compare(entries: DataFrame, block: Sequence[str], busy: DataFrame | None = None) -> DataFrame:
     """The matches within buckets. The short parts in which two texts can differ are compared first."""
 
     def side(name: str, is_original: bool) -> DataFrame:
@@ -90,8 +96,12 @@ def _compare(entries: DataFrame, block: Sequence[str]) -> DataFrame:
     in_order = (F.col("text_a") < F.col("text_b")) | (F.length("text_a") < F.length("text_b"))
     could_match = F.levenshtein("rest_a", "rest_b", MAX_EDITS) >= 0
     edits = F.when(in_order & could_match, F.levenshtein("text_a", "text_b", MAX_EDITS))
-    # Spark's size estimates overlook how many entries a text has, so rule out a broadcast.
-    candidates = lookup(side("b", False), side("a", True).hint("merge"), ["signature", *block])
+    edited, originals, bucket = side("b", False), side("a", True), ["signature", *block]
+    if busy is None:
+        # Spark's size estimates overlook how many entries a text has, so rule out a broadcast.
+        candidates = lookup(edited, originals.hint("merge"), bucket)
+    else:
+        candidates = salted_join(edited, originals, bucket, busy)
     return candidates.select(*block, "text_a", "text_b", edits.alias("edits")).where(F.col("edits") > 0)
 
 

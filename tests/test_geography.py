@@ -3,10 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from layerlake.operators.proximity import RadiusSearch
 from layerlake.reports.geography import districts, neighbours
 from layerlake.schemas import SILVER
+from layerlake.session import settings
 from layerlake.sources.tables import read_table
 from tests.awkward import write_tables
 from tests.support import assert_matches_sql, frame, listing, values
@@ -30,7 +32,7 @@ def crowded_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("crowds"), {"silver_breweries": rows})
 
 
-@pytest.mark.parametrize("tuning", [{}, {"crowd": 12, "small_pair": 30}], ids=["direct", "split"])
+@pytest.mark.parametrize("tuning", [{}, {"crowd": 12, "small_pair": 30, "slice_pairs": 40}], ids=["direct", "split"])
 @pytest.mark.parametrize(("name", "report"), [("nearby_breweries", neighbours), ("brewery_districts", districts)])
 def test_crowds_give_the_all_pairs_answer(spark, crowded_tables, name, report, tuning):
     rows = read_table(spark, str(crowded_tables), "silver_breweries")
@@ -44,6 +46,18 @@ def test_one_position_shared_by_very_many_ids(spark):
     assert values(districts(rows).groupBy("district_id", "district_size").count()) == [("b0", size, size)]
 
 
+def test_a_crowd_beside_an_uncrowded_cell_is_spread_over_many_tasks(spark):
+    def points(count: int, x: float):
+        along = {"x": x + F.col("id") / count, "y": F.lit(2000.0), "z": F.lit(2000.0)}
+        return spark.range(count).withColumns(along | {"owner": F.lit(None).cast("long")}).drop("id")
+
+    targets = points(100, 4001).withColumns({"label": F.lit(0), "weight": F.lit(1)})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = RadiusSearch([], 1000.0, slice_pairs=10_000).targets_in_range(points(10_000, 3998), targets)
+        per_task = values(found.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 1_000_000 and max(per_task) < 300_000
+
+
 def test_a_radius_too_small_for_the_grid_is_refused():
     with pytest.raises(ValueError, match="too small"):
         RadiusSearch([], radius=1.0)
