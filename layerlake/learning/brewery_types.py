@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.breweries import identified
+from layerlake.functions.rows import top_value
 from layerlake.operators.joins import lookup, spread
 from layerlake.schemas import DAY
 from layerlake.workspace import materialize
 
-MAX_LABELS = 256
-
+_NO_EVIDENCE = "nothing"
 _OPTIONAL_DETAILS = ("address_1", "longitude", "phone", "website_url")
 
 
@@ -22,31 +22,24 @@ def predict_types(rows: DataFrame, known_types: DataFrame, prior_weight: float =
     towards the overall ones by `prior_weight` imaginary ids, which keeps rare words from deciding.
     """
     examples = materialize(_examples(rows, known_types), "examples")
-    totals = _label_totals(examples)
-    if not totals:
-        return examples.select("id", "known_type", F.col("known_type").alias("predicted_type"))
-
-    def own(label: str) -> Column:
-        return F.col("known_type").eqNullSafe(label).cast("int")
-
-    def prior(label: str) -> Column:
-        """The label's share among the other ids; null if none of them has it."""
-        others = sum(totals.values()) - F.isnotnull("known_type").cast("int")
-        return F.try_divide(F.nullifzero(totals[label] - own(label)), others)
-
-    def score(index: int, label: str) -> Column:
-        evidence = F.log1p((F.col("counts")[index] - own(label)) / (prior_weight * prior(label)))
-        return F.log(prior(label)) + F.sum(F.col("weight") * evidence)
-
+    labelled = examples.where(F.isnotnull("known_type"))
+    totals = labelled.groupBy(F.col("known_type").alias("label")).agg(F.count("*").alias("total"))
     features = spread(examples).select("id", "known_type", F.inline(_weighted_features()))
-    counts = features.groupBy("feature").agg(F.array(*[F.sum(own(label)) for label in totals]).alias("counts"))
-    scored = (
-        lookup(features, counts, ["feature"])
+    counts = features.where("known_type IS NOT NULL AND weight > 0").groupBy("feature", "known_type").count()
+    # A type that shares no feature with an id wins only as the commonest, with or without that id's own vote.
+    commonest = totals.orderBy(F.desc("total"), "label").limit(2).select(F.lit(_NO_EVIDENCE), "label", F.lit(1))
+    model = lookup(counts.union(commonest).toDF("feature", "label", "count"), totals, ["label"])
+
+    own = F.col("known_type").eqNullSafe(F.col("label")).cast("int")
+    prior = F.try_divide(F.nullifzero(F.col("total") - own), labelled.count() - F.isnotnull("known_type").cast("int"))
+    evidence = F.col("weight") * F.log1p((F.col("count") - own) / (prior_weight * prior))
+    return (
+        lookup(features, materialize(model, "type-model"), ["feature"], "left")
+        .groupBy("id", "known_type", "label")
+        .agg((F.max(F.log(prior)) + F.sum(evidence)).alias("score"))
         .groupBy("id", "known_type")
-        .agg(F.array(*[score(index, label) for index, label in enumerate(totals)]).alias("scores"))
+        .agg(top_value(F.when(F.isnotnull("score"), F.col("label")), "score").alias("predicted_type"))
     )
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
-    return scored.select("id", "known_type", F.get(F.lit(list(totals)), best - 1).alias("predicted_type"))
 
 
 def _examples(rows: DataFrame, known_types: DataFrame) -> DataFrame:
@@ -63,13 +56,6 @@ def _examples(rows: DataFrame, known_types: DataFrame) -> DataFrame:
     )
 
 
-def _label_totals(examples: DataFrame) -> dict[str, int]:
-    totals = examples.where(F.col("known_type").isNotNull()).groupBy("known_type").count().take(MAX_LABELS + 1)
-    if len(totals) > MAX_LABELS:
-        raise ValueError(f"The type model supports at most {MAX_LABELS} types.")
-    return dict(sorted(totals))
-
-
 def _weighted_features() -> Column:
     """The last word of a name says most about the type. The features overlap, so the others count for less."""
 
@@ -77,5 +63,6 @@ def _weighted_features() -> Column:
         return F.struct(F.concat_ws(" ", F.lit(kind), value).alias("feature"), F.lit(weight).alias("weight"))
 
     last_word = F.try_element_at("words", F.lit(-1))
-    fixed = F.array(feature("last", last_word, 1.0), feature("details", F.col("details"), 0.5))
+    nothing = feature(_NO_EVIDENCE, F.lit(None), 0.0)
+    fixed = F.array(feature("last", last_word, 1.0), feature("details", F.col("details"), 0.5), nothing)
     return F.concat(fixed, F.transform(F.array_distinct("words"), lambda word: feature("word", word, 0.25)))

@@ -14,7 +14,6 @@ from layerlake.session import cached, local_frame
 
 Point = tuple[float, float]
 
-_MAX_STEPS = 200
 _TERRITORIES = schema_of(
     territory=IntegerType(),
     longitude=DoubleType(),
@@ -38,8 +37,11 @@ def learn_territories(rows: DataFrame, k: int = 12, tolerance: float = 0.005, se
 
 
 def _settle(points: DataFrame, centres: list[Point], k: int, tolerance: float) -> list[tuple]:
-    """Move centres to their means until they rest, replacing an unused one by the worst-served point."""
-    for _ in range(_MAX_STEPS):
+    """Move centres to their means until they rest, replacing an unused one by the worst-served point.
+
+    Every step lowers the total squared distance, so the loop ends.
+    """
+    while True:
         centres = sorted(centres)
         territories = _assign(points, centres)
         if len(territories) == k and _has_settled(territories, centres, tolerance):
@@ -47,7 +49,6 @@ def _settle(points: DataFrame, centres: list[Point], k: int, tolerance: float) -
         centres = [tuple(territory["mean"]) for territory in territories]
         if len(centres) < k:
             centres.append(tuple(max(territory["farthest"] for territory in territories)[1:]))
-    raise RuntimeError(f"The territories did not settle in {_MAX_STEPS} steps.")
 
 
 def _first_centres(points: DataFrame, k: int, seed: int) -> list[Point]:

@@ -31,10 +31,10 @@ def region_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def imputation_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out accuracy of the type and region models per label, to decide which predictions to trust."""
-    types = type_imputation(spark, sf_dir).select(F.lit("brewery_type"), "known_type", "predicted_type")
-    regions = region_imputation(spark, sf_dir).select(F.lit("region"), "known_region", "predicted_region")
-    labelled = types.union(regions).toDF("field", "label", "predicted").where(F.isnotnull("label"))
-    return accuracy(labelled, "label", "predicted", by=("field", "label"))
+    types = type_imputation(spark, sf_dir).select(F.lit("brewery_type"), F.lit(None), "known_type", "predicted_type")
+    regions = region_imputation(spark, sf_dir).select(F.lit("region"), "country", "known_region", "predicted_region")
+    labelled = types.union(regions).toDF("field", "country", "label", "predicted").where(F.isnotnull("label"))
+    return accuracy(labelled, "label", "predicted", by=("field", "country", "label"))
 
 
 def snapshot_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
