@@ -1,6 +1,7 @@
 """Positions on a spherical Earth."""
 
 import math
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,16 @@ def is_located(longitude: str = "longitude", latitude: str = "latitude") -> Colu
     return coordinates_in_range(longitude, latitude) & ((F.col(longitude) != 0) | (F.col(latitude) != 0))
 
 
+def spot_keys(degrees: float = 0.001) -> list[Column]:
+    """Four keys of which positions within `degrees` in both coordinates, by default about 100 m, share one or more."""
+
+    def key(east: int, north: int) -> Column:
+        cell = [F.floor((F.col(axis) / degrees + shift) / 2) for axis, shift in (("longitude", east), ("latitude", north))]
+        return F.when(is_located(), F.concat_ws(" ", F.lit(f"spot {east} {north}"), *cell))
+
+    return [key(*shifts) for shifts in product((0, 1), repeat=2)]
+
+
 def cartesian(longitude: str = "longitude", latitude: str = "latitude") -> dict[str, Column]:
     """Columns `x`, `y` and `z` in metres from the Earth's centre, where poles and meridians are no barrier."""
     east, north = F.radians(longitude), F.radians(latitude)

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# Words that come and go between listings of one business without changing its name.
+FILLER_WORD = r"\b(?:co|company|gmbh|inc|llc|ltd|the)\b"
+
 
 def empty_to_null(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
@@ -51,6 +54,11 @@ def spelling_key(text: ColumnOrName) -> Column:
     return F.regexp_replace(F.trim(F.lower(compose(text))), " +", " ")
 
 
+def name_words(name: ColumnOrName) -> Column:
+    """The lower-cased runs of letters and digits in a business name, without its filler words."""
+    return F.regexp_extract_all(F.regexp_replace(F.lower(name), f"(?U){FILLER_WORD}", " "), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def website_host(url: ColumnOrName) -> Column:
     """The lower-cased host of a web address without `www.`; the scheme is optional."""
     return F.regexp_extract(F.lower(F.trim(url)), r"^(?:https?://)?(?:www\.)?([^/:?#]*)", 1)

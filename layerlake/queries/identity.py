@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from layerlake.breweries import conform
+from layerlake.learning.matching import score_pairs, store_and_report_matches
 from layerlake.reports import businesses, duplicates
 from layerlake.sources.tables import read_table
 
@@ -24,5 +25,12 @@ def golden_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def business_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count real businesses, next to the ids they are listed under, by type and location."""
-    return businesses.count_businesses(golden_records(spark, sf_dir))
+    """Count each day's real businesses, next to the ids they are listed under, by type and location."""
+    cleaned = conform(read_table(spark, sf_dir, "bronze_breweries"))
+    return businesses.count_businesses(cleaned, businesses.resolve_businesses(cleaned))
+
+
+def match_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn from reviewed pairs which listings are one business, and score every pair without sight of its reviews."""
+    cleaned = conform(read_table(spark, sf_dir, "bronze_breweries"))
+    return store_and_report_matches(score_pairs(cleaned, read_table(spark, sf_dir, "listing_reviews")))

@@ -1,13 +1,11 @@
 """From listings to businesses: merge the ids that describe one brewery into one best record."""
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.breweries import identified
-from layerlake.functions.geo import is_located
-from layerlake.functions.text import compound_key, empty_to_null, is_blank, match_key, phone_key
+from layerlake.functions.geo import is_located, spot_keys
+from layerlake.functions.text import FILLER_WORD, compound_key, is_blank, match_key, name_words, phone_key
 from layerlake.operators.components import label_components, star_edges
 from layerlake.operators.conform import keep_filled
 from layerlake.operators.joins import lookup
@@ -15,14 +13,8 @@ from layerlake.operators.similarity import similar_texts
 from layerlake.schemas import CLEAN_FIELDS, COORDINATES, DAY, GROUP
 from layerlake.workspace import materialize
 
-# Words that come and go between listings of one business without changing its name.
-_FILLER = r"\b(?:co|company|gmbh|inc|llc|ltd|the)\b"
-
-# A name needs this many letters for each typing error that is forgiven.
-_LETTERS_PER_EDIT = 5
-
-# Positions this close in both coordinates, about 100 metres, always count as one spot.
-_SPOT_DEGREES = 0.001
+# The words in which two names differ need this many letters for each typing error that is forgiven.
+_LETTERS_PER_EDIT = 4
 
 _DETAILS = tuple(name for name in CLEAN_FIELDS if name != "id")
 
@@ -30,10 +22,11 @@ _DETAILS = tuple(name for name in CLEAN_FIELDS if name != "id")
 def resolve_businesses(cleaned: DataFrame) -> DataFrame:
     """The latest row of each id, with the `business_id` (least id) of the business it belongs to.
 
-    Two listings are one business if their names are equal or nearly so and they also share a
-    phone number, a street address, a postal area or a spot on the map; or if they share both
-    phone number and street address under any names. Such links chain. Outlets of a chain in
-    different towns stay apart, and so do neighbours with different names.
+    Two listings are one business if their names are equal up to typing errors and they also share
+    a phone number, a street address, a website or a spot on the map; if their names are equal and
+    they share a postal area; or if they share both phone number and street address under any names.
+    Such links chain. Outlets of a chain in different towns stay apart, and so do neighbours with
+    different names.
     """
     listings = identified(cleaned).groupBy("id").agg(
         F.max(F.struct(F.col(DAY).alias("last_seen"), *_DETAILS)).alias("latest"), F.min(DAY).alias("first_seen")
@@ -41,10 +34,12 @@ def resolve_businesses(cleaned: DataFrame) -> DataFrame:
     listings = materialize(listings.select("id", "first_seen", "latest.*"), "listings")
     clues = materialize(_shared_clues(listings), "clues")
 
-    holders = clues.groupBy("clue", "name_key").agg(F.min("id").alias("id"))
-    alike = similar_texts(clues, ["clue"], "name_key").where(F.length("text_a") >= _LETTERS_PER_EDIT * F.col("edits"))
-    for text, end in (("text_a", "node"), ("text_b", "other")):
-        alike = alike.join(holders.withColumnsRenamed({"name_key": text, "id": end}), ["clue", text])
+    holders = _name_holders(clues.where("forgives_typos"))
+    alike = similar_texts(holders, ["clue"], "name_key")
+    for side, end in (("a", "node"), ("b", "other")):
+        named = holders.withColumnsRenamed({"name_key": f"text_{side}", "words": f"words_{side}", "id": end})
+        alike = alike.join(named, ["clue", f"text_{side}"])
+    alike = alike.where(_differ_by_typos(F.col("words_a"), F.col("words_b"), F.col("edits")))
     edges = star_edges(clues, ["clue", "name_key"], "id").select("node", "other").union(alike.select("node", "other"))
     return label_components(listings, "id", edges).withColumnRenamed("component", "business_id")
 
@@ -63,13 +58,42 @@ def best_records(listings: DataFrame) -> DataFrame:
     return elected.union(listed_once.select(*elected.columns))
 
 
-def count_businesses(records: DataFrame) -> DataFrame:
-    """Per type and location, the businesses of `best_records` and the ids that they were listed under."""
-    return records.groupBy(*GROUP).agg(
-        F.count("*").alias("business_count"), F.sum("listing_count").alias("listing_count")
+def count_businesses(cleaned: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per day, type and location, the businesses of `resolve_businesses` listed that day, and under how many ids.
+
+    A business counts once a day, in the group that its least listed id has on that day.
+    """
+    listed = identified(cleaned).groupBy(DAY, "id").agg(F.min(F.struct(*GROUP)).alias("group"))
+    return (
+        listed.join(listings.select("id", "business_id"), "id")
+        .groupBy(DAY, "business_id")
+        .agg(F.min_by("group", "id").alias("group"), F.count("*").alias("ids"))
+        .select(DAY, "group.*", "ids")
+        .groupBy(DAY, *GROUP)
+        .agg(F.count("*").alias("business_count"), F.sum("ids").alias("listing_count"))
     )
 
 
+def _name_holders(clues: DataFrame) -> DataFrame:
+    """The least id under each clue and name. Of the clues that have the very same holders, one is enough."""
+    holders = clues.groupBy("clue", "name_key").agg(F.min("id").alias("id"), F.min_by("words", "id").alias("words"))
+    rosters = holders.groupBy("clue").agg(F.bit_xor(F.xxhash64("id")).alias("roster"), F.min("id").alias("first"))
+    enough = rosters.groupBy("roster", "first").agg(F.min("clue").alias("clue")).select("clue")
+    return materialize(lookup(holders, enough, ["clue"], "left_semi"), "name-holders")
+
+
+def _differ_by_typos(words: Column, other_words: Column, edits: Column) -> Column:
+    """Whether the words that two names do not share are long enough to explain their `edits` as slips.
+
+    Shared words such as "Brewing" pay for nothing. Letters that only changed places cost nothing either.
+    """
+    own, other = (F.array_join(F.array_except(a, b), "") for a, b in ((words, other_words), (other_words, words)))
+    is_reordered = F.sort_array(F.split(own, "")) == F.sort_array(F.split(other, ""))
+    is_affordable = F.greatest(F.length(own), F.length(other)) >= _LETTERS_PER_EDIT * edits
+    same_numbers = F.regexp_replace(own, r"\D", "") == F.regexp_replace(other, r"\D", "")
+    return same_numbers & (is_reordered | is_affordable)
+
+
 def _elect(listings: DataFrame) -> DataFrame:
     quality_of_parts = {
         ("name",): _name_quality("name"),
@@ -104,32 +128,25 @@ def _elect(listings: DataFrame) -> DataFrame:
 
 def _name_quality(name: str) -> Column:
     """Highest for a name without shouted words, doubled spaces or doubled filler words; 0 for a blank one."""
-    flaws = [r"\p{Lu}{4}", r"\s\s", rf"(?i){_FILLER} {_FILLER}"]
+    flaws = [r"\p{Lu}{4}", r"\s\s", rf"(?i){FILLER_WORD} {FILLER_WORD}"]
     return F.when(is_blank(name), 0).otherwise(1 + sum((~F.col(name).rlike(flaw)).cast("int") for flaw in flaws))
 
 
-def _name_key(name: str) -> Column:
-    """The lower-cased letters and digits of a name without its filler words; null if none are left."""
-    return empty_to_null(F.regexp_replace(F.lower(name), rf"(?U){_FILLER}|[^\p{{L}}\p{{N}}]", ""))
-
-
 def _shared_clues(listings: DataFrame) -> DataFrame:
-    """Rows of `id`, `clue` and `name_key` for each piece of evidence that two or more listings have."""
+    """A row with the listing's `id` and name for each `clue`, or piece of evidence, that two or more listings have."""
     town = [F.coalesce(match_key(name), F.lit("")) for name in ("country", "city")]
-    phone, street = F.col("phone_key"), match_key("address_1")
+    phone, street, name_key = F.col("phone_key"), match_key("address_1"), F.nullif(F.array_join("words", ""), F.lit(""))
 
-    def spot(offsets: tuple[int, int]) -> Column:
-        cell = [F.floor((F.col(axis) / _SPOT_DEGREES + offset) / 2) for axis, offset in zip(COORDINATES, offsets)]
-        return F.when(is_located(), F.concat_ws(" ", F.lit(f"spot{offsets}"), *cell))
+    def entry(clue: Column, name: Column, forgives_typos: bool) -> Column:
+        return F.struct(clue.alias("clue"), name.alias("name_key"), F.lit(forgives_typos).alias("forgives_typos"))
 
-    needing_name = [
-        compound_key("phone", *town, phone),
-        compound_key("street", *town, street),
-        compound_key("area", *town, match_key("postal_code")),
-        *map(spot, product((0, 1), repeat=2)),
+    contacts = {"phone": phone, "street": street, "website": match_key("website_url")}
+    strong = [*[compound_key(kind, *town, value) for kind, value in contacts.items()], *spot_keys()]
+    entries = [
+        *[entry(clue, name_key, forgives_typos=True) for clue in strong],
+        entry(compound_key("area", *town, match_key("postal_code")), name_key, forgives_typos=False),
+        entry(compound_key("contact", *town, phone, street), F.lit(""), forgives_typos=False),
     ]
-    clues = [F.struct(clue.alias("clue"), "name_key") for clue in needing_name]
-    clues.append(F.struct(compound_key("contact", *town, phone, street).alias("clue"), F.lit("").alias("name_key")))
-    keyed = listings.withColumns({"name_key": _name_key("name"), "phone_key": phone_key("phone")})
-    rows = keep_filled(keyed.select("id", F.inline(F.array(*clues))), "clue", "name_key")
+    keyed = listings.withColumns({"words": name_words("name"), "phone_key": phone_key("phone")})
+    rows = keep_filled(keyed.select("id", "words", F.inline(F.array(*entries))), "clue", "name_key")
     return lookup(rows, rows.groupBy("clue").count().where(F.col("count") > 1), ["clue"], "left_semi")

@@ -90,3 +90,7 @@ RESPONSES = schema_of(
     body=StringType(),
 )
 ASSESSED_RESPONSES = schema_of(RESPONSES, record_count=LongType(), verdict=StringType())
+
+REVIEWS = schema_of(
+    review_id=LongType(), id_a=StringType(), id_b=StringType(), decision=StringType(), reviewed_at=TimestampNTZType()
+)

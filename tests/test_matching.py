@@ -9,8 +9,8 @@ from layerlake.operators.similarity import similar_texts
 from layerlake.reports.businesses import best_records, count_businesses, resolve_businesses
 from layerlake.reports.duplicates import similar_listings
 from layerlake.schemas import SILVER, schema_of
-from layerlake.session import local_frame
-from tests.support import day, frame, listing, values
+from layerlake.session import local_frame, settings
+from tests.support import day, final_plan, frame, listing, values
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -76,7 +76,7 @@ def test_components_of_long_chains_hubs_and_random_graphs(spark):
 
 
 @pytest.fixture(scope="module")
-def resolved(spark):
+def listed(spark):
     # The businesses and their contact details are made up for the test.
     town = {"country": "Lo", "region": "A", "city": "Ayr", "brewery_type": "micro"}
     rows = [
@@ -95,7 +95,12 @@ def resolved(spark):
         listing("unnamed2", 1, **town, phone="000-000-0000", postal_code="7"),
         listing(None, 1, **town, name="Heron Tavern"),
     ]
-    return resolve_businesses(frame(spark, rows + rows[:3], SILVER))
+    return frame(spark, rows + rows[:3], SILVER)
+
+
+@pytest.fixture(scope="module")
+def resolved(listed):
+    return resolve_businesses(listed)
 
 
 def test_listings_merge_only_on_a_name_plus_other_evidence_or_on_both_contacts(resolved):
@@ -120,4 +125,46 @@ def test_the_best_record_takes_each_part_from_the_best_source(resolved):
     }
     assert {name: records["a1"][name] for name in expected} == expected
     assert records["b1"]["name"] == "Anvil Brewing"
-    assert values(count_businesses(best_records(resolved))) == [("micro", "Lo", "A", 8, 12)]
+
+
+def test_businesses_are_counted_on_the_days_they_are_listed(spark, listed, resolved):
+    counts = count_businesses(listed, resolved).where("region = 'A'")
+    found = values(counts, "snapshot_date", "business_count", "listing_count")
+    assert found == [(day(1), 8, 8), (day(2), 2, 3), (day(3), 1, 2)]
+
+
+@pytest.mark.parametrize("position", [{}, {"longitude": 10.0, "latitude": 45.0}], ids=["one area", "one spot"])
+def test_a_shared_word_does_not_make_short_names_alike(spark, position):
+    area = {"country": "Lo", "city": "Ayr", "postal_code": "7", **position}
+    names = ["Oak", "Elk", "Elm", "Owl"]
+    rows = [
+        listing(name, **area, name=f"{name} Brewing", phone=f"555010000{n}", address_1=f"{n} Main")
+        for n, name in enumerate(names)
+    ]
+    assert values(resolve_businesses(frame(spark, rows, SILVER)), "business_id") == sorted(names)
+
+
+def test_planted_duplicates_are_found_precisely(spark):
+    # The names and their typing errors are made up for the test.
+    chance, rows = random.Random(3), []
+    for number in range(300):
+        name = "".join(chance.choices("aeioulmnrst", k=chance.randint(5, 8))) + " Brewing"
+        for copy in range(1 + number % 4):
+            contacts = {"phone": f"555{number:04}{copy // 2}", "address_1": f"{number} Main {(copy + 1) // 2}"}
+            rows.append(listing(f"{number}/{copy}", name=name, country="Lo", city="Ayr", postal_code="7", **contacts))
+            at = chance.randrange(len(name))
+            name = name[:at] + chance.choice("xyz") + name[at + chance.randrange(2) :]
+    found = values(resolve_businesses(frame(spark, rows, SILVER)), "id", "business_id")
+    assert [(key, business) for key, business in found if business != key.partition("/")[0] + "/0"] == []
+
+
+def test_a_lopsided_name_bucket_is_spread_over_many_tasks(spark):
+    originals = [f"ab{letter}" for letter in "cdefg"]
+    longer = [f"ab{chr(0x4E00 + number)}x" for number in range(100)]
+    longer += [f"abc{chr(0x4E00 + number)}y" for number in range(100)]
+    table = local_frame(spark, [(name,) for name in originals + longer], schema_of(name=StringType()))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = similar_texts(table, [], "name", slice_pairs=50)
+        assert "hashpartitioning(_seat" in final_plan(found)
+        pairs = {frozenset(pair) for pair in values(found, "text_a", "text_b")}
+    assert pairs == {frozenset(pair) for pair in combinations(originals + longer, 2) if edit_distance(*pair) <= 2}

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
 from statistics import median
 
 import numpy as np
@@ -9,10 +10,12 @@ import pytest
 from layerlake.learning.anomalies import score_snapshots, suspect_days
 from layerlake.learning.brewery_types import predict_types
 from layerlake.learning.evaluation import accuracy
+from layerlake.learning.matching import precision_and_recall, score_pairs
 from layerlake.learning.regions import predict_regions
 from layerlake.learning.territories import learn_territories
-from layerlake.queries import models
-from layerlake.schemas import SILVER
+from layerlake.queries import expected_sql, identity, models
+from layerlake.schemas import REVIEWS, SILVER
+from layerlake.session import local_frame
 from tests.awkward import SCHEMAS
 from tests.support import day, frame, listing, run_sql, values
 
@@ -87,6 +90,45 @@ def test_the_only_labelled_id_has_nothing_to_learn_from(spark, known_types):
     assert values(predict_types(rows, known_types)) == [("a", "bar", None), ("b", None, "bar")]
 
 
+def test_a_thousand_types_are_learned(spark):
+    types = [f"type{number}" for number in range(1000)]
+    rows = frame(spark, [listing(f"{kind}/{n}", name=kind, brewery_type=kind) for kind in types for n in range(3)])
+    accepted = frame(spark, [{"brewery_type": kind} for kind in types], SCHEMAS["known_types"])
+    assert accuracy(predict_types(rows, accepted), "known_type", "predicted_type").first()["correct"] == 3000
+
+
+def test_match_scores_beat_the_fixed_rules(spark, data_dir):
+    folder = data_dir / "sf0.1"
+    rules = """SELECT id, unnest([
+        if(regexp_matches(digits, '.{7}') AND replace(digits, digits[1], '') != '', digits, NULL),
+        nullif(lower(trim(country)), '') || '|' || nullif(lower(trim(city)), '') || '|' || nullif(lower(trim(line)), '')
+    ]) FROM (SELECT *, regexp_replace(phone, '[^0-9]', '', 'g') AS digits, coalesce(address_1, street) AS line
+             FROM bronze_breweries)"""
+    contacts = defaultdict(set)
+    for key, contact in zip(*run_sql(rules, folder).to_pydict().values()):
+        contacts[key] |= {contact} - {None}
+    candidates = run_sql(expected_sql("duplicate_candidates"), folder).to_pydict()
+    candidates = set(zip(candidates["id_a"], candidates["id_b"]))
+    scored = identity.match_model(spark, str(folder))
+    labelled = values(scored.where("known_same IS NOT NULL"), "id_a", "id_b", "known_same")
+    by_rules = np.mean([known == bool((a, b) in candidates or contacts[a] & contacts[b]) for a, b, known in labelled])
+    assert len(labelled) >= 500 and precision_and_recall(scored).first()["accuracy"] >= by_rules
+    assert scored.where("match_score BETWEEN 0 AND 1").count() == scored.count()
+
+
+def test_a_pairs_own_reviews_never_reach_its_score(spark):
+    rows = frame(spark, [listing(f"{side}{n}", name=f"Name {n} {side * 9 * (n % 2)}") for n in range(40) for side in "ab"], SILVER)
+    entries = [(f"b{n}", f"a{n}", ["same", "different"][n % 2]) for n in range(1, 40)]
+    entries += [("a1", "a1", "same"), ("a1", None, "same"), ("a1", "unlisted", "same"), ("a0", "b0", "unsure")]
+    found = []
+    for decision in ("same", "different"):
+        log = [*entries, ("b0", "a0", decision), ("a0", "b0", None)]
+        reviews = local_frame(spark, [(n, *entry, datetime(2025, 1, 1)) for n, entry in enumerate(log)], REVIEWS)
+        found.append(values(score_pairs(rows, reviews)))
+    assert len(found[0]) == 40 and [scores[0][2] for scores in found] == [True, False]
+    assert found[0][0][3] == found[1][0][3] > 0.5
+
+
 def test_region_predictions_keep_up_with_the_nearest_median(spark, data_dir):
     predictions = models.region_imputation(spark, str(data_dir / "sf0.01"))
     labelled, sites = [row for row in predictions.collect() if row.known_region], defaultdict(list)
