@@ -11,18 +11,20 @@ from layerlake import schemas
 from layerlake.cli import options
 from layerlake.cli.options import Option, at_most_one, folder, option
 from layerlake.operators.keys import require_sound_keys
-from layerlake.plans import directory, sketches
+from layerlake.plans import directory, maintenance, sketches
 from layerlake.plans.backfill import apply_reloads
 from layerlake.plans.bronze import extract
 from layerlake.plans.catalog import define_counts_view, register_layers, sync_catalog
 from layerlake.plans.gold import count
-from layerlake.plans.lake import SILVER, Lake, bronze_layer, gold_layer, silver_layer
+from layerlake.plans.lake import BRONZE, GOLD, SILVER, Lake, bronze_layer, gold_layer, silver_layer
 from layerlake.plans.mirror import LocationMirror
 from layerlake.plans.outcomes import Outcome, RunLog
 from layerlake.plans.reconcile import reconcile
 from layerlake.plans.refresh import ResumableRefresh, publish, run_status
 from layerlake.plans.screening import publish_unless_suspect
 from layerlake.plans.silver import clean, clean_with_quarantine, quarantine_layer
+from layerlake.plans.takeover import import_dated_folders
+from layerlake.plans.versions import version_changes
 from layerlake.queries.index import all_queries
 from layerlake.session import local_frame
 from layerlake.sources.feeds import Crawler, Feed, ResponseLog
@@ -35,6 +37,7 @@ Command = Callable[[SparkSession, Namespace], Result]
 
 COMMANDS: dict[str, tuple[Command, tuple[Option, ...]]] = {}
 
+_LAYERS = {BRONZE: bronze_layer, SILVER: silver_layer, GOLD: gold_layer}
 _WATCHERS = {
     "loads": monitors.check_arriving_loads,
     "fetches": monitors.watch_fetch_health,
@@ -58,20 +61,22 @@ def command(name: str, *accepted: Option) -> Callable[[Command], Command]:
     options.log,
     options.dates,
     options.legacy,
-    option("--resume", action="store_true", help="continue a stopped run instead of starting over"),
+    options.database,
     option("--retry-delay", type=float, default=10, metavar="MINUTES", help="wait before retrying a layer"),
 )
 def _refresh(spark: SparkSession, args: Namespace) -> Result:
     """Extract, clean and count, with one retry per layer."""
     feed, lake, log = _feed(spark, args), _lake(spark, args), RunLog(spark, args.log)
-    run = ResumableRefresh(feed, lake, log, retry_delay=timedelta(minutes=args.retry_delay), legacy=args.legacy)
+    delay = timedelta(minutes=args.retry_delay)
+    run = ResumableRefresh(feed, lake, log, retry_delay=delay, legacy=args.legacy, keep_new_fields=args.keep_new_fields)
     return run.resume(args.dates) if args.resume else run.start(args.dates)
 
 
 @command("extract", options.feed, options.bronze, options.dates)
 def _extract(spark: SparkSession, args: Namespace) -> Result:
     """Store raw snapshots from a paged service or a response log."""
-    return extract(_feed(spark, args), bronze_layer(spark, args.bronze), args.dates)
+    bronze = bronze_layer(spark, args.bronze)
+    return extract(_feed(spark, args), bronze, args.dates, resume=args.resume, keep_new_fields=args.keep_new_fields)
 
 
 @command(
@@ -98,6 +103,7 @@ def _count(spark: SparkSession, args: Namespace) -> Result:
 @command(
     "publish",
     *options.lake,
+    options.database,
     options.dates,
     at_most_one(options.legacy, option("--screen", action="store_true", help="hold back days that look unusual")),
 )
@@ -108,13 +114,45 @@ def _publish(spark: SparkSession, args: Namespace) -> Result:
     return publish(_lake(spark, args), args.dates, legacy=args.legacy)
 
 
-@command("backfill", folder("reloads", "Parquet table of re-extracts"), *options.lake, options.log)
+@command("backfill", folder("reloads", "Parquet table of re-extracts"), *options.lake, options.log, options.database)
 def _backfill(spark: SparkSession, args: Namespace) -> Result:
     """Apply late re-extracts and rerun their days."""
     reloads = spark.read.schema(schemas.RELOADS).parquet(args.reloads)
     return apply_reloads(reloads, _lake(spark, args), RunLog(spark, args.log))
 
 
+@command("import", folder("old", "root of the older lake's YYYY-MM-DD folders"), options.bronze)
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Take over the dated raw folders of an older lake."""
+    import_dated_folders(args.old, bronze_layer(spark, args.bronze))
+
+
+@command("versions", options.silver, options.output)
+def _versions(spark: SparkSession, args: Namespace) -> Result:
+    """Show every version of every cleaned day and what it changed."""
+    return version_changes(silver_layer(spark, args.silver)).orderBy(schemas.DAY, "version")
+
+
+@command(
+    "maintain",
+    option("layer", choices=[BRONZE, SILVER]),
+    folder("root", "root of the layer"),
+    option("--retention", type=int, required=True, metavar="DAYS", help="days to keep before the newest"),
+    option("--target-mb", type=int, default=maintenance.TARGET_FILE_BYTES >> 20, help="size of merged files"),
+    options.output,
+)
+def _maintain(spark: SparkSession, args: Namespace) -> Result:
+    """Expire old days and merge small files."""
+    return maintenance.maintain(_LAYERS[args.layer](spark, args.root), args.retention, args.target_mb << 20)
+
+
+@command("obsolete", option("layer", choices=_LAYERS), folder("root", "root of the layer"))
+def _obsolete(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no published day uses, and that may therefore be removed."""
+    for unused in maintenance.obsolete_folders(_LAYERS[args.layer](spark, args.root)):
+        print(unused)
+
+
 @command("directory", options.bronze, folder("into", "root of the directory table"))
 def _directory(spark: SparkSession, args: Namespace) -> None:
     """Merge new raw days into the table of current breweries."""
@@ -193,8 +231,8 @@ def _check_keys(spark: SparkSession, args: Namespace) -> None:
 
 @command("catalog", *options.lake, option("--database", default="lake", help="database to hold the tables"))
 def _catalog(spark: SparkSession, args: Namespace) -> None:
-    """Create or update external tables for the layers in the session's catalog."""
-    sync_catalog(_lake(spark, args), args.database)
+    """Create or update stored views of the layers and of the counts in the session's catalog."""
+    sync_catalog(Lake.at(spark, args.bronze, args.silver, args.gold), args.database)
 
 
 @command("sql", option("statement"), *options.lake, options.output)
@@ -216,7 +254,8 @@ def _query(spark: SparkSession, args: Namespace) -> Result:
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake.at(spark, args.bronze, args.silver, args.gold)
+    lake = Lake.at(spark, args.bronze, args.silver, args.gold)
+    return sync_catalog(lake, args.database) if getattr(args, "database", None) else lake
 
 
 def _arrivals(spark: SparkSession, args: Namespace) -> Arrivals:
@@ -228,4 +267,5 @@ def _feed(spark: SparkSession, args: Namespace) -> Feed:
         return ResponseLog(spark.read.schema(schemas.RESPONSES).parquet(args.responses))
     source = HttpSource(args.url, args.page_size, args.max_in_flight, args.timeout)
     feeds = [(day, feed_id) for day in args.dates for feed_id in args.feed_ids]
-    return Crawler(source, local_frame(spark, feeds, schemas.schema_of(schemas.DATED, feed_id=LongType())), args.store)
+    feed_table = local_frame(spark, feeds, schemas.schema_of(schemas.DATED, feed_id=LongType()))
+    return Crawler(source, feed_table, args.store, pages_per_commit=args.pages_per_commit)

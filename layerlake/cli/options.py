@@ -4,6 +4,7 @@ from argparse import SUPPRESS, ArgumentParser
 from collections.abc import Callable
 from datetime import date
 
+from layerlake.sources.feeds import Crawler
 from layerlake.sources.http import HttpSource
 
 Option = Callable[[ArgumentParser], object]
@@ -32,6 +33,7 @@ gold = folder("gold", "root of the counted layer")
 lake = (bronze, silver, gold)
 log = folder("log", "root of the run log")
 legacy = option("--legacy", action="store_true", help="reproduce older output, which requires address_2")
+database = option("--database", help="keep the stored views of this database current; see the command 'catalog'")
 
 
 def dates(parser: ArgumentParser) -> None:
@@ -43,6 +45,9 @@ def feed(parser: ArgumentParser) -> None:
     origin.add_argument("--responses", metavar="PATH", help="Parquet log of responses")
     origin.add_argument("--url", help="address template with {page}, {page_size}, {feed_id} or {snapshot_date}")
     parser.add_argument("--store", metavar="PATH", help="where the responses from --url are kept")
+    parser.add_argument("--resume", action="store_true", help="continue a stopped run instead of fetching afresh")
+    parser.add_argument("--keep-new-fields", action="store_true", help="also store fields that are not declared")
+    parser.add_argument("--pages-per-commit", type=int, default=Crawler.pages_per_commit, help="pages stored at once")
     parser.add_argument("--feed-ids", nargs="+", type=int, default=[1], help="the separately paged sections to read")
     parser.add_argument("--page-size", type=int, default=HttpSource.page_size, help="records per page")
     parser.add_argument("--max-in-flight", type=int, default=HttpSource.max_in_flight, help="requests open at once")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from layerlake.functions.rows import any_null, rows_differ
 from layerlake.operators.conform import count_copies
-from layerlake.operators.joins import lookup
+from layerlake.operators.joins import lookup, split_by_keys
 from layerlake.workspace import materialize
 
 PASS = "pass"
@@ -51,16 +51,30 @@ def check_keys(
     """Per `by` group, the `failure` of the key check in words (null if it passes) and whether it `has_repeats`.
 
     With `allow_copies`, rows equal in every column count once, so a group with repeats can pass.
-    Only the rows' fingerprints are shuffled to find out.
     """
+    return judge_keys(key_states(rows, [*by, *keys], allow_copies=allow_copies), keys, by)
+
+
+def key_states(rows: DataFrame, keys: Sequence[str], *, allow_copies: bool) -> DataFrame:
+    """Whether each key `is_repeated`, and whether that `offends`. Only the rows' fingerprints are shuffled."""
     is_repeated = F.count("*") > 1
     offends = rows_differ(rows.columns) if allow_copies else is_repeated
-    per_key = rows.groupBy(*by, *keys).agg(is_repeated.alias("is_repeated"), offends.alias("offends"))
+    return rows.groupBy(*keys).agg(is_repeated.alias("is_repeated"), offends.alias("offends"))
+
+
+def judge_keys(states: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The result of `check_keys` from `key_states`."""
     name, offenders = F.lit(", ".join(keys)), F.count_if("offends")
     repeated = F.format_string(f"{NON_UNIQUE}: key (%s) has %d repeated value(s)", name, offenders)
     unfilled = F.format_string(f"{NULL_KEY}: key (%s) has a null value", name)
     failure = F.when(offenders > 0, repeated).when(F.bool_or(any_null(keys)), unfilled)
-    return per_key.groupBy(*by).agg(failure.alias("failure"), (F.count_if("is_repeated") > 0).alias("has_repeats"))
+    return states.groupBy(*by).agg(failure.alias("failure"), (F.count_if("is_repeated") > 0).alias("has_repeats"))
+
+
+def drop_copies(rows: DataFrame, repeated_keys: DataFrame) -> DataFrame:
+    """The distinct `rows`, given all keys that occur more than once. Rows of other keys are not shuffled."""
+    suspects, unique = split_by_keys(rows, repeated_keys)
+    return unique.union(suspects.distinct())
 
 
 def require_sound_keys(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -71,11 +85,6 @@ def require_sound_keys(rows: DataFrame, keys: Sequence[str], by: Sequence[str] =
     return rows
 
 
-def conflicting_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys under which `rows` holds more than one distinct row."""
-    return rows.groupBy(*keys).agg(rows_differ(rows.columns).alias("differ")).where("differ").drop("differ")
-
-
 def undisputed_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each key whose rows are all equal. Keys with conflicting rows are left out."""
     others = [name for name in rows.columns if name not in keys]

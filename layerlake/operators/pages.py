@@ -1,14 +1,17 @@
 """Operators on a log of paged responses: assess them, find where each feed ends, decode the records.
 
-Bodies are large, so they are assessed where they are scanned and only the verdicts are shuffled.
+Bodies are large, so they are assessed and decoded where they are scanned. Only verdicts, page keys
+and the bodies of pages that were logged more than once are shuffled.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from layerlake.functions.json import number_from_text, object_count, objects_as_structs
-from layerlake.operators.joins import lookup
+from layerlake.operators.joins import lookup, split_by_keys
 from layerlake.schemas import FEED_KEY, PAGE_KEY
 
 PAGE_SIZE = 200
@@ -51,9 +54,22 @@ def final_attempts(responses: DataFrame) -> DataFrame:
     return responses.withColumn("recency", F.row_number().over(latest_first)).where("recency = 1").drop("recency")
 
 
+def final_responses(responses: DataFrame, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Like `final_attempts` for rows with bodies: a page that was logged once passes without a shuffle.
+
+    `choose` may add `is_wanted` to the table of logged page keys; then only those pages are returned.
+    """
+    logged = responses.groupBy(*PAGE_KEY).count()
+    logged = choose(logged) if choose else logged.withColumn("is_wanted", F.lit(True))
+    is_unwanted = ~F.col("is_wanted").eqNullSafe(True)
+    doubtful, plain = split_by_keys(responses, logged.where(is_unwanted | (F.col("count") > 1)).select(*PAGE_KEY))
+    settled = final_attempts(doubtful).join(logged.where(is_unwanted), list(PAGE_KEY), "left_anti")
+    return plain.unionByName(settled)
+
+
 def answered_pages(responses: DataFrame) -> DataFrame:
     """The final attempts that have status 200. Their bodies may still be unreadable."""
-    return final_attempts(responses).where(~is_error())
+    return final_responses(responses).where(~is_error())
 
 
 def feed_ends(assessed: DataFrame) -> DataFrame:
@@ -92,18 +108,19 @@ def feed_ends(assessed: DataFrame) -> DataFrame:
 
 
 def pages_read(responses: DataFrame, ends: DataFrame) -> DataFrame:
-    """The final attempts of the pages before each feed's `stop_page`.
+    """The answered pages up to each feed's `stop_page`, which itself never has a readable record."""
 
-    The pages are chosen by their keys alone, so bodies are shuffled once, by page and not by feed.
-    """
-    wanted = lookup(responses.select(*PAGE_KEY), ends, FEED_KEY).where(_was_read()).select(*PAGE_KEY).distinct()
-    return final_attempts(responses).join(wanted, list(PAGE_KEY))
+    def choose(logged: DataFrame) -> DataFrame:
+        stops = lookup(logged, ends.select(*FEED_KEY, "stop_page"), FEED_KEY, "left")
+        return stops.withColumn("is_wanted", F.col("page").between(1, F.col("stop_page")))
+
+    return final_responses(responses, choose).where(~is_error())
 
 
 def feed_summary(assessed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """`feed_ends`, plus the `record_count` and number of `short_pages` read before each stop."""
     pages = final_attempts(assessed.select(*PAGE_KEY, "attempt", "verdict", "record_count"))
-    was_read = _was_read()
+    was_read = (F.col("page") >= 1) & (F.col("page") < F.col("stop_page"))
     return (
         lookup(pages, feed_ends(assessed), FEED_KEY)
         .groupBy(*FEED_KEY, "outcome", "stop_page")
@@ -130,7 +147,3 @@ def decode_records(pages: DataFrame, record: StructType) -> DataFrame:
     return pages.select(*PAGE_KEY, objects).select(
         *PAGE_KEY, (F.col("index") + 1).alias("position"), *map(typed, record.fields)
     )
-
-
-def _was_read() -> Column:
-    return (F.col("page") >= 1) & (F.col("page") < F.col("stop_page"))

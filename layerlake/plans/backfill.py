@@ -1,5 +1,6 @@
 """Rerunning past days from late re-extracts."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -24,8 +25,8 @@ def loads_in(reloads: DataFrame) -> list[Load]:
 
 
 def replace_raw_days(reloads: DataFrame, bronze: Layer) -> list[date]:
-    """Let the newest load of each day replace or add that raw day, unchecked, and return those days."""
-    return _store_loads(reloads, dict(loads_in(reloads)), bronze)
+    """Store every load in time order, each replacing or adding its raw day unchecked, and return those days."""
+    return sorted({day for turn in _turns(loads_in(reloads)) for day in _store_loads(reloads, turn, bronze)})
 
 
 def apply_reloads(reloads: DataFrame, lake: Lake, log: RunLog) -> list[Outcome]:
@@ -34,30 +35,38 @@ def apply_reloads(reloads: DataFrame, lake: Lake, log: RunLog) -> list[Outcome]:
     A load that fails the id check is reported, and its day keeps the silver and gold it had.
     Loads of different days are applied together. Those that `log` has seen are not applied again.
     """
-    logged = log.latest()
+    loads = loads_in(reloads)
+    logged = log.latest({day for day, _ in loads})
 
     def is_new(day: date, loaded_at: datetime) -> bool:
         current = logged.get((day, BRONZE))
         return current is None or current.loaded_at is None or current.loaded_at < loaded_at
 
-    outcomes, waiting = [], [load for load in loads_in(reloads) if is_new(*load)]
-    while waiting:
-        oldest = dict(reversed(waiting))
-        days = _store_loads(reloads, oldest, lake.bronze)
+    outcomes = []
+    for turn in _turns([load for load in loads if is_new(*load)]):
+        days = _store_loads(reloads, turn, lake.bronze)
         results = report(BRONZE, days, {}) + publish(lake, days)
-        results = [replace(result, loaded_at=oldest[result.day]) for result in results]
+        results = [replace(result, loaded_at=turn[result.day]) for result in results]
         log.record(results)
         outcomes += results
-        waiting = [load for load in waiting if load not in oldest.items()]
     return outcomes
 
 
 def counts_with_origin(lake: Lake, log: RunLog) -> DataFrame:
     """The stored counts with the `loaded_at` of the load behind each day; null for an original extract."""
-    origins = [(day, outcome.loaded_at) for (day, layer), outcome in log.latest([DONE]).items() if layer == GOLD]
+    done = log.latest(lake.gold.days(), [DONE])
+    origins = [(day, outcome.loaded_at) for (day, layer), outcome in done.items() if layer == GOLD]
     return lake.gold.read().join(local_frame(lake.spark, origins, _LOADS), DAY, "left")
 
 
+def _turns(loads: Sequence[Load]) -> Iterator[dict[date, datetime]]:
+    """The sorted `loads` in groups that can be stored together: each day's oldest, then its next, and so on."""
+    while loads:
+        oldest = dict(reversed(loads))
+        yield oldest
+        loads = [load for load in loads if load not in oldest.items()]
+
+
 def _store_loads(reloads: DataFrame, loads: dict[date, datetime], bronze: Layer) -> list[date]:
     chosen = local_frame(reloads.sparkSession, loads.items(), _LOADS)
     return bronze.write(reloads.join(chosen, list(LOAD_KEY), "left_semi"), loads)

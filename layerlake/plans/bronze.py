@@ -1,13 +1,15 @@
 """The extract job: from paged responses to raw daily snapshots."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerlake.operators.calendar import on_days
 from layerlake.operators.pages import COMPLETE, decode_records, feed_ends, pages_read
 from layerlake.plans.lake import BRONZE
+from layerlake.plans.open_schema import decode_all_fields, with_new_fields
 from layerlake.plans.outcomes import Outcome, report
 from layerlake.schemas import DAY, RAW_RECORD
 from layerlake.session import cached
@@ -15,22 +17,34 @@ from layerlake.sources.feeds import Feed
 from layerlake.sources.layers import Layer
 
 
-def extract(feed: Feed, bronze: Layer, days: Sequence[date]) -> list[Outcome]:
+def extract(
+    feed: Feed, bronze: Layer, days: Sequence[date], *, resume: bool = False, keep_new_fields: bool = False
+) -> list[Outcome]:
     """Store the records of each day whose feeds all reach an empty page without a fault.
 
     Every needed page is validated before anything is written. A day with a missing or bad page
-    is reported as failed, and whatever bronze holds for it stays as it is.
+    is reported as failed, and whatever bronze holds for it stays as it is. The service is asked
+    afresh unless `resume` is set. With `keep_new_fields`, undeclared fields are stored too; read
+    them through `with_new_fields`.
     """
+    if not resume:
+        feed.forget(days)
     responses = feed.responses(days)
     with cached(feed_ends(responses)) as ends:
         failures = _failures(ends, days)
-        bronze.write(records_read(responses, ends), set(days) - set(failures))
+        store_records(responses, ends, bronze, set(days) - set(failures), keep_new_fields=keep_new_fields)
     return report(BRONZE, days, failures)
 
 
-def records_read(responses: DataFrame, ends: DataFrame) -> DataFrame:
-    """The raw records on all pages before each feed's end, duplicates included."""
-    return decode_records(pages_read(responses, ends), RAW_RECORD)
+def store_records(
+    responses: DataFrame, ends: DataFrame, bronze: Layer, days: Collection[date], *, keep_new_fields: bool = False
+) -> None:
+    """Make the records on all pages before each feed's end, duplicates included, the raw snapshots of `days`."""
+    pages = pages_read(on_days(responses, days), ends)
+    if keep_new_fields:
+        with_new_fields(bronze).write(decode_all_fields(pages), days)
+    else:
+        bronze.write(decode_records(pages, RAW_RECORD), days)
 
 
 def _failures(ends: DataFrame, days: Sequence[date]) -> dict[date, str]:

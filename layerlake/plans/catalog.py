@@ -1,13 +1,24 @@
 """The stored layers as named SQL tables, and the counts as a SQL view."""
 
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, fields
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
-from layerlake.plans.lake import Lake
+from layerlake.plans.lake import SILVER, Lake
 from layerlake.schemas import DAY
 from layerlake.sources import files
+from layerlake.sources.folders import DIGEST_PREFIX, text_column
+from layerlake.sources.journal import EDITION, WITHDRAW, Edition, in_force
+from layerlake.sources.layers import Layer
+
+COUNTS = "brewery_counts"
 
-_COUNTS_VIEW = """
-CREATE OR REPLACE TEMPORARY VIEW {view} AS
+_PARTITIONS_PER_STATEMENT = 500
+
+_COUNTS_QUERY = """
 SELECT snapshot_date,
        brewery_type,
        nullif(country, '') AS country,
@@ -17,6 +28,19 @@ FROM {table}
 GROUP BY ALL
 """
 
+# The broadcast has one row per day, and lets Spark skip the files of all other editions.
+_PUBLISHED_ROWS = f"""
+SELECT /*+ BROADCAST(newest) */ {{columns}}
+FROM {{files}}
+LEFT SEMI JOIN (
+    SELECT {DAY}, max({EDITION}) AS {EDITION}
+    FROM {{journal}} AS journal
+    GROUP BY {DAY}
+    HAVING max_by(effect, journal.{EDITION}) != '{WITHDRAW}'
+) AS newest USING ({DAY}, {EDITION})
+WHERE {{condition}}
+"""
+
 _LAYER_INVENTORY = """
 SELECT '{layer}' AS layer, snapshot_date, count(*) AS row_count, count(DISTINCT country) AS countries
 FROM {table}
@@ -24,11 +48,95 @@ GROUP BY snapshot_date
 """
 
 
+@dataclass(frozen=True)
+class ServedLayer(Layer):
+    """A layer that the stored view `database.name` follows, for every session on the same catalog.
+
+    The view joins two external tables: `<name>_files` lists the folders of each state of a day,
+    and `<name>_journal` says which state is the newest. A publication adds partitions to the first
+    and then one to the second, so readers switch to a whole day at once and need no refresh.
+    """
+
+    database: str = field(kw_only=True)
+    name: str = field(kw_only=True)
+
+    def publish(self, editions: Sequence[Edition]) -> None:
+        super().publish(editions)
+        self.catch_up({edition.day for edition in editions})
+
+    def catch_up(self, days: set | None = None) -> None:
+        """Register whatever has been published for all days, or the given ones, and is not in the catalog yet."""
+        registered = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._table('_journal')}").collect()}
+        behind = [known for known in self.journal.editions(days).values() if known[-1].folder not in registered]
+        root, journal_root = (files.ensure_folder(self.spark, folder) for folder in (self.root, self.journal.root))
+        folders, states = [], []
+        for known in behind:
+            state = {DAY: str(known[-1].day), EDITION: str(known[-1].number)}
+            states.append((state, f"{journal_root}/{known[-1].folder}"))
+            for edition, names in self.folders(in_force(known)):
+                values = {column: unquote(files.value_of(name)) for column, name in zip(self.folder_columns, names)}
+                folders.append((state | values | {"written_as": str(edition.number)}, "/".join([root, edition.folder, *names])))
+        _add_partitions(self.spark, self._table("_files"), folders)
+        _add_partitions(self.spark, self._table("_journal"), states)
+
+    def _define(self) -> None:
+        stored, journal = self._table("_files"), self._table("_journal")
+        partitions = ", ".join([DAY, EDITION, *self.folder_columns, "written_as"])
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {stored} ({self.stored_schema.toDDL()}, written_as BIGINT) USING parquet "
+            f"PARTITIONED BY ({partitions}) LOCATION {_text(files.ensure_folder(self.spark, self.root))}"
+        )
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {journal} (effect STRING, {DAY} DATE, {EDITION} BIGINT) USING text "
+            f"PARTITIONED BY ({DAY}, {EDITION}) LOCATION {_text(files.ensure_folder(self.spark, self.journal.root))}"
+        )
+        texts = {name: f"coalesce({text_column(name)}, {name})" for name in self.folder_columns}
+        has_digest = " OR ".join(f"startswith({name}, '{DIGEST_PREFIX}')" for name in texts) or "false"
+        branches = [
+            _PUBLISHED_ROWS.format(files=stored, journal=journal, columns=", ".join(columns), condition=condition)
+            for columns, condition in (
+                (self.schema.names, f"({has_digest}) IS NOT TRUE"),
+                ([texts.get(name, name) for name in self.schema.names], has_digest),
+            )
+        ]
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self._table()} AS {'UNION ALL'.join(branches)}")
+
+    def _table(self, suffix: str = "") -> str:
+        return _quoted(self.database, self.name + suffix)
+
+
+def serve_layer(layer: Layer, database: str, name: str) -> ServedLayer:
+    """Create or update the stored view `database.name` over a layer. Writes to the result keep it current."""
+    shape = {setting.name: getattr(layer, setting.name) for setting in fields(Layer)}
+    served = ServedLayer(**shape, database=database, name=name)
+    served._define()
+    served.catch_up()
+    return served
+
+
+def serve_counts(silver: Layer, database: str) -> ServedLayer:
+    """Serve a cleaned layer as `database.silver`, with the stored view `database.brewery_counts` on top."""
+    served = serve_layer(silver, database, SILVER)
+    query = _COUNTS_QUERY.format(table=_quoted(database, SILVER))
+    silver.spark.sql(f"CREATE VIEW IF NOT EXISTS {_quoted(database, COUNTS)} AS {query}")
+    return served
+
+
+def sync_catalog(lake: Lake, database: str) -> Lake:
+    """Serve `<database>.bronze`, `.silver`, `.gold` and `.brewery_counts`. Jobs on the result keep them current."""
+    create_database(lake.spark, database)
+    others = {name: serve_layer(layer, database, name) for name, layer in lake.layers.items() if name != SILVER}
+    return Lake(silver=serve_counts(lake.silver, database), **others)
+
+
+def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)}" + (f" LOCATION {_text(location)}" if location else ""))
+
+
 def register_layers(lake: Lake, prefix: str = "lake") -> dict[str, str]:
-    """Expose each layer to SQL as `<prefix>_<layer>` without copying data, and return those names.
+    """Expose each layer to this session's SQL as `<prefix>_<layer>`, and return those names.
 
-    The tables show the days that are finished now, never a half-written one. Call this again to
-    refresh them after days were stored or replaced.
+    This needs no catalog, but shows the days as they are now. Call it again after later writes.
     """
     names = {name: f"{prefix}_{name}" for name in lake.layers}
     for name, layer in lake.layers.items():
@@ -36,31 +144,15 @@ def register_layers(lake: Lake, prefix: str = "lake") -> dict[str, str]:
     return names
 
 
-def sync_catalog(lake: Lake, database: str) -> None:
-    """Keep the external tables `<database>.bronze`, `.silver` and `.gold` in step with the layers' folders.
-
-    Unlike `register_layers`, this reaches other sessions and SQL engines through a shared
-    metastore. Such readers do not look for `_SUCCESS` files, so call it once a run has ended.
-    """
-    spark = lake.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name, layer in lake.layers.items():
-        table, folders = f"{_quoted(database)}.{name}", ", ".join([DAY, *layer.folder_columns])
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({layer.schema.toDDL()}) "
-            f"USING parquet PARTITIONED BY ({folders}) LOCATION :root",
-            args={"root": files.ensure_folder(spark, layer.root)},
-        )
-        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+def register_files(spark: SparkSession, path: str, name: str) -> None:
+    """Expose plain Parquet files to this session's SQL. Every query lists them anew, so it sees the latest."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS SELECT * FROM parquet.{_quoted(files.literal(path))}")
 
 
 def define_counts_view(spark: SparkSession, cleaned_table: str, view: str) -> DataFrame:
-    """Define and return a view of the counts by day, type and location.
-
-    Nothing is stored and no ids are checked: the view always reflects the temporary view or
-    table of the current database that is named `cleaned_table`.
-    """
-    spark.sql(_COUNTS_VIEW.format(view=_quoted(view), table=_quoted(cleaned_table)))
+    """Define and return a temporary view of the counts in `cleaned_table`. No ids are checked."""
+    query = _COUNTS_QUERY.format(table=_quoted(cleaned_table))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(view)} AS {query}")
     return spark.table(_quoted(view))
 
 
@@ -70,5 +162,19 @@ def layer_inventory(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     return spark.sql("UNION ALL".join(parts))
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _add_partitions(spark: SparkSession, table: str, partitions: Sequence[tuple[Mapping[str, str], str]]) -> None:
+    clauses = [
+        f"PARTITION ({', '.join(f'{name} = {_text(value)}' for name, value in values.items())}) LOCATION {_text(folder)}"
+        for values, folder in partitions
+    ]
+    for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses[start : start + _PARTITIONS_PER_STATEMENT])}")
+
+
+def _quoted(*names: str) -> str:
+    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+
+
+def _text(value: str) -> str:
+    """A SQL string literal. Braces are escaped too, so that Spark substitutes no variable in it."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"

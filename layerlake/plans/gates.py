@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from layerlake.operators.calendar import on_days
-from layerlake.operators.keys import check_keys
+from layerlake.operators.keys import drop_copies, judge_keys, key_states
 from layerlake.schemas import DAY
 from layerlake.sources.layers import DailyTable
+from layerlake.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -24,15 +25,19 @@ class CheckedDays:
 def check_days(source: DailyTable, days: Sequence[date], *, allow_copies: bool = False) -> CheckedDays:
     """Read `days` and let through those that are stored and have no null or repeated id.
 
-    One Spark action assesses all days. With `allow_copies`, exact copies are removed instead of
-    failing their day, and only the days that have any pay for the shuffle that this takes.
+    One pass assesses all days. With `allow_copies`, exact copies are removed instead of failing
+    their day, and only the rows of repeated ids pay for the shuffle that this takes.
     """
-    stored = set(source.days())
-    rows = source.read(stored.intersection(days))
-    verdicts = check_keys(rows, ["id"], [DAY], allow_copies=allow_copies).collect()
+    stored = source.days(days)
+    rows = source.read(stored)
+    notable = key_states(rows, [DAY, "id"], allow_copies=allow_copies).where("is_repeated OR id IS NULL")
+    if allow_copies:
+        notable = materialize(notable, "repeated-ids")
+    verdicts = judge_keys(notable, ["id"], [DAY]).collect()
     failures = {day: "no finished input snapshot" for day in days if day not in stored}
     failures |= {verdict[DAY]: verdict["failure"] for verdict in verdicts if verdict["failure"]}
     passed = set(days) - set(failures)
-    with_copies = passed.intersection(verdict[DAY] for verdict in verdicts if verdict["has_repeats"])
-    unique_rows = on_days(rows, passed - with_copies).union(on_days(rows, with_copies).distinct())
-    return CheckedDays(passed, unique_rows, failures)
+    rows = on_days(rows, passed)
+    if passed.intersection(verdict[DAY] for verdict in verdicts):
+        rows = drop_copies(rows, on_days(notable, passed).select(DAY, "id"))
+    return CheckedDays(passed, rows, failures)

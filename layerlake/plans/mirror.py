@@ -1,23 +1,22 @@
 """A current copy of the cleaned layer in which only changed locations are rewritten."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StringType
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType
 
 from layerlake.breweries import with_location
 from layerlake.functions.rows import fingerprint
-from layerlake.operators.calendar import compare_with_previous_day, on_days
+from layerlake.operators.calendar import compare_with_previous_day, on_days, snapshot_dates
 from layerlake.operators.joins import lookup
-from layerlake.schemas import CLEAN_FIELDS, CLEAN_RECORD, DATED, DAY, LOCATION, schema_of
+from layerlake.plans.lake import silver_layer
+from layerlake.schemas import CLEAN_FIELDS, DATED, DAY, LOCATION, schema_of
 from layerlake.session import cached
-from layerlake.sources import files
+from layerlake.sources.journal import REPLACE
 from layerlake.sources.layers import Layer
-from layerlake.sources.parquet import write_folders
 
 ADDED = "added"
 KEPT = "kept"
@@ -31,14 +30,16 @@ _LEDGER = schema_of(
     action=StringType(),
     row_count=LongType(),
     checksum=DecimalType(38, 0),
+    written_on=DateType(),
 )
 
 
 @dataclass(frozen=True)
 class LocationMirror:
-    """The rows of the last applied day in `root/current/country=<c>/region=<r>/`.
+    """The rows of the last applied day, with each location's files filed under the day on which it last changed.
 
-    A ledger keeps each location's row count and the sum of its rows' fingerprints, which does not
+    A ledger names those days and is written last, so a stop leaves the previous copy intact. It
+    also keeps each location's row count and the sum of its rows' fingerprints, which does not
     depend on row order. Changes are therefore found without shuffling rows or reading the copy.
     """
 
@@ -46,16 +47,21 @@ class LocationMirror:
     root: str
 
     @property
-    def path(self) -> str:
-        return f"{self.root}/current"
+    def changes(self) -> Layer:
+        """For each applied day, the rows of the locations that it added or rewrote."""
+        return silver_layer(self.spark, f"{self.root}/locations")
 
     @property
     def ledger(self) -> Layer:
         """For each applied day and location, the `action` taken and the `row_count` that resulted."""
         return Layer(self.spark, f"{self.root}/ledger", _LEDGER)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(CLEAN_RECORD).parquet(self.path).select(*CLEAN_FIELDS)
+    def read(self, as_of: date | None = None) -> DataFrame:
+        """The copy after the last applied day, or after the applied day `as_of`."""
+        listed = self.ledger.read([as_of] if as_of else self.ledger.days()[-1:]).where(F.col("action") != REMOVED)
+        current = listed.select(F.col("written_on").alias(DAY), *LOCATION)
+        stored = self.changes.read(snapshot_dates(current))
+        return lookup(stored, current, current.columns, "left_semi").select(*CLEAN_FIELDS)
 
     def apply(self, cleaned: DataFrame, days: Sequence[date]) -> None:
         """Apply the given days of `cleaned` in order, skipping those up to the last applied one."""
@@ -65,20 +71,17 @@ class LocationMirror:
             return
         rows = with_location(on_days(cleaned, days))
         with cached(self._plan(rows, applied, days)) as plan:
-            removals = plan.where(F.col("action") == REMOVED).select(DAY, *LOCATION).collect()
-            for day in days:
-                stale = on_days(plan, [day]).where(F.col("action").isin(ADDED, REWRITTEN)).select(*LOCATION)
-                changed = lookup(on_days(rows, [day]).select(*CLEAN_FIELDS), stale, LOCATION, "left_semi")
-                write_folders(changed, self.path, LOCATION, keep_other_folders=True, gather=True)
-                self._retire({tuple(row[1:]) for row in removals if row[DAY] == day}, day)
-                self.ledger.write(plan, [day])
+            stale = plan.where(F.col("action").isin(ADDED, REWRITTEN)).select(DAY, *LOCATION)
+            self.changes.write(lookup(rows, stale, stale.columns, "left_semi"), days)
+            for edition in self.ledger.stage(plan, days, REPLACE):
+                self.ledger.publish([edition])
 
     def _plan(self, rows: DataFrame, applied: Sequence[date], days: Sequence[date]) -> DataFrame:
         """The ledger rows of `days`, from one scan of their rows and the ledger of the last applied day."""
         summaries = rows.groupBy(DAY, *LOCATION).agg(
             F.count("*").alias("row_count"), F.sum(fingerprint(CLEAN_FIELDS).cast("decimal(38, 0)")).alias("checksum")
         )
-        stored = self.ledger.read(applied).where(F.col("action") != REMOVED).drop("action")
+        stored = self.ledger.read(applied).where(F.col("action") != REMOVED)
         timeline = [*(applied or [days[0] - timedelta(days=1)]), *days]
         action = (
             F.when(~F.bool_or("is_previous"), ADDED)
@@ -87,14 +90,12 @@ class LocationMirror:
             .otherwise(REWRITTEN)
         )
         row_count, checksum = (F.max(F.when(F.col("is_current"), F.col(name))) for name in ("row_count", "checksum"))
-        return (
-            compare_with_previous_day(stored.unionByName(summaries), [*LOCATION, "row_count", "checksum"], timeline)
+        states = stored.select(*summaries.columns).union(summaries)
+        planned = (
+            compare_with_previous_day(states, [*LOCATION, "row_count", "checksum"], timeline)
             .groupBy(DAY, *LOCATION)
             .agg(action.alias("action"), F.zeroifnull(row_count).alias("row_count"), checksum.alias("checksum"))
+            .withColumn("written_on", F.when(F.col("action").isin(ADDED, REWRITTEN), F.col(DAY)))
         )
-
-    def _retire(self, locations: set[tuple], day: date) -> None:
-        """Take vanished locations out of the copy. Their files are kept under `root/retired/`."""
-        folders = files.nested_folders(self.spark, self.path, LOCATION) if locations else {}
-        for location in locations & folders.keys():
-            files.move(self.spark, folders[location], f"{self.root}/retired/{day}-{uuid.uuid4().hex}")
+        last_written = F.max("written_on").over(Window.partitionBy(*LOCATION).orderBy(DAY))
+        return on_days(stored.unionByName(planned).withColumn("written_on", last_written), days)

@@ -1,23 +1,29 @@
 """A raw layer that keeps the fields a service adds, without a schema change."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, MapType, StringType
 
 from layerlake.functions.json import number_from_text, objects_as_maps, source_text
-from layerlake.operators.pages import answered_pages
 from layerlake.schemas import COORDINATES, DATED, PAGE_KEY, RAW_FIELDS, RAW_RECORD, schema_of
 from layerlake.sources.layers import Layer
 
 
+def with_new_fields(layer: Layer) -> Layer:
+    """The same raw layer with all undeclared fields in the map `new_fields`, which is null on days without it."""
+    return replace(layer, schema=schema_of(layer.schema, new_fields=MapType(StringType(), StringType())))
+
+
 def open_schema_layer(spark: SparkSession, root: str) -> Layer:
-    """Raw records with their origin, and with all undeclared fields in the map `new_fields`."""
+    """Raw records with their `new_fields`, and with the page and position that they came from."""
     origin = schema_of(DATED, feed_id=LongType(), page=LongType(), position=IntegerType())
-    return Layer(spark, root, schema_of(origin, RAW_RECORD, new_fields=MapType(StringType(), StringType())))
+    return with_new_fields(Layer(spark, root, schema_of(origin, RAW_RECORD)))
 
 
-def decode_all_fields(responses: DataFrame) -> DataFrame:
-    """The records of every readable final attempt, in the shape of `open_schema_layer`."""
+def decode_all_fields(pages: DataFrame) -> DataFrame:
+    """The records of every readable body, in the shape of `open_schema_layer`."""
     record = F.col("record")
 
     def declared(name: str) -> Column:
@@ -26,8 +32,7 @@ def decode_all_fields(responses: DataFrame) -> DataFrame:
 
     undeclared = F.map_filter(record, lambda name, value: ~name.isin(*RAW_FIELDS) & value.isNotNull())
     return (
-        answered_pages(responses)
-        .select(*PAGE_KEY, F.posexplode(objects_as_maps(F.col("body"))).alias("index", "record"))
+        pages.select(*PAGE_KEY, F.posexplode(objects_as_maps(F.col("body"))).alias("index", "record"))
         .select(
             *PAGE_KEY,
             (F.col("index") + 1).alias("position"),

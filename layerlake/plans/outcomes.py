@@ -1,18 +1,18 @@
 """What a job did with each day, and the log that remembers it across restarts."""
 
 import logging
-import time
 from collections.abc import Iterable, Mapping
 from dataclasses import astuple, dataclass
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import IntegerType, StringType, TimestampNTZType
 
 from layerlake.schemas import DATED, DAY, schema_of
 from layerlake.session import local_frame
-from layerlake.sources import files
+from layerlake.sources.journal import EDITION
+from layerlake.sources.layers import Layer
 
 DONE = "done"
 FAILED = "failed"
@@ -60,27 +60,27 @@ def days_in_state(outcomes: Iterable[Outcome], state: str) -> list[date]:
 
 @dataclass(frozen=True)
 class RunLog:
-    """An append-only Parquet record of outcomes, one `entry=<n>` folder per call of `record`."""
+    """An append-only Parquet record of outcomes, filed by day."""
 
     spark: SparkSession
     root: str
 
     def record(self, outcomes: Iterable[Outcome]) -> None:
         if rows := [astuple(outcome) for outcome in outcomes]:
-            taken = map(int, files.folder_values(self.spark, self.root, "entry"))
-            entry = max(time.time_ns(), max(taken, default=0) + 1)
-            local_frame(self.spark, rows, OUTCOMES).coalesce(1).write.parquet(f"{self.root}/entry={entry}")
-
-    def latest(self, states: Iterable[str] = (DONE, FAILED, SKIPPED, PENDING)) -> dict[tuple[date, str], Outcome]:
-        """For each day and layer, the most recent outcome that is in one of `states`."""
-        entries = files.finished_folder_values(self.spark, self.root, "entry")
-        if not entries:
-            return {}
-        reader = self.spark.read.schema(schema_of(OUTCOMES, entry=LongType())).option("basePath", self.root)
+            self._table.append(local_frame(self.spark, rows, OUTCOMES).coalesce(1))
+
+    def latest(
+        self, days: Iterable[date], states: Iterable[str] = (DONE, FAILED, SKIPPED, PENDING)
+    ) -> dict[tuple[date, str], Outcome]:
+        """For each of `days` and each layer, the most recent outcome that is in one of `states`."""
         newest = (
-            reader.parquet(*[f"{self.root}/entry={entry}" for entry in entries])
+            self._table.read_editions(self._table.editions(days))
             .where(F.col("state").isin(*states))
             .groupBy(DAY, "layer")
-            .agg(F.max_by(F.struct(*OUTCOMES.names), "entry").alias("outcome"))
+            .agg(F.max_by(F.struct(*OUTCOMES.names), EDITION).alias("outcome"))
         )
         return {(row[DAY], row["layer"]): Outcome(*row["outcome"]) for row in newest.collect()}
+
+    @property
+    def _table(self) -> Layer:
+        return Layer(self.spark, self.root, OUTCOMES)

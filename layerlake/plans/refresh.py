@@ -25,13 +25,16 @@ Step = Callable[[Sequence[date]], list[Outcome]]
 logger = logging.getLogger(__name__)
 
 
-def refresh(feed: Feed, lake: Lake, days: Sequence[date], *, legacy: bool = False) -> list[Outcome]:
-    """Build all three layers for `days`, each from the stored layer before it.
+def refresh(
+    feed: Feed, lake: Lake, days: Sequence[date], *, legacy: bool = False, keep_new_fields: bool = False
+) -> list[Outcome]:
+    """Fetch `days` afresh and build all three layers, each from the stored layer before it.
 
     The days travel through each step together, so the number of Spark jobs does not grow with the
     number of new days. A day that fails a step skips the later ones and does not hold up the rest.
     """
-    return _run_in_order({BRONZE: partial(extract, feed, lake.bronze), **_publishing_steps(lake, legacy)}, days)
+    fetch = partial(extract, feed, lake.bronze, keep_new_fields=keep_new_fields)
+    return _run_in_order({BRONZE: fetch, **_publishing_steps(lake, legacy)}, days)
 
 
 def publish(lake: Lake, days: Sequence[date], *, legacy: bool = False) -> list[Outcome]:
@@ -53,15 +56,18 @@ class ResumableRefresh:
     retries: int = 1
     retry_delay: timedelta = timedelta(minutes=10)
     legacy: bool = False
+    keep_new_fields: bool = False
 
     def start(self, days: Sequence[date], through: str = GOLD) -> list[Outcome]:
-        """Rebuild `days` from scratch, up to and including the layer `through`."""
+        """Fetch `days` afresh and rebuild them, up to and including the layer `through`."""
+        self.feed.forget(days)
         self.log.record(Outcome(day, name, PENDING, attempts=0) for day in days for name in LAYER_NAMES)
         return self.resume(days, through)
 
     def resume(self, days: Sequence[date], through: str = GOLD) -> list[Outcome]:
-        """Do what is left for `days` and return where each stands. Finished layers are not touched."""
-        steps = {BRONZE: partial(extract, self.feed, self.lake.bronze), **_publishing_steps(self.lake, self.legacy)}
+        """Do what is left for `days` and return where each stands. Finished layers and fetched pages are kept."""
+        fetch = partial(extract, self.feed, self.lake.bronze, resume=True, keep_new_fields=self.keep_new_fields)
+        steps = {BRONZE: fetch, **_publishing_steps(self.lake, self.legacy)}
         standing = _standing(self.lake, self.log, days)
         ready = list(days)
         for name in LAYER_NAMES[: LAYER_NAMES.index(through) + 1]:
@@ -135,9 +141,9 @@ def _consequences(result: Outcome) -> list[Outcome]:
 
 def _standing(lake: Lake, log: RunLog, days: Sequence[date]) -> dict[tuple[date, str], Outcome]:
     """The logged outcome of each day and layer. A day is done only if storage agrees that it is finished."""
-    logged, standing = log.latest(), {}
+    logged, standing = log.latest(days), {}
     for name, layer in lake.layers.items():
-        stored = set(layer.days())
+        stored = set(layer.days(days))
         for day in days:
             outcome = logged.get((day, name))
             if outcome is None or (outcome.state == DONE and day not in stored):

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from layerlake import schemas
-from layerlake.breweries import conform, identified
-from layerlake.operators.joins import lookup
-from layerlake.operators.keys import conflicting_keys
+from layerlake.breweries import conform
+from layerlake.operators.joins import lookup, split_by_keys
+from layerlake.operators.keys import key_states
 from layerlake.plans.gates import check_days
 from layerlake.plans.lake import SILVER
 from layerlake.plans.outcomes import Outcome, report
@@ -22,14 +22,17 @@ NULL_ID = "null_id"
 CONFLICTING_ID = "conflicting_id"
 
 
-def clean(bronze: DailyTable, silver: Layer, days: Sequence[date], *, legacy: bool = False) -> list[Outcome]:
+def clean(
+    bronze: DailyTable, silver: Layer, days: Sequence[date], *, legacy: bool = False, origin: str = ""
+) -> list[Outcome]:
     """Store the cleaned rows of each raw day whose ids are unique and filled once exact copies collapse.
 
     Nothing is written for a failing day. `legacy` reproduces older output: even an exact copy
-    fails its day, and breweries without a second address line are left out.
+    fails its day, and breweries without a second address line are left out. `origin` is noted in
+    the journal of `silver`.
     """
     checked = check_days(bronze, days, allow_copies=not legacy)
-    silver.write(conform(checked.rows, legacy=legacy), checked.passed)
+    silver.write(conform(checked.rows, legacy=legacy), checked.passed, origin)
     return report(SILVER, days, checked.failures)
 
 
@@ -44,9 +47,11 @@ def clean_with_quarantine(bronze: DailyTable, silver: Layer, quarantine: Layer,
     No day fails, and none of an id's conflicting rows is preferred to the others.
     """
     raw = bronze.read(days)
-    disputed = materialize(conflicting_keys(identified(raw), [DAY, "id"]), "disputed-ids")
-    assessed = lookup(raw, disputed.withColumn("reason", F.lit(CONFLICTING_ID)), [DAY, "id"], "left")
-    assessed = assessed.withColumn("reason", F.when(F.col("id").isNull(), NULL_ID).otherwise(F.col("reason")))
-    quarantine.write(assessed.where(F.col("reason").isNotNull()).distinct(), days)
-    silver.write(conform(assessed.where(F.col("reason").isNull())).distinct(), days)
+    notable = key_states(raw, [DAY, "id"], allow_copies=True).where("is_repeated OR id IS NULL")
+    reason = F.when(F.isnull("id"), NULL_ID).when(F.col("offends"), CONFLICTING_ID)
+    notable = materialize(notable.select(DAY, "id", reason.alias("reason")), "repeated-ids")
+    suspects, sound = split_by_keys(raw, notable.select(DAY, "id"))
+    assessed = lookup(suspects.distinct(), notable, [DAY, "id"], "left")
+    quarantine.write(assessed.where(F.isnotnull("reason")), days)
+    silver.write(conform(sound.union(assessed.where(F.isnull("reason")).drop("reason"))), days)
     return report(SILVER, days, {})

@@ -12,7 +12,10 @@ _SQL = files(__package__) / "sql"
 def expected_sql(name: str) -> str | None:
     """The SQL that states the result of the query function called `name`, if there is any."""
     statement = _SQL / f"{name}.sql"
-    if not statement.is_file():
-        return None
+    return with_shared_steps(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+
+
+def with_shared_steps(statement: str) -> str:
+    """Make the named steps of `sql/shared_steps.sql` available to a statement."""
     steps = (_SQL / "shared_steps.sql").read_text(encoding="utf-8")
-    return f"WITH\n{steps}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"WITH\n{steps}SELECT * FROM (\n{statement})"

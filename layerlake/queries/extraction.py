@@ -7,7 +7,7 @@ from layerlake.operators.pages import answered_pages, decode_records, feed_summa
 from layerlake.plans.open_schema import decode_all_fields, new_field_values, open_schema_layer
 from layerlake.reports import extraction
 from layerlake.schemas import RAW_FIELDS, RAW_RECORD
-from layerlake.sources.feeds import Crawler, ResponseLog
+from layerlake.sources.feeds import REPLAYED_PAGES_PER_COMMIT, Crawler, ResponseLog
 from layerlake.sources.tables import read_table
 from layerlake.workspace import work_folder
 
@@ -16,7 +16,7 @@ def paged_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Crawl every feed in parallel, with the log standing in for the service, and say where and why it stopped."""
     log = read_table(spark, sf_dir, "feed_pages")
     source = ResponseLog(log)
-    crawler = Crawler(source, feeds=log, store_root=work_folder(spark, "responses"))
+    crawler = Crawler(source, log, work_folder(spark, "responses"), pages_per_commit=REPLAYED_PAGES_PER_COMMIT)
     return feed_summary(crawler.responses(snapshot_dates(log)), source.page_size)
 
 
@@ -39,7 +39,7 @@ def bronze_new_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store records together with the fields that the service has added, and list those fields' values."""
     log = read_table(spark, sf_dir, "feed_pages")
     layer = open_schema_layer(spark, work_folder(spark, "open-bronze"))
-    layer.write(decode_all_fields(log), snapshot_dates(log))
+    layer.write(decode_all_fields(answered_pages(log)), snapshot_dates(log))
     return new_field_values(layer.read())
 
 

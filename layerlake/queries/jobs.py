@@ -1,5 +1,8 @@
 """Queries that run the extract, cleaning and counting jobs in a new lake and return what they stored."""
 
+from collections.abc import Sequence
+from contextlib import suppress
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +14,14 @@ from layerlake.plans.backfill import apply_reloads, counts_with_origin, replace_
 from layerlake.plans.bronze import extract
 from layerlake.plans.catalog import layer_inventory, register_layers
 from layerlake.plans.gold import count
-from layerlake.plans.lake import BRONZE, Lake
+from layerlake.plans.lake import Lake
 from layerlake.plans.outcomes import RunLog
 from layerlake.plans.reconcile import reconcile
 from layerlake.plans.refresh import ResumableRefresh, publish, refresh, run_status
 from layerlake.plans.silver import clean, clean_with_quarantine, quarantine_layer
 from layerlake.sources.feeds import ResponseLog
-from layerlake.sources.layers import DatedRows
+from layerlake.sources.journal import Edition
+from layerlake.sources.layers import DatedRows, Layer
 from layerlake.sources.tables import read_table
 from layerlake.workspace import work_folder
 
@@ -67,12 +71,13 @@ def layered_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def refresh_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stop the daily run after bronze, continue it from its run log, and report where each day stands."""
+    """Stop the daily run while silver is half-written, let a new run continue it, and report where each day stands."""
     responses, lake = read_table(spark, sf_dir, "feed_pages"), _empty_lake(spark)
     log, days = RunLog(spark, work_folder(spark, "runs")), snapshot_dates(responses)
-    run = ResumableRefresh(ResponseLog(responses), lake, log, retry_delay=timedelta(0))
-    run.start(days, through=BRONZE)
-    run.resume(days)
+    stopping = replace(lake, silver=_StopsBeforePublishing(**vars(lake.silver)))
+    with suppress(_Stop):
+        ResumableRefresh(ResponseLog(responses), stopping, log, retry_delay=timedelta(0)).start(days)
+    ResumableRefresh(ResponseLog(responses), lake, log, retry_delay=timedelta(0)).resume(days)
     return run_status(lake, log, days)
 
 
@@ -108,6 +113,15 @@ def layer_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reconcile(lake)
 
 
+class _Stop(BaseException):
+    """Ends a run the way a signal would, past all of its retries."""
+
+
+class _StopsBeforePublishing(Layer):
+    def publish(self, editions: Sequence[Edition]) -> None:
+        raise _Stop
+
+
 def _empty_lake(spark: SparkSession) -> Lake:
     return Lake.under(spark, work_folder(spark, "lake"))
 

@@ -1,16 +1,23 @@
 """Queries that store and read back dated folders and location folders."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, TimestampNTZType
 
 from layerlake.breweries import brewery_counts, with_location
 from layerlake.operators.calendar import snapshot_dates
 from layerlake.operators.conform import keep_filled
+from layerlake.operators.joins import lookup
 from layerlake.plans.backfill import replace_raw_days
-from layerlake.plans.catalog import define_counts_view
+from layerlake.plans.catalog import COUNTS, create_database, define_counts_view, register_files, serve_counts
 from layerlake.plans.lake import bronze_layer, gold_layer, silver_layer
+from layerlake.plans.maintenance import maintain
 from layerlake.plans.mirror import LocationMirror
-from layerlake.schemas import DAY, LOCATION
+from layerlake.plans.versions import publish_loads, version_changes
+from layerlake.schemas import DATED, DAY, LOAD_KEY, LOCATION, schema_of
+from layerlake.session import local_frame
 from layerlake.sources.layers import Layer
 from layerlake.sources.tables import read_table
 from layerlake.workspace import work_folder
@@ -66,7 +73,7 @@ def gold_materialize(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def gold_sql_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Offer the counts by type and location as a SQL view that is always current and never stored."""
-    read_table(spark, sf_dir, "silver_breweries").createOrReplaceTempView("cleaned_breweries")
+    register_files(spark, f"{sf_dir}/silver_breweries.parquet", "cleaned_breweries")
     return define_counts_view(spark, "cleaned_breweries", "brewery_counts")
 
 
@@ -75,7 +82,30 @@ def changed_location_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     mirror = LocationMirror(spark, work_folder(spark, "mirror"))
     cleaned = read_table(spark, sf_dir, "silver_breweries")
     mirror.apply(cleaned, snapshot_dates(cleaned))
-    return mirror.ledger.read().drop("checksum")
+    return mirror.ledger.read().drop("checksum", "written_on")
+
+
+def versioned_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish every sound load as its day's next version behind a stored counts view, and audit what each changed."""
+    root, database = work_folder(spark, "versions"), f"lake_{uuid.uuid4().hex}"
+    create_database(spark, database, f"{root}/catalog")
+    silver, served = serve_counts(silver_layer(spark, f"{root}/silver"), database), []
+    originals, reloads = read_table(spark, sf_dir, "bronze_breweries"), read_table(spark, sf_dir, "bronze_reloads")
+    for turn in publish_loads(originals, reloads, silver):
+        (total,) = spark.table(f"{database}.{COUNTS}").agg(F.zeroifnull(F.sum("brewery_count"))).first()
+        served += [(outcome.day, outcome.loaded_at, total) for outcome in turn]
+    loads = local_frame(spark, served, schema_of(DATED, loaded_at=TimestampNTZType(), served_total=LongType()))
+    audited = lookup(loads, version_changes(silver), LOAD_KEY, "left")
+    return audited.select(*audited.drop("served_total").columns, "served_total")
+
+
+def lake_maintenance(spark: SparkSession, sf_dir: str, appends: int = 2) -> DataFrame:
+    """Expire the old days of a layer that grew by appends, never its last sound one, and merge the files of the rest."""
+    silver = silver_layer(spark, work_folder(spark, "silver"))
+    cleaned = with_location(read_table(spark, sf_dir, "silver_breweries"))
+    for delivery in range(appends):
+        silver.append(cleaned.where(F.pmod(F.xxhash64("id"), appends) == delivery))
+    return maintain(silver, retention_days=3)
 
 
 def _stored_raw_days(spark: SparkSession, sf_dir: str) -> Layer:

@@ -1,24 +1,31 @@
 """Feeds: where the extract job gets the responses of a day from."""
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from math import ceil
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.operators.calendar import on_days
-from layerlake.operators.pages import COMPLETE, EMPTY, OK, PAGE_SIZE, assess, feed_ends, final_attempts
+from layerlake.operators.pages import COMPLETE, EMPTY, OK, PAGE_SIZE, assess, feed_ends, final_responses
 from layerlake.schemas import ASSESSED_RESPONSES, FEED_KEY, PAGE_KEY
-from layerlake.sources.appends import AppendTable
+from layerlake.session import cached
+from layerlake.sources.layers import Layer
+
+# Replaying a log costs a scan per wave and next to nothing per page, so its waves should be wide.
+REPLAYED_PAGES_PER_COMMIT = 1 << 20
 
 
 class Feed(Protocol):
     def responses(self, days: Sequence[date]) -> DataFrame:
         """The responses of the given days, with the columns of `schemas.ASSESSED_RESPONSES`."""
 
+    def forget(self, days: Sequence[date]) -> None:
+        """Stop reusing whatever earlier calls of `responses` have kept for these days."""
+
 
 class PageSource(Protocol):
     """A paged service that can be asked for many pages at once."""
@@ -42,9 +49,13 @@ class ResponseLog:
     def responses(self, days: Sequence[date]) -> DataFrame:
         return assess(on_days(self.log, days))
 
+    def forget(self, days: Sequence[date]) -> None:
+        """A log keeps nothing between calls."""
+
     def fetch(self, requests: DataFrame, pages: range) -> DataFrame:
         in_range = self.log.where(F.col("page").between(pages[0], pages[-1]))
-        return final_attempts(in_range).join(requests.select(*PAGE_KEY), list(PAGE_KEY))
+        asked = requests.select(*PAGE_KEY, F.lit(True).alias("is_wanted"))
+        return final_responses(in_range, lambda logged: logged.join(asked, list(PAGE_KEY), "left"))
 
 
 @dataclass(frozen=True)
@@ -53,11 +64,10 @@ class Crawler:
 
     `feeds` lists the `snapshot_date` and `feed_id` of everything to read. Pages are requested in
     waves, one Spark job each. A feed takes part in the next wave only if every page of this one
-    held records. Waves grow by the factor `growth` up to `widest_wave` pages, so a long feed takes
-    few of them.
+    held records, and waves grow by the factor `growth` up to about `pages_per_commit` requests.
 
-    Every response is stored under `store_root` before anything reads it. A repeated crawl asks
-    only for pages that have no usable answer there yet, so extracting a day afresh takes a new store.
+    Each wave is stored under `store_root` before anything reads it. Until `forget` is called, a
+    further crawl asks only for pages without a usable answer there, so a stop repeats one wave at most.
     """
 
     source: PageSource
@@ -65,22 +75,36 @@ class Crawler:
     store_root: str
     first_wave: int = 8
     growth: int = 16
-    widest_wave: int = 65_536
+    pages_per_commit: int = 32
 
     def responses(self, days: Sequence[date]) -> DataFrame:
-        store = AppendTable(self.feeds.sparkSession, self.store_root, ASSESSED_RESPONSES)
-        earlier = store.read(days)
+        earlier = self._stored(days)
         feeds = on_days(self.feeds, days).select(*FEED_KEY).distinct()
-        incomplete = feeds.join(feed_ends(earlier).where(F.col("outcome") == COMPLETE), list(FEED_KEY), "left_anti")
-        unfinished, pages = incomplete, range(1, 1 + self.first_wave)
-        while True:
-            answers = self.source.fetch(_requests(unfinished, pages, earlier), pages)
-            store.append(assess(answers), time.time_ns())
-            stored = store.read(days)
-            unfinished = incomplete.join(_feeds_filling(stored, pages), list(FEED_KEY), "left_semi")
-            if unfinished.isEmpty():
-                return _with_silent_feeds(stored, feeds)
-            pages = range(pages.stop, pages.stop + min(len(pages) * self.growth, self.widest_wave))
+        complete = feed_ends(earlier).where(F.col("outcome") == COMPLETE)
+        with cached(feeds.join(complete, list(FEED_KEY), "left_anti")) as incomplete:
+            cohorts = ceil(incomplete.count() * min(self.first_wave / self.pages_per_commit, 1))
+            for cohort in range(cohorts):
+                self._crawl(incomplete.where(F.pmod(F.xxhash64(*FEED_KEY), cohorts) == cohort), earlier)
+        return _with_silent_feeds(self._stored(days), feeds)
+
+    def forget(self, days: Sequence[date]) -> None:
+        self._store.withdraw(days)
+
+    @property
+    def _store(self) -> Layer:
+        return Layer(self.feeds.sparkSession, self.store_root, ASSESSED_RESPONSES)
+
+    def _stored(self, days: Sequence[date]) -> DataFrame:
+        return self._store.read(self._store.days(days))
+
+    def _crawl(self, feeds: DataFrame, earlier: DataFrame) -> None:
+        unfinished, first_page, width = feeds, 1, self.first_wave
+        while n_feeds := unfinished.count():
+            pages = range(first_page, first_page + max(min(width, self.pages_per_commit // n_feeds), 1))
+            wave = self._store.append(assess(self.source.fetch(_requests(unfinished, pages, earlier), pages)))
+            answers = earlier.union(self._store.read_editions(wave).select(*earlier.columns))
+            unfinished = feeds.join(_feeds_filling(answers, pages), list(FEED_KEY), "left_semi")
+            first_page, width = pages.stop, len(pages) * self.growth
 
 
 def _requests(feeds: DataFrame, pages: range, earlier: DataFrame) -> DataFrame:

@@ -1,44 +1,46 @@
-"""Folder operations through Hadoop's file-system API, so any address that Spark can write to works."""
+"""Listing and creating files through Hadoop's file-system API, so any address that Spark can write to works."""
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+import re
 
 from pyspark.sql import SparkSession
 
 FINISHED_MARK = "_SUCCESS"
-NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _resolve(spark: SparkSession, address: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(address)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+def literal(address: str) -> str:
+    """The glob that matches only `address`. Spark's readers take every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", address)
 
 
-def _matches(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+def matching(spark: SparkSession, root: str, pattern: str) -> list[tuple[str, ...]]:
+    """The paths under `root` that match the glob `pattern`, each as its names below `root`."""
+    file_system, path = _resolve(spark, f"{literal(root)}/{pattern}")
+    depth = pattern.count("/") + 1
+    return [tuple(status.getPath().toString().split("/")[-depth:]) for status in file_system.globStatus(path) or []]
 
 
-def folder_values(spark: SparkSession, root: str, column: str, holding: str | None = None) -> set[str]:
-    """The values of the `column=value` folders under `root`, or of those with a match for the glob `holding`."""
-    parts = [f"{column}=*", *(holding.split("/") if holding else [])]
-    return {path.split("/")[-len(parts)].partition("=")[2] for path in _matches(spark, "/".join([root, *parts]))}
+def value_of(name: str) -> str:
+    """The value in a folder name of the form `column=value`."""
+    return name.partition("=")[2]
 
 
 def finished_folder_values(spark: SparkSession, root: str, column: str) -> set[str]:
-    """The values of the `column=value` folders whose write ran to its end."""
-    return folder_values(spark, root, column, holding=FINISHED_MARK)
+    """The values of the `column=value` folders under `root` that `mark_finished` has marked."""
+    return {value_of(folder) for folder, _ in matching(spark, root, f"{column}=*/{FINISHED_MARK}")}
 
 
-def nested_folders(spark: SparkSession, root: str, columns: Sequence[str]) -> dict[tuple[str | None, ...], str]:
-    """The address of each innermost folder of a table laid out by `columns`, keyed by its decoded values."""
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as completely written, whether or not Hadoop is set to do so."""
+    write_text(spark, f"{folder}/{FINISHED_MARK}", "")
 
-    def decode(name: str) -> str | None:
-        value = name.partition("=")[2]
-        return None if value == NULL_FOLDER_VALUE else unquote(value)
 
-    pattern = "/".join([root, *[f"{column}=*" for column in columns]])
-    return {tuple(map(decode, path.split("/")[-len(columns) :])): path for path in _matches(spark, pattern)}
+def write_text(spark: SparkSession, address: str, text: str) -> None:
+    file_system, path = _resolve(spark, address)
+    stream = file_system.create(path)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
 
 
 def ensure_folder(spark: SparkSession, folder: str) -> str:
@@ -48,15 +50,6 @@ def ensure_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def mark_finished(spark: SparkSession, folder: str) -> None:
-    file_system, path = _resolve(spark, f"{folder}/{FINISHED_MARK}")
-    file_system.create(path).close()
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder to a path that does not exist yet."""
-    file_system, source_path = _resolve(spark, source)
-    _, target_path = _resolve(spark, target)
-    file_system.mkdirs(target_path.getParent())
-    if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
-        raise OSError(f"Could not move {source} to {target}.")
+def _resolve(spark: SparkSession, address: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(address)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

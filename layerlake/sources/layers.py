@@ -1,30 +1,39 @@
-"""A layer: one folder of Parquet files per snapshot date."""
+"""A layer: Parquet files in folders by snapshot date, published all or nothing."""
 
-import uuid
-from collections.abc import Iterable
+import time
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from layerlake.operators.calendar import on_days, snapshot_dates
-from layerlake.schemas import DAY
-from layerlake.session import local_frame
+from layerlake.schemas import DAY, schema_of
+from layerlake.session import cached, local_frame, settings
 from layerlake.sources import files
-from layerlake.sources.parquet import write_folders
+from layerlake.sources.folders import filed, folder_value, gathered, restored, text_column
+from layerlake.sources.journal import APPEND, EDITION, PATCH, REPLACE, WITHDRAW, Edition, Journal, in_force
+
+# Opening a file costs the same however few rows go into it, so even a small write should use all cores.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
 class MissingDayError(LookupError):
-    """A day was asked for that is not stored, or whose write never finished."""
+    """A day was asked for that is not published."""
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer got in between, so a write was not published."""
 
 
 class DailyTable(Protocol):
     """Anything that a job can read whole days from."""
 
-    def days(self) -> list[date]: ...
+    def days(self, among: Iterable[date] | None = None) -> list[date]: ...
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame: ...
 
@@ -35,8 +44,8 @@ class DatedRows:
 
     rows: DataFrame
 
-    def days(self) -> list[date]:
-        return snapshot_dates(self.rows)
+    def days(self, among: Iterable[date] | None = None) -> list[date]:
+        return snapshot_dates(self.read(among))
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         return self.rows if days is None else on_days(self.rows, days)
@@ -44,11 +53,15 @@ class DatedRows:
 
 @dataclass(frozen=True)
 class Layer:
-    """Daily snapshots in `root/snapshot_date=<day>/`, optionally split further by `folder_columns`.
+    """Dated rows in `root/snapshot_date=<day>/edition=<n>/`, optionally split further by `folder_columns`.
+
+    Every write fills new edition folders and is then entered in the journal. Readers go by the
+    journal, so they see a day as it was before a write or after it, also if the write dies midway.
+    The layer never overwrites, moves or deletes a file, which suits object stores and keeps
+    earlier editions readable.
 
-    A day counts as stored once its folder holds a `_SUCCESS` file, which is written last. Reads
-    always use the declared `schema`, so folder values such as `01` stay text and an empty day
-    stays readable. `gather` asks for few files per folder at the price of a shuffle.
+    Reads always use the declared `schema`, so folder values such as `01` stay text and an empty
+    day stays readable. `gather` buys one file per `rows_per_file` rows of a folder with a shuffle.
     """
 
     spark: SparkSession
@@ -56,75 +69,143 @@ class Layer:
     schema: StructType
     folder_columns: tuple[str, ...] = ()
     gather: bool = False
+    rows_per_file: int = 1_000_000
+
+    @property
+    def journal(self) -> Journal:
+        return Journal(self.spark, f"{self.root}/_journal")
+
+    @property
+    def stored_schema(self) -> StructType:
+        texts = {text_column(name): StringType() for name in self.folder_columns}
+        return schema_of(self.schema, **texts, **{EDITION: LongType()})
 
     def day_path(self, day: date) -> str:
-        return f"{self.root}/{DAY}={day.isoformat()}"
+        return f"{self.root}/{DAY}={day}"
 
-    def days(self) -> list[date]:
-        """The stored days in ascending order, leaving out half-written ones."""
-        return sorted(map(date.fromisoformat, files.finished_folder_values(self.spark, self.root, DAY)))
+    def editions(self, days: Iterable[date] | None = None) -> list[Edition]:
+        """The editions that make up all days, or the given ones, at present."""
+        return list(chain.from_iterable(map(in_force, self.journal.editions(days).values())))
+
+    def days(self, among: Iterable[date] | None = None) -> list[date]:
+        """The published days in ascending order."""
+        return sorted({edition.day for edition in self.editions(among)})
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows of the given days, or of all stored days. Files of other days are never listed or opened."""
-        stored = set(self.days())
-        wanted = stored if days is None else set(days)
-        if missing := sorted(wanted - stored):
-            raise MissingDayError(f"{self.root} has no finished snapshot for {', '.join(map(str, missing))}.")
-        if not wanted:
-            return local_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(*map(self.day_path, sorted(wanted))).select(*self.schema.names)
+        """The rows of the given days, or of all published days. Files of other days are never listed or opened."""
+        return self.read_folder(days=days)
 
     def read_folder(self, *values: str | None, days: Iterable[date] | None = None) -> DataFrame:
         """The rows filed under the given values of the leading folder columns. No other files are opened."""
-        rows = self.read(days)
+        wanted = None if days is None else set(days)
+        editions = self.editions(wanted)
+        if missing := sorted((wanted or set()) - {edition.day for edition in editions}):
+            raise MissingDayError(f"{self.root} has no finished snapshot for {', '.join(map(str, missing))}.")
+        rows = self._scan(editions)
         for column, value in zip(self.folder_columns[: len(values)], values, strict=True):
-            rows = rows.where(F.col(column).eqNullSafe(value))
-        return rows
-
-    def write(self, rows: DataFrame, days: Iterable[date] | None = None) -> list[date]:
-        """Make each of `days` hold exactly its share of `rows`, and return those days.
+            rows = rows.where(F.col(column).eqNullSafe(folder_value(F.lit(value).cast("string"))))
+        return restored(rows, self.folder_columns).select(*self.schema.names)
+
+    def read_editions(self, editions: Sequence[Edition]) -> DataFrame:
+        """The rows of the given editions, also of superseded ones, each with the number of its `edition`."""
+        return restored(self._scan(editions), self.folder_columns).select(*self.schema.names, EDITION)
+
+    def inventory(self) -> DataFrame:
+        """The `rows`, data `files` and `bytes` that each published day holds in each of its folders."""
+        keys, editions = [DAY, *self.folder_columns], self.editions()
+        file = F.col("_metadata") if editions else F.lit(None).cast("struct<file_path: string, file_size: long>")
+        per_file = self._scan(editions).groupBy(*self._stored(keys), file["file_path"], file["file_size"].alias("size"))
+        sums = [F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum("size").alias("bytes")]
+        return restored(per_file.count(), self.folder_columns).groupBy(*keys).agg(*sums)
+
+    def folders(self, editions: Sequence[Edition]) -> list[tuple[Edition, tuple[str, ...]]]:
+        """The innermost folders that hold the rows of `editions`, without those that a later patch replaces."""
+        pattern, found, patched = "/".join(f"{name}=*" for name in self.folder_columns), [], set()
+        for edition in sorted(editions, reverse=True):
+            own = files.matching(self.spark, f"{self.root}/{edition.folder}", pattern) if pattern else [()]
+            found += [(edition, names) for names in own if (edition.day, names) not in patched]
+            patched.update((edition.day, names) for names in own if edition.effect == PATCH)
+        return found
+
+    def write(self, rows: DataFrame, days: Iterable[date] | None = None, origin: str = "") -> list[date]:
+        """Make each of `days` hold exactly its share of `rows`, with one Spark write, and return those days.
 
         `days` defaults to the dates in `rows`. Other days are left alone, and a day without rows
-        becomes an empty snapshot. Several days are written by a single Spark job, except that a day
-        with old subfolders or leftovers is overwritten on its own, so that none of them outlives it.
+        becomes an empty snapshot.
         """
         days = snapshot_dates(rows) if days is None else sorted(set(days))
-        rows = rows.select(*self.schema.names)
-        alone = self._days_to_clear().intersection(days) if len(days) > 1 else set(days)
-        if together := set(days) - alone:
-            self._overwrite_days(rows, together)
-        for day in sorted(alone):
-            self._overwrite_day(rows, day)
+        if days:
+            self.publish(self._stage_gathered(on_days(rows, days), days, REPLACE, origin))
         return days
 
+    def append(self, rows: DataFrame, origin: str = "") -> list[Edition]:
+        """Add `rows` to their days and return the editions that hold them.
+
+        A day takes the rows of a named `origin` only once, so a batch may be replayed after a crash.
+        """
+        staged = self._stage_gathered(rows, None, APPEND, origin)
+        earlier = self.journal.editions(edition.day for edition in staged)
+        if any(edition.number <= _newest_number(earlier) for edition in staged):
+            raise ConcurrentWriteError(f"{self.root} has an edition that is newer than this append.")
+        repeated = {old.day: old for old in chain.from_iterable(earlier.values()) if origin and old.origin == origin}
+        self.publish([edition for edition in staged if edition.day not in repeated])
+        return [repeated.get(edition.day, edition) for edition in staged]
+
     def withdraw(self, days: Iterable[date]) -> None:
-        """Take days out of publication. Their files are kept for inspection under `root/_withdrawn/`."""
-        for day in sorted(self._days_with_folder().intersection(days)):
-            files.move(self.spark, self.day_path(day), f"{self.root}/_withdrawn/{day}-{uuid.uuid4().hex}")
-
-    def _days_with_folder(self) -> set[date]:
-        return set(map(date.fromisoformat, files.folder_values(self.spark, self.root, DAY)))
-
-    def _days_to_clear(self) -> set[date]:
-        """The days in which a write that replaces only the folders it fills could leave old files behind."""
-        return self._days_with_folder() if self.folder_columns else self._unfinished_days()
-
-    def _unfinished_days(self) -> set[date]:
-        return self._days_with_folder() - set(self.days())
-
-    def _overwrite_days(self, rows: DataFrame, days: set[date]) -> None:
-        """A day that receives rows gets a new, still unmarked folder; any other day has become empty."""
-        columns = (DAY, *self.folder_columns)
-        write_folders(on_days(rows, days), self.root, columns, keep_other_folders=True, gather=self.gather)
-        written = self._unfinished_days()
-        for day in sorted(days):
-            if day in written:
-                files.mark_finished(self.spark, self.day_path(day))
-            else:
-                self._overwrite_day(local_frame(self.spark, [], self.schema), day)
-
-    def _overwrite_day(self, rows: DataFrame, day: date) -> None:
-        content = rows.where(F.col(DAY) == day).drop(DAY)
-        write_folders(content, self.day_path(day), self.folder_columns, keep_other_folders=False, gather=self.gather)
-        files.mark_finished(self.spark, self.day_path(day))
+        """Take days out of publication. Their files stay where they are."""
+        known = self.journal.editions(days)
+        self.publish([Edition(day, _next_number(known), WITHDRAW) for day in known if in_force(known[day])])
+
+    def stage(self, rows: DataFrame, days: Sequence[date] | None, effect: str, origin: str = "") -> list[Edition]:
+        """Write `rows` as they are distributed into new editions, which no reader sees before `publish`.
+
+        Each of `days` gets an edition, by default each day that has rows.
+        """
+        number = _next_number(self.journal.editions(days) if days else {})
+        rows = filed(rows.select(*self.schema.names), self.folder_columns)
+        if days and len(days) == 1:
+            filled = set()
+        else:
+            writer = rows.withColumn(EDITION, F.lit(number)).write.partitionBy(DAY, EDITION, *self.folder_columns)
+            writer.mode("append").parquet(self.root)
+            written = files.matching(self.spark, self.root, f"{DAY}=*/{EDITION}={number}")
+            filled, rows = {date.fromisoformat(files.value_of(day)) for day, _ in written}, rows.limit(0)
+        editions = [Edition(day, number, effect, origin) for day in sorted(filled if days is None else days)]
+        for edition in editions:
+            if edition.day not in filled:
+                rows.drop(DAY).write.partitionBy(*self.folder_columns).parquet(f"{self.root}/{edition.folder}")
+        return editions
+
+    def publish(self, editions: Sequence[Edition]) -> None:
+        self.journal.record(editions)
+
+    def _stage_gathered(self, rows: DataFrame, days: Sequence[date] | None, effect: str, origin: str) -> list[Edition]:
+        if not self.gather:
+            return self.stage(rows, days, effect, origin)
+        if not self.folder_columns:
+            return self.stage(rows.hint("rebalance", DAY), days, effect, origin)
+        rows, keys = rows.select(*self.schema.names), [DAY, *self.folder_columns]
+        sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / self.rows_per_file).alias("files"))
+        with cached(sizes.where("files > 1")) as large, settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
+            return self.stage(gathered(rows, keys, large), days, effect, origin)
+
+    def _stored(self, keys: Sequence[str]) -> list[str]:
+        return [*keys, *map(text_column, self.folder_columns)]
+
+    def _scan(self, editions: Sequence[Edition]) -> DataFrame:
+        patched = {edition.day for edition in editions if edition.effect == PATCH}
+        folders = [(edition, ()) for edition in editions if edition.day not in patched]
+        folders += self.folders([edition for edition in editions if edition.day in patched])
+        if not folders:
+            return local_frame(self.spark, [], self.stored_schema)
+        paths = [files.literal("/".join([self.root, edition.folder, *names])) for edition, names in folders]
+        return self.spark.read.schema(self.stored_schema).option("basePath", self.root).parquet(*paths)
+
+
+def _newest_number(known: Mapping[date, Sequence[Edition]]) -> int:
+    return max((editions[-1].number for editions in known.values()), default=0)
+
+
+def _next_number(known: Mapping[date, Sequence[Edition]]) -> int:
+    """Numbers follow the clock, so that a write never meets the leftovers of one that died."""
+    return max(time.time_ns(), _newest_number(known) + 1)

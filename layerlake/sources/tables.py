@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from layerlake import schemas
+from layerlake.sources.files import literal
 
 DECLARED_SCHEMAS = {
     "feed_pages": schemas.RESPONSES,
     "bronze_breweries": schemas.BRONZE,
     "bronze_reloads": schemas.RELOADS,
     "silver_breweries": schemas.SILVER,
+    "listing_reviews": schemas.REVIEWS,
 }
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table, with its declared schema if it has one."""
     reader = spark.read.schema(DECLARED_SCHEMAS[name]) if name in DECLARED_SCHEMAS else spark.read
-    return reader.parquet(f"{folder}/{name}.parquet")
+    return reader.parquet(literal(f"{folder}/{name}.parquet"))
 
 
 def table_pattern(folder: str, name: str) -> str:
     """The table's path as a glob, the form in which a file stream accepts a single file as well as a folder."""
-    return f"{folder}/{{{name}.parquet}}"
+    return f"{literal(folder)}/{{{name}.parquet}}"

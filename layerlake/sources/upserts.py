@@ -1,5 +1,6 @@
 """A keyed Parquet table that a stream updates batch by batch."""
 
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -15,11 +16,11 @@ from layerlake.sources import files
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """One row per key, stored in `root/batch=<n>/` folders.
+    """One row per key, stored in `root/batch=<n>/attempt=<time>/` folders.
 
     A batch normally writes only the rows it changes, and a read takes each key's latest row. Every
     `compact_every`-th batch writes the whole table instead, which bounds what a read must merge.
-    A batch depends only on earlier folders, so replaying it after a crash has the same effect.
+    A batch depends only on earlier ones and its last finished attempt stands, so it can be replayed.
     """
 
     spark: SparkSession
@@ -33,8 +34,8 @@ class UpsertTable:
         batches = self._live_batches(before_batch)
         if not batches:
             return local_frame(self.spark, [], self.schema)
-        stored = schema_of(self.schema, is_removed=BooleanType(), batch=LongType())
-        rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*map(self._path, batches))
+        stored = schema_of(self.schema, is_removed=BooleanType(), batch=LongType(), attempt=LongType())
+        rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*map(files.literal, batches))
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi")
         if len(batches) > 1:
@@ -49,9 +50,9 @@ class UpsertTable:
             with cached(changes):
                 untouched = lookup(self.read(batch_id), changes.select(*self.keys), self.keys, "left_anti")
                 whole = changes.where(~F.col("is_removed")).union(untouched.withColumn("is_removed", F.lit(False)))
-                whole.write.mode("overwrite").parquet(self._path(batch_id))
+                self._write(whole, batch_id)
         else:
-            changes.write.mode("overwrite").parquet(self._path(batch_id))
+            self._write(changes, batch_id)
 
     def accumulate(
         self,
@@ -69,15 +70,18 @@ class UpsertTable:
             )
             self.upsert(merged, batch_id, remove)
 
-    def _path(self, batch_id: int) -> str:
-        return f"{self.root}/batch={batch_id}"
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        folder = f"{self.root}/batch={batch_id}/attempt={time.time_ns()}"
+        rows.write.parquet(folder)
+        files.mark_finished(self.spark, folder)
 
     def _is_whole(self, batch_id: int) -> bool:
         return batch_id % self.compact_every == 0
 
-    def _live_batches(self, before_batch: int | None) -> list[int]:
-        """The last whole batch and the batches after it."""
-        finished = map(int, files.finished_folder_values(self.spark, self.root, "batch"))
-        batches = sorted(batch for batch in finished if before_batch is None or batch < before_batch)
+    def _live_batches(self, before_batch: int | None) -> list[str]:
+        """The folders of the last whole batch and of the batches after it."""
+        finished = sorted(files.matching(self.spark, self.root, f"batch=*/attempt=*/{files.FINISHED_MARK}"))
+        folders = {int(files.value_of(batch)): f"{self.root}/{batch}/{attempt}" for batch, attempt, _ in finished}
+        batches = sorted(batch for batch in folders if before_batch is None or batch < before_batch)
         last_whole = max(filter(self._is_whole, batches), default=0)
-        return [batch for batch in batches if batch >= last_whole]
+        return [folders[batch] for batch in batches if batch >= last_whole]

@@ -1,5 +1,8 @@
 """Streams that keep the three layers current. Each keeps its checkpoint and bookkeeping under `state_root`."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
@@ -9,13 +12,13 @@ from layerlake.breweries import conform, identified
 from layerlake.functions.rows import wide_fingerprint
 from layerlake.operators.calendar import snapshot_dates
 from layerlake.operators.pages import COMPLETE, assess, feed_summary
-from layerlake.plans.bronze import records_read
+from layerlake.plans.bronze import store_records
 from layerlake.plans.gold import count
 from layerlake.plans.outcomes import DONE, days_in_state
 from layerlake.plans.silver import clean
 from layerlake.schemas import DATED, DAY, LOCATION, RAW_FIELDS, schema_of
 from layerlake.session import cached, local_frame
-from layerlake.sources.appends import AppendTable
+from layerlake.sources.journal import Journal
 from layerlake.sources.layers import Layer
 from layerlake.streaming.arrivals import Arrivals
 
@@ -32,17 +35,16 @@ def ingest_responses(responses: Arrivals, bronze: Layer, state_root: str) -> Dat
     it touches: it replaces a day that a retry has changed and withdraws one that is no longer
     complete.
     """
-    received = AppendTable(responses.spark, f"{state_root}/received", schemas.ASSESSED_RESPONSES)
+    received = Layer(responses.spark, f"{state_root}/received", schemas.ASSESSED_RESPONSES)
     progress = Layer(responses.spark, f"{state_root}/progress", _PROGRESS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        received.append(assess(batch), batch_id)
-        days = received.days_of(batch_id)
+        days = [edition.day for edition in received.append(assess(batch), _origin(batch_id))]
         assessed = received.read(days)
         with cached(feed_summary(assessed)) as feeds:
             states = _progress(feeds).collect()
             complete = {state[DAY] for state in states if state["published"]}
-            bronze.write(records_read(assessed, feeds), complete)
+            store_records(assessed, feeds, bronze, complete)
         bronze.withdraw(set(days) - complete)
         progress.write(local_frame(responses.spark, states, _PROGRESS), days)
 
@@ -54,19 +56,32 @@ def refresh_arriving_days(raw: Arrivals, silver: Layer, gold: Layer, state_root:
     """Rebuild silver and gold for every day that receives raw rows, and return the stored counts.
 
     A batch may hold only part of a day, so rows are kept by day and each touched day is assessed on
-    all it has received. A day that late rows cause to fail is withdrawn from both layers.
+    all it has received. A day that late rows cause to fail is withdrawn from both layers. A run
+    that works off waiting files rebuilds each day once, at its end; one that keeps watching does so
+    after every batch. A journal of the arrivals that have been built on carries this over a crash.
     """
-    received = AppendTable(raw.spark, f"{state_root}/received", schemas.BRONZE)
+    received = Layer(raw.spark, f"{state_root}/received", schemas.BRONZE)
+    built_on = Journal(raw.spark, f"{state_root}/built-on")
+
+    def rebuild(among: Iterable[date] | None = None) -> None:
+        newest = {edition.day: edition for edition in received.editions(among)}
+        done = built_on.editions(newest)
+        if days := [day for day, edition in newest.items() if edition not in done.get(day, ())]:
+            cleaned = days_in_state(clean(received, silver, days), DONE)
+            counted = days_in_state(count(silver, gold, cleaned), DONE)
+            gold.withdraw(set(days) - set(counted))
+            silver.withdraw(set(days) - set(cleaned))
+            built_on.record(newest[day] for day in days)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        received.append(batch, batch_id)
-        days = received.days_of(batch_id)
-        cleaned = days_in_state(clean(received, silver, days), DONE)
-        counted = days_in_state(count(silver, gold, cleaned), DONE)
-        gold.withdraw(set(days) - set(counted))
-        silver.withdraw(set(days) - set(cleaned))
+        editions = received.append(batch, _origin(batch_id))
+        if raw.interval:
+            rebuild(edition.day for edition in editions)
 
+    if raw.interval:
+        rebuild()
     raw.process(raw.read(schemas.BRONZE), f"{state_root}/checkpoint", handle)
+    rebuild()
     return gold.read()
 
 
@@ -75,19 +90,24 @@ def clean_arriving_rows(raw: Arrivals, root: str, state_root: str) -> DataFrame:
 
     A copy must be dropped however late it comes, so stream state could never expire. Instead each
     stored row carries the fingerprint of its raw form, and a batch is checked against the
-    fingerprints of just the days that it touches.
+    fingerprints of just the days that it touches, which also makes a replayed batch harmless.
     """
-    table = AppendTable(raw.spark, root, _FINGERPRINTED, LOCATION)
+    table = Layer(raw.spark, root, _FINGERPRINTED, LOCATION, gather=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(snapshot_dates(batch) if batch_id else [], before_batch=batch_id)
-        table.append(batch.distinct().join(stored, [DAY, "raw_fingerprint"], "left_anti"), batch_id)
+        stored = table.read(table.days(snapshot_dates(batch)))
+        with cached(batch.distinct().join(stored, [DAY, "raw_fingerprint"], "left_anti")) as unseen:
+            table.append(unseen)
 
     fingerprinted = identified(raw.read(schemas.BRONZE)).withColumn("raw_fingerprint", wide_fingerprint(RAW_FIELDS))
     raw.process(conform(fingerprinted), f"{state_root}/checkpoint", handle)
     return table.read().drop("raw_fingerprint")
 
 
+def _origin(batch_id: int) -> str:
+    return f"batch-{batch_id}"
+
+
 def _progress(feeds: DataFrame) -> DataFrame:
     is_complete = F.col("outcome") == COMPLETE
     return feeds.groupBy(DAY).agg(

@@ -1,18 +1,21 @@
 """Streams that follow each brewery across days. Each keeps its tables and checkpoint under `root`."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DateType, LongType, StringType
 
 from layerlake import schemas
 from layerlake.breweries import identified, with_location
-from layerlake.schemas import DATED, DAY, GROUP, schema_of
-from layerlake.session import cached
+from layerlake.schemas import DAY, GROUP, schema_of
 from layerlake.sources.upserts import UpsertTable
 from layerlake.streaming.arrivals import Arrivals
 
 _GROUP = schema_of(**dict.fromkeys(GROUP, StringType()))
-_MEMBERS = schema_of(_GROUP, DATED, id=StringType())
 _COUNTS = schema_of(_GROUP, brewery_count=LongType())
 _REGISTER = schema_of(
     id=StringType(), first_seen=DateType(), last_seen=DateType(), days_seen=LongType(), first_name=StringType()
@@ -43,34 +46,48 @@ def track_listings(raw: Arrivals, root: str) -> DataFrame:
 def track_current_counts(raw: Arrivals, root: str) -> DataFrame:
     """Keep counts by type and location in which each id is placed by its newest day; return them.
 
-    A table of memberships records the groups of each id. A batch revises the memberships of its
-    own ids only, and adds the resulting gains and losses to the stored counts.
+    The stream's state holds the newest day and the groups of each id. A batch touches the state of
+    its own ids only, and adds the resulting gains and losses to the stored counts.
     """
-    members = UpsertTable(raw.spark, f"{root}/members", _MEMBERS, ("id", *GROUP))
     counts = UpsertTable(raw.spark, f"{root}/counts", _COUNTS, GROUP)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(batch.groupBy("id", *GROUP).agg(F.max(DAY).alias(DAY))) as seen,
-            cached(_revise(members.read(batch_id, matching=seen.select("id")), seen)) as revised,
-        ):
-            members.upsert(revised, batch_id, remove=~F.col("is_member"))
-            gain = (F.count_if("is_member") - F.count_if("was_member")).alias("brewery_count")
-            gains = revised.groupBy(*GROUP).agg(gain).where(F.col("brewery_count") != 0)
-            counts.accumulate(gains, batch_id, {"brewery_count": F.sum}, remove=F.col("brewery_count") == 0)
-
-    sightings = with_location(identified(raw.read(schemas.BRONZE))).select("id", *GROUP, DAY)
-    raw.process(sightings, f"{root}/checkpoint", handle)
+        gains = batch.groupBy("group").agg(F.sum("gain").alias("brewery_count")).where("brewery_count != 0")
+        gains = gains.withColumn("group", F.from_json("group", _GROUP)).select("group.*", "brewery_count")
+        counts.accumulate(gains, batch_id, {"brewery_count": F.sum}, remove=F.col("brewery_count") == 0)
+
+    sightings = with_location(identified(raw.read(schemas.BRONZE))).select(
+        "id", F.unix_date(DAY).alias("day"), F.to_json(F.struct(*GROUP)).alias("group")
+    )
+    raw.process(_membership_changes(sightings), f"{root}/checkpoint", handle)
     return counts.read()
 
 
-def _revise(held: DataFrame, seen: DataFrame) -> DataFrame:
-    """The memberships that an id had (`was_member`) or has once `seen` is taken in (`is_member`)."""
+def _membership_changes(sightings: DataFrame) -> DataFrame:
+    """A `gain` of 1 or -1 for each `group` that an id joins or leaves. Copies collapse ahead of the shuffle."""
+
+    def newest_per_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            newest = pa.table(batch).group_by(["id", "group"], use_threads=False).aggregate([("day", "max")])
+            yield from newest.select(["id", "day_max", "group"]).rename_columns(batch.schema.names).to_batches()
+
+    def revise(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        newest, before = state.getOption or (None, ())
+        now = set(before)
+        for chunk in chunks:
+            for day, group in zip(chunk["day"].tolist(), chunk["group"].tolist()):
+                if newest is None or day > newest:
+                    newest, now = day, set()
+                if day == newest:
+                    now.add(group)
+        state.update((newest, list(now)))
+        if changed := now.symmetric_difference(before):
+            yield pd.DataFrame([(group, 1 if group in now else -1) for group in changed], columns=["group", "gain"])
+
     return (
-        seen.withColumn("was_member", F.lit(False))
-        .unionByName(held.withColumn("was_member", F.lit(True)))
-        .groupBy("id", *GROUP)
-        .agg(F.max(DAY).alias(DAY), F.bool_or("was_member").alias("was_member"))
-        .withColumn("is_member", F.col(DAY) == F.max(DAY).over(Window.partitionBy("id")))
-        .where(F.col("is_member") | F.col("was_member"))
+        sightings.mapInArrow(newest_per_group, "id string, day int, group string")
+        .groupBy("id")
+        .applyInPandasWithState(
+            revise, "group string, gain long", "day int, groups array<string>", "update", GroupStateTimeout.NoTimeout
+        )
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from layerlake.session import settings
+from layerlake.sources.files import literal
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -46,7 +47,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = work_folder(spark, label)
     with settings(spark, _RELEASE_SHUFFLE_FILES):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal(path))
 
 
 def materialize_counting(rows: DataFrame, label: str, condition: str = "true") -> tuple[DataFrame, int]:

@@ -23,6 +23,7 @@ SCHEMAS = DECLARED_SCHEMAS | {
 
 _IDS = ["", " ", "a", "A", "a ", "\uff5e", "\U0001f37a", *[f"b{number}" for number in range(33)]]
 _REGIONS = [None, "", "01", "1", "x/y=z: 50%", " Kör  x", "ko\u0308r x"]
+_REGIONS += ["r" * 5000, "x._COPYING_", "__HIVE_DEFAULT_PARTITION__"]
 _STREETS = [None, "", " ", "1 Elm", "1 ELM ", *[f"{number} Oak" for number in range(12)]]
 _CHOICES = {
     "name": [None, "", "  ", "\t", "Hop", "hops ", "Höps", "Shop\U0001f37a", 'The "Hop"\nHouse', "x" * 3000],
@@ -34,7 +35,7 @@ _CHOICES = {
     "state_province": _REGIONS,
     "region": _REGIONS,
     "postal_code": [None, " ", "007", "007", "007 "],
-    "country": [None, "", "Lo", "Lo", "Lo", "lo"],
+    "country": [None, "", "Lo", "Lo", "Lo", "lo", "霧" * 300],
     "phone": [None, "n/a", "000-000-0000", "123456", *[f"(555) 01{number:02}" for number in range(90)]],
     "website_url": [None, "", " HTTP://WWW.A.example/x", "https://a.example:8", "www.www.b.example?q", "http://host"],
     "state": _REGIONS,
@@ -105,6 +106,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             *load(11, 4),
         ],
         "feed_pages": _responses(chance),
+        "listing_reviews": [
+            {
+                "review_id": number,
+                "reviewed_at": datetime(2025, 2, 1 + number % 3),
+                "decision": chance.choice([None, "", "same", "different", "unsure", "Same"]),
+                **{name: chance.choice([None, "unlisted", *_IDS[:12]]) for name in ("id_a", "id_b")},
+            }
+            for number in range(80)
+        ],
         "known_types": [{"brewery_type": name} for name in ("micro", "brewpub", "bar")],
         "known_regions": [
             {"country": "Lo", "region": "01", **dict(zip(_BOUNDS, (10.0, 12.0, 45.0, 46.0)))},

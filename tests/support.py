@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -53,6 +54,11 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def failing(rows: DataFrame, id: str) -> DataFrame:
+    """`rows`, except that computing the name of the row with the given id raises an error."""
+    return rows.repartition(2).withColumn("name", F.when(F.col("id") == id, F.raise_error("lost on purpose")).cast("string"))
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan after the query has run."""
     rows.collect()
@@ -70,7 +76,11 @@ def run_sql(sql: str, folder: Path) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, name: str, folder: Path) -> None:
     """Check that `result` has the columns, types and rows that the SQL of the query `name` gives."""
-    actual, expected = result.toArrow(), run_sql(expected_sql(name), folder)
+    assert_same_table(result, run_sql(expected_sql(name), folder))
+
+
+def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+    actual = result.toArrow()
     assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
     actual_rows, expected_rows = (
         _in_order(zip(*[table[column].to_pylist() for column in result.columns])) for table in (actual, expected)

@@ -73,6 +73,19 @@ def test_maintaining_derived_tables(spark, lake, roots, tmp_path, name):
     assert data_files(tmp_path / "table")
 
 
+def test_importing_auditing_and_maintaining_a_lake(spark, lake, roots, tmp_path, capsys):
+    for on in (1, 9):
+        write_file(tmp_path / "old" / str(day(on)) / "part.parquet", [listing("a")])
+    assert main(["import", "--old", f"{tmp_path}/old", *roots["bronze"]]) == 0
+    assert main(["publish", *roots["all"], "--dates", "2025-01-09", "--database", "from_cli"]) == 0
+    assert values(spark.table("from_cli.brewery_counts"), "brewery_count") == [1]
+    assert main(["versions", *roots["silver"]]) == 0
+    assert main(["maintain", "bronze", "--root", lake.bronze.root, "--retention", "3"]) == 0
+    capsys.readouterr()
+    assert main(["obsolete", "bronze", "--root", lake.bronze.root]) == 0
+    assert capsys.readouterr().out.startswith(lake.bronze.day_path(day(1))) and lake.bronze.days() == [day(9)]
+
+
 def test_checking_the_keys_of_any_table(spark, tmp_path, caplog):
     write_file(tmp_path / "table.parquet", [listing("a", 1), listing("a", 2)])
     assert main(["check-keys", f"{tmp_path}/table.parquet", "--by", "snapshot_date"]) == 0

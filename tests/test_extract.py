@@ -9,12 +9,16 @@ import pytest
 
 from layerlake.operators.pages import feed_summary
 from layerlake.plans.bronze import extract
+from layerlake.plans.open_schema import with_new_fields
 from layerlake.plans.outcomes import DONE, FAILED
+from layerlake.plans.refresh import refresh
 from layerlake.schemas import BRONZE, RESPONSES
 from layerlake.sources.feeds import Crawler, ResponseLog
 from layerlake.sources.http import HttpSource, http_get
 from tests.support import data_files, day, frame, response, values
 
+CRASH = -1
+
 
 @dataclass
 class ScriptedService:
@@ -29,6 +33,8 @@ class ScriptedService:
         earlier = self.requests()[page]
         with self.journal.open("a") as journal:
             journal.write(f"{page}\n")
+        if script[earlier : earlier + 1] == [CRASH]:
+            raise RuntimeError("stopped on purpose")
         if earlier < len(script):
             return script[earlier], None
         return 200, json.dumps([{"id": f"p{page}"}] if page <= self.pages else [])
@@ -105,16 +111,48 @@ def test_the_crawler_finds_the_end_and_retries_only_passing_faults(spark, lake,
     assert service.requests() >= needed and wasted.total() < 3 and all(page > 8 for page in wasted)
 
 
-def test_a_second_crawl_fetches_only_what_failed(spark, lake, tmp_path):
+def test_a_resumed_crawl_fetches_only_what_failed(spark, lake, tmp_path):
     service = ScriptedService(tmp_path / "journal", pages=3, statuses={2: [503, 503]})
     crawler = crawler_for(spark, tmp_path, HttpSource("{page}", max_in_flight=1, retries=1, backoff_s=0, get=service))
     assert extract(crawler, lake.bronze, [day(1)])[0].state == FAILED
     assert service.requests() == {1: 1, 2: 2}
-    assert extract(crawler, lake.bronze, [day(1)])[0].state == DONE
+    assert extract(crawler, lake.bronze, [day(1)], resume=True)[0].state == DONE
     assert service.requests() == {1: 1, 2: 3, 3: 1, 4: 1}
     assert values(lake.bronze.read(), "id") == ["p1", "p2", "p3"]
 
 
+def test_a_rerun_on_the_same_store_asks_the_service_again(spark, lake, tmp_path):
+    for pages in (3, 1):
+        service = ScriptedService(tmp_path / f"journal-{pages}", pages, statuses={})
+        extract(crawler_for(spark, tmp_path, HttpSource("{page}", max_in_flight=1, get=service)), lake.bronze, [day(1)])
+        assert service.requests() == dict.fromkeys(range(1, pages + 2), 1)
+    assert values(lake.bronze.read(), "id") == ["p1"]
+
+
+def test_a_stop_repeats_only_the_unfinished_group_of_pages(spark, lake, tmp_path):
+    service = ScriptedService(tmp_path / "journal", pages=120, statuses={100: [CRASH]})
+    feeds = frame(spark, [response(1, None)], RESPONSES)
+    crawler = Crawler(HttpSource("{page}", max_in_flight=1, get=service), feeds, f"{tmp_path}/store")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        extract(crawler, lake.bronze, [day(1)])
+    extract(crawler, lake.bronze, [day(1)], resume=True)
+    assert lake.bronze.read().count() == 120
+    assert sum(times - 1 for times in service.requests().values()) <= crawler.pages_per_commit == 32
+
+
+def test_many_feeds_are_crawled_in_cohorts(spark, tmp_path):
+    source = log_of(spark, *[response(page, ["a"] * (2 - page), feed=feed) for feed in range(9) for page in (1, 2)])
+    crawler = Crawler(source, source.log, str(tmp_path), first_wave=2, pages_per_commit=8)
+    assert values(feed_summary(crawler.responses([day(1)])), "outcome", "record_count") == [("complete", 1)] * 9
+
+
+def test_new_fields_reach_bronze_on_request(spark, lake):
+    feed = log_of(spark, response(1, [{"id": "a", "taps": 12}]), response(2, []))
+    refresh(feed, lake, [day(1)], keep_new_fields=True)
+    assert values(with_new_fields(lake.bronze).read(), "new_fields") == [{"taps": "12"}]
+    assert lake.bronze.read().schema == BRONZE and values(lake.gold.read(), "brewery_count") == [1]
+
+
 def test_a_feed_that_never_answers_is_missing_its_first_page(spark, tmp_path):
     crawler = crawler_for(spark, tmp_path, log_of(spark, response(50, ["a"])))
     assert values(feed_summary(crawler.responses([day(1)]))) == [(day(1), 1, "missing_page", 1, 0, 0)]

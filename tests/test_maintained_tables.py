@@ -1,13 +1,12 @@
 """Tables that are kept up to date day by day must end up as if they had been built in one go."""
 
-from pathlib import Path
-
 import pytest
 
 from layerlake.plans import directory
 from layerlake.plans.mirror import LocationMirror
 from layerlake.plans.open_schema import decode_all_fields, open_schema_layer
 from layerlake.schemas import RESPONSES, SILVER
+from layerlake.sources.journal import REPLACE
 from layerlake.sources.tables import read_table
 from tests.awkward import awkward_tables, write_tables
 from tests.support import assert_matches_sql, data_files, day, frame, listing, response, values
@@ -23,9 +22,9 @@ from tests.support import assert_matches_sql, data_files, day, frame, listing, r
 def test_merging_day_by_day_with_stops_and_repeats(spark, tmp_path, name, open_table, merge):
     folder = write_tables(tmp_path / "tables", awkward_tables(seed=2))
     raw, table = read_table(spark, str(folder), "bronze_breweries"), open_table(spark, str(tmp_path / "table"))
-    for numbers in ([6], [7], [7], [8, 11], [6, 12], [13]):
+    for numbers in ([6], [7], [7], [8, 11], [6, 12]):
         merge(raw, table, [day(number) for number in numbers])
-    Path(table.day_path(day(13)), "_SUCCESS").unlink()
+    table.stage(table.read([day(6)]), [day(13)], REPLACE)
     merge(raw, table, [day(13), day(14)])
     files = data_files(table.root)
     merge(raw, table, [day(14)])
@@ -45,7 +44,7 @@ def test_the_mirror_touches_only_changed_locations(spark, tmp_path):
         mirror = LocationMirror(spark, str(tmp_path))
         mirror.apply(frame(spark, rows, SILVER), [day(1), day(on)])
         assert values(mirror.read(), "id", "region") == sorted(content)
-        kept_files.append(data_files(Path(mirror.path, "country=Lo", "region=kept")))
+        kept_files.append(set(tmp_path.rglob("region=kept/*.parquet")))
     mirror.apply(frame(spark, rows, SILVER), [day(2), day(4)])
 
     assert kept_files[0] == kept_files[1] == kept_files[2] != set()

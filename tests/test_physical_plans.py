@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from layerlake.operators.joins import lookup
+from layerlake.operators.joins import lookup, split_by_keys
+from layerlake.plans.gates import check_days
 from layerlake.queries import cleaning, extraction, history, marts, quality, storage
 from layerlake.session import settings
-from tests.support import final_plan
+from tests.support import day, final_plan, frame, listing, values
 
 
 @pytest.fixture
@@ -60,6 +61,28 @@ def test_bodies_are_parsed_once_and_in_the_jvm(plan_of, query):
     assert plan.count("from_json") == 1 and "Python" not in plan
 
 
+def first_branch(plan: str) -> str:
+    """The part of a plan from its root down to the first scan."""
+    return plan.partition("FileScan")[0]
+
+
+def test_pages_logged_once_go_from_scan_to_parser_unshuffled(plan_of):
+    branch = first_branch(plan_of(extraction.json_page_flatten))
+    assert "from_json" in branch and "LeftAnti" in branch and "Exchange" not in branch
+
+
+def test_ids_seen_once_skip_the_removal_of_copies(spark, lake):
+    lake.bronze.write(frame(spark, [listing("a"), listing("b"), listing("b")]))
+    rows = check_days(lake.bronze, [day(1)], allow_copies=True).rows
+    assert values(rows, "id") == ["a", "b"]
+    assert "LeftAnti" in first_branch(final_plan(rows)) and "Exchange" not in first_branch(final_plan(rows))
+
+
+def test_a_saturated_key_filter_loses_no_row(spark):
+    maybe, others = split_by_keys(spark.range(100), spark.range(3), hash_bits=3)
+    assert {0, 1, 2} < set(values(maybe, "id")) and values(maybe.union(others), "id") == list(range(100))
+
+
 def test_top_cities_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(marts.top_cities))
 

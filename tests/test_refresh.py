@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from layerlake import schemas
 from layerlake.plans.backfill import apply_reloads, counts_with_origin
-from layerlake.plans.catalog import define_counts_view, register_layers, sync_catalog
+from layerlake.plans.catalog import define_counts_view, register_files, register_layers, sync_catalog
 from layerlake.plans.lake import BRONZE, SILVER
 from layerlake.plans.outcomes import RunLog
 from layerlake.plans.refresh import ResumableRefresh, publish, refresh, run_status
@@ -35,6 +36,9 @@ class ChangingFeed:
 
     answers: list
 
+    def forget(self, days):
+        """Nothing is kept."""
+
     def responses(self, days):
         answer = self.answers.pop(0)
         if isinstance(answer, Exception):
@@ -82,7 +86,7 @@ def test_a_restart_keeps_finished_layers_and_rebuilds_a_half_written_one(spark,
 
     new_run().start(DAYS, through=BRONZE)
     bronze_files = data_files(lake.bronze.root)
-    leftover = Path(lake.silver.day_path(day(1)), "country=Lo", "region=A", "part-0.parquet")
+    leftover = Path(lake.silver.day_path(day(1)), "edition=1", "country=Lo", "region=A", "part-0.parquet")
     write_file(leftover, [listing("half-written")])
     assert values(run_status(lake, log, [day(1)]), "layer", "state") == [
         ("bronze", "done"),
@@ -173,3 +177,23 @@ def test_catalog_tables_follow_added_and_vanished_folders(spark, lake):
     sync_catalog(lake, "test_lake")
     assert values(spark.table("test_lake.silver"), "snapshot_date", "region") == [(day(1), "01"), (day(2), "1")]
     assert spark.table("test_lake.gold").count() == 2
+
+
+def test_a_stored_view_shows_each_publication_to_other_sessions(spark, lake):
+    served, reader = sync_catalog(lake, "served_lake"), spark.newSession()
+    regions = ["${x} 'q' \\", "r" * 5000]
+    assert reader.table("served_lake.brewery_counts").collect() == []
+    for on, region in ((1, "gone"), (2, regions[1]), (1, regions[0])):
+        publish(served, served.bronze.write(frame(spark, [listing("a", on, state=region)])))
+        assert values(reader.table("served_lake.brewery_counts")) == values(lake.gold.read())
+    (superseded,) = Path(lake.silver.root).rglob("region=gone/*.parquet")
+    superseded.write_text("corrupted on purpose for the test")
+    assert values(reader.table("served_lake.silver"), "region") == regions
+
+
+def test_a_view_over_plain_files_sees_new_ones(spark, tmp_path):
+    write_file(tmp_path / "[x]" / "1.parquet", [listing("a")], schemas.SILVER)
+    register_files(spark, f"{tmp_path}/[x]", "plain_files")
+    assert values(define_counts_view(spark, "plain_files", "plain_counts"), "brewery_count") == [1]
+    write_file(tmp_path / "[x]" / "2.parquet", [listing("b")], schemas.SILVER)
+    assert values(spark.table("plain_counts"), "brewery_count") == [2]

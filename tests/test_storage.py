@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,14 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from layerlake.plans.catalog import sync_catalog
 from layerlake.plans.lake import silver_layer
+from layerlake.plans.outcomes import Outcome, RunLog
 from layerlake.schemas import BRONZE, SILVER, schema_of
 from layerlake.session import local_frame, settings
-from layerlake.sources.appends import AppendTable
+from layerlake.sources.journal import REPLACE
 from layerlake.sources.layers import MissingDayError
 from layerlake.sources.upserts import UpsertTable
 from layerlake.workspace import work_folder
-from tests.support import data_files, day, final_plan, frame, listing, values
+from tests.support import data_files, day, failing, final_plan, frame, listing, values
+
+UNFIT_NAMES = ["", "\0", "%" * 80, "%" * 81, "__HIVE_DEFAULT_PARTITION__", "r" * 5000, "sha256~", "x._COPYING_", "霧" * 99]
 
 
 def located(spark, *rows: tuple[int, str | None]):
@@ -20,11 +25,12 @@ def located(spark, *rows: tuple[int, str | None]):
     return frame(spark, listings, SILVER)
 
 
-@pytest.mark.parametrize("regions", [[None, " A", "50%", "Kärnten", "x/y=z", "霧"], ["01", "1"], [None]])
+@pytest.mark.parametrize("regions", [[None, " A", "50%", "Kärnten", "x/y=z", "霧"], ["01", "1"], [None], UNFIT_NAMES])
 def test_folder_values_come_back_as_the_same_text(spark, lake, regions):
     lake.silver.write(located(spark, *[(1, region) for region in regions]))
     assert lake.silver.read().schema == SILVER
     assert values(lake.silver.read(), "region") == regions
+    assert values(lake.silver.read_folder("Lo", regions[-1]), "region") == regions[-1:]
 
 
 def test_rewriting_days_drops_their_vanished_locations_and_nothing_else(spark, lake):
@@ -38,16 +44,16 @@ def test_rewriting_days_drops_their_vanished_locations_and_nothing_else(spark, l
 
 
 def test_unpartitioned_days_are_replaced_emptied_and_repaired_together(spark, lake):
-    lake.bronze.write(frame(spark, [listing("old", on) for on in (1, 2, 3, 4)]))
-    Path(lake.bronze.day_path(day(3)), "_SUCCESS").unlink()
+    lake.bronze.write(frame(spark, [listing("old", on) for on in (1, 2, 4)]))
+    lake.bronze.stage(frame(spark, [listing("half-written", 3)]), [day(3)], REPLACE)
     lake.bronze.write(frame(spark, [listing("new", 1), listing("new", 5)]), [day(n) for n in (1, 2, 3, 5)])
     assert lake.bronze.days() == [day(n) for n in range(1, 6)]
     assert values(lake.bronze.read(), "snapshot_date", "id") == [(day(1), "new"), (day(4), "old"), (day(5), "new")]
 
 
 def test_absent_and_half_written_days_cannot_be_read(spark, lake):
-    lake.bronze.write(frame(spark, [listing("a", 1), listing("b", 2)]))
-    Path(lake.bronze.day_path(day(2)), "_SUCCESS").unlink()
+    lake.bronze.write(frame(spark, [listing("a", 1)]))
+    lake.bronze.stage(frame(spark, [listing("b", 1), listing("b", 2)]), [day(1), day(2)], REPLACE)
     assert values(lake.bronze.read(), "id") == ["a"]
     for unreadable in (day(2), day(3)):
         with pytest.raises(MissingDayError, match=str(unreadable)):
@@ -56,29 +62,47 @@ def test_absent_and_half_written_days_cannot_be_read(spark, lake):
 
 def test_reading_a_day_or_a_location_opens_no_other_files(spark, lake):
     lake.silver.write(located(spark, (1, "01"), (1, "1"), (2, "01"), (2, None)))
-    (other_location,) = data_files(Path(lake.silver.day_path(day(1)), "country=Lo", "region=1"))
+    (other_location,) = Path(lake.silver.day_path(day(1))).glob("*/country=Lo/region=1/*.parquet")
     other_location.write_text("corrupted on purpose for the test")
     assert values(lake.silver.read([day(2)]), "id") == ["2", "3"]
     assert values(lake.silver.read_folder("Lo", "01"), "id") == ["0", "2"]
     assert values(lake.silver.read_folder("Lo", None), "id") == ["3"]
+    assert values(lake.silver.read().where("region = '01'"), "id") == ["0", "2"]
     assert "PartitionFilters: [(country" in final_plan(lake.silver.read_folder("Lo", "01"))
 
 
 def test_a_withdrawn_day_is_hidden_from_all_readers_but_kept(spark, lake):
     lake.bronze.write(frame(spark, [listing("a", 1), listing("b", 2)]))
     files_before = len(data_files(lake.bronze.root))
-    lake.bronze.withdraw([day(1), day(9)])
-    assert values(lake.bronze.read(), "id") == values(spark.read.parquet(lake.bronze.root), "id") == ["b"]
+    sync_catalog(lake, "withdrawals").bronze.withdraw([day(1), day(9)])
+    assert values(lake.bronze.read(), "id") == values(spark.table("withdrawals.bronze"), "id") == ["b"]
     assert len(data_files(lake.bronze.root)) == files_before
 
 
-def test_a_small_location_gets_one_file_and_a_hot_one_is_split(spark, lake):
+@pytest.mark.parametrize("days", [[1], [1, 2]])
+def test_a_rewrite_that_raises_leaves_the_old_days_readable(spark, lake, days):
+    lake.silver.write(located(spark, (1, "old"), (2, "old")))
+    with pytest.raises(Exception, match="lost on purpose"):
+        lake.silver.write(failing(located(spark, (1, "new"), (1, "new"), (2, "new")), "1"), map(day, days))
+    assert values(lake.silver.read(), "region") == ["old", "old"]
+
+
+def test_a_root_may_contain_glob_characters(spark, tmp_path):
+    silver_layer(spark, f"{tmp_path}/lakee").write(located(spark, (3, "decoy")))
+    silver = silver_layer(spark, f"{tmp_path}/lake[eu]{{,x}}*")
+    assert silver.write(located(spark, (1, "A"), (2, "B"))) == silver.days() == [day(1), day(2)]
+    assert values(silver.read(), "region") == ["A", "B"]
+
+
+@pytest.mark.parametrize("partitions", ["5", "199"], ids=["sharing partitions", "apart"])
+def test_a_small_location_gets_one_file_and_a_hot_one_is_split(spark, lake, partitions):
     region = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 29).cast("string"))
     rows = spark.range(30_000, numPartitions=8).where((F.col("id") % 3 == 0) | (F.col("id") % 100 == 1))
     rows = rows.select(F.lit(day(1)).alias("snapshot_date"), F.uuid().alias("id"), region.alias("region"))
-    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.shuffle.partitions": "199"}
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.shuffle.partitions": partitions}
     with settings(spark, small_tasks):
-        lake.silver.write(frame(spark, [], SILVER).unionByName(rows, allowMissingColumns=True))
+        silver = replace(lake.silver, rows_per_file=1000)
+        silver.write(frame(spark, [], SILVER).unionByName(rows, allowMissingColumns=True))
     folders = [file.parent.name for file in data_files(lake.silver.root)]
     assert folders.count("region=hot") > 2
     assert len(folders) - folders.count("region=hot") == 29
@@ -99,14 +123,22 @@ def test_writes_do_not_depend_on_the_sessions_overwrite_mode(spark, lake):
     assert values(lake.silver.read(), "region") == ["B"]
 
 
-def test_a_replayed_append_does_not_double_rows(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), BRONZE)
-    table.append(frame(spark, [listing("a", 1), listing("a", 2)]), 0)
+def test_a_replayed_append_does_not_double_rows(spark, lake):
+    first = lake.bronze.append(frame(spark, [listing("a", 1), listing("a", 2)]), "batch 0")
     for _ in range(2):
-        table.append(frame(spark, [listing("b", 2)]), 1)
-    assert values(table.read([day(2)]), "id") == ["a", "b"]
-    assert values(table.read(before_batch=1), "id") == ["a", "a"]
-    assert table.days_of(1) == [day(2)]
+        second = lake.bronze.append(frame(spark, [listing("b", 2)]), "batch 1")
+    assert values(lake.bronze.read([day(2)]), "id") == ["a", "b"]
+    assert values(lake.bronze.read_editions(first), "id") == ["a", "a"]
+    assert [edition.day for edition in second] == [day(2)]
+
+
+def test_tables_do_not_depend_on_hadoops_success_marks(spark, lake, tmp_path):
+    upserts, log = UpsertTable(spark, f"{tmp_path}/upserts", BRONZE, ("id",)), RunLog(spark, f"{tmp_path}/log")
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        lake.bronze.write(frame(spark, [listing("a")]))
+        upserts.upsert(lake.bronze.read(), 0)
+        log.record([Outcome(day(1), "bronze", "done")])
+    assert values(upserts.read(), "id") == ["a"] and list(log.latest([day(1)])) == [(day(1), "bronze")]
 
 
 def test_upserts_survive_replays_and_compaction(spark, tmp_path):
@@ -118,7 +150,7 @@ def test_upserts_survive_replays_and_compaction(spark, tmp_path):
         for _ in range(2):
             table.accumulate(local_frame(spark, batch.items(), schema), batch_id, {"total": F.sum}, F.col("total") == 0)
         assert dict(table.read().collect()) == state
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
+    assert {Path(file).parents[1].name for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
 
 
 def test_work_folders_lie_in_the_shared_folder(spark):

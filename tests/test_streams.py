@@ -80,6 +80,19 @@ def test_late_rows_withdraw_their_day_and_leave_the_others_alone(spark, tmp_path
     assert all(file.exists() for file in untouched)
 
 
+def test_a_day_that_arrives_in_many_batches_is_rebuilt_once_also_across_a_crash(spark, tmp_path, monkeypatch):
+    inbox, root = tmp_path / "inbox", str(tmp_path / "job")
+    for number in range(20):
+        write_file(inbox / f"{number}.parquet", [listing(str(number))])
+    arrivals = Arrivals(spark, str(inbox), max_files_per_batch=1)
+    with monkeypatch.context() as crashing, pytest.raises(ZeroDivisionError):
+        crashing.setattr(layers, "clean", lambda *_: 1 / 0)
+        refresh(arrivals, root)
+    for _ in range(2):
+        assert values(refresh(arrivals, root), "brewery_count") == [20]
+    assert len(Lake.under(spark, root).silver.journal.editions()[day(1)]) == 1
+
+
 def test_a_raw_day_is_published_replaced_and_withdrawn_as_responses_come(spark, tmp_path):
     inbox, root = tmp_path / "inbox", str(tmp_path / "job")
     steps = [
