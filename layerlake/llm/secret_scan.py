@@ -104,7 +104,8 @@ class BlobLedger:
         finished = sorted(files.finished_folder_values(self.spark, self.root, "entry"))
         if not finished:
             return local_frame(self.spark, [], _ENTRY)
-        return self.spark.read.schema(_ENTRY).parquet(*[f"{self.root}/entry={entry}" for entry in finished])
+        folders = [files.literal(f"{self.root}/entry={entry}") for entry in finished]
+        return self.spark.read.schema(_ENTRY).parquet(*folders)
 
     def _versions(self) -> Column:
         return F.lit([rule.version for rule in self.rules])
