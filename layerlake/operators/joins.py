@@ -42,7 +42,9 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], heavy: D
     slices = F.coalesce("slices", F.lit(1))
     dealt = left.withColumn("slice", F.pmod(F.xxhash64(*left.columns), slices))
     visitors = right.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    dealt, visitors = (spread(side.withColumn("_seat", F.struct(*keys, "slice")), "_seat") for side in (dealt, visitors))
+    # Both sides need the very same type, or Spark would cast the key and shuffle them again by their size.
+    seat = F.struct(*keys, "slice").cast(dealt.select(*keys, "slice").schema.toNullable())
+    dealt, visitors = (spread(side.withColumn("_seat", seat), "_seat") for side in (dealt, visitors))
     return dealt.join(visitors.drop(*keys).hint("merge"), "_seat").drop("_seat", "slice", "slices")
 
 
