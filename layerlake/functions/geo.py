@@ -22,11 +22,11 @@ def is_located(longitude: str = "longitude", latitude: str = "latitude") -> Colu
 def spot_keys(degrees: float = 0.001) -> list[Column]:
     """Four keys of which positions within `degrees` in both coordinates, by default about 100 m, share one or more."""
 
-    def key(east: int, north: int) -> Column:
-        cell = [F.floor((F.col(axis) / degrees + shift) / 2) for axis, shift in (("longitude", east), ("latitude", north))]
-        return F.when(is_located(), F.concat_ws(" ", F.lit(f"spot {east} {north}"), *cell))
+    def key(shifts: tuple[int, int]) -> Column:
+        cell = [F.floor((F.col(axis) / degrees + shift) / 2) for axis, shift in zip(("longitude", "latitude"), shifts)]
+        return F.when(is_located(), F.concat_ws(" ", F.lit(f"spot{shifts}"), *cell))
 
-    return [key(*shifts) for shifts in product((0, 1), repeat=2)]
+    return list(map(key, product((0, 1), repeat=2)))
 
 
 def cartesian(longitude: str = "longitude", latitude: str = "latitude") -> dict[str, Column]:

@@ -87,9 +87,8 @@ class RadiusSearch:
         visits = visits.withColumn("cell", cell_number(F.col("cell")))
         sides = [rows.select(*key, F.lit(rows is housed).alias("is_target")) for rows in (housed, visits)]
         n_targets, n_visits = F.count_if("is_target"), F.count_if(~F.col("is_target"))
-        loads = DataFrame.union(*sides).groupBy(*key).agg(
-            (n_targets > self.crowd).alias("is_crowded"), F.ceil(n_targets / self.slice_pairs * n_visits).alias("slices")
-        )
+        is_crowded, slices = n_targets > self.crowd, F.ceil(n_targets / self.slice_pairs * n_visits)
+        loads = DataFrame.union(*sides).groupBy(*key).agg(is_crowded.alias("is_crowded"), slices.alias("slices"))
         busy, any_busy = materialize_counting(loads.where("is_crowded OR slices > 1"), "busy-cells")
         if not any_busy:
             return visits.join(housed.withColumnsRenamed(AS_TARGET), key), None

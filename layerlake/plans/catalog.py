@@ -3,6 +3,8 @@
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
+from datetime import date
+from itertools import starmap
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +66,7 @@ class ServedLayer(Layer):
         super().publish(editions)
         self.catch_up({edition.day for edition in editions})
 
-    def catch_up(self, days: set | None = None) -> None:
+    def catch_up(self, days: set[date] | None = None) -> None:
         """Register whatever has been published for all days, or the given ones, and is not in the catalog yet."""
         registered = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._table('_journal')}").collect()}
         behind = [known for known in self.journal.editions(days).values() if known[-1].folder not in registered]
@@ -75,11 +77,13 @@ class ServedLayer(Layer):
             states.append((state, f"{journal_root}/{known[-1].folder}"))
             for edition, names in self.folders(in_force(known)):
                 values = {column: unquote(files.value_of(name)) for column, name in zip(self.folder_columns, names)}
-                folders.append((state | values | {"written_as": str(edition.number)}, "/".join([root, edition.folder, *names])))
+                values["written_as"] = str(edition.number)
+                folders.append((state | values, "/".join([root, edition.folder, *names])))
         _add_partitions(self.spark, self._table("_files"), folders)
         _add_partitions(self.spark, self._table("_journal"), states)
 
-    def _define(self) -> None:
+    def define(self) -> None:
+        """Create the two tables and the view unless they exist."""
         stored, journal = self._table("_files"), self._table("_journal")
         partitions = ", ".join([DAY, EDITION, *self.folder_columns, "written_as"])
         self.spark.sql(
@@ -109,7 +113,7 @@ def serve_layer(layer: Layer, database: str, name: str) -> ServedLayer:
     """Create or update the stored view `database.name` over a layer. Writes to the result keep it current."""
     shape = {setting.name: getattr(layer, setting.name) for setting in fields(Layer)}
     served = ServedLayer(**shape, database=database, name=name)
-    served._define()
+    served.define()
     served.catch_up()
     return served
 
@@ -146,7 +150,8 @@ def register_layers(lake: Lake, prefix: str = "lake") -> dict[str, str]:
 
 def register_files(spark: SparkSession, path: str, name: str) -> None:
     """Expose plain Parquet files to this session's SQL. Every query lists them anew, so it sees the latest."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS SELECT * FROM parquet.{_quoted(files.literal(path))}")
+    source = _quoted("parquet", files.literal(path))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS SELECT * FROM {source}")
 
 
 def define_counts_view(spark: SparkSession, cleaned_table: str, view: str) -> DataFrame:
@@ -163,12 +168,13 @@ def layer_inventory(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
 
 
 def _add_partitions(spark: SparkSession, table: str, partitions: Sequence[tuple[Mapping[str, str], str]]) -> None:
-    clauses = [
-        f"PARTITION ({', '.join(f'{name} = {_text(value)}' for name, value in values.items())}) LOCATION {_text(folder)}"
-        for values, folder in partitions
-    ]
-    for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses[start : start + _PARTITIONS_PER_STATEMENT])}")
+    def clause(values: Mapping[str, str], folder: str) -> str:
+        key = ", ".join(f"{name} = {_text(value)}" for name, value in values.items())
+        return f"PARTITION ({key}) LOCATION {_text(folder)}"
+
+    for start in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
+        clauses = starmap(clause, partitions[start : start + _PARTITIONS_PER_STATEMENT])
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses)}")
 
 
 def _quoted(*names: str) -> str:

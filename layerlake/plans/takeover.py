@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerlake.schemas import DAY, RAW_RECORD
@@ -39,7 +39,7 @@ def import_dated_folders(old_root: str, bronze: Layer) -> list[ImportedDay]:
     with settings(spark, {"spark.sql.caseSensitive": "true"}):
         for start in range(0, len(days), _DAYS_PER_WRITE):
             turn = days[start : start + _DAYS_PER_WRITE]
-            tables = [spark.read.option("mergeSchema", True).parquet(files.literal(f"{old_root}/{day}")) for day in turn]
+            tables = [spark.read.parquet(files.literal(f"{old_root}/{day}"), mergeSchema=True) for day in turn]
             reports += map(_report, tables, turn)
             bronze.write(reduce(DataFrame.union, map(_declared, tables, turn)), turn, origin="import")
     return reports
@@ -66,7 +66,7 @@ def _report(old: DataFrame, day: date) -> ImportedDay:
 
 
 def _declared(old: DataFrame, day: date) -> DataFrame:
-    def column(name: str):
+    def column(name: str) -> Column:
         kind = RAW_RECORD[name].dataType
         if name not in old.columns:
             return F.lit(None).cast(kind)

@@ -5,7 +5,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, TimestampNTZType
 
@@ -32,7 +32,9 @@ def publish_loads(originals: DataFrame, reloads: DataFrame, silver: Layer) -> It
         yield publish_load(rows.drop("loaded_at"), silver, [day], loaded_at)
 
 
-def publish_load(raw: DataFrame, silver: Layer, days: Sequence[date], loaded_at: datetime | None = None) -> list[Outcome]:
+def publish_load(
+    raw: DataFrame, silver: Layer, days: Sequence[date], loaded_at: datetime | None = None
+) -> list[Outcome]:
     """Check and clean `days` of `raw` into their next versions. A day that has this load already stays as it is."""
     origin = loaded_at.isoformat() if loaded_at else _ORIGINAL
     known = silver.journal.editions(days)
@@ -55,12 +57,16 @@ def version_changes(silver: Layer) -> DataFrame:
     ]
     versions = local_frame(silver.spark, numbered, _VERSIONS)
     content, now, before = fingerprint(CLEAN_FIELDS), F.col("now"), F.col("before")
+
+    def content_of(versions_ago: int) -> Column:
+        return F.max(F.when(F.col("later") == versions_ago, F.col("content")))
+
     counts = (
         silver.read_editions(list(chain.from_iterable(histories)))
         .join(versions, [DAY, EDITION])
         .select(DAY, "version", "id", content.alias("content"), F.explode(F.lit([0, 1])).alias("later"))
         .groupBy(DAY, (F.col("version") + F.col("later")).alias("version"), "id")
-        .agg(*[F.max(F.when(F.col("later") == n, F.col("content"))).alias(name) for n, name in enumerate(["now", "before"])])
+        .agg(content_of(0).alias("now"), content_of(1).alias("before"))
         .groupBy(DAY, "version")
         .agg(
             F.count(now).alias("row_count"),

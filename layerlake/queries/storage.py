@@ -100,7 +100,7 @@ def versioned_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def lake_maintenance(spark: SparkSession, sf_dir: str, appends: int = 2) -> DataFrame:
-    """Expire the old days of a layer that grew by appends, never its last sound one, and merge the files of the rest."""
+    """Expire a growing layer's old days, never its last sound one, and merge the small files of the rest."""
     silver = silver_layer(spark, work_folder(spark, "silver"))
     cleaned = with_location(read_table(spark, sf_dir, "silver_breweries"))
     for delivery in range(appends):

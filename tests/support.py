@@ -56,7 +56,8 @@ def data_files(folder: Path | str) -> set[Path]:
 
 def failing(rows: DataFrame, id: str) -> DataFrame:
     """`rows`, except that computing the name of the row with the given id raises an error."""
-    return rows.repartition(2).withColumn("name", F.when(F.col("id") == id, F.raise_error("lost on purpose")).cast("string"))
+    name = F.when(F.col("id") == id, F.raise_error("lost on purpose")).cast("string")
+    return rows.repartition(2).withColumn("name", name)
 
 
 def final_plan(rows: DataFrame) -> str:

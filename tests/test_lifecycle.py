@@ -69,7 +69,8 @@ def test_sound_loads_become_versions_once(spark, lake):
     loads += [listing(key, name=name, loaded_at=hours[2]) for key, name in [("kept", None), ("changed", ""), ("x", "")]]
     for _ in range(2):
         turns = publish_loads(originals, frame(spark, loads, RELOADS), lake.silver)
-        assert [[outcome.state for outcome in turn] for turn in turns] == [["done", "failed"], ["failed"], ["done"], ["done"]]
+        states = [[outcome.state for outcome in turn] for turn in turns]
+        assert states == [["done", "failed"], ["failed"], ["done"], ["done"]]
     assert values(version_changes(lake.silver)) == [
         (day(1), 1, None, 3, 3, 0, 0),
         (day(1), 2, hours[2], 3, 1, 1, 1),

@@ -117,7 +117,8 @@ def test_match_scores_beat_the_fixed_rules(spark, data_dir):
 
 
 def test_a_pairs_own_reviews_never_reach_its_score(spark):
-    rows = frame(spark, [listing(f"{side}{n}", name=f"Name {n} {side * 9 * (n % 2)}") for n in range(40) for side in "ab"], SILVER)
+    listings = [listing(f"{side}{n}", name=f"Name {n} {side * 9 * (n % 2)}") for n in range(40) for side in "ab"]
+    rows = frame(spark, listings, SILVER)
     entries = [(f"b{n}", f"a{n}", ["same", "different"][n % 2]) for n in range(1, 40)]
     entries += [("a1", "a1", "same"), ("a1", None, "same"), ("a1", "unlisted", "same"), ("a0", "b0", "unsure")]
     found = []

@@ -17,7 +17,8 @@ from layerlake.sources.upserts import UpsertTable
 from layerlake.workspace import work_folder
 from tests.support import data_files, day, failing, final_plan, frame, listing, values
 
-UNFIT_NAMES = ["", "\0", "%" * 80, "%" * 81, "__HIVE_DEFAULT_PARTITION__", "r" * 5000, "sha256~", "x._COPYING_", "霧" * 99]
+RESERVED_NAMES = ["", "\0", "__HIVE_DEFAULT_PARTITION__", "sha256~", "x._COPYING_"]
+UNFIT_NAMES = sorted([*RESERVED_NAMES, "%" * 80, "%" * 81, "r" * 5000, "霧" * 99])
 
 
 def located(spark, *rows: tuple[int, str | None]):
@@ -99,8 +100,8 @@ def test_a_small_location_gets_one_file_and_a_hot_one_is_split(spark, lake, part
     region = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 29).cast("string"))
     rows = spark.range(30_000, numPartitions=8).where((F.col("id") % 3 == 0) | (F.col("id") % 100 == 1))
     rows = rows.select(F.lit(day(1)).alias("snapshot_date"), F.uuid().alias("id"), region.alias("region"))
-    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.shuffle.partitions": partitions}
-    with settings(spark, small_tasks):
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    with settings(spark, small_tasks | {"spark.sql.shuffle.partitions": partitions}):
         silver = replace(lake.silver, rows_per_file=1000)
         silver.write(frame(spark, [], SILVER).unionByName(rows, allowMissingColumns=True))
     folders = [file.parent.name for file in data_files(lake.silver.root)]
