@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerlake.operators.joins import split_by_keys
+
 DOC_KEY = "doc_key"
 
 # A word is a run of anything but ASCII white space.
@@ -24,6 +26,11 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(document_key(docs[id_col], docs[text_col]).alias(DOC_KEY), docs[text_col].alias("text"))
 
 
+def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join `wanted` to its `keyed_texts`. A key filter keeps the texts of other documents out of the shuffle."""
+    return split_by_keys(texts, wanted.select(DOC_KEY))[0].join(wanted, DOC_KEY)
+
+
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

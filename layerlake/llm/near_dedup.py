@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
 from layerlake.llm.arrays import portions
-from layerlake.llm.documents import DOC_KEY, keyed_texts, take_kept
+from layerlake.llm.documents import DOC_KEY, keyed_texts, take_kept, with_texts
 from layerlake.llm.shingles import band_keys, fast_sketch, hashed_shingles, spanning_links
 from layerlake.operators.components import connected_components
 from layerlake.operators.joins import lookup, spread
@@ -127,7 +127,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _candidate_texts(texts: DataFrame, compared: DataFrame) -> DataFrame:
-    found = texts.join(compared, DOC_KEY).dropDuplicates([DOC_KEY])
+    found = with_texts(compared, texts).dropDuplicates([DOC_KEY])
     return materialize(found.select("node", "text", (F.octet_length("text") + _ROW_WEIGHT).alias("weight")), "texts")
 
 
