@@ -2,8 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType
 
 from layerlake.operators.joins import split_by_keys
+from layerlake.schemas import schema_of
 
 DOC_KEY = "doc_key"
 
@@ -11,19 +13,22 @@ DOC_KEY = "doc_key"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def document_key(doc_id: Column, *content: Column) -> Column:
+def document_key(docs: DataFrame, id_col: str, *content_cols: str) -> Column:
     """A key that is never null and sorts by id, null ids last.
 
-    It includes a fingerprint of the `content`, so rows that share an id but not their content are
-    different documents, while rows that repeat both are one.
+    It includes a fingerprint of the content, so rows that share an id but not their content are
+    different documents, while rows that repeat both are one. Its type is the one that it has after
+    being stored, since a cast in a join would cost a further shuffle.
     """
+    doc_id, content = docs[id_col], [docs[name] for name in content_cols]
     fingerprint = F.xxhash64(*content, *[column.isNull() for column in content])
-    return F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("id"), fingerprint.alias("content"))
+    stored_type = schema_of(lacks_id=BooleanType(), id=docs.select(doc_id).schema[0].dataType, content=LongType())
+    return F.struct(doc_id.isNull(), doc_id, fingerprint).cast(stored_type)
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The `doc_key` and `text` of every row."""
-    return docs.select(document_key(docs[id_col], docs[text_col]).alias(DOC_KEY), docs[text_col].alias("text"))
+    return docs.select(document_key(docs, id_col, text_col).alias(DOC_KEY), docs[text_col].alias("text"))
 
 
 def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -55,4 +60,4 @@ def take_documents(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame
 def take_kept(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One full row for each document that `verdicts` marks as `kept`."""
     wanted = verdicts.where("kept").select(DOC_KEY, F.lit(1).alias("copies"))
-    return take_documents(docs, document_key(docs[id_col], docs[text_col]), wanted)
+    return take_documents(docs, document_key(docs, id_col, text_col), wanted)

@@ -12,7 +12,7 @@ Only built-in Spark functions are used.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerlake.llm.documents import DOC_KEY, keyed_texts
+from layerlake.llm.documents import DOC_KEY, keyed_texts, with_texts
 from layerlake.operators.joins import lookup, spread
 from layerlake.workspace import materialize
 
@@ -96,7 +96,7 @@ def _by_document(places: DataFrame) -> DataFrame:
 
 def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The `line` at each `place`."""
-    wanted = texts.join(materialize(_by_document(places), "suspect-places"), DOC_KEY)
+    wanted = with_texts(materialize(_by_document(places), "suspect-places"), texts)
     lines = wanted.select(DOC_KEY, "numbers", _picked(F.split("text", _BREAK), F.col("numbers")).alias("lines"))
     numbered = lines.select(DOC_KEY, F.inline(F.arrays_zip("numbers", "lines")).alias("number", "line"))
     return materialize(numbered.select(F.struct(DOC_KEY, "number").alias("place"), "line").distinct(), "suspect-lines")

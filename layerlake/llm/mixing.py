@@ -75,9 +75,8 @@ def plan_mix(
     source of its own. A row of size 0, such as null text, is never taken. Repeated rows count each
     time. Among rows of one source and length the seed and the id decide, so reruns agree.
     """
-    text, source = docs[text_col], docs[source_col]
-    key = document_key(docs[id_col], text, source)
-    rows = materialize(docs.select(key.alias(DOC_KEY), source.alias("source"), recipe.size(text).alias("size")), "sizes")
+    sized = docs.select(document_key(docs, id_col, text_col, source_col), docs[source_col], recipe.size(docs[text_col]))
+    rows = materialize(sized.toDF(DOC_KEY, "source", "size"), "sizes")
     histogram = materialize(rows.groupBy("source", "size").agg(F.count("*").alias("documents")), "size-histogram")
     targets = _targets(histogram, recipe)
     quotas = materialize(_quotas(lookup(histogram, targets, ["source"]), recipe.seed), "quotas")
@@ -100,7 +99,7 @@ def mix(
     """The rows of `docs` with all their columns, each as often as `plan_mix` takes it."""
     plan = plan_mix(docs, recipe, id_col=id_col, text_col=text_col, source_col=source_col)
     wanted = plan.groupBy(DOC_KEY).agg(F.sum("copies").alias("copies"))
-    return take_documents(docs, document_key(docs[id_col], docs[text_col], docs[source_col]), wanted)
+    return take_documents(docs, document_key(docs, id_col, text_col, source_col), wanted)
 
 
 def _targets(histogram: DataFrame, recipe: Recipe) -> DataFrame:
