@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
+from layerlake.llm.fanout import repeated
 from layerlake.operators.joins import split_by_keys
 from layerlake.schemas import schema_of
 
@@ -54,7 +55,7 @@ def take_documents(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame
     first = F.row_number().over(Window.partitionBy(DOC_KEY).orderBy(DOC_KEY))
     single = rows.withColumn("nth", first).where("nth = 1")
     chosen = single.join(wanted.where("copies > 0").select(DOC_KEY, "copies"), DOC_KEY)
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return repeated(chosen, F.col("copies"), "copy").select("row.*")
 
 
 def take_kept(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -1,15 +1,14 @@
 """Near-duplicate detection by fast similarity sketches, banding and exact verification.
 
 Documents with equal shingle sets collapse to one node, and nodes that agree in a band of their
-sketches share a bucket. Every two nodes of a bucket end up connected or compared, yet a bucket's
-pairs are never listed:
+sketches share a bucket. No similar pair of a bucket is lost, yet its pairs are never listed:
 
 1. Each node is compared with the first node of its buckets. That connects a group of near copies
    of any size in linear time.
 2. Where a bucket still spans several components, the nodes outside its largest one are compared
    with all the others.
-
-Comparisons run on the full texts, in tiles of bounded size that report spanning links only.
+3. Where those are too many for one block, as when many texts share a long passage, they are first
+   regrouped by their rarest shingles, of which two similar texts provably share one.
 """
 
 from collections.abc import Iterator
@@ -18,25 +17,21 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
-from layerlake.llm.arrays import portions
+from layerlake.llm import tiles
 from layerlake.llm.documents import DOC_KEY, keyed_texts, take_kept, with_texts
-from layerlake.llm.shingles import band_keys, fast_sketch, hashed_shingles, spanning_links
+from layerlake.llm.shingles import band_keys, fast_sketch, hashed_shingles
 from layerlake.operators.components import connected_components
 from layerlake.operators.joins import lookup, spread
-from layerlake.workspace import materialize
+from layerlake.workspace import materialize, materialize_counting
 
 _SKETCHED = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "buckets": pa.list_(pa.int64())})
-_TILE = ("team", "probe_block", "target_block")
-
-# What a document weighs in a block besides its text, in bytes. This bounds the documents per block.
-_ROW_WEIGHT = 4096
 
-# Unsettled buckets beyond this size pool their members by component, so that the many bands of
+# Unsettled buckets from this size on pool their members by component, so that the many buckets of
 # one crowd do not repeat each other's comparisons.
 _POOLED_FROM = 8
 
@@ -60,6 +55,10 @@ class Similarity:
         if not (self.shingle_words >= 1 and 0 < self.threshold <= 1 and 0 < self.bands * self.band_rows <= 1 << 14):
             raise ValueError("Expected shingle_words >= 1, 0 < threshold <= 1 and a sketch of 1 to 16,384 bins.")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
 
 def near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), *, id_col: str = "doc_id", text_col: str = "text"
@@ -69,17 +68,23 @@ def near_duplicates(
     `component_id` is the smallest id that links lead to, and that document alone is kept; a null
     id counts as the largest. A text that is null or has no words is linked with nothing. Rows that
     repeat both id and text are one document, while different texts under one id are separate ones.
+    Texts of any length are compared whole, and an empty table gives an empty result.
     """
     texts = keyed_texts(docs, id_col, text_col)
     sketches = materialize(_sketches(texts, similarity), "sketches")
-    documents = _with_nodes(sketches)
+    documents = materialize(_with_nodes(sketches), "nodes")
     nodes = sketches.join(documents.where("serial != node").select("serial"), "serial", "left_anti")
     members = materialize(_shared_buckets(nodes.select(F.col("serial").alias("node"), "buckets")), "buckets")
     compared = documents.where("serial = node").join(members.select("node").distinct(), "node").select(DOC_KEY, "node")
     candidates = _candidate_texts(texts, materialize(compared, "candidates"))
 
-    first = _components(_verified(_star_teams(members), candidates, similarity))
-    rest = _components(_verified(_unsettled_teams(_relabelled(members, "node", first)), candidates, similarity))
+    def components(teams: DataFrame) -> DataFrame:
+        links = tiles.verified_links(teams, candidates, similarity.shingle_words, similarity.exact_threshold)
+        return connected_components(links)
+
+    first = components(tiles.shaped(_star_teams(members), candidates, similarity.block_bytes))
+    followers = _relabelled(members.where("size > 2 AND node != pivot").select("bucket", "node"), "node", first)
+    rest = components(_remaining_teams(followers, candidates, similarity))
     labelled = _relabelled(_relabelled(documents, "node", first), "label", rest)
     return _verdicts(materialize(labelled.select(DOC_KEY, "n_shingles", "label").distinct(), "components"))
 
@@ -92,31 +97,32 @@ def drop_near_duplicates(
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set as its size, its 128-bit digest and its buckets, under a `serial` that storing makes final."""
+    """Each row's set as its size, its 128-bit digest and its buckets, under a `serial` that storing makes final.
+
+    An empty set has no buckets, and a digest of its document's own so that it equals no other.
+    """
 
     def summary(shingles: np.ndarray) -> dict:
         if not len(shingles):
             return {"n_shingles": 0}
-        sketch = fast_sketch(shingles, similarity.bands * similarity.band_rows)
-        buckets = band_keys(sketch, similarity.bands)
+        buckets = band_keys(fast_sketch(shingles, similarity.bands * similarity.band_rows), similarity.bands)
         return {"n_shingles": len(shingles), "digest": xxh3_128_digest(shingles), "buckets": buckets}
 
     @F.arrow_udf(from_arrow_type(_SKETCHED))
     def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sets = (one for part in portions(batch) for one in hashed_shingles(batch[part], similarity.shingle_words))
-            yield pa.array(list(map(summary, sets)), _SKETCHED)
+            yield pa.array(list(map(summary, hashed_shingles(batch, similarity.shingle_words))), _SKETCHED)
 
     summaries = texts.select(DOC_KEY, sketched("text").alias("set")).select(DOC_KEY, "set.*")
-    own_digest = F.unhex(F.md5(F.to_json(DOC_KEY)))
-    return summaries.withColumns({"digest": F.coalesce("digest", own_digest), "serial": F.monotonically_increasing_id()})
+    digest = F.coalesce("digest", F.unhex(F.md5(F.to_json(DOC_KEY))))
+    return summaries.withColumns({"digest": digest, "serial": F.monotonically_increasing_id()})
 
 
 def _with_nodes(sketches: DataFrame) -> DataFrame:
     """Give each row the `node` of its set: the least serial among the rows with that set."""
     repeated = sketches.groupBy("digest").agg(F.min("serial").alias("node"), F.count("*").alias("times"))
     rows = lookup(sketches.drop("buckets"), repeated.where("times > 1"), ["digest"], "left")
-    return materialize(rows.select(DOC_KEY, "n_shingles", "serial", F.coalesce("node", "serial").alias("node")), "nodes")
+    return rows.select(DOC_KEY, "n_shingles", "serial", F.coalesce("node", "serial").alias("node"))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -128,84 +134,81 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 def _candidate_texts(texts: DataFrame, compared: DataFrame) -> DataFrame:
     found = with_texts(compared, texts).dropDuplicates([DOC_KEY])
-    return materialize(found.select("node", "text", (F.octet_length("text") + _ROW_WEIGHT).alias("weight")), "texts")
+    return materialize(found.select("node", "text", tiles.weight(F.col("text")).alias("weight")), "texts")
 
 
 def _star_teams(members: DataFrame) -> DataFrame:
     """One team per pivot, which probes the other members of all its buckets."""
     pairs = members.select(F.col("pivot").alias("team"), "node").distinct()
-    return pairs.select("team", "node", F.col("node").alias("label"), (F.col("node") == F.col("team")).alias("probes"))
+    return pairs.selectExpr("team", "node", "node AS label", "node = team AS probes")
+
+
+def _remaining_teams(followers: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shaped teams that settle the buckets of `followers`, with the crowded ones regrouped."""
+    teams = _unsettled_teams(followers.withColumn("may_lead", F.lit(True)))
+    teams, in_crowds = materialize_counting(tiles.shaped(teams, candidates, similarity.block_bytes), "rest", "rows > 1")
+    if not in_crowds:
+        return teams
+    crowd = teams.where("rows > 1").select("node", "label").distinct().join(candidates, "node")
+    regrouped = _unsettled_teams(_rare_shingles(crowd, similarity))
+    return teams.where("rows = 1").unionByName(tiles.shaped(regrouped, candidates, similarity.block_bytes))
 
 
 def _unsettled_teams(members: DataFrame) -> DataFrame:
-    """Teams for the buckets in which, the pivot aside, several components meet. All but the largest probe.
+    """Teams for the buckets in which several components meet.
 
-    Small buckets with the same members form one team, and so do large ones with the same largest component.
+    Every missing link has an end outside the bucket's largest component, and an end that
+    `may_lead`; whichever of these two groups is smaller probes. Small buckets with the same members
+    form one team, and so do large ones with the same largest component.
     """
-    members = materialize(members.where("size > 2 AND node != pivot").select("bucket", "node", "label"), "followers")
+    members = materialize(members, "bucket-members")
     parts = members.groupBy("bucket", "label").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster")
+        F.count("*").alias("size"), F.count_if("may_lead").alias("leaders"), F.bit_xor(F.xxhash64("node")).alias("nodes")
     )
+    outsiders, leaders = F.sum("size") - F.max("size"), F.sum("leaders")
     buckets = parts.groupBy("bucket").agg(
-        F.count("*").alias("labels"),
+        (F.least(outsiders, leaders) > 0).alias("is_unsettled"),
+        (leaders < outsiders).alias("leaders_probe"),
         F.max_by("label", F.struct("size", "label")).alias("largest"),
-        F.when(F.sum("size") < _POOLED_FROM, F.bit_xor("roster")).alias("roster"),
+        F.when(F.sum("size") < _POOLED_FROM, F.bit_xor("nodes")).alias("roster"),
     )
-    unsettled = buckets.where("labels > 1").select("bucket", "largest", F.xxhash64("largest", "roster").alias("team"))
-    probes = F.col("label") != F.col("largest")
-    return lookup(members, unsettled, ["bucket"]).select("team", "node", "label", probes.alias("probes")).distinct()
-
-
-def _verified(teams: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each member that `probes` with all members of its team, and link the labels that are similar."""
-    seats = materialize(_seats(teams, candidates, similarity.block_bytes), "tile-seats")
-    tiles = spread(lookup(seats, candidates.drop("weight"), ["node"]), *_TILE).groupBy(*_TILE)
-    return tiles.applyInArrow(lambda tile: _tile_links(tile, similarity), "node long, other long")
+    team = F.xxhash64("largest", "leaders_probe", "roster")
+    probes = F.when(F.col("leaders_probe"), F.col("may_lead")).otherwise(F.col("label") != F.col("largest"))
+    unsettled = lookup(members, buckets.where("is_unsettled"), ["bucket"])
+    return unsettled.groupBy(team.alias("team"), "node", "label").agg(F.bool_or(probes).alias("probes"))
 
 
-def _seats(teams: DataFrame, candidates: DataFrame, block_bytes: int) -> DataFrame:
-    """Cut each team's probes, and all its members, into blocks, and seat every pair of blocks in a tile."""
-
-    def blocks(weight: Column) -> Column:
-        return F.least(F.ceil(F.sum(weight) / block_bytes), F.count(weight))
-
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), count)
-
-    def every(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
-
-    def tile(probe_block: Column, target_block: Column) -> Column:
-        return F.struct(probe_block.alias("probe_block"), target_block.alias("target_block"))
-
-    members = materialize(lookup(teams, candidates.select("node", "weight"), ["node"]), "teams")
-    weight, probes = F.col("weight"), F.col("probes")
-    shapes = members.groupBy("team").agg(blocks(F.when(probes, weight)).alias("rows"), blocks(weight).alias("columns"))
-    as_target = F.transform(every("rows"), lambda row: tile(row, own("columns")))
-    as_probe = F.transform(F.array_remove(every("columns"), own("columns")), lambda column: tile(own("rows"), column))
-    tiles = F.when(probes, F.concat(as_target, as_probe)).otherwise(as_target)
-    seated = lookup(members, shapes, ["team"]).select("*", F.inline(tiles))
-    return seated.select(*_TILE, "node", "label", (probes & (F.col("probe_block") == own("rows"))).alias("probes"))
+def _rare_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """File each node under its rarest shingles (Xiao et al., "Efficient Similarity Joins", 2008).
 
+    At threshold t, the rarest common shingle of two similar sets leaves a share of at least t of
+    either set from there on, and at least 2t / (1 + t) of the smaller set, which then `may_lead`.
+    """
 
-def _tile_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    links = spanning_links(
-        tile["text"].combine_chunks(),
-        tile["label"].to_numpy(),
-        np.flatnonzero(tile["probes"].to_numpy()),
-        similarity.shingle_words,
-        Fraction(similarity.threshold).limit_denominator(1_000_000),
+    @F.arrow_udf("array<long>")
+    def shingled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            sets = hashed_shingles(batch, similarity.shingle_words)
+            yield pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
+
+    def leaves(share: Fraction) -> Column:
+        return F.col("left") * share.denominator >= F.col("size") * share.numerator
+
+    sets = materialize(spread(crowd, "node").select("node", "label", shingled("text").alias("set")), "crowd-shingles")
+    shingles = sets.select("node", "label", F.explode("set").alias("bucket"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+    whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = lookup(shingles, shingles.groupBy("bucket").count(), ["bucket"]).withColumns(
+        {"left": F.row_number().over(commonest_first).cast("long"), "size": F.count("*").over(whole_set)}
     )
-    return pa.table(list(np.array(list(links), np.int64).reshape(-1, 2).T), ["node", "other"])
-
-
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links).toDF("member", "component")
+    threshold = similarity.exact_threshold
+    may_lead = leaves(2 * threshold / (1 + threshold)).alias("may_lead")
+    return ranked.where(leaves(threshold) & (F.col("count") > 1)).select("bucket", "node", "label", may_lead)
 
 
 def _relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Set `label` to the component of the node in `column`."""
-    found = lookup(rows, components.withColumnRenamed("member", column), [column], "left")
+    found = lookup(rows, components.toDF(column, "component"), [column], "left")
     return found.withColumn("label", F.coalesce("component", column)).drop("component")
 
 

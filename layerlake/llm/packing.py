@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from layerlake.llm.documents import DOC_KEY, keyed_texts
+from layerlake.llm.fanout import repeated
 from layerlake.llm.tokenizer import Tokenizer
 from layerlake.operators.joins import lookup, spread
 from layerlake.schemas import schema_of
@@ -27,7 +28,6 @@ _PIECE = (DOC_KEY, "copy", "start")
 
 # A sequence id holds its shard above this many bits for its number within the shard.
 _SEQUENCE_BITS = 32
-_COPIES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -64,8 +64,8 @@ def pack_documents(
     The `length` tokens from `start` of document `doc_id`, which has `n_tokens`, stand at `offset`
     in the sequence `sequence_id` of the given `capacity`. Every token is placed exactly once.
     Repeated rows are packed each time and numbered by `copy`; null ids are packed like others.
-    Null and empty texts have no tokens and so no row. Pieces of equal length are placed in a fixed
-    pseudo-random order, so the result does not depend on how the input is partitioned.
+    Null and empty texts have no tokens and so no row, and neither has an empty table. Pieces of
+    equal length are placed in a fixed pseudo-random order, whatever the input's partitioning.
     """
     counted = keyed_texts(docs, id_col, text_col).select(DOC_KEY, tokenizer.count(F.col("text")).alias("n_tokens"))
     sizes = materialize(counted.groupBy(DOC_KEY, "n_tokens").agg(F.count("*").alias("copies")), "token-counts")
@@ -123,11 +123,9 @@ def best_fit(pieces: Sequence[int], lengths: SequenceLengths) -> list[tuple[int,
 
 
 def _pieces(sizes: DataFrame, longest: int) -> DataFrame:
-    """Number the copies of each document, in two steps so that no array grows with them, and cut each copy."""
-    last, first = F.col("copies") - 1, F.col("first_copy")
+    """Number the copies of each document, and cut each copy into pieces of at most `longest` tokens."""
     return (
-        sizes.withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))))
-        .withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_AT_ONCE - 1, last))))
+        repeated(sizes, F.col("copies"), "copy")
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest))))
         .select(*_PIECE, "n_tokens", F.least(F.col("n_tokens") - F.col("start"), F.lit(longest)).alias("length"))
     )

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from layerlake.llm.arrays import GOLDEN_GAMMA, scramble, split_words
+from layerlake.llm.arrays import GOLDEN_GAMMA, portions, scramble, split_words
 
 _EMPTY_BIN = np.iinfo(np.uint64).max
 
@@ -23,15 +23,16 @@ _VALUE_BITS = np.uint64(48)
 
 def hashed_shingles(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The set of each text, as sorted 64-bit hashes."""
-    words = split_words(pc.ascii_lower(texts))
-    vocabulary = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-    for codes in words.per_text():
-        hashes, span = word_hashes[codes], min(width, len(codes))
-        shingles = hashes[: len(codes) - span + 1]
-        for offset in range(1, span):
-            shingles = scramble(shingles) + hashes[offset : offset + len(shingles)]
-        yield _sorted_distinct(shingles)
+    for part in portions(texts):
+        words = split_words(pc.ascii_lower(texts[part]))
+        vocabulary = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        word_hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
+        for codes in words.per_text():
+            hashes, span = word_hashes[codes], min(width, len(codes))
+            shingles = hashes[: len(codes) - span + 1]
+            for offset in range(1, span):
+                shingles = scramble(shingles) + hashes[offset : offset + len(shingles)]
+            yield _sorted_distinct(shingles)
 
 
 def fast_sketch(shingles: np.ndarray, size: int) -> np.ndarray:

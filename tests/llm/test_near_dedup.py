@@ -3,9 +3,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from layerlake.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from layerlake.llm.shingles import fast_sketch
+from layerlake.llm.tiles import verified_links
 from tests.llm.support import documents, prose
 from tests.support import values
 
@@ -41,6 +43,22 @@ def test_equals_brute_force_on_crowds_around_the_threshold(spark, similarity):
     assert values(found, *COLUMNS) == brute_force(texts, similarity.shingle_words)
 
 
+def test_texts_that_share_a_long_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    chance, seats = random.Random(0), []
+    passage = prose(chance, 100)
+    texts = [" ".join(passage + prose(chance, chance.randint(13, 30))) for _ in range(900)]
+    texts += [f"{text} more" for text in texts[::30]] + [" ".join(passage + prose(chance, 11)) for _ in range(3)]
+
+    def counting(members, *arguments):
+        seats.append(members.agg(F.sum("rows")).first()[0])
+        return verified_links(members, *arguments)
+
+    monkeypatch.setattr("layerlake.llm.tiles.verified_links", counting)
+    found = near_duplicates(documents(spark, enumerate(texts)), Similarity(2, block_bytes=100_000))
+    assert values(found, *COLUMNS) == brute_force(texts, 2)
+    assert seats[-1] < 3 * len(texts)
+
+
 @pytest.mark.parametrize("union", [5, 50, 5000])
 def test_sketches_fill_and_concentrate_on_the_similarity(union):
     estimates = []
