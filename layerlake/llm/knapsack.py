@@ -13,7 +13,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     met as nearly as any choice allows, and its size does not grow with the budget. Earlier lengths
     are preferred, so callers should pass them in random order.
     """
-    reserve = max(_LEAST_EXACT_BUDGET, 2 * int(lengths[lengths <= budget].max(initial=0)))
+    reserve = max(_LEAST_EXACT_BUDGET, 2 * int(lengths[lengths <= 2 * budget].max(initial=0)))
     bulk = _proportional(lengths, counts, max(budget - reserve, 0))
     return bulk + nearest_subset(lengths, counts - bulk, budget - int(lengths @ bulk))
 

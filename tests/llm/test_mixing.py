@@ -25,7 +25,8 @@ def test_the_knapsack_equals_brute_force():
         budget = chance.randint(0, int(lengths @ counts))
         totals = {int(lengths @ choice) for choice in product(*[range(count + 1) for count in counts])}
         taken = nearest_subset(lengths, counts, budget)
-        assert (taken <= counts).all() and lengths @ taken == min(totals, key=lambda total: (abs(total - budget), total))
+        assert (taken <= counts).all()
+        assert lengths @ taken == min(totals, key=lambda total: (abs(total - budget), total))
 
 
 def test_a_huge_budget_is_met_exactly_without_favouring_any_length():
@@ -36,6 +37,11 @@ def test_a_huge_budget_is_met_exactly_without_favouring_any_length():
     assert lengths @ taken == budget and taken / counts == pytest.approx(1 / 3, abs=0.001)
 
 
+@pytest.mark.parametrize(("budget", "taken"), [(0, 0), (40_000, 0), (90_000, 1), (100_000, 1)])
+def test_one_long_document_is_taken_if_that_comes_nearer(budget, taken):
+    assert fit_budget(np.array([100_000]), np.array([1]), budget).tolist() == [taken]
+
+
 def test_excess_is_reshared_until_no_target_is_above_its_ceiling(spark):
     sizes = {"B": 10, "a": 60, "é": 500, None: 430}
     rows = [(None, "word", source) for source, size in sizes.items() for _ in range(size)]
@@ -65,7 +71,8 @@ def test_the_seed_alone_decides(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "a b", None), (None, "a b", None), (1, None, None), (2, " ", "blank"), (3, "w " * 300_000, "unwanted")]
+    rows = [(None, "a b", None), (None, "a b", None), (1, None, None), (2, " ", "blank")]
+    rows += [(3, "w " * 300_000, "unwanted")]
     docs, recipe = corpus(spark, rows), Recipe(named_weights({None: 1, "blank": 1}))
     assert values(plan_mix(docs, recipe), "doc_id", "size", "target", "taken") == [
         (None, 2, 12.0, 6),
