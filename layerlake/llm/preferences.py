@@ -17,6 +17,7 @@ from layerlake.workspace import materialize
 
 SIDES = ("chosen", "rejected")
 
+_PLACES_PER_NUMBER = 1 << 30
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -74,7 +75,8 @@ def format_preferences(
     Turns are ordered by number, null last, then by role and text; repeated rows count once. Null
     text is empty, a null role is rendered as unknown, and a null id names a pair like any other.
     A pair with more than `turns_per_row` turns on both sides together is spread by turn number over
-    several rows, to be joined in the order of `part`. Its sides must number their shared turns alike.
+    several rows, to be joined in the order of `part`. Its sides must number their shared turns
+    alike, and its turns of one number are spread by a hash. Empty tables give an empty result.
     """
     turns = _turns(chosen, id_col, "chosen").union(_turns(rejected, id_col, "rejected"))
     long_pairs = materialize(_long_pairs(turns, turns_per_row), "long-pairs")
@@ -104,10 +106,16 @@ def _turns(rows: DataFrame, id_col: str, side: str) -> DataFrame:
 
 def _long_pairs(turns: DataFrame, turns_per_row: int) -> DataFrame:
     """The pairs that need several rows, with their `first` turn number and the `stride` of numbers per row."""
-    number, rows = F.col("turn").cast("double"), F.ceil(F.count("*") / turns_per_row)
-    stride = (F.max(number) - F.min(number) + 1) / rows
-    sized = turns.groupBy("conv_id").agg(rows.alias("rows"), F.min(number).alias("first"), stride.alias("stride"))
-    return sized.where("rows > 1")
+    first, last = (F.coalesce(end("turn").cast("double"), F.lit(0.0)) for end in (F.min, F.max))
+    rows, unnumbered = (F.ceil(F.count_if(test("turn")) / turns_per_row) for test in (F.isnotnull, F.isnull))
+    sized = turns.groupBy("conv_id").agg(
+        F.count("*").alias("turns"),
+        rows.alias("rows"),
+        unnumbered.alias("unnumbered_rows"),
+        first.alias("first"),
+        F.try_divide(last - first + 1, rows).alias("stride"),
+    )
+    return sized.where(F.col("turns") > turns_per_row).drop("turns")
 
 
 def _parts(turns: DataFrame) -> DataFrame:
@@ -117,7 +125,10 @@ def _parts(turns: DataFrame) -> DataFrame:
         own = F.filter("turns", lambda turn: turn["side"] == name)
         return F.transform(own, lambda turn: turn["said"]).alias(name)
 
-    part = F.coalesce(F.floor((F.col("turn") - F.col("first")) / F.col("stride")), "rows", F.lit(0))
+    # A hash of its content places a turn between its number and the next, which divides even equal numbers.
+    between = F.pmod(F.xxhash64("role", "text"), _PLACES_PER_NUMBER) / _PLACES_PER_NUMBER
+    by_number = (F.col("turn") - F.col("first") + between) / F.col("stride")
+    part = F.floor(F.coalesce(by_number, F.col("rows") + between * F.col("unnumbered_rows"), F.lit(0.0)))
     turn = F.struct(F.isnull("turn").alias("is_last"), "turn", F.struct("role", "text").alias("said"), "side")
     gathered = turns.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
     return gathered.select("conv_id", "part", *map(side, SIDES))

@@ -1,6 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import random
+from itertools import product
 from os.path import commonprefix
 
 from layerlake.llm.preferences import ChatTemplate, format_preferences
@@ -26,12 +27,13 @@ def test_equals_brute_force_also_when_pairs_span_several_rows(spark):
     chance = random.Random(0)
 
     def talk(most: int) -> list[tuple[str, str]]:
-        return [(chance.choice(["user", "assistant"]), chance.choice(["", "ja", "𝄞"])) for _ in range(chance.randint(0, most))]
+        return chance.choices(list(product(["user", "assistant"], ["", "ja", "𝄞"])), k=chance.randint(0, most))
 
     starts = [[("system", "Hi"), *talk(60 if pair % 5 == 0 else 3)] for pair in range(100)]
     pairs = [(start + talk(12), start + talk(12)) for start in starts]
     sides = [[(n, at, *said) for n, pair in enumerate(pairs) for at, said in enumerate(pair[side])] for side in (0, 1)]
-    found = format_preferences(*[turns(spark, side) for side in sides], PLAIN, turns_per_row=24).orderBy("part").collect()
+    found = format_preferences(*[turns(spark, side) for side in sides], PLAIN, turns_per_row=24)
+    found = found.orderBy("part").collect()
     assert max(row["part"] for row in found) > 2 and max(row["shared_turns"] for row in found) <= 24
     for number, pair in enumerate(pairs):
         rows, shared = [row for row in found if row["conv_id"] == number], commonprefix(pair)
@@ -39,12 +41,19 @@ def test_equals_brute_force_also_when_pairs_span_several_rows(spark):
         for side, said in zip(("chosen", "rejected"), pair):
             rest = said[len(shared) :]
             assert "".join(row[side] for row in rows) == render(rest)
-            assert [part for row in rows for part in trained(row, side)] == [f"{t};" for r, t in rest if r == "assistant"]
+            answers = [f"{text};" for role, text in rest if role == "assistant"]
+            assert [part for row in rows for part in trained(row, side)] == answers
+
+
+def test_a_hot_pair_is_divided_even_if_its_turns_share_one_number_or_have_none(spark):
+    hot = turns(spark, [(7, number, "user", str(n)) for number in (3, None) for n in range(2000)])
+    sizes = values(format_preferences(hot, hot, turns_per_row=200), "shared_turns")
+    assert sum(sizes) == 4000 and max(sizes) < 200
 
 
 def test_odd_rows(spark):
     long_text = "x" * 1_000_000
-    chosen = [(None, 5, None, None), (None, None, "assistant", "a"), (None, None, "assistant", "a"), (1, 0, "user", "q")]
+    chosen = [(None, 5, None, None), *[(None, None, "assistant", "a")] * 2, (1, 0, "user", "q")]
     rejected = [(None, 70, None, ""), (None, 90, "assistant", long_text), (1, 0, "user", "q"), (2, 0, "assistant", "b")]
     found = format_preferences(turns(spark, chosen), turns(spark, rejected), PLAIN)
     assert not runs_python(found)
