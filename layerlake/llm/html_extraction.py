@@ -56,7 +56,7 @@ def main_text(html: Column, threshold: float = 0.4) -> Column:
         for batch in batches:
             yield pa.array([page_text(page.as_py() or "", threshold) for page in batch], pa.string())
 
-    return extract(html)
+    return extract(F.make_valid_utf8(html))
 
 
 def page_text(html: str, threshold: float = 0.4) -> str:

@@ -29,6 +29,9 @@ _LONGEST_NGRAM = 4
 _MOST_BUCKET_BITS = 18
 _PSEUDO_COUNT = 0.05
 
+# The bytes of text that a task weighs at once, times the number of languages.
+_WORKING_BYTES = 32 << 20
+
 # The chance that a word is a name, a loan or noise, which bounds what any one word can prove.
 _STRAY_WORD = 1e-3
 
@@ -51,7 +54,7 @@ def train_language_model(
 
     The model has at most `max_cells` numbers: the more languages, the fewer hash buckets for each.
     """
-    labelled = docs.select(docs[lang_col].alias("lang"), docs[text_col].alias("text")).where("lang IS NOT NULL")
+    labelled = docs.select(docs[lang_col], F.make_valid_utf8(docs[text_col])).toDF("lang", "text").dropna(subset="lang")
     labels = sorted(row["lang"] for row in labelled.select("lang").distinct().collect())
     bits = min(max((max_cells // max(len(labels), 1)).bit_length() - 1, 1), _MOST_BUCKET_BITS)
     partial_counts = labelled.mapInArrow(partial(_count_ngrams, labels, bits), "cell long, times long")
@@ -72,16 +75,19 @@ def identify_languages(
     in one language, the probability of that language against the others. Each further language
     must add `penalty` plus half the logarithm of the word count to the log-likelihood. Text that
     is null or has no letter gets `und` and 0, as does any text if the model knows no language.
+    Texts of any length are read whole, and repeated rows get the same answer.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_probabilities))
 
     @F.arrow_udf(from_arrow_type(_PREDICTION))
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        languages, log_probabilities = shared.value
         for texts in batches:
-            found = [one for part in portions(texts) for one in _predictions(texts[part], *shared.value, penalty)]
+            parts = portions(texts, _WORKING_BYTES // max(len(languages), 8))
+            found = [one for part in parts for one in _predictions(texts[part], languages, log_probabilities, penalty)]
             yield pa.array(found, _PREDICTION)
 
-    predicted = docs.withColumn("languages", predict(docs[text_col]))
+    predicted = docs.withColumn("languages", predict(F.make_valid_utf8(docs[text_col])))
     return predicted.withColumns({field.name: F.col("languages")[field.name] for field in _PREDICTION})
 
 
@@ -166,9 +172,9 @@ def _predictions(
     words = split_words(texts)
     letters, likelihoods = _word_likelihoods(words.vocabulary, log_probabilities)
     for codes in words.per_text():
-        codes = codes[letters[codes] > 0]
+        codes, counts = np.unique(codes[letters[codes] > 0], return_counts=True)
         if len(codes) and languages:
-            members, shares, score = select_mixture(likelihoods[codes], letters[codes], penalty)
+            members, shares, score = select_mixture(likelihoods[codes], counts.astype(float), letters[codes], penalty)
             mixture = [{"lang": languages[member], "share": share} for member, share in zip(members, shares)]
             yield {"lang_pred": mixture[0]["lang"], "score": score, "languages": mixture}
         else:

@@ -30,7 +30,7 @@ def drop_repeated_lines(
     a smaller line number. Lines of white space only always stay, and null text stays null with no
     lines. Rows that repeat both id and text are one document; different texts under one id are
     separate documents in a fixed order. A line of n characters has about n ** `max_edits`
-    variants, so bounds above 1 suit short lines only.
+    variants, so bounds above 1 suit short lines only. An empty table gives an empty result.
     """
     if max_edits < 1:
         raise ValueError("max_edits must be at least 1.")
@@ -128,8 +128,10 @@ def _is_within(pair: Column, max_edits: int) -> Column:
         prefix = F.aggregate(F.lit([1 << bit for bit in range(29, -1, -1)]), F.lit(0), extended)
         return F.transform(texts, lambda text: F.reverse(F.substr(text, prefix + 1)))
 
-    both_ends = F.lit(["start", "end"])
-    return F.aggregate(both_ends, pair, trimmed_and_reversed, lambda rest: F.levenshtein(rest[0], rest[1], max_edits)) >= 0
+    def distance(texts: Column) -> Column:
+        return F.levenshtein(texts[0], texts[1], max_edits)
+
+    return F.aggregate(F.lit(["start", "end"]), pair, trimmed_and_reversed, distance) >= 0
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:

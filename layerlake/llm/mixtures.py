@@ -17,47 +17,47 @@ class Mixture(NamedTuple):
     score: float
 
 
-def select_mixture(likelihoods: np.ndarray, sizes: np.ndarray, penalty: float) -> Mixture:
+def select_mixture(likelihoods: np.ndarray, counts: np.ndarray, sizes: np.ndarray, penalty: float) -> Mixture:
     """Choose the components (columns) that explain the observations (rows) by penalised likelihood.
 
-    Starting from the best single component, the one that promises most is added for as long as
-    it earns its cost. Shares weigh each observation by its size.
+    Each observation occurs `counts` times. Starting from the best single component, the one that
+    promises most is added for as long as it earns its cost. Shares weigh observations by `sizes`.
     """
-    cost = penalty + 0.5 * np.log(len(likelihoods))
-    alone = np.log(likelihoods).sum(axis=0)
+    cost = penalty + 0.5 * np.log(counts.sum())
+    alone = counts @ np.log(likelihoods)
     members, proportions, fit = [int(alone.argmax())], np.ones(1), alone.max()
     while len(members) < likelihoods.shape[1]:
         explained = likelihoods[:, members] @ proportions
-        promise = np.log(np.maximum(likelihoods / explained[:, None], 1)).sum(axis=0)
+        promise = counts @ np.log(np.maximum(likelihoods / explained[:, None], 1))
         promise[members] = -np.inf
         if promise.max() <= cost:
             break
         trial = [*members, int(promise.argmax())]
         start = np.append(0.95 * proportions, 0.05)
-        trial_proportions, trial_fit = fit_proportions(likelihoods[:, trial], start, must_beat=fit + cost)
+        trial_proportions, trial_fit = fit_proportions(likelihoods[:, trial], counts, start, must_beat=fit + cost)
         if trial_fit <= fit + cost:
             break
         members, proportions, fit = trial, trial_proportions, trial_fit
     if len(members) == 1:
         return Mixture(members, [1.0], float(1 / np.exp(alone - fit).sum()))
     chosen = likelihoods[:, members]
-    shares = proportions * ((sizes / (chosen @ proportions)) @ chosen) / sizes.sum()
+    shares = proportions * ((counts * sizes / (chosen @ proportions)) @ chosen) / (counts @ sizes)
     order = np.lexsort((members, -shares))
     return Mixture([members[index] for index in order], shares[order].tolist(), float(shares.max()))
 
 
 def fit_proportions(
-    likelihoods: np.ndarray, proportions: np.ndarray, must_beat: float = -np.inf
+    likelihoods: np.ndarray, counts: np.ndarray, proportions: np.ndarray, must_beat: float = -np.inf
 ) -> tuple[np.ndarray, float]:
     """Expectation-maximisation from the given `proportions`: the best ones and their log-likelihood.
 
     The log-likelihood is concave, so its steepest slope bounds what is left to gain. The fit ends
     once that is negligible, or too little to exceed `must_beat`.
     """
-    observations = len(likelihoods)
+    observations = counts.sum()
     while True:
         explained = likelihoods @ proportions
-        fit, slopes = np.log(explained).sum(), (1 / explained) @ likelihoods / observations
+        fit, slopes = counts @ np.log(explained), (counts / explained) @ likelihoods / observations
         left_to_gain = observations * np.log(slopes.max())
         if left_to_gain <= _SLACK + _SLACK_PER_OBSERVATION * observations or fit + left_to_gain <= must_beat:
             return proportions, float(fit)

@@ -5,7 +5,7 @@ Where SQL can state a query's result, `sql/<name>.sql` does so independently, in
 
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerlake.llm.documents import DOC_KEY
@@ -57,7 +57,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     scanned = ledger.scan(read_table(spark, folder, "documents"), ["doc_id"])
     kinds = [rule.kind for rule in BASE_RULES]
 
-    def of_kind(*wanted: str):
+    def of_kind(*wanted: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*wanted))
 
     return scanned.select(

@@ -49,9 +49,11 @@ class Rule:
         return f"{self.kind}@{sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 # Values assigned to telling names, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=8),
     Rule("access", r"AKIA[A-Z0-9]{12,}", keywords=("AKIA",)),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -85,7 +87,8 @@ class BlobLedger:
 
         `keys` name a version, such as a path and a revision; they may be null or repeated. A
         finding has a `kind`, and a `start` and exclusive `end` in code points from 0. Findings are
-        ordered by start, ties in the order of the rules. Null and empty texts have none.
+        ordered by start, ties in the order of the rules. Null and empty texts have none, long ones
+        are searched whole, and an empty table gives an empty result.
         """
         addressed = versions.select(
             F.struct(*keys).alias("origin"),
@@ -139,9 +142,9 @@ def describe_findings(findings: Column) -> Column:
 
 def _findings(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Run each blob's pending `rules` over its `text`. A match ends where the advances up to it add up to."""
-    per_rule = F.array(*[F.struct(F.lit(rule.version).alias("rule"), _matches(rule).alias("matches")) for rule in rules])
+    per_rule = [F.struct(F.lit(rule.version).alias("rule"), _matches(rule).alias("matches")) for rule in rules]
     matches = (
-        blobs.select("blob", F.inline(per_rule))
+        blobs.select("blob", F.inline(F.array(*per_rule)))
         .select("blob", "rule", F.posexplode("matches").alias("nth", "match"))
         .select("blob", "rule", "nth", "match.*")
         .distinct()

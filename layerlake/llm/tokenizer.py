@@ -49,7 +49,7 @@ class Tokenizer:
             for batch in batches:
                 yield pa.array([finish(_token_ids(encoding, one.as_py() or "")) for one in batch], kind)
 
-        return encode(text)
+        return encode(F.make_valid_utf8(text))
 
 
 def _token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:

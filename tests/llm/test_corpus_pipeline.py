@@ -12,7 +12,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     chance = random.Random(0)
     texts = [" ".join(prose(chance, 100)) for _ in range(9)]
     rows = [(doc_id, text, "w", "a" if doc_id < 2 else None, None) for doc_id, text in enumerate(texts[:8])]
-    rows += [(None, texts[8], None, None, 0), rows[5], (10, texts[2], "w", None, 0), (11, f"{texts[3]} w1", "w", "a", 0)]
+    rows += [(None, texts[8], None, None, 0), rows[5], (10, texts[2], "w", None, 0)]
+    rows += [(11, f"{texts[3]} w1", "w", "a", 0)]
     rows += [(12, None, "w", "a", 0), (13, "", "w", "a", 0), (14, "1 2 3", "w", "a", 0)]
     docs, kept = with_clashes(table(spark, rows, DOCUMENTS)), {}
     columns = docs.dtypes

@@ -23,7 +23,7 @@ LAYOUTS = {
     f'</div><div class="z">{f"<div class=y><p>{CHATTER}</p></div>" * 6}</div>',
     "no names": f"<div>{LINKS}</div><div><h2>Title</h2>{PARAGRAPHS}</div><div><p>{CHATTER}</p></div>",
     "table": f"<table><tr><td>{LINKS}<td><h2>Title</h2>{PARAGRAPHS}<td><p>{CHATTER}</table>",
-    "wrapped in a form": f'<form><div class="with-sidebar"><main><h1>Title</h1>{PARAGRAPHS}</main>{CHATTER}</div></form>',
+    "in a form": f'<form><div class="with-sidebar"><main><h1>Title</h1>{PARAGRAPHS}</main>{CHATTER}</div></form>',
     "misnamed wrapper": f'<div class="has-sidebar"><div><h2>Title</h2>{PARAGRAPHS}</div><aside>{CHATTER}</aside></div>',
     "unnamed furniture": f'<div class="w"><h1>Title</h1>{PARAGRAPHS}<div class="k">{CHATTER}</div><div class="z">'
     f'{f"<div class=y><b>Kim</b><p>{CHATTER * 2}</p></div>" * 8}</div></div>',

@@ -48,7 +48,7 @@ def test_mixtures_get_their_languages_and_proportions(spark, model):
 def test_expectation_maximisation_reaches_the_best_proportions():
     likelihoods = np.random.default_rng(0).random((300, 2)) ** 4 * [1, 0.7]
     best = max(np.log(likelihoods @ [share, 1 - share]).sum() for share in np.linspace(0, 1, 1001))
-    assert fit_proportions(likelihoods, np.array([0.01, 0.99]))[1] == pytest.approx(best, abs=0.6)
+    assert fit_proportions(likelihoods, np.ones(300), np.array([0.01, 0.99]))[1] == pytest.approx(best, abs=0.6)
 
 
 def test_odd_rows(spark, model):

@@ -59,7 +59,8 @@ def test_a_crowd_of_neighbours_and_very_long_lines(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "first line\nown"), (1, None), (2, ""), (3, "first line\n\n \n\nfirst lime"), (4, "twice"), (4, "twice")]
+    rows = [(None, "first line\nown"), (1, None), (2, ""), (3, "first line\n\n \n\nfirst lime")]
+    rows += [(4, "twice"), (4, "twice")]
     found = drop_repeated_lines(documents(spark, rows))
     assert not runs_python(found)
     assert values(found) == [

@@ -50,7 +50,8 @@ def test_sequences_give_back_every_row_exactly(spark, tokenizer, encoding):
         assert len(sequence) == piece["capacity"] and (piece["length"] == piece["n_tokens"] or piece["n_tokens"] > 128)
         tokens[piece["doc_id"], piece["copy"]] += sequence[piece["offset"] : piece["offset"] + piece["length"]]
         filled[piece["sequence_id"]] += piece["length"]
-    assert sorted(((key[0], encoding.decode(ids[:-1])) for key, ids in tokens.items()), key=str) == sorted(rows, key=str)
+    decoded = [(doc_id, encoding.decode(ids[:-1])) for (doc_id, _), ids in tokens.items()]
+    assert sorted(decoded, key=str) == sorted(rows, key=str)
     assert all(len(sequences[name]) == min(c for c in lengths.capacities if c >= used) for name, used in filled.items())
     assert values(placements) == values(pack_documents(docs.repartition(3), tokenizer, lengths, shard_pieces=64))
 

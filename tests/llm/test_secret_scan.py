@@ -63,7 +63,8 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
 
 def test_known_formats_and_odd_rows(spark, tmp_path):
     block = "-----BEGIN PRIVATE KEY-----\nTUFERVVQ\n-----END PRIVATE KEY-----"
-    rows = [(None, HEX), (None, HEX), (1, None), (2, ""), (3, block), (4, "ftp://me:madeup@host"), (5, "ghp_" + "Z" * 36)]
+    rows = [(None, HEX), (None, HEX), (1, None), (2, ""), (3, block)]
+    rows += [(4, "ftp://me:madeup@host"), (5, "ghp_" + "Z" * 36)]
     ledger = BlobLedger(spark, str(tmp_path))
     assert ledger.scan(documents(spark, []), ["doc_id"]).collect() == []
     scanned = ledger.scan(documents(spark, rows), ["doc_id"])
