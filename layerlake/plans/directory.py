@@ -2,7 +2,8 @@
 
 Each is stored as a `Layer` whose day is the last snapshot merged into it. A merge reads the
 newest finished edition and writes the next one, so a stop at any point loses nothing, and days
-that are already merged are ignored.
+that are already merged are ignored. Editions before the last two are withdrawn, which makes their
+folders obsolete.
 """
 
 from collections.abc import Sequence
@@ -115,3 +116,4 @@ def _unmerged(table: Layer, days: Sequence[date]) -> list[date]:
 
 def _store_edition(table: Layer, rows: DataFrame, day: date) -> None:
     table.write(rows.withColumn(DAY, F.lit(day)), [day])
+    table.withdraw(table.days()[:-2])

@@ -24,7 +24,8 @@ def test_merging_day_by_day_with_stops_and_repeats(spark, tmp_path, name, open_t
     raw, table = read_table(spark, str(folder), "bronze_breweries"), open_table(spark, str(tmp_path / "table"))
     for numbers in ([6], [7], [7], [8, 11], [6, 12]):
         merge(raw, table, [day(number) for number in numbers])
-    table.stage(table.read([day(6)]), [day(13)], REPLACE)
+    assert table.days() == [day(11), day(12)]
+    table.stage(table.read([day(11)]), [day(13)], REPLACE)
     merge(raw, table, [day(13), day(14)])
     files = data_files(table.root)
     merge(raw, table, [day(14)])
