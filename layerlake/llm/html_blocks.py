@@ -17,7 +17,7 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -62,6 +62,7 @@ class TagPath:
     in_article: bool = False
     in_named_content: bool = False
     is_named_box: bool = False
+    is_layout_box: bool = False
     elements: int = 0
     children: dict = field(default_factory=dict)
 
@@ -164,17 +165,18 @@ class PageScan:
             is_masthead = not in_content and (tag == "header" or bool(names & _HEADER_WORDS))
             is_chrome = is_hidden or is_masthead or tag in _CHROME or bool(names & _CHROME_WORDS)
             is_named_box = tag == "div" and bool(names) and not names & _ARTICLE_WORDS
-            parent.children[key] = TagPath(parent, tag, is_chrome, in_article, in_content, is_named_box)
+            parent.children[key] = TagPath(parent, tag, is_chrome, in_article, in_content, is_named_box, is_layout_box)
             self.paths.append(parent.children[key])
         parent.children[key].elements += 1
         return parent.children[key]
 
 
 def _describe(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words in an element's class, id and role, and whether it is hidden."""
+    """The words in an element's class, role and id, less the id's serial numbers, and whether it is hidden."""
     if not attributes:
         return frozenset(), False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    words = _NAME_PART.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+    words = _NAME_PART.findall(f"{values.get('class', '')} {values.get('role', '')}")
+    words += filter(str.isalpha, _NAME_PART.findall(values.get("id", "")))
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
     return frozenset(map(str.lower, words)), is_hidden or bool(_HIDING_STYLE.search(values.get("style", "")))

@@ -15,22 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.llm.html_blocks import Block, PageScan, TagPath
+from layerlake.llm.html_outline import Outline
 
 # Marks that end clauses and sentences in Latin, Arabic, Indic and East Asian scripts.
 _PUNCTUATION = re.compile("[.,;:!?،؟।。，、！？]")
 
 # The share of a path's ratios that reaches its neighbours: per step down the tree, per step down
-# into a box with a name of its own, per step up inside an article, and per step up anywhere else.
+# into a separate box, per step up inside an article, and per step up anywhere else.
 _STEP_DOWN = 0.9
 _STEP_INTO_BOX = 0.25
 _STEP_UP_IN_ARTICLE = 0.8
 _STEP_UP = 0.15
 
-# The weight of paths outside the part of the page that presents itself as the article.
-_OFF_TOPIC = 0.2
-
-_BOXES = frozenset("article div form section table".split())
-
 Ratios = dict[TagPath, float]
 
 
@@ -62,8 +58,9 @@ def main_text(html: Column, threshold: float = 0.4) -> Column:
 def page_text(html: str, threshold: float = 0.4) -> str:
     """The main text of one page: aggregate two ratios per path, smooth both, fuse them and cut."""
     page = PageScan(html)
-    length, punctuation = _path_ratios(page.blocks, _path_weights(page))
-    smooth_length, smooth_punctuation = _smoothed(length, page.paths), _smoothed(punctuation, page.paths)
+    outline = Outline(page)
+    length, punctuation = _path_ratios(page.blocks, outline.weights)
+    smooth_length, smooth_punctuation = (_smoothed(ratios, page.paths, outline) for ratios in (length, punctuation))
     scores = {path: sqrt(smooth_length[path] * smooth_punctuation[path]) for path in length}
     cutoff = threshold * max(scores.values(), default=0)
     return "\n".join(block.text for block in page.blocks if scores.get(block.path, -1) >= cutoff)
@@ -91,68 +88,20 @@ def _path_ratios(blocks: Sequence[Block], weights: Ratios) -> tuple[Ratios, Rati
     return length, punctuation
 
 
-def _path_weights(page: PageScan) -> Ratios:
-    """What the markup itself says: site furniture counts nothing, and text away from the article little."""
-    chars = dict.fromkeys(page.paths, 0)
-    for block in page.blocks:
-        chars[block.path] += len(block.text) - block.link_chars
-    has_main, has_headline = set(), set()
-    for path in reversed(page.paths[1:]):
-        chars[path.parent] += chars[path]
-        for tag, holders in (("main", has_main), ("h1", has_headline)):
-            if path.tag == tag or path in holders:
-                holders.update((path, path.parent))
-
-    wrappers = has_main | {path for path in has_headline if 2 * chars[path] > chars[page.paths[0]]}
-    furniture = _furniture(page.paths, wrappers)
-    if all(block.path in furniture or block.link_chars for block in page.blocks):
-        # With nothing left, a box that holds most of the page was only named after its sidebar or menu.
-        boxes = {path for path in page.paths if path.tag in _BOXES and 2 * chars[path] > chars[page.paths[0]]}
-        furniture = _furniture(page.paths, wrappers | {path for path in boxes if _is_divided(path)})
-
-    filled = [path for path in page.paths if chars[path] and path not in furniture]
-    headlines = [path for path in filled if path.tag == "h1"]
-    if any(headline.in_article for headline in headlines):
-        on_topic, elsewhere = {path for path in filled if path.tag == "article" and path in has_headline}, 0.0
-    elif mains := {path for path in filled if path.tag == "main"}:
-        on_topic, elsewhere = mains, 0.0
-    else:
-        on_topic, elsewhere = {path.parent for path in headlines} or {p for p in filled if p.in_article}, _OFF_TOPIC
-    for path in page.paths:
-        if path.parent in on_topic:
-            on_topic.add(path)
-    return {path: 0.0 if path in furniture else 1.0 if path in on_topic else elsewhere for path in page.paths}
-
-
-def _furniture(paths: Sequence[TagPath], wrappers: set[TagPath]) -> set[TagPath]:
-    """The paths in or under an element that announces itself as no part of the article, `wrappers` excepted."""
-    furniture = set()
-    for path in paths:
-        if path.parent in furniture or (path.is_chrome and path not in wrappers):
-            furniture.add(path)
-    return furniture
-
-
-def _is_divided(path: TagPath) -> bool:
-    """Whether an element is called content itself, or holds a box beside other boxes or furniture."""
-    parts = [child for child in path.children.values() if child.is_chrome or child.tag in _BOXES]
-    return path.in_named_content or any(part.in_named_content or len(parts) > 1 for part in parts if not part.is_chrome)
-
-
-def _smoothed(ratios: Ratios, paths: Sequence[TagPath]) -> Ratios:
+def _smoothed(ratios: Ratios, paths: Sequence[TagPath], outline: Outline) -> Ratios:
     """Add to each path the ratios of all others, fading with the steps between them in the tree.
 
     This lifts the headings, lists and quotations that stand among an article's paragraphs.
     """
-    headed = {path.parent for path in paths if path.tag == "h1" and path.parent.tag not in ("", "body")}
     below, passed_up = dict.fromkeys(paths, 0.0), {}
     for path in reversed(paths[1:]):
-        fading = _STEP_UP_IN_ARTICLE if path.parent.in_article or path.parent in headed else _STEP_UP
+        fading = _STEP_UP_IN_ARTICLE if path.parent.in_article or path.parent in outline.stories else _STEP_UP
         passed_up[path] = ratios.get(path, 0.0) + fading * below[path]
         below[path.parent] += passed_up[path]
     smoothed = {paths[0]: ratios.get(paths[0], 0.0) + below[paths[0]]}
     for path in paths[1:]:
-        fading = _STEP_INTO_BOX if path.is_named_box and path not in headed else _STEP_DOWN
+        is_box = path.is_named_box or (path.is_layout_box and bool(path.children))
+        fading = _STEP_INTO_BOX if is_box and path not in outline.around_headline else _STEP_DOWN
         from_outside = fading * max(smoothed[path.parent] - passed_up[path], 0.0)
         smoothed[path] = ratios.get(path, 0.0) + below[path] + from_outside
     return smoothed

@@ -37,6 +37,11 @@ def test_the_article_is_found_in_any_layout(layout):
     assert page_text(f"<html><head><title>Site</title></head><body>{LAYOUTS[layout]}") == "\n".join(["Title", *STORY])
 
 
+def test_a_short_article_is_not_outweighed_by_its_own_headline():
+    page = f'<div class="c1"><div class="c2"><h1>{CHATTER}</h1></div><div class="c3"><p>Brief news.</p></div></div>'
+    assert page_text(page) == f"{CHATTER}\nBrief news."
+
+
 def test_short_blocks_among_paragraphs_stay():
     extras = "<h2>Next</h2><ul><li>hops<li>malt</ul><blockquote><p>Quote</p></blockquote><table><tr><td>7</table>"
     found = page_text(f"<body><article>{PARAGRAPHS}{extras}</article>")
