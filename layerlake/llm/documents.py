@@ -49,10 +49,11 @@ def word_count(text: Column) -> Column:
 def take_documents(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """The full rows of the documents that `wanted` lists by `doc_key`, each as often as its `copies` say.
 
-    Of several rows with one key, one stands for all; the others are dropped ahead of the shuffle.
+    Of several rows with one key, the one with the least hash stands for all. Each task drops the
+    others ahead of the shuffle.
     """
     rows = docs.select(key.alias(DOC_KEY), F.struct("*").alias("row"))
-    first = F.row_number().over(Window.partitionBy(DOC_KEY).orderBy(DOC_KEY))
+    first = F.row_number().over(Window.partitionBy(DOC_KEY).orderBy(F.xxhash64(F.col("row").cast("string"))))
     single = rows.withColumn("nth", first).where("nth = 1")
     chosen = single.join(wanted.where("copies > 0").select(DOC_KEY, "copies"), DOC_KEY)
     return repeated(chosen, F.col("copies"), "copy").select("row.*")

@@ -6,7 +6,7 @@ Expectation-maximisation estimates the document's language proportions from thos
 joins the document's set only if it raises the likelihood by more than a penalty.
 
 Training counts the n-grams of all labelled texts on the executors. Only the hashed counts, whose
-number is fixed by `max_cells`, reach the driver and are broadcast. Prediction shuffles nothing.
+number is fixed by `max_cells`, are collected and broadcast. Prediction shuffles nothing.
 """
 
 from collections.abc import Collection, Iterator, Sequence
@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 

@@ -163,7 +163,9 @@ def _unsettled_teams(members: DataFrame) -> DataFrame:
     """
     members = materialize(members, "bucket-members")
     parts = members.groupBy("bucket", "label").agg(
-        F.count("*").alias("size"), F.count_if("may_lead").alias("leaders"), F.bit_xor(F.xxhash64("node")).alias("nodes")
+        F.count("*").alias("size"),
+        F.count_if("may_lead").alias("leaders"),
+        F.bit_xor(F.xxhash64("node")).alias("nodes"),
     )
     outsiders, leaders = F.sum("size") - F.max("size"), F.sum("leaders")
     buckets = parts.groupBy("bucket").agg(

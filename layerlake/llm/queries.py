@@ -30,31 +30,31 @@ def expected_sql(name: str) -> str:
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article text of every web page."""
-    return extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return extract_main_text(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
 
 
-def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest quantized inner product."""
-    vectors = read_table(spark, folder, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("vector"))
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("vector"))
     return top_k_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10, skip_own_id=True)
 
 
-def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+def unrepeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that are at most one edit away from an earlier line of the corpus."""
-    return drop_repeated_lines(read_table(spark, folder, "documents"), max_edits=1)
+    return drop_repeated_lines(read_table(spark, sf_dir, "documents"), max_edits=1)
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 512 to 8,192 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"), Tokenizer(spark)).drop(DOC_KEY)
+    return pack_documents(read_table(spark, sf_dir, "documents"), Tokenizer(spark)).drop(DOC_KEY)
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The secrets in every document: counts and a digest of the three basic kinds, and the spans of all."""
     ledger = BlobLedger(spark, work_folder(spark, "blob-ledger"))
-    scanned = ledger.scan(read_table(spark, folder, "documents"), ["doc_id"])
+    scanned = ledger.scan(read_table(spark, sf_dir, "documents"), ["doc_id"])
     kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kind(*wanted: str) -> Column:
@@ -68,25 +68,25 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The languages of every document, from a model that never saw the quarter that is `held_out`."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = train_language_model(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "languages")
 
 
-def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the one with the largest id among those with exactly its text."""
-    return exact_duplicates(read_table(spark, folder, "documents")).drop(DOC_KEY)
+    return exact_duplicates(read_table(spark, sf_dir, "documents")).drop(DOC_KEY)
 
 
-def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the smallest id that it reaches through texts with 80 % of word pairs in common."""
     similarity = Similarity(shingle_words=2, threshold=0.8)
-    return near_duplicates(read_table(spark, folder, "documents"), similarity).drop(DOC_KEY)
+    return near_duplicates(read_table(spark, sf_dir, "documents"), similarity).drop(DOC_KEY)
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document a mix takes whose sources weigh 5, 2 and 1 in turn."""
-    return plan_mix(read_table(spark, folder, "documents"), SOURCE_RECIPE).drop(DOC_KEY)
+    return plan_mix(read_table(spark, sf_dir, "documents"), SOURCE_RECIPE).drop(DOC_KEY)

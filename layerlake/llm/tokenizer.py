@@ -19,7 +19,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 
 class Tokenizer:
-    """Reads a rank file on the driver and shares it with the executors.
+    """Reads a rank file once and shares it with the executors.
 
     `path` defaults to the multilingual vocabulary in the folder named by `TOKENIZER_DIR`. Null
     text has no tokens, and the spelling of a special token is ordinary text.

@@ -9,7 +9,7 @@ The method is that of Cao and Wang, "Efficient Top-K Query Calculation in Distri
    least cutoff / lists, so the entries above that uniform threshold are sufficient.
 3. The remaining partial scores of those entries are resolved, and the exact totals are ranked.
 
-Blocks of queries meet blocks of candidates in tasks of bounded size; neither passes the driver.
+Blocks of queries meet blocks of candidates in tasks of bounded size; nothing is collected.
 """
 
 from collections.abc import Callable, Iterator
