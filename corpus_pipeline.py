@@ -3,8 +3,12 @@
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
 of input tables. All but the last return rows with the columns that they were given. Nulls, empty
 and long texts, ties, repeated rows and empty tables are treated as their operators describe.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from layerlake.llm.documents import DOC_KEY
@@ -59,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the placements")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
