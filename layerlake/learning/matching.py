@@ -39,7 +39,7 @@ def score_pairs(cleaned: DataFrame, reviews: DataFrame, folds: int = 10, ridge:
     The model is a logistic regression on what the two ids have in common. Pairs are dealt into
     `folds`, and each fold is scored by a model fitted to the others. The features are yes or no,
     so Spark reduces all labelled pairs to one count per combination, and only those counts, whose
-    number does not grow with the data, are fitted on the driver.
+    number does not grow with the data, are collected and fitted.
     """
     pairs = _with_features(standing_decisions(reviews), identified(cleaned))
     pairs = materialize(pairs.withColumn("fold", F.pmod(F.xxhash64(*_PAIR), folds).cast("int")), "pair-features")

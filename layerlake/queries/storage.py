@@ -13,14 +13,14 @@ from layerlake.operators.joins import lookup
 from layerlake.plans.backfill import replace_raw_days
 from layerlake.plans.catalog import COUNTS, create_database, define_counts_view, register_files, serve_counts
 from layerlake.plans.lake import bronze_layer, gold_layer, silver_layer
-from layerlake.plans.maintenance import maintain
+from layerlake.plans.maintenance import maintain, obsolete_folders
 from layerlake.plans.mirror import LocationMirror
 from layerlake.plans.versions import publish_loads, version_changes
 from layerlake.schemas import DATED, DAY, LOAD_KEY, LOCATION, schema_of
 from layerlake.session import local_frame
 from layerlake.sources.layers import Layer
 from layerlake.sources.tables import read_table
-from layerlake.workspace import work_folder
+from layerlake.workspace import OwnFolder, work_folder
 
 
 def snapshot_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,11 +101,15 @@ def versioned_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lake_maintenance(spark: SparkSession, sf_dir: str, appends: int = 2) -> DataFrame:
     """Expire a growing layer's old days, never its last sound one, and merge the small files of the rest."""
-    silver = silver_layer(spark, work_folder(spark, "silver"))
+    folder = OwnFolder(spark, "silver")
+    silver = silver_layer(spark, folder.path)
     cleaned = with_location(read_table(spark, sf_dir, "silver_breweries"))
     for delivery in range(appends):
         silver.append(cleaned.where(F.pmod(F.xxhash64("id"), appends) == delivery))
-    return maintain(silver, retention_days=3)
+    report = maintain(silver, retention_days=3)
+    for obsolete in obsolete_folders(silver):
+        folder.remove(obsolete)
+    return report
 
 
 def _stored_raw_days(spark: SparkSession, sf_dir: str) -> Layer:

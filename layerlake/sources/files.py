@@ -14,7 +14,7 @@ def literal(address: str) -> str:
 
 def matching(spark: SparkSession, root: str, pattern: str) -> list[tuple[str, ...]]:
     """The paths under `root` that match the glob `pattern`, each as its names below `root`."""
-    file_system, path = _resolve(spark, f"{literal(root)}/{pattern}")
+    file_system, path = resolve(spark, f"{literal(root)}/{pattern}")
     depth = pattern.count("/") + 1
     return [tuple(status.getPath().toString().split("/")[-depth:]) for status in file_system.globStatus(path) or []]
 
@@ -35,7 +35,7 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
 
 
 def write_text(spark: SparkSession, address: str, text: str) -> None:
-    file_system, path = _resolve(spark, address)
+    file_system, path = resolve(spark, address)
     stream = file_system.create(path)
     try:
         stream.write(text.encode())
@@ -45,11 +45,12 @@ def write_text(spark: SparkSession, address: str, text: str) -> None:
 
 def ensure_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder unless it exists, and return its absolute address."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     file_system.mkdirs(path)
     return file_system.makeQualified(path).toString()
 
 
-def _resolve(spark: SparkSession, address: str):
+def resolve(spark: SparkSession, address: str):
+    """Hadoop's file system and path for an address."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(address)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

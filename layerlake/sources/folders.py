@@ -49,7 +49,7 @@ def restored(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def gathered(rows: DataFrame, keys: Sequence[str], large: DataFrame) -> DataFrame:
     """Bring the rows of each folder into one task, except that the `large` ones are salted into their `files`."""
-    if large.isEmpty():
+    if not large.count():
         return rows.repartition(*keys)
     salt = F.pmod(F.xxhash64(*rows.columns), "files")
     return lookup(rows, large.select(*keys, "files"), keys, "left").repartition(*keys, salt).drop("files")

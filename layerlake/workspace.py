@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from layerlake.session import settings
-from layerlake.sources.files import literal
+from layerlake.sources.files import literal, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,6 +37,19 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+class OwnFolder:
+    """A new work folder. Since this run makes everything in it, it is the one place where files may be removed."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self.path = spark, work_folder(spark, label)
+
+    def remove(self, subfolder: str) -> None:
+        if not subfolder.startswith(f"{self.path}/") or ".." in subfolder.removeprefix(self.path).split("/"):
+            raise ValueError(f"{subfolder} was not made in {self.path}.")
+        file_system, path = resolve(self._spark, subfolder)
+        file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 

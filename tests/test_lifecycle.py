@@ -11,8 +11,10 @@ from layerlake.plans.catalog import sync_catalog
 from layerlake.plans.maintenance import compact, expire, maintain, obsolete_folders
 from layerlake.plans.takeover import import_dated_folders
 from layerlake.plans.versions import publish_loads, version_changes
+from layerlake.queries import storage
 from layerlake.schemas import RELOADS, SILVER, schema_of
 from layerlake.sources.layers import Layer
+from layerlake.workspace import OwnFolder
 from tests.support import data_files, day, frame, listing, values, write_file
 
 LONG_REGION = "r" * 300
@@ -45,6 +47,22 @@ def test_maintenance_expires_old_days_and_merges_only_fragmented_folders(spark,
     assert len(files - obsolete) == 3 and values(silver.read()) == staying
 
 
+def test_the_maintenance_query_leaves_only_the_files_that_it_reports(spark, data_dir, monkeypatch):
+    folder = OwnFolder(spark, "maintained")
+    monkeypatch.setattr(storage, "OwnFolder", lambda *_: folder)
+    report = storage.lake_maintenance(spark, str(data_dir / "sf0.001")).collect()
+    assert all(row["files_after"] == 1 - row["expired"] for row in report)
+    assert all(row["rows_after"] == (0 if row["expired"] else row["rows_before"]) for row in report)
+    assert len(data_files(folder.path)) == sum(row["files_after"] for row in report) < len(report)
+
+
+def test_nothing_outside_an_own_folder_is_removed(spark, tmp_path):
+    folder = OwnFolder(spark, "guarded")
+    for foreign in (str(tmp_path), f"{folder.path}-other", f"{folder.path}/../other"):
+        with pytest.raises(ValueError, match="not made"):
+            folder.remove(foreign)
+
+
 def test_the_last_sound_day_never_expires(lake):
     deliver(lake.silver, ("a", 1, "A"), ("a", 2, "A"), ("a", 3, "A"), ("a", 3, "A"), (None, 9, "A"))
     assert expire(lake.silver, retention_days=3) == [day(1), day(3)]
