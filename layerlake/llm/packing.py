@@ -32,17 +32,22 @@ _SEQUENCE_BITS = 32
 
 @dataclass(frozen=True)
 class SequenceLengths:
-    """The permitted `capacities`. A sequence costs its capacity plus `overhead`, both in tokens."""
+    """The permitted `capacities`, and what training on a sequence of each costs, in tokens.
+
+    A fixed `overhead` speaks for long sequences. Attention speaks for short ones: its cost grows
+    with the square of the length, and equals that of the tokens themselves at `attention_parity`.
+    """
 
     capacities: tuple[int, ...] = (512, 1024, 2048, 4096, 8192)
-    overhead: float = 16.0
+    overhead: float = 128.0
+    attention_parity: float = 49_152.0
 
     def __post_init__(self):
         if not self.capacities or min(self.capacities) < 1:
             raise ValueError("At least one capacity is needed, and all must be positive.")
 
     def cost(self, capacity: int) -> float:
-        return capacity + self.overhead
+        return self.overhead + capacity + capacity**2 / self.attention_parity
 
     def cheapest(self, needed: int, usable: int) -> int:
         """The capacity of at least `needed` with the least cost per token, if at most `usable` can be filled."""

@@ -35,6 +35,8 @@ def test_pieces_go_where_they_fit_best_and_sequences_are_downsized():
 def test_the_cost_decides_which_length_is_opened():
     assert {capacity for *_, capacity in best_fit([4] * 8, SequenceLengths((4, 16), overhead=0))} == {4}
     assert {capacity for *_, capacity in best_fit([4] * 8, SequenceLengths((4, 16), overhead=1))} == {16}
+    costly_attention = SequenceLengths((4, 8, 16), overhead=4, attention_parity=16)
+    assert [capacity for *_, capacity in best_fit([12, 4, 4, 4, 4], costly_attention)] == [16, 16, 8, 8, 4]
 
 
 def test_sequences_give_back_every_row_exactly(spark, tokenizer, encoding):
