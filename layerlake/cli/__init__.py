@@ -11,6 +11,7 @@ from layerlake.operators.keys import KeyCheckError
 from layerlake.plans.lake import LAYER_NAMES
 from layerlake.plans.outcomes import FAILED
 from layerlake.queries.index import all_queries
+from layerlake.session import JOB_SETTINGS
 from layerlake.sources.layers import MissingDayError
 
 logger = logging.getLogger(__name__)
@@ -25,7 +26,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("layerlake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or SparkSession.builder.appName("layerlake").getOrCreate()
+    builder = SparkSession.builder.appName("layerlake").config(map=JOB_SETTINGS)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
         result = args.run(spark, args)
     except (KeyCheckError, MissingDayError) as error:

@@ -57,14 +57,12 @@ def final_attempts(responses: DataFrame) -> DataFrame:
 def final_responses(responses: DataFrame, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Like `final_attempts` for rows with bodies: a page that was logged once passes without a shuffle.
 
-    `choose` may add `is_wanted` to the table of logged page keys; then only those pages are returned.
+    `choose` adds `is_wanted` to any rows with page keys; if it is given, only those pages are returned.
     """
-    logged = responses.groupBy(*PAGE_KEY).count()
-    logged = choose(logged) if choose else logged.withColumn("is_wanted", F.lit(True))
-    is_unwanted = ~F.col("is_wanted").eqNullSafe(True)
-    doubtful, plain = split_by_keys(responses, logged.where(is_unwanted | (F.col("count") > 1)).select(*PAGE_KEY))
-    settled = final_attempts(doubtful).join(logged.where(is_unwanted), list(PAGE_KEY), "left_anti")
-    return plain.unionByName(settled)
+    choose = choose or (lambda pages: pages.withColumn("is_wanted", F.lit(True)))
+    irregular = choose(responses.groupBy(*PAGE_KEY).count()).where("count > 1 OR is_wanted IS NOT TRUE")
+    doubtful, plain = split_by_keys(responses, irregular.select(*PAGE_KEY))
+    return plain.union(choose(final_attempts(doubtful)).where("is_wanted").select(*plain.columns))
 
 
 def answered_pages(responses: DataFrame) -> DataFrame:
@@ -110,8 +108,8 @@ def feed_ends(assessed: DataFrame) -> DataFrame:
 def pages_read(responses: DataFrame, ends: DataFrame) -> DataFrame:
     """The answered pages up to each feed's `stop_page`, which itself never has a readable record."""
 
-    def choose(logged: DataFrame) -> DataFrame:
-        stops = lookup(logged, ends.select(*FEED_KEY, "stop_page"), FEED_KEY, "left")
+    def choose(pages: DataFrame) -> DataFrame:
+        stops = lookup(pages, ends.select(*FEED_KEY, "stop_page"), FEED_KEY, "left")
         return stops.withColumn("is_wanted", F.col("page").between(1, F.col("stop_page")))
 
     return final_responses(responses, choose).where(~is_error())

@@ -99,9 +99,12 @@ class Crawler:
 
     def _crawl(self, feeds: DataFrame, earlier: DataFrame) -> None:
         unfinished, first_page, width = feeds, 1, self.first_wave
-        while n_feeds := unfinished.count():
-            pages = range(first_page, first_page + max(min(width, self.pages_per_commit // n_feeds), 1))
-            wave = self._store.append(assess(self.source.fetch(_requests(unfinished, pages, earlier), pages)))
+        while True:
+            with cached(unfinished.withColumn("first_page", F.lit(first_page).cast("long"))) as due:
+                if not (n_feeds := due.count()):
+                    return
+                pages = range(first_page, first_page + max(min(width, self.pages_per_commit // n_feeds), 1))
+                wave = self._store.append(assess(self.source.fetch(_requests(due, pages, earlier), pages)))
             answers = earlier.union(self._store.read_editions(wave).select(*earlier.columns))
             unfinished = feeds.join(_feeds_filling(answers, pages), list(FEED_KEY), "left_semi")
             first_page, width = pages.stop, len(pages) * self.growth
@@ -109,7 +112,7 @@ class Crawler:
 
 def _requests(feeds: DataFrame, pages: range, earlier: DataFrame) -> DataFrame:
     """The given pages of `feeds` that have no usable answer in `earlier`, with their next attempt number."""
-    wanted = feeds.withColumn("page", F.explode(F.sequence(F.lit(pages[0]).cast("long"), F.lit(pages[-1]))))
+    wanted = feeds.withColumn("page", F.explode(F.sequence("first_page", F.lit(pages[-1]))))
     tried = (
         earlier.where(F.col("page").between(pages[0], pages[-1]))
         .groupBy(*PAGE_KEY)

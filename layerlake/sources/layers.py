@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from layerlake.operators.calendar import on_days, snapshot_dates
 from layerlake.schemas import DAY, schema_of
-from layerlake.session import cached, local_frame, settings
+from layerlake.session import cached, estimated_bytes, local_frame, settings
 from layerlake.sources import files
 from layerlake.sources.folders import filed, folder_value, gathered, restored, text_column
 from layerlake.sources.journal import APPEND, EDITION, PATCH, REPLACE, WITHDRAW, Edition, Journal, in_force
@@ -21,6 +21,9 @@ from layerlake.sources.journal import APPEND, EDITION, PATCH, REPLACE, WITHDRAW,
 # Opening a file costs the same however few rows go into it, so even a small write should use all cores.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
+# A write that would not fill one file even with rows this small need not size its folders.
+_LEAST_BYTES_PER_ROW = 32
+
 
 class MissingDayError(LookupError):
     """A day was asked for that is not published."""
@@ -185,9 +188,12 @@ class Layer:
         if not self.folder_columns:
             return self.stage(rows.hint("rebalance", DAY), days, effect, origin)
         rows, keys = rows.select(*self.schema.names), [DAY, *self.folder_columns]
-        sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / self.rows_per_file).alias("files"))
-        with cached(sizes.where("files > 1")) as large, settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
-            return self.stage(gathered(rows, keys, large), days, effect, origin)
+        with settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
+            if estimated_bytes(rows) <= self.rows_per_file * _LEAST_BYTES_PER_ROW:
+                return self.stage(rows.repartition(*keys), days, effect, origin)
+            sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / self.rows_per_file).alias("files"))
+            with cached(sizes.where("files > 1")) as large:
+                return self.stage(gathered(rows, keys, large), days, effect, origin)
 
     def _stored(self, keys: Sequence[str]) -> list[str]:
         return [*keys, *map(text_column, self.folder_columns)]

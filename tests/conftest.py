@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from layerlake.plans.lake import Lake
+from layerlake.session import JOB_SETTINGS
 
 PROJECT_ROOT = Path(__file__).resolve().parents[1]
 
@@ -18,8 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=JOB_SETTINGS)
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.executorEnv.PYTHONPATH", str(PROJECT_ROOT))
