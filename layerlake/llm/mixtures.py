@@ -20,24 +20,26 @@ class Mixture(NamedTuple):
 def select_mixture(likelihoods: np.ndarray, counts: np.ndarray, sizes: np.ndarray, penalty: float) -> Mixture:
     """Choose the components (columns) that explain the observations (rows) by penalised likelihood.
 
-    Each observation occurs `counts` times. Starting from the best single component, the one that
-    promises most is added for as long as it earns its cost. Shares weigh observations by `sizes`.
+    Each observation occurs `counts` times. Starting from the best single component, the others are
+    tried in the order of what they could gain at most, and each stays if it earns its cost. Shares
+    weigh observations by `sizes`.
     """
-    cost = penalty + 0.5 * np.log(counts.sum())
-    alone = counts @ np.log(likelihoods)
+    observations = counts.sum()
+    cost, alone = penalty + 0.5 * np.log(observations), counts @ np.log(likelihoods)
     members, proportions, fit = [int(alone.argmax())], np.ones(1), alone.max()
-    while len(members) < likelihoods.shape[1]:
-        explained = likelihoods[:, members] @ proportions
-        promise = counts @ np.log(np.maximum(likelihoods / explained[:, None], 1))
-        promise[members] = -np.inf
+    tried = list(members)
+    while True:
+        ratios = likelihoods / (likelihoods[:, members] @ proportions)[:, None]
+        by_slope = observations * np.log(counts @ ratios / observations)
+        promise = np.minimum(counts @ np.log(np.maximum(ratios, 1)), by_slope)
+        promise[tried] = -np.inf
         if promise.max() <= cost:
             break
-        trial = [*members, int(promise.argmax())]
-        start = np.append(0.95 * proportions, 0.05)
+        tried.append(int(promise.argmax()))
+        trial, start = [*members, tried[-1]], np.append(0.95 * proportions, 0.05)
         trial_proportions, trial_fit = fit_proportions(likelihoods[:, trial], counts, start, must_beat=fit + cost)
-        if trial_fit <= fit + cost:
-            break
-        members, proportions, fit = trial, trial_proportions, trial_fit
+        if trial_fit > fit + cost:
+            members, proportions, fit = trial, trial_proportions, trial_fit
     if len(members) == 1:
         return Mixture(members, [1.0], float(1 / np.exp(alone - fit).sum()))
     chosen = likelihoods[:, members]

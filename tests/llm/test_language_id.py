@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from layerlake.llm import queries
 from layerlake.llm.language_id import identify_languages, keep_identified, train_language_model
-from layerlake.llm.mixtures import fit_proportions
+from layerlake.llm.mixtures import fit_proportions, select_mixture
 from tests.llm.support import documents, table
 from tests.support import values
 
@@ -51,6 +51,11 @@ def test_expectation_maximisation_reaches_the_best_proportions():
     assert fit_proportions(likelihoods, np.ones(300), np.array([0.01, 0.99]))[1] == pytest.approx(best, abs=0.6)
 
 
+def test_a_related_language_does_not_hide_a_real_minority():
+    likelihoods = np.array([[1, 0.5, 0.001], [0.7, 1, 0.001], [0.001, 0.001, 1]])
+    assert select_mixture(likelihoods, np.array([5000.0, 5000, 100]), np.ones(3), penalty=8).members == [0, 2]
+
+
 def test_odd_rows(spark, model):
     assert model.languages == ("aa", "bb", "cc")
     babel = " ".join(speak(lang, 50) for lang in SYLLABLES)
