@@ -60,7 +60,7 @@ def exact_duplicates(
     Of identical texts, the one with the largest id is kept; a null id counts as the smallest.
     Null text equals empty text, and nothing is normalised. Rows that repeat both id and text are
     one document, while different texts under one id are separate documents. Texts of any length
-    are compared whole, and an empty table gives an empty result.
+    are compared whole, and an empty table gives an empty result. Other columns are ignored.
     """
     recipes = materialize(_recipes(keyed_texts(docs, id_col, text_col), chunking), "recipes")
     key = F.col(DOC_KEY)

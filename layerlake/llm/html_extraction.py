@@ -34,7 +34,8 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", threshold: float
     """Replace the html of each row by its main `text` and that text's `n_chars` in code points.
 
     Every row stays, repeated ones too, and existing columns of those two names are replaced.
-    Null html, or a page without an article, gives empty text. See `main_text` for the rest.
+    Null or empty html, or a page without an article, gives empty text, and an empty table stays
+    empty. See `main_text` for the rest.
     """
     extracted = pages.withColumn("text", main_text(pages[html_col], threshold))
     return extracted.drop(*{html_col} - {"text"}).withColumn("n_chars", F.length("text").cast("long"))

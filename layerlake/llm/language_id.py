@@ -75,7 +75,7 @@ def identify_languages(
     in one language, the probability of that language against the others. Each further language
     must add `penalty` plus half the logarithm of the word count to the log-likelihood. Text that
     is null or has no letter gets `und` and 0, as does any text if the model knows no language.
-    Texts of any length are read whole, and repeated rows get the same answer.
+    Texts of any length are read whole, repeated rows get the same answer, and no rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_probabilities))
 

@@ -30,7 +30,8 @@ def drop_repeated_lines(
     a smaller line number. Lines of white space only always stay, and null text stays null with no
     lines. Rows that repeat both id and text are one document; different texts under one id are
     separate documents in a fixed order. A line of n characters has about n ** `max_edits`
-    variants, so bounds above 1 suit short lines only. An empty table gives an empty result.
+    variants, so bounds above 1 suit short lines only. An empty table gives an empty result, and
+    other columns are ignored.
     """
     if max_edits < 1:
         raise ValueError("max_edits must be at least 1.")

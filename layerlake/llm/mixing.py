@@ -74,7 +74,7 @@ def plan_mix(
     The mix takes `copies` whole copies of the row, which makes `taken` units of size. Null is a
     source of its own. A row of size 0, such as null text, is never taken. Repeated rows count each
     time. Among rows of one source and length the seed and the id decide, so reruns agree. A row is
-    never cut, however long, and an empty table gives an empty result.
+    never cut, however long, and an empty table gives an empty result. Other columns are ignored.
     """
     sized = docs.select(document_key(docs, id_col, text_col, source_col), docs[source_col], recipe.size(docs[text_col]))
     rows = materialize(sized.toDF(DOC_KEY, "source", "size"), "sizes")

@@ -71,6 +71,7 @@ def pack_documents(
     Repeated rows are packed each time and numbered by `copy`; null ids are packed like others.
     Null and empty texts have no tokens and so no row, and neither has an empty table. Pieces of
     equal length are placed in a fixed pseudo-random order, whatever the input's partitioning.
+    Other columns are ignored.
     """
     counted = keyed_texts(docs, id_col, text_col).select(DOC_KEY, tokenizer.count(F.col("text")).alias("n_tokens"))
     sizes = materialize(counted.groupBy(DOC_KEY, "n_tokens").agg(F.count("*").alias("copies")), "token-counts")

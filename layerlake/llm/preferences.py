@@ -77,6 +77,7 @@ def format_preferences(
     A pair with more than `turns_per_row` turns on both sides together is spread by turn number over
     several rows, to be joined in the order of `part`. Its sides must number their shared turns
     alike, and its turns of one number are spread by a hash. Empty tables give an empty result.
+    Texts are never shortened, and other columns are ignored.
     """
     turns = _turns(chosen, id_col, "chosen").union(_turns(rejected, id_col, "rejected"))
     long_pairs = materialize(_long_pairs(turns, turns_per_row), "long-pairs")

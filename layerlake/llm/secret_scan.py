@@ -88,7 +88,7 @@ class BlobLedger:
         `keys` name a version, such as a path and a revision; they may be null or repeated. A
         finding has a `kind`, and a `start` and exclusive `end` in code points from 0. Findings are
         ordered by start, ties in the order of the rules. Null and empty texts have none, long ones
-        are searched whole, and an empty table gives an empty result.
+        are searched whole, and an empty table gives an empty result. Other columns are ignored.
         """
         addressed = versions.select(
             F.struct(*keys).alias("origin"),

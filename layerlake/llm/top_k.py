@@ -55,7 +55,7 @@ def top_k_inner_products(
     query with fewer than `k` candidates gets them all. Rows with a null id, vector or component
     take no part. Rows that share an id count once, with their greatest vector. A short vector is
     padded with zeros, and a score beyond the range of a long stops at the end of that range.
-    Without queries or without candidates the result is empty.
+    Without queries or without candidates the result is empty. Other columns are ignored.
     """
     if min(k, lists, block_rows) < 1:
         raise ValueError("k, lists and block_rows must be at least 1.")

@@ -1,6 +1,7 @@
 import random
 
 import corpus_pipeline
+from layerlake.llm.tokenizer import Tokenizer
 from layerlake.workspace import materialize
 from tests.llm.support import prose, table, with_clashes
 from tests.support import values
@@ -28,6 +29,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert kept["packing"] == kept["source_mixing"]
 
 
+def test_a_very_long_text_reaches_the_sequences_whole(spark, tmp_path):
+    docs = table(spark, [(1, " ".join(prose(random.Random(1), 300_000)), "w", "a", 0)], DOCUMENTS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    placed = values(corpus_pipeline.run(spark, str(tmp_path)), "length")
+    assert sum(placed) == docs.select(Tokenizer(spark).count(docs["text"])).first()[0] > 300_000
+
+
 def test_an_empty_table(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
