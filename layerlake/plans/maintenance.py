@@ -66,7 +66,10 @@ def compact(layer: Layer, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
 
 
 def obsolete_folders(layer: Layer) -> list[str]:
-    """The folders that no published day uses: superseded and withdrawn editions, and leftovers of failed writes."""
+    """The folders that no published day uses: superseded and withdrawn editions, and leftovers of failed writes.
+
+    Earlier versions of a day are among them, so keep those for as long as they are to be audited.
+    """
     known = layer.journal.editions()
     newest = {f"{DAY}={day}": editions[-1].number for day, editions in known.items()}
     live = list(chain.from_iterable(map(in_force, known.values())))
