@@ -14,7 +14,7 @@ from layerlake.operators.keys import require_sound_keys
 from layerlake.plans import directory, maintenance, sketches
 from layerlake.plans.backfill import apply_reloads
 from layerlake.plans.bronze import extract
-from layerlake.plans.catalog import define_counts_view, register_layers, sync_catalog
+from layerlake.plans.catalog import define_counts_view, register_layers, serve_layer, sync_catalog
 from layerlake.plans.gold import count
 from layerlake.plans.lake import BRONZE, GOLD, SILVER, Lake, bronze_layer, gold_layer, silver_layer
 from layerlake.plans.mirror import LocationMirror
@@ -139,11 +139,14 @@ def _versions(spark: SparkSession, args: Namespace) -> Result:
     folder("root", "root of the layer"),
     option("--retention", type=int, required=True, metavar="DAYS", help="days to keep before the newest"),
     option("--target-mb", type=int, default=maintenance.TARGET_FILE_BYTES >> 20, help="size of merged files"),
+    options.database,
     options.output,
 )
 def _maintain(spark: SparkSession, args: Namespace) -> Result:
     """Expire old days and merge small files."""
-    return maintenance.maintain(_LAYERS[args.layer](spark, args.root), args.retention, args.target_mb << 20)
+    layer = _LAYERS[args.layer](spark, args.root)
+    layer = serve_layer(layer, args.database, args.layer) if args.database else layer
+    return maintenance.maintain(layer, args.retention, args.target_mb << 20)
 
 
 @command("obsolete", option("layer", choices=_LAYERS), folder("root", "root of the layer"))

@@ -56,7 +56,8 @@ class ServedLayer(Layer):
 
     The view joins two external tables: `<name>_files` lists the folders of each state of a day,
     and `<name>_journal` says which state is the newest. A publication adds partitions to the first
-    and then one to the second, so readers switch to a whole day at once and need no refresh.
+    and then one to the second, so readers switch to a whole day at once and need no refresh. A
+    state may hold several folders of one location; `written_as` tells them apart.
     """
 
     database: str = field(kw_only=True)

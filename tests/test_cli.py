@@ -80,7 +80,8 @@ def test_importing_auditing_and_maintaining_a_lake(spark, lake, roots, tmp_path,
     assert main(["publish", *roots["all"], "--dates", "2025-01-09", "--database", "from_cli"]) == 0
     assert values(spark.table("from_cli.brewery_counts"), "brewery_count") == [1]
     assert main(["versions", *roots["silver"]]) == 0
-    assert main(["maintain", "bronze", "--root", lake.bronze.root, "--retention", "3"]) == 0
+    assert main(["maintain", "bronze", "--root", lake.bronze.root, "--retention", "3", "--database", "from_cli"]) == 0
+    assert values(spark.table("from_cli.bronze"), "snapshot_date") == [day(9)]
     capsys.readouterr()
     assert main(["obsolete", "bronze", "--root", lake.bronze.root]) == 0
     assert capsys.readouterr().out.startswith(lake.bronze.day_path(day(1))) and lake.bronze.days() == [day(9)]
