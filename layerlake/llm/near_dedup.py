@@ -7,7 +7,7 @@ sketches share a bucket. No similar pair of a bucket is lost, yet its pairs are
    of any size in linear time.
 2. Where a bucket still spans several components, the nodes outside its largest one are compared
    with all the others.
-3. Where those are too many for one block, as when many texts share a long passage, they are first
+3. Where those are thousands, as when many texts share a long passage, they are first
    regrouped by their rarest shingles, of which two similar texts provably share one.
 """
 
@@ -27,7 +27,7 @@ from layerlake.llm.documents import DOC_KEY, keyed_texts, take_kept, with_texts
 from layerlake.llm.shingles import band_keys, fast_sketch, hashed_shingles
 from layerlake.operators.components import connected_components
 from layerlake.operators.joins import lookup, spread
-from layerlake.workspace import materialize, materialize_counting
+from layerlake.workspace import materialize
 
 _SKETCHED = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "buckets": pa.list_(pa.int64())})
 
@@ -35,6 +35,10 @@ _SKETCHED = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "buckets
 # one crowd do not repeat each other's comparisons.
 _POOLED_FROM = 8
 
+# A team's texts travel once per block of its probes. Regrouping shuffles every shingle three times,
+# which costs about as much as this many journeys of each text.
+_REGROUPING_COST = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -144,12 +148,14 @@ def _star_teams(members: DataFrame) -> DataFrame:
 
 
 def _remaining_teams(followers: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shaped teams that settle the buckets of `followers`, with the crowded ones regrouped."""
+    """The shaped teams that settle the buckets of `followers`, the crowded ones regrouped if that is cheaper."""
     teams = _unsettled_teams(followers.withColumn("may_lead", F.lit(True)))
-    teams, in_crowds = materialize_counting(tiles.shaped(teams, candidates, similarity.block_bytes), "rest", "rows > 1")
-    if not in_crowds:
+    teams = materialize(tiles.shaped(teams, candidates, similarity.block_bytes), "unsettled-teams")
+    crowded = teams.where("rows > 1")
+    journeys, nodes = crowded.agg(F.zeroifnull(F.sum("rows")), F.count_distinct("node")).first()
+    if journeys <= _REGROUPING_COST * nodes:
         return teams
-    crowd = teams.where("rows > 1").select("node", "label").distinct().join(candidates, "node")
+    crowd = crowded.select("node", "label").distinct().join(candidates, "node")
     regrouped = _unsettled_teams(_rare_shingles(crowd, similarity))
     return teams.where("rows = 1").unionByName(tiles.shaped(regrouped, candidates, similarity.block_bytes))
 
