@@ -20,11 +20,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def portions(texts: pa.Array, portion_bytes: int = 4 << 20) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about `portion_bytes`, which bounds a task's working memory."""
+def portions(texts: pa.Array, portion_bytes: int = 1 << 20) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts of about `portion_bytes`, which bounds a task's working memory.
+
+    Afterwards Arrow's spare memory is given back, since a Python worker outlives its task.
+    """
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // portion_bytes)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    yield from (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

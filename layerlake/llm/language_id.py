@@ -30,7 +30,7 @@ _MOST_BUCKET_BITS = 18
 _PSEUDO_COUNT = 0.05
 
 # The bytes of text that a task weighs at once, times the number of languages.
-_WORKING_BYTES = 32 << 20
+_WORKING_BYTES = 8 << 20
 
 # The chance that a word is a name, a loan or noise, which bounds what any one word can prove.
 _STRAY_WORD = 1e-3
