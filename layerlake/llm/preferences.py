@@ -8,16 +8,15 @@ Only built-in Spark functions are used, and the text of a pair of ordinary lengt
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerlake.llm.documents import or_empty
 from layerlake.operators.joins import lookup
-from layerlake.workspace import materialize
+from layerlake.workspace import materialize, materialize_counting
 
 SIDES = ("chosen", "rejected")
 
-_PLACES_PER_NUMBER = 1 << 30
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -74,17 +73,20 @@ def format_preferences(
 
     Turns are ordered by number, null last, then by role and text; repeated rows count once. Null
     text is empty, a null role is rendered as unknown, and a null id names a pair like any other.
-    A pair with more than `turns_per_row` turns on both sides together is spread by turn number over
-    several rows, to be joined in the order of `part`. Its sides must number their shared turns
-    alike, and its turns of one number are spread by a hash. Empty tables give an empty result.
-    Texts are never shortened, and other columns are ignored.
+    No row holds more than `turns_per_row` turns on both sides together: a longer pair is spread over
+    several rows, to be joined in the order of `part`, however its turns are numbered. Empty tables
+    give an empty result. Texts are never shortened, and other columns are ignored.
     """
+    if turns_per_row < len(SIDES):
+        raise ValueError("turns_per_row must leave room for one turn of each side.")
     turns = _turns(chosen, id_col, "chosen").union(_turns(rejected, id_col, "rejected"))
-    long_pairs = materialize(_long_pairs(turns, turns_per_row), "long-pairs")
-    differing = _parts(lookup(turns, long_pairs, ["conv_id"])).where("chosen != rejected")
-    forks = materialize(differing.groupBy("conv_id").agg(F.min("part").alias("fork")), "forks")
+    sizes = turns.groupBy("conv_id").count()
+    long_pairs, n_long = materialize_counting(sizes.where(F.col("count") > turns_per_row), "long-pairs")
+    short = lookup(turns, long_pairs, ["conv_id"], "left_anti").withColumn("part", F.lit(0).cast("long"))
+    parts = _parts(short).withColumn("fork", F.col("part"))
+    if n_long:
+        parts = parts.unionByName(_long_parts(lookup(turns, long_pairs, ["conv_id"], "left_semi"), turns_per_row))
 
-    parts = lookup(_parts(lookup(turns, long_pairs, ["conv_id"], "left")), forks, ["conv_id"], "left")
     agreement = F.array_append(F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other)), False)
     shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.array_position(agreement, False) - 1)
     rest = {side: F.slice(side, F.col("shared_turns") + 1, F.size(side)) for side in SIDES}
@@ -105,31 +107,38 @@ def _turns(rows: DataFrame, id_col: str, side: str) -> DataFrame:
     )
 
 
-def _long_pairs(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """The pairs that need several rows, with their `first` turn number and the `stride` of numbers per row."""
-    first, last = (F.coalesce(end("turn").cast("double"), F.lit(0.0)) for end in (F.min, F.max))
-    rows, unnumbered = (F.ceil(F.count_if(test("turn")) / turns_per_row) for test in (F.isnotnull, F.isnull))
-    sized = turns.groupBy("conv_id").agg(
-        F.count("*").alias("turns"),
-        rows.alias("rows"),
-        unnumbered.alias("unnumbered_rows"),
-        first.alias("first"),
-        F.try_divide(last - first + 1, rows).alias("stride"),
-    )
-    return sized.where(F.col("turns") > turns_per_row).drop("turns")
+def _long_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """The `_parts` of long pairs, cut at the same positions on both sides. `fork` is the first that differs."""
+    part = F.floor(F.col("position") / (turns_per_row // len(SIDES)))
+    parts = materialize(_parts(_positioned(turns).withColumn("part", part)), "long-parts")
+    forks = parts.where("chosen != rejected").groupBy("conv_id").agg(F.min("part").alias("fork"))
+    return lookup(parts, materialize(forks, "forks"), ["conv_id"], "left")
+
+
+def _positioned(turns: DataFrame) -> DataFrame:
+    """The distinct turns, each with its `position` from 0 in its side of the pair.
+
+    Turns are numbered within sorted ranges, and each range is shifted by the sizes of those before
+    it, so that no task sees a whole conversation.
+    """
+    side = ["conv_id", "side"]
+    order = [*side, F.asc_nulls_last("turn"), "role", "text"]
+    ranges = turns.distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    ranges = materialize(ranges.withColumns(numbers), "turn-ranges")
+    runs = ranges.groupBy(*side, "range").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+    through = F.sum("size").over(Window.partitionBy(*side).orderBy("range"))
+    shifts = materialize(runs.select(*side, "range", (through - 1 - F.col("last")).alias("shift")), "range-shifts")
+    return lookup(ranges, shifts, [*side, "range"]).withColumn("position", F.col("serial") + F.col("shift"))
 
 
 def _parts(turns: DataFrame) -> DataFrame:
-    """Both sides of each part of a pair, as ordered arrays of role and text."""
+    """Both sides of each `part` of a pair, as ordered arrays of role and text."""
 
     def side(name: str) -> Column:
         own = F.filter("turns", lambda turn: turn["side"] == name)
         return F.transform(own, lambda turn: turn["said"]).alias(name)
 
-    # A hash of its content places a turn between its number and the next, which divides even equal numbers.
-    between = F.pmod(F.xxhash64("role", "text"), _PLACES_PER_NUMBER) / _PLACES_PER_NUMBER
-    by_number = (F.col("turn") - F.col("first") + between) / F.col("stride")
-    part = F.floor(F.coalesce(by_number, F.col("rows") + between * F.col("unnumbered_rows"), F.lit(0.0)))
     turn = F.struct(F.isnull("turn").alias("is_last"), "turn", F.struct("role", "text").alias("said"), "side")
-    gathered = turns.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    gathered = turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
     return gathered.select("conv_id", "part", *map(side, SIDES))

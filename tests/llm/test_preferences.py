@@ -5,6 +5,7 @@ from itertools import product
 from os.path import commonprefix
 
 from layerlake.llm.preferences import ChatTemplate, format_preferences
+from layerlake.session import settings
 from tests.llm.support import runs_python, table, with_clashes
 from tests.support import values
 
@@ -51,6 +52,22 @@ def test_a_hot_pair_is_divided_even_if_its_turns_share_one_number_or_have_none(s
     assert sum(sizes) == 4000 and max(sizes) < 200
 
 
+def test_a_long_pair_reads_like_a_short_one_however_its_turns_are_numbered(spark):
+    said = [("assistant" if n % 2 else "user", f"say {n}") for n in range(900)]
+    ending = [(7, 2**62, "assistant", "far"), *[(7, None, "assistant", f"late {n}") for n in range(120)]]
+    chosen = turns(spark, [(7, n, *turn) for n, turn in enumerate(said)] * 2 + ending)
+    rejected = turns(spark, [(7, 10 * n - 50, *turn) for n, turn in enumerate(said[:777])] + ending)
+    (whole,) = format_preferences(chosen, rejected, PLAIN, turns_per_row=10_000).collect()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = format_preferences(chosen, rejected, PLAIN, turns_per_row=100).orderBy("part").collect()
+    assert sum(row["shared_turns"] for row in rows) == whole["shared_turns"] == 777
+    assert "".join(row["prompt"] for row in rows) == whole["prompt"] == render(said[:777])
+    for side in ("chosen", "rejected"):
+        assert max((row["prompt"] + row[side]).count(";") for row in rows) == 50
+        assert "".join(row[side] for row in rows) == whole[side]
+        assert [part for row in rows for part in trained(row, side)] == trained(whole, side)
+
+
 def test_odd_rows(spark):
     long_text = "x" * 1_000_000
     chosen = [(None, 5, None, None), *[(None, None, "assistant", "a")] * 2, (1, 0, "user", "q")]
