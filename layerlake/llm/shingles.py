@@ -44,7 +44,8 @@ def fast_sketch(shingles: np.ndarray, size: int) -> np.ndarray:
     concentrated like that of independent trials. Rounds stop mattering once all bins are filled,
     after about `size` * log(`size`) placements.
     """
-    sketch = np.full(size, _EMPTY_BIN)
+    # `minimum.at` is many times slower unless the sketch has the very type of the values.
+    sketch = np.full(size, _EMPTY_BIN, np.uint64)
     rounds_at_once = ceil(size * (log(size) + 1) / len(shingles))
     for first in range(0, size, rounds_at_once):
         hashes, values = _placements(shingles, np.arange(first, min(first + rounds_at_once, size)))
