@@ -22,7 +22,7 @@ PLAIN_RULES = (
 
 def brute_force(text: str) -> tuple:
     spans = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -44,6 +44,23 @@ def test_equals_brute_force(spark, tmp_path):
     assert values(queries.document_secrets(spark, str(tmp_path))) == expected
 
 
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_must_be_long(spark, tmp_path):
+    # Made-up credentials, each with its numbers of assignments, access keys and hex strings, and its spans.
+    cases = [
+        ("token=12345678", 1, 0, 0, "assign:0:14"),
+        ("password = 1234567", 0, 0, 0, ""),
+        ("token=token = 12345678", 0, 0, 0, ""),
+        ("token=short secret:12345678", 1, 0, 0, "assign:12:27"),
+        ('𝄞 "API_KEY": "made-up-1"', 1, 0, 0, "assign:3:23"),
+        (f"secret={HEX} passwd={ACCESS}", 2, 1, 1, "assign:0:39,hex:7:39,assign:40:63,access:47:63"),
+        (f"{HEX}apikey=12345678", 1, 0, 1, "hex:0:33,assign:32:47"),
+    ]
+    documents(spark, enumerate(text for text, *_ in cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert values(queries.document_secrets(spark, str(tmp_path))) == [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans) for doc_id, (_, *counts, spans) in enumerate(cases)
+    ]
+
+
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     def scanned_pairs() -> int:
         return ledger.entries().select(F.explode("rules")).count()
