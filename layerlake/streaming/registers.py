stream_current_counts: follow group changes without Python workers

Symptom: Keeping the live counts took 1,783 CPU seconds per GB of raw rows, 1,691 of them in Python.
Evidence: On 0.09 GB the applyInPandasWithState stage took 159 of 164 task seconds, because it builds pandas frames for every id.
Fix: Reduce each batch to the newest day per id and group, and compare it in one window with a stored table of members. Each batch now scans that table, and a running job needs a new checkpoint folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1667 -> 208 s, shuffle 0.61 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.39 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 36 -> 117 MB; at 6 GB of input CPU 9134 -> 460 s, shuffle 3.61 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 2.33 GB, longest task 54 -> 8 s, peak JVM execution memory of a task 76 -> 134 MB; with hot keys, at 1 GB of input CPU 1641 -> 214 s, shuffle 0.51 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.35 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -1,22 +1,20 @@
 """Streams that follow each brewery across days. Each keeps its tables and checkpoint under `root`."""
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DateType, LongType, StringType
 
 from layerlake import schemas
 from layerlake.breweries import identified, with_location
-from layerlake.schemas import DAY, GROUP, schema_of
+from layerlake.schemas import DATED, DAY, GROUP, schema_of
+from layerlake.session import cached
 from layerlake.sources.upserts import UpsertTable
 from layerlake.streaming.arrivals import Arrivals
 
 _GROUP = schema_of(**dict.fromkeys(GROUP, StringType()))
 _COUNTS = schema_of(_GROUP, brewery_count=LongType())
+_MEMBERS = schema_of(DATED, _GROUP, id=StringType())
+_MEMBER_KEY = ("id", *GROUP)
 _REGISTER = schema_of(
     id=StringType(), first_seen=DateType(), last_seen=DateType(), days_seen=LongType(), first_name=StringType()
 )
@@ -46,48 +44,45 @@ def track_listings(raw: Arrivals, root: str) -> DataFrame:
 def track_current_counts(raw: Arrivals, root: str) -> DataFrame:
     """Keep counts by type and location in which each id is placed by its newest day; return them.
 
-    The stream's state holds the newest day and the groups of each id. A batch touches the state of
-    its own ids only, and adds the resulting gains and losses to the stored counts.
+    A table of members holds the newest day and the groups of each id. A batch scans it for its own
+    ids, revises those, and adds the resulting gains and losses to the stored counts.
     """
     counts = UpsertTable(raw.spark, f"{root}/counts", _COUNTS, GROUP)
+    # Each full snapshot renews every member, so outdated rows pile up quickly.
+    members = UpsertTable(raw.spark, f"{root}/members", _MEMBERS, _MEMBER_KEY, compact_every=4)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        gains = batch.groupBy("group").agg(F.sum("gain").alias("brewery_count")).where("brewery_count != 0")
-        gains = gains.withColumn("group", F.from_json("group", _GROUP)).select("group.*", "brewery_count")
-        counts.accumulate(gains, batch_id, {"brewery_count": F.sum}, remove=F.col("brewery_count") == 0)
-
-    sightings = with_location(identified(raw.read(schemas.BRONZE))).select(
-        "id", F.unix_date(DAY).alias("day"), F.to_json(F.struct(*GROUP)).alias("group")
-    )
-    raw.process(_membership_changes(sightings), f"{root}/checkpoint", handle)
+        with cached(batch.groupBy(*_MEMBER_KEY).agg(F.max(DAY).alias(DAY))) as newest:
+            stored = members.read(batch_id, matching=newest.select("id"))
+            with cached(_membership_changes(newest, stored)) as changes:
+                members.upsert(changes, batch_id, remove=F.col("gain") < 0)
+                gains = changes.where("gain != 0").groupBy(*GROUP, "gain").agg(F.sum("gain").alias("brewery_count"))
+                is_emptied = F.col("brewery_count") == 0
+                counts.accumulate(gains.drop("gain"), batch_id, {"brewery_count": F.sum}, remove=is_emptied)
+
+    sightings = with_location(identified(raw.read(schemas.BRONZE))).select(DAY, *_MEMBER_KEY)
+    raw.process(sightings, f"{root}/checkpoint", handle)
     return counts.read()
 
 
-def _membership_changes(sightings: DataFrame) -> DataFrame:
-    """A `gain` of 1 or -1 for each `group` that an id joins or leaves. Copies collapse ahead of the shuffle."""
-
-    def newest_per_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            newest = pa.table(batch).group_by(["id", "group"], use_threads=False).aggregate([("day", "max")])
-            yield from newest.select(["id", "day_max", "group"]).rename_columns(batch.schema.names).to_batches()
-
-    def revise(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest, before = state.getOption or (None, ())
-        now = set(before)
-        for chunk in chunks:
-            for day, group in zip(chunk["day"].tolist(), chunk["group"].tolist()):
-                if newest is None or day > newest:
-                    newest, now = day, set()
-                if day == newest:
-                    now.add(group)
-        state.update((newest, list(now)))
-        if changed := now.symmetric_difference(before):
-            yield pd.DataFrame([(group, 1 if group in now else -1) for group in changed], columns=["group", "gain"])
+def _membership_changes(sightings: DataFrame, stored: DataFrame) -> DataFrame:
+    """A `gain` of 1 or -1 for each group that an id joins or leaves, and of 0 where it stays on to a newer day.
 
+    Each input has at most one row per id and group. Where both have one, the stored row stands for the two.
+    """
+    rows = sightings.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+    of_id = Window.partitionBy("id").orderBy(*GROUP)
+    own_group = of_id.rangeBetween(Window.currentRow, Window.currentRow)
+    all_groups = of_id.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    candidates = rows.select(
+        "*",
+        F.max("is_stored").over(own_group).alias("was_member"),
+        F.max(DAY).over(own_group).alias("last_seen"),
+        F.max(DAY).over(all_groups).alias("newest_day"),
+    ).where("is_stored = was_member")
+    is_member = F.col("last_seen") == F.col("newest_day")
     return (
-        sightings.mapInArrow(newest_per_group, "id string, day int, group string")
-        .groupBy("id")
-        .applyInPandasWithState(
-            revise, "group string, gain long", "day int, groups array<string>", "update", GroupStateTimeout.NoTimeout
-        )
+        candidates.withColumn("gain", is_member.cast("long") - F.col("was_member").cast("long"))
+        .where((F.col("gain") != 0) | (F.col("last_seen") > F.col(DAY)))
+        .select(F.col("last_seen").alias(DAY), *_MEMBER_KEY, "gain")
     )

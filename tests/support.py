@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -66,6 +67,21 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, once the block has ended, the physical plans of everything that ran in it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        found = store.executionsList()
+        return [found.apply(n) for n in range(found.size())]
+
+    plans, last = [], max((run.executionId() for run in executions()), default=-1)
+    yield plans
+    plans += [run.physicalPlanDescription() for run in executions() if run.executionId() > last]
+
+
 def run_sql(sql: str, folder: Path) -> pa.Table:
     """Run DuckDB SQL over the tables in `folder`."""
     with duckdb.connect() as connection:

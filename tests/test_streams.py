@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -14,7 +15,7 @@ from layerlake.schemas import RESPONSES
 from layerlake.streaming import layers, monitors, registers
 from layerlake.streaming.arrivals import Arrivals
 from tests.awkward import SCHEMAS, awkward_tables, write_tables
-from tests.support import assert_matches_sql, data_files, day, listing, response, values, write_file
+from tests.support import assert_matches_sql, data_files, day, executed_plans, listing, response, values, write_file
 
 
 def ingest(arrivals: Arrivals, root: str):
@@ -108,6 +109,34 @@ def test_a_raw_day_is_published_replaced_and_withdrawn_as_responses_come(spark,
         assert values(Lake.under(spark, root).bronze.read(), "id") == stored
 
 
+def test_current_counts_are_kept_without_python_workers(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    for on in (1, 2):
+        write_file(inbox / f"{on}.parquet", [listing("a", on, state=str(on))])
+    with executed_plans(spark) as plans:
+        counts = registers.track_current_counts(Arrivals(spark, str(inbox), max_files_per_batch=1), f"{tmp_path}/job")
+    assert values(counts, "region", "brewery_count") == [("2", 1)]
+    assert plans and not re.search("EvalPython|InPandas|InArrow", "".join(plans))
+
+
+def test_current_counts_follow_odd_and_late_rows_across_replays_and_compaction(spark, tmp_path):
+    inbox, root = tmp_path / "inbox", tmp_path / "job"
+    first = [*[listing("a", 2, state="A")] * 3, listing("", 1, state=""), listing(None, 9, state="Z")]
+    steps = [
+        (first, {"A": 1, None: 1}),
+        ([listing("a", 4, state="A")], {"A": 1, None: 1}),
+        ([listing("a", 3, state="late"), listing("a", 4, state="B"), listing("a", 4)], {"A": 1, "B": 1, None: 2}),
+        ([], {"A": 1, "B": 1, None: 2}),
+        ([listing("a", 5, state="B"), listing("a", 4, state="A")], {"B": 1, None: 1}),
+        ([listing("a", 5, state="A"), listing("", 2, state="B")], {"A": 1, "B": 2}),
+    ]
+    for number, (rows, expected) in enumerate(steps):
+        write_file(inbox / f"{number}.parquet", rows)
+        counts = registers.track_current_counts(Arrivals(spark, str(inbox)), str(root))
+        assert dict(values(counts, "region", "brewery_count")) == expected
+        forget_last_commit(root)
+
+
 def test_a_job_with_an_interval_keeps_watching_until_it_is_stopped(spark, tmp_path):
     inbox = tmp_path / "inbox"
     write_file(inbox / "first.parquet", [listing("a", 2)])
