@@ -32,7 +32,10 @@ def clean(
     the journal of `silver`.
     """
     checked = check_days(bronze, days, allow_copies=not legacy)
-    silver.write(conform(checked.rows, legacy=legacy), checked.passed, origin)
+    # If a whole day would fit into one file, so does each of its locations.
+    small_days = {day for day, ids in checked.id_counts.items() if ids <= silver.rows_per_file}
+    sized_by = conform(bronze.read(checked.passed - small_days), legacy=legacy)
+    silver.write(conform(checked.rows, legacy=legacy), checked.passed, origin, sized_by=sized_by)
     return report(SILVER, days, checked.failures)
 
 

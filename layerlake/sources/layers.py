@@ -65,6 +65,8 @@ class Layer:
 
     Reads always use the declared `schema`, so folder values such as `01` stay text and an empty
     day stays readable. `gather` buys one file per `rows_per_file` rows of a folder with a shuffle.
+    A large write first counts its rows per folder. A writer can spare computing them twice by giving
+    `sized_by`: cheaper rows to count instead, at least as many in each folder that needs several files.
     """
 
     spark: SparkSession
@@ -130,7 +132,14 @@ class Layer:
             patched.update((edition.day, names) for names in own if edition.effect == PATCH)
         return found
 
-    def write(self, rows: DataFrame, days: Iterable[date] | None = None, origin: str = "") -> list[date]:
+    def write(
+        self,
+        rows: DataFrame,
+        days: Iterable[date] | None = None,
+        origin: str = "",
+        *,
+        sized_by: DataFrame | None = None,
+    ) -> list[date]:
         """Make each of `days` hold exactly its share of `rows`, with one Spark write, and return those days.
 
         `days` defaults to the dates in `rows`. Other days are left alone, and a day without rows
@@ -138,15 +147,15 @@ class Layer:
         """
         days = snapshot_dates(rows) if days is None else sorted(set(days))
         if days:
-            self.publish(self._stage_gathered(on_days(rows, days), days, REPLACE, origin))
+            self.publish(self._stage_gathered(on_days(rows, days), days, REPLACE, origin, sized_by))
         return days
 
-    def append(self, rows: DataFrame, origin: str = "") -> list[Edition]:
+    def append(self, rows: DataFrame, origin: str = "", *, sized_by: DataFrame | None = None) -> list[Edition]:
         """Add `rows` to their days and return the editions that hold them.
 
         A day takes the rows of a named `origin` only once, so a batch may be replayed after a crash.
         """
-        staged = self._stage_gathered(rows, None, APPEND, origin)
+        staged = self._stage_gathered(rows, None, APPEND, origin, sized_by)
         earlier = self.journal.editions(edition.day for edition in staged)
         if any(edition.number <= _newest_number(earlier) for edition in staged):
             raise ConcurrentWriteError(f"{self.root} has an edition that is newer than this append.")
@@ -182,16 +191,19 @@ class Layer:
     def publish(self, editions: Sequence[Edition]) -> None:
         self.journal.record(editions)
 
-    def _stage_gathered(self, rows: DataFrame, days: Sequence[date] | None, effect: str, origin: str) -> list[Edition]:
+    def _stage_gathered(
+        self, rows: DataFrame, days: Sequence[date] | None, effect: str, origin: str, sized_by: DataFrame | None
+    ) -> list[Edition]:
         if not self.gather:
             return self.stage(rows, days, effect, origin)
         if not self.folder_columns:
             return self.stage(rows.hint("rebalance", DAY), days, effect, origin)
         rows, keys = rows.select(*self.schema.names), [DAY, *self.folder_columns]
+        counted = rows if sized_by is None else sized_by
         with settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
-            if estimated_bytes(rows) <= self.rows_per_file * _LEAST_BYTES_PER_ROW:
+            if estimated_bytes(counted) <= self.rows_per_file * _LEAST_BYTES_PER_ROW:
                 return self.stage(rows.repartition(*keys), days, effect, origin)
-            sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / self.rows_per_file).alias("files"))
+            sizes = counted.groupBy(*keys).agg(F.ceil(F.count("*") / self.rows_per_file).alias("files"))
             with cached(sizes.where("files > 1")) as large:
                 return self.stage(gathered(rows, keys, large), days, effect, origin)
 

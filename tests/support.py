@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -82,6 +82,21 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [run.physicalPlanDescription() for run in executions() if run.executionId() > last]
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The number of input rows that Spark's tasks read while `job` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def per_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+    last = max(per_stage(), default=-1)
+    job()
+    return sum(rows for stage, rows in per_stage().items() if stage > last)
+
+
 def run_sql(sql: str, folder: Path) -> pa.Table:
     """Run DuckDB SQL over the tables in `folder`."""
     with duckdb.connect() as connection:

@@ -1,4 +1,4 @@
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -7,13 +7,17 @@ import pytest
 from layerlake import schemas
 from layerlake.plans.backfill import apply_reloads, counts_with_origin
 from layerlake.plans.catalog import define_counts_view, register_files, register_layers, sync_catalog
+from layerlake.plans.gates import check_days
 from layerlake.plans.lake import BRONZE, SILVER
 from layerlake.plans.outcomes import RunLog
 from layerlake.plans.refresh import ResumableRefresh, publish, refresh, run_status
 from layerlake.plans.screening import publish_unless_suspect
+from layerlake.plans.silver import clean
 from layerlake.schemas import RELOADS, RESPONSES
+from layerlake.session import settings
 from layerlake.sources.feeds import ResponseLog
-from tests.support import data_files, day, frame, listing, response, values, write_file
+from layerlake.sources.layers import DatedRows
+from tests.support import data_files, day, frame, listing, response, rows_read, values, write_file
 
 DAYS = [day(1), day(2), day(3), day(4)]
 MIXED_DAYS = [
@@ -149,6 +153,51 @@ def test_reloads_repair_and_fill_days_but_never_publish_a_bad_load(spark, lake,
     assert apply_reloads(frame(spark, loads, RELOADS), lake, log) == []
 
 
+def test_reloads_with_empty_null_and_repeated_ids_are_judged_one_by_one(spark, lake, log):
+    ids = {1: ["", "a", "b"], 2: ["", "", "a", "b"], 3: ["", "a", None], 4: [None, None], 5: ["", "a", "b"]}
+    loads = [listing(key, on) for on, keys in ids.items() for key in keys] + [listing("", 5, name="other")]
+    reloads = frame(spark, [row | {"loaded_at": datetime(2025, 3, 9)} for row in loads], RELOADS)
+    assert {o.day: o.reason for o in apply_reloads(reloads, lake, log) if o.state == "failed"} == {
+        day(3): "null_key: key (id) has a null value",
+        day(4): "null_key: key (id) has a null value",
+        day(5): "non_unique: key (id) has 1 repeated value(s)",
+    }
+    assert values(lake.gold.read(), "snapshot_date", "brewery_count") == [(day(1), 3), (day(2), 3)]
+
+
+def test_cleaning_reads_a_day_to_check_it_and_to_write_it_and_once_more_only_for_copies(spark, lake):
+    raw = [listing(f"brewery {n}", on, name=f"Name {n}") for on in range(1, 9) for n in range(200)]
+    days = lake.bronze.write(frame(spark, [*raw, raw[0]]))
+    silver = replace(lake.silver, rows_per_file=200)
+    read = rows_read(spark, lambda: clean(lake.bronze, silver, days))
+    assert 2 * len(raw) < read < 2 * len(raw) + 300
+    assert silver.read().count() == len(raw)
+
+
+@pytest.mark.parametrize("day_count", [0, 1, 192, 400])
+def test_the_id_check_counts_the_ids_of_any_number_of_days_exactly(spark, day_count):
+    sizes = {day(1) + timedelta(n): 1 + n % 5 for n in range(day_count)}
+    raw = [{"snapshot_date": when, "id": str(n)} for when, size in sizes.items() for n in range(size)]
+    assert check_days(DatedRows(frame(spark, raw * 2)), list(sizes), allow_copies=True).id_counts == sizes
+
+
+def test_a_run_of_only_empty_or_only_missing_days_is_reported(spark, lake):
+    lake.bronze.write(frame(spark, []), [day(1)])
+    assert states(publish(lake, [day(1)])) == {day(1): ["done", "done"]}
+    assert states(publish(lake, [day(2)])) == {day(2): ["failed", "skipped"]}
+
+
+def test_cleaning_splits_the_hot_location_of_a_large_day(spark, lake):
+    raw = [listing(str(n), state="hot" if n > 9 else "small") for n in range(800)]
+    days = lake.bronze.write(frame(spark, [*raw, *raw[:20], listing("a", 2, state="other day")]))
+    silver = replace(lake.silver, rows_per_file=100)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        clean(lake.bronze, silver, days)
+    hot, *others = values(silver.inventory(), "region", "rows", "files")
+    assert hot[:2] == ("hot", 790) and hot[2] > 2
+    assert others == [("other day", 1, 1), ("small", 10, 1)]
+
+
 def test_a_day_that_was_cut_short_is_held_back(spark, lake):
     sizes = {1: 200, 2: 201, 3: 199, 4: 60, 5: 202}
     lake.bronze.write(frame(spark, [listing(str(n), on) for on, size in sizes.items() for n in range(size)]))
