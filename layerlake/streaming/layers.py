@@ -95,9 +95,10 @@ def clean_arriving_rows(raw: Arrivals, root: str, state_root: str) -> DataFrame:
     table = Layer(raw.spark, root, _FINGERPRINTED, LOCATION, gather=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(table.days(snapshot_dates(batch)))
-        with cached(batch.distinct().join(stored, [DAY, "raw_fingerprint"], "left_anti")) as unseen:
-            table.append(unseen)
+        # Spark cannot prune the columns of a micro-batch, so even listing its days would read and clean all of it.
+        with cached(batch.distinct()) as distinct:
+            stored = table.read(table.days(snapshot_dates(distinct)))
+            table.append(distinct.join(stored, [DAY, "raw_fingerprint"], "left_anti"), sized_by=distinct)
 
     fingerprinted = identified(raw.read(schemas.BRONZE)).withColumn("raw_fingerprint", wide_fingerprint(RAW_FIELDS))
     raw.process(conform(fingerprinted), f"{state_root}/checkpoint", handle)

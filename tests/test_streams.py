@@ -15,7 +15,17 @@ from layerlake.schemas import RESPONSES
 from layerlake.streaming import layers, monitors, registers
 from layerlake.streaming.arrivals import Arrivals
 from tests.awkward import SCHEMAS, awkward_tables, write_tables
-from tests.support import assert_matches_sql, data_files, day, executed_plans, listing, response, values, write_file
+from tests.support import (
+    assert_matches_sql,
+    data_files,
+    day,
+    executed_plans,
+    listing,
+    response,
+    rows_read,
+    values,
+    write_file,
+)
 
 
 def ingest(arrivals: Arrivals, root: str):
@@ -109,6 +119,29 @@ def test_a_raw_day_is_published_replaced_and_withdrawn_as_responses_come(spark,
         assert values(Lake.under(spark, root).bronze.read(), "id") == stored
 
 
+def test_arriving_rows_and_the_stored_rows_of_their_days_are_read_once(spark, tmp_path):
+    inbox, root = tmp_path / "inbox", str(tmp_path / "job")
+    arrivals = Arrivals(spark, str(inbox))
+    write_file(inbox / "first.parquet", [listing(str(n), on) for on in (1, 2) for n in range(300)])
+    assert 600 <= rows_read(spark, lambda: clean(arrivals, root)) < 700
+    write_file(inbox / "late.parquet", [listing(str(n), 2) for n in range(200, 400)])
+    assert 500 <= rows_read(spark, lambda: clean(arrivals, root)) < 600
+    assert clean(arrivals, root).count() == 700
+
+
+def test_late_copies_and_null_ids_are_dropped_but_rows_that_only_clean_alike_stay(spark, tmp_path):
+    inbox, root = tmp_path / "inbox", str(tmp_path / "job")
+    steps = [
+        ([listing(None)], []),
+        ([listing("a", state="A")] * 2 + [listing("")], [("", None), ("a", "A")]),
+        ([], [("", None), ("a", "A")]),
+        ([listing(""), listing("a", state_province="A")], [("", None), ("a", "A"), ("a", "A")]),
+    ]
+    for number, (rows, expected) in enumerate(steps):
+        write_file(inbox / f"{number}.parquet", rows)
+        assert values(clean(Arrivals(spark, str(inbox)), root), "id", "region") == expected
+
+
 def test_current_counts_are_kept_without_python_workers(spark, tmp_path):
     inbox = tmp_path / "inbox"
     for on in (1, 2):
